@@ -1,0 +1,241 @@
+"""Incremental loads: append rows to the wide table, merge corrections into it, or keep its totals current."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.numbers import total
+from tillhouse.functions.times import epoch_seconds
+from tillhouse.operators.denormalize import loadable_sales, require_unique_ids, screen_sales
+from tillhouse.operators.frames import prefix_columns
+from tillhouse.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, exact_sample
+from tillhouse.operators.versions import (
+    UNSTAMPED,
+    first_versions,
+    first_versions_of,
+    net_changes,
+    newest_versions,
+    stamp_facts,
+    stamp_updates,
+    version_order,
+)
+from tillhouse.plans.loads import MONTHLY
+from tillhouse.schemas import DOUBLE, INT, LONG, TOTAL, WIDE_COLUMNS, schema_of
+from tillhouse.sources.inputs import Dimensions, Source, inline_table
+from tillhouse.sources.scratch import staged
+from tillhouse.sources.table import REJECTION, Record, Table, partitions_of
+
+log = logging.getLogger(__name__)
+
+# Noted on a version of the wide table in which no sale comes twice.
+ONE_ROW_PER_SALE = "one_row_per_sale"
+
+VERSIONED_COLUMNS = (*WIDE_COLUMNS, "update_ts", "update_id")
+BATCH_REPORT = schema_of(
+    batch_no=INT, rows_read=LONG, rows_loaded=LONG, table_rows=LONG, table_revenue=TOTAL, duration_sec=DOUBLE
+)
+MONTHLY_REVENUE = schema_of(batch_no=INT, year=INT, month=INT, sales=LONG, revenue=TOTAL)
+
+_FINISHED_BATCHES = "finished_batches"
+_MONTH = ["year", "month"]
+
+
+@dataclass(frozen=True)
+class IncrementalReport:
+    """What an append or a merge did."""
+
+    duration_sec: float
+    rows_inserted: int
+    rows_updated: int
+    rows_rejected: int
+    load_type: str = "incremental"
+
+
+def stamp_batch(rows: DataFrame, update_ts: float) -> DataFrame:
+    """Give a whole batch one load time, in epoch seconds."""
+    return rows.withColumn("update_ts", F.lit(float(update_ts)))
+
+
+def append_sample(
+    source: Source,
+    target: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+    update_ts: float | None = None,
+) -> IncrementalReport:
+    """Append a seeded sample of the source, stamped with `update_ts` or the current time.
+
+    This measures the cost of an incremental load. Nothing is replaced or deduplicated.
+    """
+    started = time.perf_counter()
+    require_unique_ids(source.dimensions)
+    table = Table(source.sales.sparkSession, target)
+    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+    batch = screen_sales(exact_sample(source.sales, "sale_id", fraction, seed), source.dimensions)
+    notes = table.append(stamp_batch(batch, time.time() if update_ts is None else update_ts)).notes
+    report = IncrementalReport(time.perf_counter() - started, notes["rows_written"], 0, notes["rows_rejected"])
+    log.info("%s", report)
+    return report
+
+
+def append_batches(updates: DataFrame, dimensions: Dimensions, target: str) -> DataFrame:
+    """Append each delivered batch that the table lacks, in order, and return the report of all its batches.
+
+    A batch's rows and the record that it is finished are published together, so a restart goes on with
+    the first unfinished batch. Its stamp is its latest `issued_at`, which a restart does not change.
+    The table is totalled once at the start, not after every batch.
+    """
+    require_unique_ids(dimensions)
+    table = Table(updates.sparkSession, target)
+    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+    finished = dict(table.properties().get(_FINISHED_BATCHES, []))
+    deliveries = updates.groupBy("batch_no").agg(epoch_seconds(F.max("issued_at"))).collect()
+    pending = sorted(delivery for delivery in deliveries if delivery["batch_no"] not in finished)
+
+    rows, revenue = table.read().agg(F.count("*"), total()).first() if pending else (None, None)
+    added = total(F.when(F.col(REJECTION).isNull(), F.col("amount"))).cast("string")
+    for batch_no, stamp in pending:
+        finished[batch_no] = table.version().number + 1
+        record = Record(
+            properties={_FINISHED_BATCHES: list(finished.items())},
+            notes={"rows_before": rows, "revenue_before": str(revenue)},
+            measures={"revenue_added": added},
+        )
+        batch = screen_sales(updates.where(F.col("batch_no") == batch_no), dimensions)
+        notes = table.append(stamp_batch(batch, stamp), record).notes
+        rows, revenue = rows + notes["rows_written"], revenue + Decimal(notes["revenue_added"])
+        log.info("Appended batch %d: %d rows", batch_no, notes["rows_written"])
+
+    reports = (_batch_report(batch_no, table.version(number).notes) for batch_no, number in finished.items())
+    return inline_table(table.spark, reports, BATCH_REPORT)
+
+
+def _batch_report(batch_no: int, notes: Mapping[str, Any]) -> tuple:
+    loaded = notes["rows_written"]
+    revenue = Decimal(notes["revenue_before"]) + Decimal(notes["revenue_added"])
+    return batch_no, loaded + notes["rows_rejected"], loaded, notes["rows_before"] + loaded, revenue, notes["duration_sec"]
+
+
+def load_first_versions(source: Source, target: str) -> Table:
+    """Recreate the wide table by month with each loadable sale once, ready for merges."""
+    require_unique_ids(source.dimensions)
+    table = Table(source.sales.sparkSession, target, MONTHLY)
+    table.recreate(stamp_facts(first_versions(*source)), Record(notes={ONE_ROW_PER_SALE: True}))
+    return table
+
+
+def merge_updates(
+    updates: DataFrame, dimensions: Dimensions, target: str, properties: Mapping[str, Any] | None = None
+) -> IncrementalReport:
+    """Merge updates into the wide table so that each sale keeps only its newest version.
+
+    The table stores `update_id` beside `update_ts`, so ties are decided the same way in whatever order
+    or however often updates are merged. Only partitions that gain or lose a row are rewritten, except
+    after a load or an append, whose repeated sales have to be found in the whole table.
+    """
+    started = time.perf_counter()
+    table = Table(updates.sparkSession, target)
+    is_keyed = table.version().notes.get(ONE_ROW_PER_SALE, False)
+    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+    table.add_column("update_id", LONG)
+    partition_by = table.version().storage.partition_by
+    record = Record(
+        properties=properties or {},
+        notes={ONE_ROW_PER_SALE: True},
+        measures={"rows_inserted": F.count_if("is_new"), "rows_updated": F.count_if(~F.col("is_new"))},
+    )
+
+    screened = stamp_updates(screen_sales(updates, dimensions)).select(*VERSIONED_COLUMNS, REJECTION)
+    with staged(screened) as arrivals, staged(_winners(table.read(), arrivals, partition_by)) as winners:
+        if is_keyed:
+            vacated = winners.where("NOT is_new").select([f"held_{name}" for name in partition_by])
+            touched = partitions_of(winners.select(*partition_by).union(vacated), partition_by)
+            stored = table.read_partitions(touched)
+        else:
+            touched, stored = [()], newest_versions(table.read())
+        rejected = arrivals.where(F.col(REJECTION).isNotNull()).join(table.rejected(), "update_id", "left_anti")
+        rows = (
+            stored.join(winners, "sale_id", "left_anti")
+            .unionByName(winners.select(*VERSIONED_COLUMNS, "is_new"), allowMissingColumns=True)
+            .unionByName(rejected, allowMissingColumns=True)
+        )
+        notes = table.replace_partitions(touched, rows, record).notes
+
+    duration = time.perf_counter() - started
+    report = IncrementalReport(duration, notes["rows_inserted"], notes["rows_updated"], notes["rows_rejected"])
+    log.info("%s", report)
+    return report
+
+
+def _winners(stored: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The accepted arrivals that are newer than anything stored, with the partition of the row they replace."""
+    candidates = newest_versions(arrivals.where(F.col(REJECTION).isNull()).drop(REJECTION))
+    versions = stored.select("sale_id", "update_ts", "update_id", *partition_by)
+    held = newest_versions(versions.join(candidates, "sale_id", "left_semi"))
+    compared = candidates.join(prefix_columns(held, "held_"), F.col("sale_id") == F.col("held_sale_id"), "left")
+    is_new = F.col("held_sale_id").isNull()
+    return compared.where(is_new | (version_order() > version_order("held_"))).withColumn("is_new", is_new)
+
+
+def refresh_monthly_revenue(source: Source, updates: DataFrame, target: str) -> Table:
+    """Bring the stored monthly totals up to date: one set of totals for the state after each batch.
+
+    `updates` is the whole feed so far. The totals move on from the last stored state by the changes of
+    the new batches, for which only the sales they mention are looked up. Batches that the table already
+    has change nothing, and any number of new ones are applied in one pass.
+    """
+    table = Table(updates.sparkSession, target)
+    if not table.exists():
+        table.create(MONTHLY_REVENUE)
+    finished = table.properties().get(_FINISHED_BATCHES, [])
+    delivered = sorted(batch_no for (batch_no,) in updates.select("batch_no").distinct().collect())
+    start = min(set(delivered) - set(finished), default=None)
+    if start is None:
+        return table
+
+    is_pending = F.col("batch_no") >= start
+    previous = max((batch_no for batch_no in finished if batch_no < start), default=None)
+    if previous is None:
+        opening = first_versions(*source).groupBy(*_MONTH).agg(F.count("*").alias("sales"), total().alias("revenue"))
+    else:
+        opening = table.read().where(F.col("batch_no") == previous)
+
+    mentioned = updates.where(is_pending).select("sale_id").distinct()
+    accepted = stamp_updates(loadable_sales(updates, source.dimensions))
+    held = stamp_facts(first_versions_of(source.sales, mentioned, source.dimensions))
+    if previous is not None:
+        earlier = accepted.where(~is_pending).join(mentioned, "sale_id", "left_semi")
+        held = held.unionByName(earlier.drop("batch_no"))
+    changes = net_changes(held, accepted.where(is_pending), _MONTH)
+
+    entries = changes.unionByName(opening.withColumn("batch_no", F.lit(start)))
+    states = _totals_after_each_batch(entries, delivered)
+    table.replace(table.read().where(~is_pending).unionByName(states), Record({_FINISHED_BATCHES: delivered}))
+    return table
+
+
+def _totals_after_each_batch(entries: DataFrame, batches: list[int]) -> DataFrame:
+    """Accumulate each month's changes, and repeat every total until the batch that changes it next."""
+
+    def is_covered(batch_no: Column) -> Column:
+        return (batch_no >= F.col("batch_no")) & (F.col("until").isNull() | (batch_no < F.col("until")))
+
+    so_far = Window.partitionBy(*_MONTH).orderBy("batch_no")
+    running = entries.withColumns(
+        {
+            "sales": F.sum("sales").over(so_far),
+            "revenue": F.sum("revenue").over(so_far),
+            "until": F.lead("batch_no").over(so_far),
+        }
+    )
+    return running.where("sales > 0").select(
+        F.explode(F.filter(F.lit(batches), is_covered)).alias("batch_no"), *_MONTH, "sales", "revenue"
+    )
