@@ -1,0 +1,322 @@
+"""Build, query and evaluate a sales warehouse on Spark."""
+
+from __future__ import annotations
+
+import argparse
+import dataclasses
+import json
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import SourceError, TableError
+from tillhouse.functions.scores import STANDARD_WEIGHTS, Weights
+from tillhouse.operators import bootstrap, counters, cpu, latency, sampling, scoring
+from tillhouse.operators.revenue import QUERY_CLASSES
+from tillhouse.plans import experiments, incremental, layouts, loads, maintenance
+from tillhouse.plans.suite import BENCHMARK_REPEATS, combine_answers, run_benchmark, run_suite
+from tillhouse.queries import all_queries
+from tillhouse.schemas import DOUBLE, TEXT, WIDE, schema_of
+from tillhouse.session import build_session
+from tillhouse.sources import generator
+from tillhouse.sources.catalog import register_table
+from tillhouse.sources.inputs import inline_table, open_dimensions, open_source, read_checked_input
+from tillhouse.sources.run_history import read_history
+from tillhouse.sources.table import Table
+from tillhouse.streaming.sales import load_landed_files
+
+Command = Callable[[SparkSession, Namespace], Any]
+Argument = tuple[str, dict[str, Any]]
+
+_COMMANDS: dict[Command, Sequence[Argument]] = {}
+_LITERAL_RUN = schema_of(layout=TEXT, etl_sec=DOUBLE, query_sec=DOUBLE, throughput_gbh=DOUBLE)
+
+
+def _argument(name: str, text: str, **options: Any) -> Argument:
+    return name, {"help": text + (" (default: %(default)s)" if "default" in options else ""), **options}
+
+
+def _command(*arguments: Argument) -> Callable[[Command], Command]:
+    """Make a function a subcommand of its own name, with its docstring as the help."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = arguments
+        return function
+
+    return register
+
+
+def _literal_run(text: str) -> tuple[str, float, float, float]:
+    layout, etl_sec, query_sec, throughput_gbh = text.split(",")
+    return layout, float(etl_sec), float(query_sec), float(throughput_gbh)
+
+
+_STANDARD_SCALE = {"type": int, "choices": generator.SCALES_GB}
+_SOURCE = _argument("source", "folder of input tables or CSV files")
+_TABLE = _argument("table", "path of the wide table")
+_WAREHOUSE = _argument("warehouse", "path of a wide table or of a layout's folder")
+_ROOT = _argument("root", "folder to work in")
+_REPORTED_SCALE = _argument("--scale", "size in GB for the report; otherwise taken from the row count", type=float)
+_CATALOG_NAME = _argument("--name", "also register the table in Spark's catalog as DATABASE.TABLE")
+_CLASSES = _argument("--classes", "difficulty classes", nargs="+", choices=QUERY_CLASSES, default=QUERY_CLASSES)
+
+
+@_command(
+    _ROOT,
+    _argument("--scale", "size in GB of five million sales", default=1, **_STANDARD_SCALE),
+    _argument("--sales", "any number of sales, in place of a scale", type=int),
+    _argument("--seed", "seed of all values", type=int, default=generator.DEFAULT_SEED),
+)
+def generate(spark: SparkSession, args: Namespace) -> str:
+    """Write a synthetic data set as CSV, unless it is already complete."""
+    sales = generator.sales_at_scale(args.scale) if args.sales is None else args.sales
+    return generator.ensure_dataset(spark, args.root, sales, args.seed)
+
+
+@_command(_TABLE, _argument("--monthly", "partition by month, not only by year", action="store_true"), _CATALOG_NAME)
+def create_table(spark: SparkSession, args: Namespace) -> None:
+    """Drop the wide table if it exists, and create it empty."""
+    table = Table(spark, args.table, loads.MONTHLY if args.monthly else loads.YEARLY)
+    table.create(WIDE)
+    if args.name:
+        register_table(table, args.name)
+
+
+@_command(_TABLE)
+def truncate(spark: SparkSession, args: Namespace) -> None:
+    """Empty a table if it exists, and keep its definition."""
+    Table(spark, args.table).truncate()
+
+
+@_command(_SOURCE, _TABLE, _REPORTED_SCALE)
+def load(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Replace the wide table's rows by all valid sales that match their dimensions."""
+    return loads.full_load(open_source(spark, args.source), args.table, args.scale)
+
+
+@_command(_SOURCE, _TABLE, _REPORTED_SCALE, _CATALOG_NAME)
+def rebuild(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Recreate the wide table by month, keeping sales with unknown ids."""
+    return loads.rebuild_wide_table(open_source(spark, args.source), args.table, args.scale, args.name)
+
+
+@_command(_SOURCE, _TABLE, _argument("--findings", "folder for the quarantine and the repeated ids"), _REPORTED_SCALE)
+def load_exports(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Load the wide table from CSV exports that may be damaged."""
+    return loads.load_export_folder(spark, args.source, args.table, args.findings, args.scale)
+
+
+@_command(_SOURCE, _TABLE, _argument("year", "the year to replace", type=int))
+def reload_year(spark: SparkSession, args: Namespace) -> str:
+    """Replace one year of the wide table, with each sale once."""
+    return f"{loads.reload_year(open_source(spark, args.source), args.table, args.year)} rows loaded"
+
+
+@_command(
+    _SOURCE,
+    _TABLE,
+    _argument("--fraction", "share of the source", type=float, default=sampling.SAMPLE_FRACTION),
+    _argument("--seed", "seed of the sample", type=int, default=sampling.SAMPLE_SEED),
+    _argument("--stamp", "update_ts in epoch seconds; otherwise the current time", type=float),
+)
+def append_sample(spark: SparkSession, args: Namespace) -> incremental.IncrementalReport:
+    """Append a stamped sample of the source to the wide table."""
+    return incremental.append_sample(open_source(spark, args.source), args.table, args.fraction, args.seed, args.stamp)
+
+
+@_command(_SOURCE, _TABLE)
+def append_batches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the batches of sale_updates that the wide table does not have yet."""
+    updates = read_checked_input(spark, args.source, "sale_updates")
+    return incremental.append_batches(updates, open_dimensions(spark, args.source), args.table)
+
+
+@_command(_SOURCE, _TABLE)
+def merge(spark: SparkSession, args: Namespace) -> incremental.IncrementalReport:
+    """Merge sale_updates into the wide table, keeping each sale's newest version."""
+    updates = read_checked_input(spark, args.source, "sale_updates")
+    return incremental.merge_updates(updates, open_dimensions(spark, args.source), args.table)
+
+
+@_command(
+    _argument("landing", "folder in which sales CSV files arrive"),
+    _argument("dimensions", "folder of the three dimensions"),
+    _TABLE,
+    _argument("progress", "folder in which the stream keeps its progress"),
+    _argument("--quarantine", "table of rejected lines; otherwise beside the wide table"),
+    _argument("--interval", "keep polling at this interval, such as '1 minute'"),
+)
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append the sales files that have landed since the last run."""
+    dimensions = open_dimensions(spark, args.dimensions)
+    quarantine = args.quarantine or f"{args.table.rstrip('/')}_quarantine"
+    stream = load_landed_files(spark, args.landing, dimensions, args.table, quarantine, args.progress, args.interval)
+    stream.awaitTermination()
+
+
+@_command(_TABLE, _argument("--file-bytes", "target size of a file", type=int, default=maintenance.TARGET_FILE_BYTES))
+def compact(spark: SparkSession, args: Namespace) -> str:
+    """Rewrite fragmented partitions into few sorted files."""
+    return f"{maintenance.compact(Table(spark, args.table), args.file_bytes)} partitions compacted"
+
+
+@_command(_TABLE, _argument("--keep", "number of latest versions to keep readable", type=int, default=2))
+def unused_folders(spark: SparkSession, args: Namespace) -> str:
+    """List the folders of a table that no recent version needs. Nothing is removed."""
+    return "\n".join(maintenance.unused_folders(Table(spark, args.table), args.keep))
+
+
+@_command(
+    _SOURCE,
+    _argument("folder", "folder of the layout's tables"),
+    _argument("layout", "how to store the sales", choices=layouts.LAYOUTS),
+)
+def store_layout(spark: SparkSession, args: Namespace) -> None:
+    """Store the source in the star, snowflake or normalized layout."""
+    layouts.store_layout(open_source(spark, args.source), args.folder, args.layout)
+
+
+@_command(_WAREHOUSE, _argument("target", "path of the export"))
+def export(spark: SparkSession, args: Namespace) -> str:
+    """Export the wide rows as CSV, and print the folder of the files."""
+    return "\n".join(loads.export_csv(layouts.open_warehouse(spark, args.warehouse), args.target).folders())
+
+
+@_command(_WAREHOUSE, _argument("statement", "a Spark SQL query over the view `sales`"))
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask the warehouse any question in SQL."""
+    layouts.open_warehouse(spark, args.warehouse).createOrReplaceTempView("sales")
+    return spark.sql(args.statement)
+
+
+@_command(_WAREHOUSE, _argument("results", "folder for the result tables"), _CLASSES)
+def suite(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the standard queries and save each result."""
+    return combine_answers(run_suite(layouts.open_warehouse(spark, args.warehouse), args.results, args.classes))
+
+
+@_command(
+    _WAREHOUSE,
+    _argument("target", "path of the CSV timings"),
+    _argument("--repeats", "executions per query", type=int, default=BENCHMARK_REPEATS),
+    _CLASSES,
+)
+def benchmark(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Time the standard queries and summarize their latency per class."""
+    wide = layouts.open_warehouse(spark, args.warehouse)
+    return latency.latency_summary(run_benchmark(wide, args.target, args.repeats, args.classes))
+
+
+@_command(
+    _ROOT,
+    _argument("--scale", "size in GB", default=1, **_STANDARD_SCALE),
+    _argument("--repeats", "executions per query", type=int, default=experiments.EVALUATION_REPEATS),
+)
+def evaluate(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Generate data if it is missing, load it, and time three queries."""
+    evaluation = experiments.evaluate_scale(spark, args.root, args.scale, args.repeats)
+    return {**dataclasses.asdict(evaluation.load), "mean_query_sec": evaluation.mean_query_sec}
+
+
+@_command(
+    _ROOT,
+    _argument("--scales", "sizes in GB", nargs="+", default=experiments.EXPERIMENT_SCALES_GB, **_STANDARD_SCALE),
+    _argument("--layouts", "layouts to compare", nargs="+", choices=layouts.LAYOUTS, default=layouts.LAYOUTS),
+    _argument("--counts", "timed row counts per run", type=int, default=experiments.TIMED_COUNTS),
+)
+def experiment(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load, time and score each layout at each scale, and extend ROOT/history."""
+    return experiments.layout_experiment(spark, args.root, args.scales, args.layouts, args.counts)
+
+
+@_command(
+    _argument("history", "history folder or file"),
+    _argument("--intervals", "show bootstrap intervals of the means", action="store_true"),
+)
+def compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the layouts over a run history."""
+    runs = read_history(spark, args.history)
+    compared = bootstrap.layout_intervals(runs) if args.intervals else scoring.compare_layouts(runs)
+    return compared.orderBy(compared.columns[:3])
+
+
+@_command(
+    _argument("--history", "history folder or file"),
+    _argument("--run", "a literal run", type=_literal_run, action="append", metavar="LAYOUT,ETL_SEC,QUERY_SEC,GBH"),
+    _argument("--weights", "of load, query and throughput", type=float, nargs=3, default=tuple(STANDARD_WEIGHTS)),
+)
+def efficiency(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score stored or literal runs so that the best one has 1."""
+    runs = inline_table(spark, args.run or [], _LITERAL_RUN)
+    if args.history:
+        runs = runs.union(read_history(spark, args.history).select(runs.columns))
+    return scoring.relative_efficiency(runs, Weights(*args.weights))
+
+
+@_command(
+    _SOURCE,
+    _argument("--end", "end of the range in epoch seconds; otherwise the newest sample", type=int),
+    _argument("--minutes", "length of the range", type=int, default=cpu.USAGE_MINUTES),
+)
+def cpu_usage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report each instance's mean CPU utilisation from metric_samples."""
+    samples = read_checked_input(spark, args.source, "metric_samples")
+    return cpu.cpu_usage(samples, counters.latest_second(samples) if args.end is None else args.end, args.minutes)
+
+
+@_command()
+def list_queries(spark: SparkSession, args: Namespace) -> str:
+    """List the named queries."""
+    return "\n".join(f"{name}: {function.__doc__}" for name, function in sorted(all_queries().items()))
+
+
+@_command(
+    _argument("name", "a name from list-queries", choices=all_queries(), metavar="name"),
+    _argument("folder", "folder of input tables"),
+    _argument("--save", "also store the whole result as a table at this path"),
+)
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query over a folder of input tables."""
+    result = all_queries()[args.name](spark, args.folder)
+    if not args.save:
+        return result
+    table = Table(spark, args.save)
+    return table.read(table.recreate(result).number)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--show", type=int, default=50, help="rows of a result to print (default: %(default)s)")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, arguments in _COMMANDS.items():
+        name = function.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(command=function)
+        for argument, options in arguments:
+            command.add_argument(argument, **options)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its result."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    try:
+        result = args.command(build_session(args.master), args)
+    except (SourceError, TableError) as error:
+        raise SystemExit(f"error: {error}") from error
+
+    if dataclasses.is_dataclass(result):
+        result = dataclasses.asdict(result)
+    if isinstance(result, DataFrame):
+        result.show(args.show, truncate=False)
+    elif isinstance(result, dict):
+        print(json.dumps(result))
+    elif result:
+        print(result)

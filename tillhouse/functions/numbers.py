@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import TOTAL
-
 _DECIMAL_OR_EXPONENT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
@@ -32,11 +30,6 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def total(amount: Column | str = "amount") -> Column:
-    """The exact sum of a money column; zero, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
-
-
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """A floating-point quotient that is null for a zero divisor. Decimal division would lose digits."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
-from tillhouse.operators.denormalize import screen_sales
+from tillhouse.functions.money import sum_amounts
+from tillhouse.operators.denormalize import UNKNOWN_FLAGS, look_up, screen_sales
 from tillhouse.sources.inputs import Dimensions
 from tillhouse.sources.table import REJECTION
 
@@ -22,36 +20,30 @@ def reconcile_load(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("sale_id").alias("distinct_sales"),
-            total().alias("total_amount"),
+            sum_amounts().alias("total_amount"),
         )
     )
 
 
 def orphan_keys(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The ids that facts or updates use and their dimension lacks, with the rows and revenue at stake.
-
-    Uses are counted per id before the anti-join, so a very frequent id is a single row in it.
-    """
-    names = {key: key.removesuffix("_id") for key in dimensions.by_id()}
-    rows = facts.select(*names, "amount", F.lit(True).alias("is_fact")).unionByName(
-        updates.select(*names, F.lit(False).alias("is_fact")), allowMissingColumns=True
+    """The ids that facts or updates use and their dimension lacks, with the rows and revenue at stake."""
+    rows = facts.select(*UNKNOWN_FLAGS, "amount", F.lit(True).alias("is_fact")).unionByName(
+        updates.select(*UNKNOWN_FLAGS, F.lit(False).alias("is_fact")), allowMissingColumns=True
     )
-    uses = (
-        rows.withColumnsRenamed(names)
-        .unpivot(["is_fact", "amount"], list(names.values()), "dimension", "missing_id")
+    missing = {key.removesuffix("_id"): F.when(F.col(flag), F.col(key)) for key, flag in UNKNOWN_FLAGS.items()}
+    return (
+        look_up(rows, dimensions)
+        .where(" OR ".join(UNKNOWN_FLAGS.values()))
+        .withColumns(missing)
+        .unpivot(["is_fact", "amount"], list(missing), "dimension", "missing_id")
         .where(F.col("missing_id").isNotNull())
         .groupBy("dimension", "missing_id")
         .agg(
             F.count_if("is_fact").alias("fact_rows"),
             F.count_if(~F.col("is_fact")).alias("update_rows"),
-            total().alias("fact_amount"),
+            sum_amounts().alias("fact_amount"),
         )
     )
-    known = (
-        dimension.select(F.lit(names[key]).alias("dimension"), F.col(key).alias("missing_id"))
-        for key, dimension in dimensions.by_id().items()
-    )
-    return uses.join(reduce(DataFrame.union, known), ["dimension", "missing_id"], "left_anti")
 
 
 def monthly_profile(wide: DataFrame) -> DataFrame:
@@ -59,7 +51,7 @@ def monthly_profile(wide: DataFrame) -> DataFrame:
     return wide.groupBy("year", "month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("sale_id").alias("distinct_sales"),
-        total().alias("revenue"),
+        sum_amounts().alias("revenue"),
         F.min("date_id").alias("min_date_id"),
         F.max("date_id").alias("max_date_id"),
     )

@@ -23,6 +23,8 @@ from tillhouse.sources.scratch import materialize
 # Distinct values per block. Equal values travel as one row with a count.
 BLOCK_VALUES = 8_192
 
+_COPIES_WORTH_LISTING = 16
+
 
 def layout_intervals(runs: DataFrame, resamples: int = 1_000, level: float = 0.95, seed: int = 42) -> DataFrame:
     """An interval around each layout's mean score, load time, throughput and latency."""
@@ -64,15 +66,20 @@ def bootstrap_means(
     # The work per row is high, so the tasks are counted by cores rather than by bytes.
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts_schema = f"{rows.select(*keys).schema.toDDL()}, resample long, part double"
     block_sums = (
         placed.withColumn("group_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1))
         .repartition(tasks, *block)
         .groupBy(*block)
-        .applyInArrow(_block_resampler(list(keys), resamples), f"{rows.select(*keys).schema.toDDL()}, resample long, part double")
+        .applyInArrow(_block_resampler(list(keys), resamples), parts_schema)
     )
+
+    # A group now has just one row per resample, so the exact percentile holds little in memory.
     means = block_sums.groupBy(*keys, "resample").agg(F.sum("part").alias("mean"))
     tail = (1 - level) / 2
-    bounds = means.groupBy(*keys).agg(F.percentile("mean", tail).alias("ci_low"), F.percentile("mean", 1 - tail).alias("ci_high"))
+    bounds = means.groupBy(*keys).agg(
+        F.percentile("mean", tail).alias("ci_low"), F.percentile("mean", 1 - tail).alias("ci_high")
+    )
     return join_groups(groups.drop("blocks"), bounds, keys)
 
 
@@ -92,15 +99,24 @@ def _block_resampler(keys: list[str], resamples: int) -> Callable[[pa.Table], pa
                 low, before, inside = middle, before + left, inside - left
         return before if position == low else before + inside
 
+    def sums_of_draws(
+        values: np.ndarray, copies: np.ndarray, draws: np.ndarray, generator: np.random.Generator
+    ) -> list[float]:
+        """Draw one by one while values have few copies; beyond that, draw how often each value comes."""
+        size = int(copies.sum())
+        if size <= _COPIES_WORTH_LISTING * len(values):
+            listed = np.repeat(values, copies)
+            return [listed.take(generator.integers(size, size=count)).sum() for count in draws]
+        return [(generator.multinomial(count, copies / size) * values).sum() for count in draws]
+
     def resample(block: pa.Table) -> pa.Table:
         block = block.sort_by("value")
         values, copies = block["value"].to_numpy(), block["copies"].to_numpy()
         n, start, group_seed = (block[name][0].as_py() for name in ("n", "start", "group_seed"))
         size = int(copies.sum())
         draws = draws_before(start + size, n, group_seed) - draws_before(start, n, group_seed)
-        generator, shares = np.random.default_rng([group_seed, 1, start]), copies / size
-        sums = np.array([(generator.multinomial(count, shares) * values).sum() for count in draws])
+        sums = np.array(sums_of_draws(values, copies, draws, np.random.default_rng([group_seed, 1, start])))
         labels = block.select(keys).take(np.zeros(resamples, dtype=np.int64))
-        return labels.append_column("resample", pa.array(np.arange(resamples))).append_column("part", pa.array(sums / n))
+        return pa.table({**dict(zip(keys, labels.columns)), "resample": np.arange(resamples), "part": sums / n})
 
     return resample

@@ -25,7 +25,7 @@ LOOKBACK_SEC = 300
 # Scrapes are due every 10 s; a pause of more than this counts as a gap.
 GAP_SEC = 15
 
-_BLOCK_SEC = 900
+_BLOCK_SEC = 600
 _LOOKBACKS_PER_BLOCK = 6
 
 
@@ -106,7 +106,8 @@ def rates_on_grid(samples: DataFrame, grid: StepGrid) -> DataFrame:
     )
 
     since = F.greatest(now, block * span, F.lit(None if grid.first is None else grid.first * MICROS))
-    until = F.least(F.unix_micros("next_ts"), F.unix_micros("previous_ts") + lookback, (block + 1) * span, F.lit(last + 1))
+    expiry = F.unix_micros("previous_ts") + lookback
+    until = F.least(F.unix_micros("next_ts"), expiry, (block + 1) * span, F.lit(last + 1))
     served = paired.select(
         *SERIES,
         _change()["rate"].alias("rate"),

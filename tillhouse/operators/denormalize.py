@@ -19,6 +19,7 @@ from tillhouse.sources.inputs import Dimensions
 from tillhouse.sources.table import REJECTION
 
 INVALID = "invalid"
+UNKNOWN_FLAGS = {"customer_id": "unknown_customer", "product_id": "unknown_product", "date_id": "unknown_date"}
 
 
 def denormalize(sales: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
@@ -34,18 +35,25 @@ def loadable_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return denormalize(sales.where(conforms()), dimensions)
 
 
+def look_up(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the attributes that can be found, and for each id a flag such as `unknown_customer`."""
+    for key, dimension in dimensions.by_id().items():
+        found = sales.join(dimension.withColumn("_found", F.lit(True)), key, "left")
+        sales = found.withColumn(UNKNOWN_FLAGS[key], F.col("_found").isNull()).drop("_found")
+    return sales
+
+
 def screen_sales(sales: DataFrame, dimensions: Dimensions, keep_unmatched: bool = False) -> DataFrame:
     """Every sale as a wide row, with the first reason not to load it, if any, in `rejection`.
 
     The reasons are `invalid`, `unknown_customer`, `unknown_product` and `unknown_date`. With
     `keep_unmatched` only the first applies, and an unknown id just leaves its attributes null.
     """
-    wide, reason = sales, F.when(~conforms(), INVALID)
-    for key, dimension in dimensions.by_id().items():
-        wide = wide.join(dimension.withColumn(f"has_{key}", F.lit(True)), key, "left")
-        if not keep_unmatched:
-            reason = reason.when(F.col(f"has_{key}").isNull(), f"unknown_{key.removesuffix('_id')}")
-    return wide.select(*sales.columns, *ATTRIBUTE_COLUMNS, reason.alias(REJECTION))
+    reason = F.when(~conforms(), INVALID)
+    if not keep_unmatched:
+        for flag in UNKNOWN_FLAGS.values():
+            reason = reason.when(F.col(flag), flag)
+    return look_up(sales, dimensions).select(*sales.columns, *ATTRIBUTE_COLUMNS, reason.alias(REJECTION))
 
 
 def require_unique_ids(dimensions: Dimensions) -> None:

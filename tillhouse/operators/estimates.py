@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_amounts
 from tillhouse.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, bernoulli_sample
 from tillhouse.schemas import DIMENSION_IDS, TOTAL
 
@@ -61,7 +62,7 @@ def revenue_from_sample(wide: DataFrame, fraction: float = SAMPLE_FRACTION, seed
 
     The sample is a filter on `sale_id`, which Spark applies before any join behind `wide`.
     """
-    estimate = (F.sum("amount") / Decimal(str(fraction))).cast(TOTAL)
+    estimate = (sum_amounts() / Decimal(str(fraction))).cast(TOTAL)
     return (
         bernoulli_sample(wide, "sale_id", fraction, seed)
         .groupBy("year", "product_category")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio, total
+from tillhouse.functions.money import sum_amounts
+from tillhouse.functions.numbers import ratio
 from tillhouse.operators.frames import join_groups
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.scratch import materialize
@@ -14,6 +15,7 @@ from tillhouse.sources.scratch import materialize
 HISTORY_YEARS = 10
 
 _CATEGORY = "product_category"
+_CELL = [_CATEGORY, "year", "month"]
 
 
 def revenue_forecast(wide: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def revenue_forecast(wide: DataFrame) -> DataFrame:
     extraordinary sales does not echo into the next year. The sales are read once.
     """
     dated = wide.where(F.col("year").isNotNull())
-    actuals = materialize(dated.groupBy(_CATEGORY, "year", "month").agg(total().alias("actual_revenue")))
+    actuals = materialize(dated.groupBy(*_CELL).agg(sum_amounts().alias("actual_revenue")))
     latest = actuals.agg(F.max("year")).first()[0] or 0
     targets, months = F.explode(F.lit([latest, latest + 1])), F.explode(F.sequence(F.lit(1), F.lit(12)))
 
@@ -34,15 +36,14 @@ def revenue_forecast(wide: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(_CATEGORY, "target").orderBy(F.desc("year")))
     calendar = calendar.withColumn("age", age).where(F.col("age") <= HISTORY_YEARS).withColumn("month", months)
     revenue = F.coalesce(F.col("actual_revenue").cast("double"), F.lit(0.0))
-    past = materialize(join_groups(calendar, actuals, [_CATEGORY, "year", "month"], "left").withColumn("revenue", revenue))
+    past = materialize(join_groups(calendar, actuals, _CELL, "left").withColumn("revenue", revenue))
 
     seasons = _seasonal_indexes(past)
     forecasts = _projected_levels(past, seasons).join(seasons, "target").select(
         _CATEGORY, F.col("target").alias("year"), "month", (F.col("level") * F.col("season")).alias("forecast_revenue")
     )
     grid = actuals.select(_CATEGORY).distinct().withColumn("year", targets).withColumn("month", months)
-    keys = grid.columns
-    filled = join_groups(join_groups(grid, actuals, keys, "left"), forecasts, keys, "left")
+    filled = join_groups(join_groups(grid, actuals, _CELL, "left"), forecasts, _CELL, "left")
     actual = F.when(F.col("year") == latest, F.coalesce("actual_revenue", F.lit(0).cast(TOTAL)))
     return filled.withColumn("actual_revenue", actual).fillna({"forecast_revenue": 0.0})
 
@@ -65,7 +66,8 @@ def _seasonal_indexes(past: DataFrame) -> DataFrame:
 def _projected_levels(past: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per category and target year: the revenue expected of a month whose seasonal index is 1."""
     adjusted = F.when(F.col("season") > 0, ratio("revenue", "season"))
-    years = past.join(seasons, ["target", "month"]).groupBy(_CATEGORY, "target", "year").agg(F.median(adjusted).alias("level"))
+    months = past.join(seasons, ["target", "month"])
+    years = months.groupBy(_CATEGORY, "target", "year").agg(F.median(adjusted).alias("level"))
     by_year = Window.partitionBy(_CATEGORY, "target").orderBy("year")
     growth = ratio(F.col("level") - F.lag("level").over(by_year), F.col("year") - F.lag("year").over(by_year))
     level = F.max_by("level", "year") + F.coalesce(F.median("growth"), F.lit(0.0))

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ceil_div, is_positive, ratio
+from tillhouse.functions.numbers import is_positive, ratio
 from tillhouse.operators.frames import join_groups
 from tillhouse.operators.latency import with_setup
 from tillhouse.operators.quantiles import values_at_ranks
@@ -35,49 +35,54 @@ def latency_clusters(
 
     This is k-means on the logarithms of the durations, with one cluster per query of the class and
     centres that start at evenly spaced ranks. All groups advance together, and an iteration is one
-    scan and one aggregation that shuffles a row per group.
+    scan of two numeric columns and one aggregation that shuffles a row per group.
     """
     if iterations < 1:
         raise ValueError(f"At least one iteration is needed, got {iterations}.")
-    usable = timings.where(is_positive("duration_sec") & F.col("query_class").isin(*QUERIES_PER_CLASS))
-    points = materialize(with_setup(usable, runs).select(*_GROUP, F.log("duration_sec").alias("x")))
-    centres = materialize(values_at_ranks(points, _GROUP, "x", _starting_ranks))
-    hand_on = F.broadcast if centres.count() <= broadcast_groups else materialize
+    classes = F.create_map(*(F.lit(part) for pair in QUERIES_PER_CLASS.items() for part in pair))
+    groups = materialize(
+        runs.select(*_SETUP)
+        .dropna()
+        .distinct()
+        .select("*", F.explode(classes).alias("query_class", "k"))
+        .withColumn("group_no", F.monotonically_increasing_id())
+    )
+    usable = with_setup(timings.where(is_positive("duration_sec")), runs).join(groups, _GROUP)
+    points = materialize(usable.select("group_no", "k", F.log("duration_sec").alias("x")))
+
+    hand_on = _broadcast_copy if groups.count() <= broadcast_groups else materialize
+    centres = values_at_ranks(points, ["group_no", "k"], "x", _starting_ranks)
     for _ in range(iterations):
-        centres = _move_centres(points, hand_on(centres.select(*_GROUP, *(f"centre_{j}" for j in _CLUSTERS))))
+        centres = _move_centres(points, hand_on(centres.select("group_no", *(f"centre_{j}" for j in _CLUSTERS))))
 
     clusters = ", ".join(f"{j}, size_{j}, exp(centre_{j})" for j in _CLUSTERS)
     stacked = f"stack({len(_CLUSTERS)}, {clusters}) AS (cluster_no, executions, typical_sec)"
-    return centres.selectExpr(*_GROUP, stacked).where("executions > 0")
+    return centres.join(groups, "group_no").selectExpr(*_GROUP, stacked).where("executions > 0")
 
 
-def _starting_ranks(n: Column) -> dict[str, Column]:
-    """The middle ranks of k equal parts; null for a cluster that the class does not have."""
+def _broadcast_copy(centres: DataFrame) -> DataFrame:
+    """A copy without lineage, so that the plan does not grow with every iteration."""
+    return F.broadcast(centres.sparkSession.createDataFrame(centres.toArrow(), centres.schema))
 
-    def rank(j: int) -> Column:
-        choices = (
-            F.when(F.col("query_class") == query_class, ceil_div(n * (2 * j - 1), 2 * k) - 1)
-            for query_class, k in QUERIES_PER_CLASS.items()
-            if j <= k
-        )
-        return F.coalesce(*choices)
 
-    return {f"centre_{j}": rank(j) for j in _CLUSTERS}
+def _starting_ranks(n: Column) -> dict[str, Column]:
+    """The middle ranks of k equal parts; null for a cluster that the class does not have."""
+    k = F.col("k")
+    return {f"centre_{j}": F.when(k >= j, F.call_function("div", n * (2 * j - 1) - 1, 2 * k)) for j in _CLUSTERS}
 
 
 def _move_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
     """One k-means iteration. Moving by the mean offset leaves a centre of equal values exactly in place."""
     distances = [f"abs(x - centre_{j})" for j in _CLUSTERS]
     first_nearest = " ".join(f"WHEN {distance} THEN {j}" for j, distance in zip(_CLUSTERS, distances))
-    assigned = points.join(centres, _GROUP).selectExpr(
+    assigned = points.join(centres, "group_no").selectExpr(
         "*", f"CASE least({', '.join(distances)}) {first_nearest} END AS nearest"
     )
     sizes = (f"count_if(nearest = {j}) AS size_{j}" for j in _CLUSTERS)
     moved = (
-        f"max(centre_{j}) + coalesce(avg(if(nearest = {j}, x - centre_{j}, NULL)), 0) AS centre_{j}"
-        for j in _CLUSTERS
+        f"max(centre_{j}) + coalesce(avg(if(nearest = {j}, x - centre_{j}, NULL)), 0) AS centre_{j}" for j in _CLUSTERS
     )
-    return assigned.groupBy(*_GROUP).agg(*map(F.expr, [*sizes, *moved]))
+    return assigned.groupBy("group_no").agg(*map(F.expr, [*sizes, *moved]))
 
 
 def classify_timings(timings: DataFrame, runs: DataFrame, held_out: Column) -> DataFrame:

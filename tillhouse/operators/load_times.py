@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import floor_div, is_positive, ratio
+from tillhouse.functions.numbers import finite_or_null, floor_div, is_positive, ratio
 from tillhouse.functions.scores import load_throughput
 from tillhouse.functions.times import DAY_SEC, period_number
 from tillhouse.operators.latency import ratio_to_baseline
@@ -27,6 +27,17 @@ def comparable_loads(runs: DataFrame) -> DataFrame:
     return runs.where(described & is_positive("duration_sec"))
 
 
+def with_throughput(runs: DataFrame) -> DataFrame:
+    """Add each load's nominal `throughput_gbh` and its actual `rows_per_sec`."""
+    seconds = finite_or_null("duration_sec")
+    return runs.withColumns(
+        {
+            "throughput_gbh": load_throughput(F.col("scale_gb"), seconds),
+            "rows_per_sec": F.when(seconds > 0, ratio("rows_loaded", seconds)),
+        }
+    )
+
+
 def throughput_summary(runs: DataFrame) -> DataFrame:
     """Loads, unmeasured loads and overall rows per second for each load type, layout and scale."""
     measured = is_positive("duration_sec") & F.col("rows_loaded").isNotNull()

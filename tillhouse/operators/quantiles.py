@@ -70,8 +70,8 @@ def exact_quantiles(
     """
 
     def neighbours(n: Column) -> dict[str, Column]:
-        sides = {"below": F.floor, "above": F.ceil}
-        return {f"{name}_{side}": pick((n - 1) * p) for name, p in probabilities.items() for side, pick in sides.items()}
+        below = {f"{name}_below": F.floor((n - 1) * p) for name, p in probabilities.items()}
+        return below | {f"{name}_above": F.ceil((n - 1) * p) for name, p in probabilities.items()}
 
     def interpolated(name: str) -> Column:
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio, total
+from tillhouse.functions.money import sum_amounts, sum_totals
+from tillhouse.functions.numbers import ratio
 from tillhouse.operators.frames import join_groups
 from tillhouse.schemas import AMOUNT, TOTAL
 
@@ -39,7 +40,7 @@ def sales_count(wide: DataFrame) -> DataFrame:
 
 def revenue_for_year(wide: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """One row: a year's revenue. On a table partitioned by year, only that year is read."""
-    return wide.where(F.col("year") == year).agg(F.lit(year).alias("year"), total().alias("revenue"))
+    return wide.where(F.col("year") == year).agg(F.lit(year).alias("year"), sum_amounts().alias("revenue"))
 
 
 def max_sale_amount(wide: DataFrame) -> DataFrame:
@@ -49,24 +50,24 @@ def max_sale_amount(wide: DataFrame) -> DataFrame:
 
 def revenue_by_category(wide: DataFrame) -> DataFrame:
     """Revenue per product category."""
-    return wide.groupBy("product_category").agg(total().alias("revenue"))
+    return wide.groupBy("product_category").agg(sum_amounts().alias("revenue"))
 
 
 def revenue_by_month(wide: DataFrame) -> DataFrame:
     """Revenue per calendar month with a sale, in time order."""
-    return wide.groupBy("year", "month").agg(total().alias("revenue")).orderBy("year", "month")
+    return wide.groupBy("year", "month").agg(sum_amounts().alias("revenue")).orderBy("year", "month")
 
 
 def cities_above_threshold(wide: DataFrame, threshold: Decimal | float = MEAN_AMOUNT_THRESHOLD) -> DataFrame:
     """Cities whose mean amount is strictly above the threshold, judged on exact sums, not a quotient."""
-    cities = wide.groupBy("customer_city").agg(F.sum("amount").alias("revenue"), F.count("*").alias("sales"))
-    above = cities.where(F.col("revenue") > F.col("sales") * Decimal(str(threshold)))
+    cities = wide.groupBy("customer_city").agg(*sale_totals())
+    above = cities.where(F.col("revenue") - F.col("sales") * Decimal(str(threshold)) > 0)
     return above.select("customer_city", ratio("revenue", "sales").alias("mean_amount"))
 
 
 def top_year_categories(wide: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The pairs of year and category with the most revenue overall, best first."""
-    return rank_year_categories(wide.groupBy("year", "product_category").agg(total().alias("revenue")), places)
+    return rank_year_categories(wide.groupBy("year", "product_category").agg(sum_amounts().alias("revenue")), places)
 
 
 def rank_year_categories(totals: DataFrame, places: int = TOP_PLACES) -> DataFrame:
@@ -82,17 +83,25 @@ def revenue_year_over_year(wide: DataFrame) -> DataFrame:
     A year's total is credited to itself and debited to the next year, so the sales are scanned once,
     not twice as in a self-join.
     """
-    yearly = wide.where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("amount").alias("revenue"))
+    yearly = wide.where(F.col("year").isNotNull()).groupBy("year").agg(sum_amounts().alias("revenue"))
     entries = yearly.selectExpr("stack(2, year, revenue, year + 1, -revenue) AS (year, entry)")
-    paired = entries.groupBy("year").agg(total("entry").alias("revenue_delta"), F.count("*").alias("years"))
+    paired = entries.groupBy("year").agg(sum_totals("entry").alias("revenue_delta"), F.count("*").alias("years"))
     return paired.where("years = 2").select("year", (F.col("year") - 1).alias("previous_year"), "revenue_delta")
 
 
+def sale_totals() -> list[Column]:
+    """The aggregates `sales` and `revenue` over single sales."""
+    return [F.count("*").alias("sales"), sum_amounts().alias("revenue")]
+
+
+def merged_totals() -> list[Column]:
+    """The aggregates `sales` and `revenue` over rows that hold such totals, or changes to them."""
+    return [F.sum("sales").alias("sales"), sum_totals("revenue").alias("revenue")]
+
+
 def month_category_totals(wide: DataFrame) -> DataFrame:
     """Sales, revenue and largest amount per year, month and category. Works on a stream too."""
-    return wide.groupBy(*ROLLUP_GRAINS["month_category"]).agg(
-        F.count("*").alias("sales"), total().alias("revenue"), F.max("amount").alias("max_amount")
-    )
+    return wide.groupBy(*ROLLUP_GRAINS["month_category"]).agg(*sale_totals(), F.max("amount").alias("max_amount"))
 
 
 def revenue_rollup(wide: DataFrame) -> DataFrame:
@@ -111,14 +120,14 @@ def revenue_rollup(wide: DataFrame) -> DataFrame:
     return (
         cells.unionByName(empty_total, allowMissingColumns=True)
         .groupBy("grain", *keys)
-        .agg(F.sum("sales").alias("sales"), total("revenue").alias("revenue"), _greatest("max_amount").alias("max_amount"))
+        .agg(*merged_totals(), _greatest("max_amount").alias("max_amount"))
     )
 
 
 def category_year_over_year(wide: DataFrame) -> DataFrame:
     """Each category's monthly revenue against the same month of the calendar year before."""
     by_year = Window.partitionBy("product_category", "month").orderBy("year")
-    monthly = wide.groupBy("product_category", "year", "month").agg(total().alias("revenue"))
+    monthly = wide.groupBy("product_category", "year", "month").agg(sum_amounts().alias("revenue"))
     paired = monthly.withColumns(
         {"previous_year": F.lag("year").over(by_year), "previous_revenue": F.lag("revenue").over(by_year)}
     )
@@ -136,7 +145,7 @@ def top_customers_per_city(sales: DataFrame, customers: DataFrame, places: int =
     Sales are summed per customer before the join. Spark applies the rank limit on the map side as
     well, so a large city sends at most `places` rows per task to its window.
     """
-    buyers = sales.groupBy("customer_id").agg(total().alias("revenue")).join(customers, "customer_id")
+    buyers = sales.groupBy("customer_id").agg(sum_amounts().alias("revenue")).join(customers, "customer_id")
     best_first = Window.partitionBy("customer_city").orderBy(F.desc("revenue"), "customer_id")
     leaders = buyers.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
     cities = buyers.groupBy("customer_city").agg(F.sum("revenue").alias("city_revenue"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import draw_integer, sample_digest
+from tillhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
@@ -21,6 +23,7 @@ _LOTS = 1_000_000_000
 class _Cut(NamedTuple):
     """The last key of a sample, and how many of its copies belong to it."""
 
+    digest: str
     key: int
     copies_taken: int
     copies: int
@@ -37,25 +40,28 @@ def exact_sample(
 ) -> DataFrame:
     """Exactly `fraction` of the rows, a half going to the even count: those whose keys have the smallest digests.
 
-    Rows with the same key are taken to be copies, and each counts. Rows without a key are not drawn.
-    The rows are neither sorted nor shuffled: a few counting passes over the key column find the last
-    key of the sample, and the sample is then a filter.
+    Rows with the same key are taken to be copies, and each counts. Rows without a key are left out.
+    Nothing is sorted or shuffled. A filter on the digest keeps a few more rows than needed, and
+    counting those by digest prefix finds the last key of the sample.
     """
     _check_fraction(fraction)
-    cut = _find_cut(rows.select(F.col(key).alias("key")).dropna(), Fraction(str(fraction)), seed)
-    if cut is None:
+    keyed = rows.where(F.col(key).isNotNull())
+    available = keyed.count()
+    wanted = round(Fraction(str(fraction)) * available)
+    if wanted == 0:
         return rows.limit(0)
 
-    place = F.struct(sample_digest(F.col(key), seed), F.col(key))
-    last_place = F.struct(sample_digest(F.lit(cut.key), seed), F.lit(cut.key).cast(rows.schema[key].dataType))
+    candidates = _first_digests(keyed.withColumn("_digest", sample_digest(F.col(key), seed)), wanted, available)
+    cut = _find_cut(candidates, key, wanted)
+    digest, is_last = F.col("_digest"), F.col(key) == cut.key
+    is_before = (digest < cut.digest) | ((digest == cut.digest) & (F.col(key) < cut.key))
     if cut.copies_taken == cut.copies:
-        return rows.where(F.col(key).isNotNull() & (place <= last_place))
+        return candidates.where(is_before | is_last).drop("_digest")
 
     # The cut falls among copies, of which there may be too many for a `limit`, so they are made anew.
-    last_row = rows.where(F.col(key) == cut.key).first()
-    values = (F.lit(last_row[column.name]).cast(column.dataType) for column in rows.schema)
-    copies = rows.sparkSession.range(cut.copies_taken).select(*values)
-    return rows.where(F.col(key).isNotNull() & (place < last_place)).union(copies)
+    last_row = candidates.where(is_last).limit(1).select(F.struct(*rows.columns)).scalar()
+    copies = rows.sparkSession.range(cut.copies_taken).select(last_row.alias("copy")).select("copy.*")
+    return candidates.where(is_before).drop("_digest").union(copies)
 
 
 def _check_fraction(fraction: float) -> None:
@@ -63,28 +69,31 @@ def _check_fraction(fraction: float) -> None:
         raise ValueError(f"The fraction must lie between 0 and 1, got {fraction}.")
 
 
-def _find_cut(keys: DataFrame, fraction: Fraction, seed: int) -> _Cut | None:
-    """Narrow down the last digest by three hexadecimal digits, or 4096 counts, per pass."""
-    digests = keys.withColumn("digest", sample_digest(F.col("key"), seed))
-    cells = _count_cells(digests, "")
-    wanted = round(fraction * sum(cell["rows"] for cell in cells))
-    while wanted:
-        for cell in cells:
-            if wanted <= cell["rows"]:
+def _first_digests(rows: DataFrame, wanted: int, available: int) -> DataFrame:
+    """All rows up to some digest, at least `wanted` of them. Only keys with many copies force a second try."""
+    share = (1.01 * wanted + 10 * math.sqrt(wanted)) / available
+    while True:
+        is_early = F.col("_digest") < f"{int(share * 16**8):08x}" if share < 1 else F.lit(True)
+        candidates = materialize(rows.where(is_early))
+        if candidates.count() >= wanted:
+            return candidates
+        share *= 2
+
+
+def _find_cut(candidates: DataFrame, key: str, wanted: int) -> _Cut:
+    """Narrow down the last digest by three hexadecimal digits, or at most 4096 counts, per pass."""
+    prefix = ""
+    while True:
+        cell = [F.substring("_digest", 1, len(prefix) + _DIGITS_PER_PASS)] if len(prefix) < _DIGEST_DIGITS else [key]
+        counts = (
+            candidates.where(F.col("_digest").startswith(prefix))
+            .groupBy(*cell)
+            .agg(F.min("_digest"), F.min(key), F.max(key), F.count("*"))
+        )
+        for digest, low, high, count in sorted(row[1:] for row in counts.collect()):
+            if wanted <= count:
                 break
-            wanted -= cell["rows"]
-        if cell["low"] == cell["high"]:
-            return _Cut(cell["low"], wanted, cell["rows"])
-        cells = _count_cells(digests, cell["prefix"])
-    return None
-
-
-def _count_cells(digests: DataFrame, prefix: str) -> list[Row]:
-    cell = [F.substring("digest", 1, len(prefix) + _DIGITS_PER_PASS).alias("prefix")]
-    if len(prefix) == _DIGEST_DIGITS:
-        cell.append(F.col("key"))
-    candidates = digests.where(F.col("digest").startswith(prefix)) if prefix else digests
-    counts = candidates.groupBy(*cell).agg(
-        F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high")
-    )
-    return sorted(counts.collect(), key=lambda count: (count["prefix"], count["low"]))
+            wanted -= count
+        if low == high:
+            return _Cut(digest, low, wanted, count)
+        prefix = digest[: len(prefix) + _DIGITS_PER_PASS]

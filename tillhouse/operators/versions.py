@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import floor_div, total
+from tillhouse.functions.money import sum_amounts
+from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.times import epoch_seconds, period_number
 from tillhouse.operators.conform import conforms
 from tillhouse.operators.denormalize import denormalize, loadable_sales, screen_sales
@@ -40,6 +41,11 @@ def stamp_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("update_ts", epoch_seconds("issued_at")).drop("issued_at")
 
 
+def union_batches(facts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Facts and updates as one table of stamped rows, repeats kept. Facts have null in the updates' own columns."""
+    return stamp_facts(facts).unionByName(stamp_updates(updates), allowMissingColumns=True)
+
+
 def version_order(prefix: str = "") -> Column:
     """Greater for the newer of two stamped rows. An update is newer than a fact row whatever its time."""
     update_ts, update_id = F.col(f"{prefix}update_ts"), F.col(f"{prefix}update_id")
@@ -87,9 +93,9 @@ def append_inflation(facts: DataFrame, updates: DataFrame, dimensions: Dimension
     )
     years = weighted.groupBy("year").agg(
         F.sum("appended").alias("appended_rows"),
-        total(F.col("amount") * F.col("appended")).alias("appended_revenue"),
+        sum_amounts(times=F.col("appended")).alias("appended_revenue"),
         F.count_if("is_current").alias("current_rows"),
-        total(F.when(F.col("is_current"), F.col("amount"))).alias("current_revenue"),
+        sum_amounts(F.when(F.col("is_current"), F.col("amount"))).alias("current_revenue"),
     )
     return years.withColumn("excess_revenue", (F.col("appended_revenue") - F.col("current_revenue")).cast(TOTAL))
 
@@ -189,5 +195,5 @@ def net_changes(held: DataFrame, arrivals: DataFrame, groups: Sequence[str]) ->
         entries.where(F.col("version").isNotNull())
         .select("batch_no", "sign", "version.*")
         .groupBy("batch_no", *groups)
-        .agg(F.sum("sign").alias("sales"), total(F.col("sign") * F.col("amount")).alias("revenue"))
+        .agg(F.sum("sign").alias("sales"), sum_amounts(times=F.col("sign")).alias("revenue"))
     )

@@ -12,7 +12,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio, total
+from tillhouse.functions.money import sum_amounts
+from tillhouse.functions.numbers import ratio
 from tillhouse.functions.scores import recorded_figures
 from tillhouse.operators.revenue import STANDARD_QUERIES
 from tillhouse.operators.scoring import with_score
@@ -35,7 +36,9 @@ EXPERIMENT_SCALES_GB = (1, 10)
 TIMED_COUNTS = 60
 COMPARED_CODECS = (LZ4, "uncompressed")
 
-_MEASURED_RUN = schema_of(layout=TEXT, rows_loaded=LONG, revenue=TOTAL, scale_gb=DOUBLE, etl_sec=DOUBLE, query_sec=DOUBLE)
+_MEASURED_RUN = schema_of(
+    layout=TEXT, rows_loaded=LONG, revenue=TOTAL, scale_gb=DOUBLE, etl_sec=DOUBLE, query_sec=DOUBLE
+)
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,10 @@ def measure_layouts(
         etl_sec = time.perf_counter() - started
 
         wide = wide_view(spark, folder)
-        rows_loaded, revenue = wide.agg(F.count("*"), total()).first()
+        rows_loaded, revenue = wide.agg(F.count("*"), sum_amounts()).first()
         query_sec = _mean_duration(time_queries(wide, ["sales_count"], timed_counts))
-        run = with_score(inline_table(spark, [(layout, rows_loaded, revenue, scale_gb, etl_sec, query_sec)], _MEASURED_RUN))
+        measured = (layout, rows_loaded, revenue, scale_gb, etl_sec, query_sec)
+        run = with_score(inline_table(spark, [measured], _MEASURED_RUN))
         append_history(run.withColumns(recorded_figures()), history)
         log.info("%s at %g GB: load %.1f s, count %.3f s", layout, scale_gb, etl_sec, query_sec)
         runs.append(run)
@@ -109,7 +113,10 @@ def layout_experiment(
     timed_counts: int = TIMED_COUNTS,
 ) -> DataFrame:
     """Measure the layouts on the standard data set of each scale."""
-    runs = (measure_layouts(generated_source(spark, root, scale), root, scale, layouts, timed_counts) for scale in scales_gb)
+    runs = (
+        measure_layouts(generated_source(spark, root, scale_gb), root, scale_gb, layouts, timed_counts)
+        for scale_gb in scales_gb
+    )
     return reduce(DataFrame.union, runs)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import time
 from collections.abc import Mapping, Sequence
@@ -12,10 +13,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
+from tillhouse.functions.money import sum_amounts
 from tillhouse.functions.times import epoch_seconds
 from tillhouse.operators.denormalize import loadable_sales, require_unique_ids, screen_sales
 from tillhouse.operators.frames import prefix_columns
+from tillhouse.operators.revenue import sale_totals
 from tillhouse.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, exact_sample
 from tillhouse.operators.versions import (
     UNSTAMPED,
@@ -25,6 +27,7 @@ from tillhouse.operators.versions import (
     newest_versions,
     stamp_facts,
     stamp_updates,
+    union_batches,
     version_order,
 )
 from tillhouse.plans.loads import MONTHLY
@@ -64,6 +67,20 @@ def stamp_batch(rows: DataFrame, update_ts: float) -> DataFrame:
     return rows.withColumn("update_ts", F.lit(float(update_ts)))
 
 
+def append_sales(source: Source, target: str, update_ts: float | None = None) -> IncrementalReport:
+    """Append the loadable sales, stamped with `update_ts` or the current time, and set the others aside.
+
+    The table gets its `update_ts` column on first use. Nothing is replaced or deduplicated.
+    """
+    started = time.perf_counter()
+    require_unique_ids(source.dimensions)
+    table = Table(source.sales.sparkSession, target)
+    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+    notes = table.append(stamp_batch(screen_sales(*source), time.time() if update_ts is None else update_ts)).notes
+    log.info("Appended %d rows to %s", notes["rows_written"], target)
+    return IncrementalReport(time.perf_counter() - started, notes["rows_written"], 0, notes["rows_rejected"])
+
+
 def append_sample(
     source: Source,
     target: str,
@@ -71,17 +88,11 @@ def append_sample(
     seed: int = SAMPLE_SEED,
     update_ts: float | None = None,
 ) -> IncrementalReport:
-    """Append a seeded sample of the source, stamped with `update_ts` or the current time.
-
-    This measures the cost of an incremental load. Nothing is replaced or deduplicated.
-    """
+    """Append a seeded sample of the source, to measure the cost of an incremental load."""
     started = time.perf_counter()
-    require_unique_ids(source.dimensions)
-    table = Table(source.sales.sparkSession, target)
-    table.add_column("update_ts", DOUBLE, UNSTAMPED)
-    batch = screen_sales(exact_sample(source.sales, "sale_id", fraction, seed), source.dimensions)
-    notes = table.append(stamp_batch(batch, time.time() if update_ts is None else update_ts)).notes
-    report = IncrementalReport(time.perf_counter() - started, notes["rows_written"], 0, notes["rows_rejected"])
+    sample = exact_sample(source.sales, "sale_id", fraction, seed)
+    report = append_sales(Source(sample, source.dimensions), target, update_ts)
+    report = dataclasses.replace(report, duration_sec=time.perf_counter() - started)
     log.info("%s", report)
     return report
 
@@ -100,8 +111,8 @@ def append_batches(updates: DataFrame, dimensions: Dimensions, target: str) -> D
     deliveries = updates.groupBy("batch_no").agg(epoch_seconds(F.max("issued_at"))).collect()
     pending = sorted(delivery for delivery in deliveries if delivery["batch_no"] not in finished)
 
-    rows, revenue = table.read().agg(F.count("*"), total()).first() if pending else (None, None)
-    added = total(F.when(F.col(REJECTION).isNull(), F.col("amount"))).cast("string")
+    rows, revenue = table.read().agg(F.count("*"), sum_amounts()).first() if pending else (None, None)
+    added = sum_amounts(F.when(F.col(REJECTION).isNull(), F.col("amount"))).cast("string")
     for batch_no, stamp in pending:
         finished[batch_no] = table.version().number + 1
         record = Record(
@@ -119,9 +130,9 @@ def append_batches(updates: DataFrame, dimensions: Dimensions, target: str) -> D
 
 
 def _batch_report(batch_no: int, notes: Mapping[str, Any]) -> tuple:
-    loaded = notes["rows_written"]
+    loaded, read = notes["rows_written"], notes["rows_written"] + notes["rows_rejected"]
     revenue = Decimal(notes["revenue_before"]) + Decimal(notes["revenue_added"])
-    return batch_no, loaded + notes["rows_rejected"], loaded, notes["rows_before"] + loaded, revenue, notes["duration_sec"]
+    return batch_no, read, loaded, notes["rows_before"] + loaded, revenue, notes["duration_sec"]
 
 
 def load_first_versions(source: Source, target: str) -> Table:
@@ -204,17 +215,15 @@ def refresh_monthly_revenue(source: Source, updates: DataFrame, target: str) ->
     is_pending = F.col("batch_no") >= start
     previous = max((batch_no for batch_no in finished if batch_no < start), default=None)
     if previous is None:
-        opening = first_versions(*source).groupBy(*_MONTH).agg(F.count("*").alias("sales"), total().alias("revenue"))
+        opening = first_versions(*source).groupBy(*_MONTH).agg(*sale_totals())
     else:
         opening = table.read().where(F.col("batch_no") == previous)
 
     mentioned = updates.where(is_pending).select("sale_id").distinct()
-    accepted = stamp_updates(loadable_sales(updates, source.dimensions))
-    held = stamp_facts(first_versions_of(source.sales, mentioned, source.dimensions))
-    if previous is not None:
-        earlier = accepted.where(~is_pending).join(mentioned, "sale_id", "left_semi")
-        held = held.unionByName(earlier.drop("batch_no"))
-    changes = net_changes(held, accepted.where(is_pending), _MONTH)
+    accepted = loadable_sales(updates, source.dimensions)
+    earlier = accepted.where(~is_pending).join(mentioned, "sale_id", "left_semi")
+    held = union_batches(first_versions_of(source.sales, mentioned, source.dimensions), earlier)
+    changes = net_changes(held, stamp_updates(accepted.where(is_pending)), _MONTH)
 
     entries = changes.unionByName(opening.withColumn("batch_no", F.lit(start)))
     states = _totals_after_each_batch(entries, delivered)

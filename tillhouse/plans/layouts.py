@@ -11,6 +11,7 @@ switches all tables at once.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -18,10 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
 from tillhouse.operators.conform import conforms
 from tillhouse.operators.denormalize import INVALID, require_unique_ids, screen_sales
 from tillhouse.operators.frames import join_groups
+from tillhouse.operators.revenue import sale_totals
 from tillhouse.plans.loads import YEARLY
 from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS, WIDE_COLUMNS
 from tillhouse.session import concurrently
@@ -65,6 +66,7 @@ def store_layout(
         facts, others = screen_sales(*source, keep_unmatched), {}
     else:
         facts = _narrow_facts(source, storage.partition_by)
+        storage = dataclasses.replace(storage, cluster_by=("date_id",) if storage.cluster_by else ())
         others = _snowflake(source.dimensions) if layout == "snowflake" else source.dimensions._asdict()
 
     def recreate(name: str) -> int:
@@ -87,6 +89,12 @@ def wide_view(spark: SparkSession, folder: str, extra_columns: Sequence[str] = (
     return view.select(*WIDE_COLUMNS, *extra_columns)
 
 
+def open_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """The wide rows at a path that is either a wide table or the folder of a layout."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else wide_view(spark, path)
+
+
 def layout_tables(spark: SparkSession, folder: str) -> list[Table]:
     """All tables of the layout in a folder, the facts first."""
     facts = Table(spark, f"{folder}/{FACTS}")
@@ -109,8 +117,7 @@ def layout_answers(views: Mapping[str, DataFrame]) -> DataFrame:
     """The same figures per year and category from each layout's view. They use every table of a layout."""
     answers = (
         view.groupBy(F.lit(layout).alias("layout"), "year", "product_category").agg(
-            F.count("*").alias("sales"),
-            total().alias("revenue"),
+            *sale_totals(),
             F.max("amount").alias("max_amount"),
             F.count_distinct("customer_city").alias("cities"),
             F.count_distinct("month").alias("months"),

@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
@@ -23,7 +23,7 @@ from tillhouse.operators.versions import first_versions
 from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.catalog import register_table
-from tillhouse.sources.csv_exports import accepted_lines, rejected_lines
+from tillhouse.sources.csv_exports import accepted_lines, parse_folder, rejected_lines
 from tillhouse.sources.generator import SALES_PER_GB
 from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.scratch import staged
@@ -32,7 +32,7 @@ from tillhouse.sources.table import CSV, REJECTION, Record, Storage, Table, Vers
 log = logging.getLogger(__name__)
 
 SORT_KEY = ("date_id", "customer_id", "product_id")
-YEARLY = Storage(partition_by=("year",), sort_by=SORT_KEY)
+YEARLY = Storage(partition_by=("year",), sort_by=SORT_KEY, cluster_by=("month",))
 MONTHLY = Storage(partition_by=("year", "month"), sort_by=SORT_KEY)
 
 
@@ -102,6 +102,13 @@ def load_exports(parsed: DataFrame, target: str, findings: str, scale_gb: float
         return _store(Table(spark, target, YEARLY).replace, screened, scale_gb, started)
 
 
+def load_export_folder(
+    spark: SparkSession, folder: str, target: str, findings: str | None = None, scale_gb: float | None = None
+) -> LoadReport:
+    """`load_exports` for the CSV files of a folder. The findings go beside the table unless placed elsewhere."""
+    return load_exports(parse_folder(spark, folder), target, findings or f"{target.rstrip('/')}_findings", scale_gb)
+
+
 def quarantine_lines(parsed: DataFrame, target: str) -> Table:
     """Add rejected files and lines to a quarantine table, unless it has them already."""
     table, rejected = Table(parsed.sparkSession, target), rejected_lines(parsed)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import prefix_columns
 from tillhouse.plans.incremental import ONE_ROW_PER_SALE
 from tillhouse.schemas import CUSTOMERS
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize, staged
-from tillhouse.sources.table import Record, Table, partitions_of
+from tillhouse.sources.table import WRITE, Record, Table, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +56,26 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     return len(small + large)
 
 
+def unused_folders(table: Table, kept_versions: int = 2) -> list[str]:
+    """The folders that none of the latest versions needs, for a retention job to remove.
+
+    They hold replaced rows or the remains of failed writes. A write that is still under way looks the
+    same, so ask only while the table has no writer.
+    """
+    if kept_versions < 1:
+        raise ValueError(f"At least the current version must be kept, got {kept_versions}.")
+    latest = table.version().number
+    versions = [table.version(number) for number in range(max(1, latest - kept_versions + 1), latest + 1)]
+    used = {folder for version in versions for folder in (*version.folders, *version.rejected_folders)}
+    partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+    def unused_among(pattern: str) -> Iterator[str]:
+        for folder in sorted(set(files.matches(table.spark, table.path, pattern)) - used):
+            yield from unused_among(f"{folder}/*=*") if folder in partly_used else [f"{table.path}/{folder}"]
+
+    return list(unused_among(f"{WRITE}=*"))
+
+
 def refresh_customers(wide: Table, customers: Table, exported: DataFrame) -> DataFrame:
     """Carry newer customer attributes, one row per customer, into the dimension and the wide table.
 

@@ -55,11 +55,11 @@ def combine_answers(results: Mapping[str, DataFrame]) -> DataFrame:
 
     def in_common_form(name: str) -> DataFrame:
         result = results[name].withColumnsRenamed(_ANSWER_NAMES)
-        values = {column.name: F.col(column.name) if column.name in result.columns else F.lit(None) for column in _ANSWER}
+        result = result.withColumns({unused: F.lit(None) for unused in _ANSWER.names if unused not in result.columns})
         return result.select(
             F.lit(STANDARD_QUERIES[name].query_class).alias("query_class"),
             F.lit(name).alias("query_name"),
-            *(values[column.name].cast(column.dataType).alias(column.name) for column in _ANSWER),
+            *(F.col(column.name).cast(column.dataType) for column in _ANSWER),
         )
 
     return reduce(DataFrame.union, map(in_common_form, results))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.operators import counters, cpu, cpu_replies
 from tillhouse.plans.cpu_history import merge_replies
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import read_bodies, read_input
 from tillhouse.sources.metric_replies import parse_replies, reply_points
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -78,7 +78,9 @@ def counter_instant_rate(spark: SparkSession, folder: str) -> DataFrame:
     return counters.instant_rates(read_input(spark, folder, "metric_samples"))
 
 
-COUNTER_INSTANT_RATE_SQL = f"WITH {_INCREASES_CTE} SELECT metric, instance, cpu, mode, ts, rate, is_reset FROM increases"
+COUNTER_INSTANT_RATE_SQL = f"""
+WITH {_INCREASES_CTE} SELECT metric, instance, cpu, mode, ts, rate, is_reset FROM increases
+"""
 
 
 def rate_on_step_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +100,16 @@ def cpu_busy_by_instance(spark: SparkSession, folder: str) -> DataFrame:
 CPU_BUSY_BY_INSTANCE_SQL = f"WITH {BUSY_CTE} SELECT * FROM busy"
 
 
+def cpu_mean_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each instance's mean CPU utilisation over all stored samples."""
+    return cpu.mean_over_time(_busy_series(spark, folder))
+
+
+CPU_MEAN_OVER_TIME_SQL = f"""
+WITH {BUSY_CTE} SELECT instance, count(*) AS steps, avg(busy_pct) AS mean_busy_pct FROM busy GROUP BY instance
+"""
+
+
 def cpu_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Each instance's mean CPU utilisation over the ten minutes up to the newest sample."""
     samples = read_input(spark, folder, "metric_samples")
@@ -175,7 +187,7 @@ FROM scrapes WHERE gap_sec > 15
 def scan_metric_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every point of the stored replies, with its labels. The number of unusable replies is logged."""
     tally = Observation()
-    replies = read_input(spark, folder, "metric_responses").drop("fetched_at")
+    replies = read_bodies(spark, folder, "metric_responses").drop("fetched_at")
     points = materialize(reply_points(parse_replies(replies, tally)))
     log.info("Replies: %s", tally.get)
     return points
@@ -188,7 +200,7 @@ WITH {_POINTS_CTE} SELECT response_id, series_no, point_no, instance, job, ts, v
 
 def cpu_usage_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored reply reduced to the mean CPU utilisation of its first series."""
-    return cpu_replies.first_series_usage(read_input(spark, folder, "metric_responses"))
+    return cpu_replies.first_series_usage(read_bodies(spark, folder, "metric_responses"))
 
 
 CPU_USAGE_FROM_RESPONSES_SQL = f"""
@@ -204,7 +216,7 @@ GROUP BY ALL
 
 def merge_metric_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One stored CPU history from the overlapping replies, in which the latest report of a point wins."""
-    history = merge_replies(read_input(spark, folder, "metric_responses"), scratch_folder(spark))
+    history = merge_replies(read_bodies(spark, folder, "metric_responses"), scratch_folder(spark))
     return history.read().select("instance", "step_ts", "busy_pct", "reports")
 
 

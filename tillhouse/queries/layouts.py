@@ -63,9 +63,10 @@ def layout_storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Load time, count time, throughput and score of each layout on the input's sales."""
+    """Load time, mean time of five row counts, throughput and score of each layout on the input's sales."""
     source = open_source(spark, folder)
-    return experiments.measure_layouts(source, scratch_folder(spark), source.sales.count() / SALES_PER_GB)
+    scale_gb = source.sales.count() / SALES_PER_GB
+    return experiments.measure_layouts(source, scratch_folder(spark), scale_gb, timed_counts=5)
 
 
 def evaluate_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.denormalize import denormalize
 from tillhouse.plans import loads
-from tillhouse.queries.common import IS_VALID, LOADED_CTE, LOOKED_UP, WIDE_LIST, loaded_sales, loaded_table
+from tillhouse.queries.common import IS_VALID, LOADED_CTE, LOOKED_UP, MATCHED, WIDE_LIST, loaded_sales, loaded_table
 from tillhouse.sources.generator import ensure_dataset
-from tillhouse.sources.inputs import open_source, read_input
+from tillhouse.sources.inputs import open_source, read_input, read_source
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
@@ -19,6 +19,22 @@ def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return denormalize(*open_source(spark, generated))
 
 
+def denormalize_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw sale, valid or not, with whatever attributes its ids have. Nothing is stored."""
+    return denormalize(*read_source(spark, folder), how="left")
+
+
+DENORMALIZE_LEFT_SQL = f"SELECT {WIDE_LIST} FROM sale_facts {LOOKED_UP}"
+
+
+def denormalize_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sales, valid or not, whose three ids are all known, with their attributes. Nothing is stored."""
+    return denormalize(*read_source(spark, folder))
+
+
+DENORMALIZE_INNER_SQL = f"SELECT {WIDE_LIST} FROM sale_facts {MATCHED}"
+
+
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly partitioned wide table of all valid sales that match their customer, product and date."""
     return loaded_table(spark, folder).read()

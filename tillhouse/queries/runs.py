@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.operators import bootstrap, load_times, scoring
 from tillhouse.queries.timings import MEAN_LATENCY_SQL
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import read_bodies, read_input
 from tillhouse.sources.run_history import append_history, parse_histories
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -41,7 +41,7 @@ runs AS (
 
 
 def _recorded_runs(spark: SparkSession, folder: str, tally: Observation | None = None) -> DataFrame:
-    return parse_histories(read_input(spark, folder, "history_files"), tally)
+    return parse_histories(read_bodies(spark, folder, "history_files"), tally)
 
 
 def run_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +65,20 @@ FROM exact
 """
 
 
+def load_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load's throughput in nominal GB per hour and in rows per second."""
+    loads = load_times.with_throughput(read_input(spark, folder, "load_runs"))
+    return loads.select("run_id", "load_type", "layout", "scale_gb", "throughput_gbh", "rows_per_sec")
+
+
+LOAD_THROUGHPUT_SQL = """
+SELECT run_id, load_type, layout, scale_gb,
+       CASE WHEN sec > 0 THEN scale_gb * 3600e0 / sec WHEN sec <= 0 THEN scale_gb * 0 END AS throughput_gbh,
+       if(sec > 0, rows_loaded / sec, NULL) AS rows_per_sec
+FROM (SELECT *, if(isfinite(duration_sec), duration_sec, NULL) AS sec FROM load_runs)
+"""
+
+
 def load_throughput_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Failures and rows per second of full and incremental loads, per layout and scale."""
     return load_times.throughput_summary(read_input(spark, folder, "load_runs"))
@@ -158,6 +172,36 @@ def layout_confidence_interval(spark: SparkSession, folder: str) -> DataFrame:
     return bootstrap.layout_intervals(_recorded_runs(spark, folder))
 
 
+def efficiency_absolute(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded run's throughput and score, computed again from its times, beside the recorded score."""
+    rescored = scoring.with_score(_recorded_runs(spark, folder).withColumnRenamed("score", "recorded_score"))
+    return rescored.select("history_id", "run_no", "layout", "throughput_gbh", "score", "recorded_score")
+
+
+EFFICIENCY_ABSOLUTE_SQL = f"""
+WITH {_RUNS_CTE}
+SELECT history_id, run_no, layout, gbh AS throughput_gbh,
+       0.4 / nullif(etl_sec / 3600, 0) + 0.3 / nullif(query_sec, 0) + 0.3 * gbh / 100 AS score, recorded_score
+FROM (SELECT * RENAME (score AS recorded_score),
+             CASE WHEN etl_sec > 0 THEN scale_gb * 3600e0 / etl_sec WHEN etl_sec <= 0 THEN scale_gb * 0 END AS gbh
+      FROM runs)
+"""
+
+
+def normalize_by_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded score as a share of the best score at its scale, since scales do not compare."""
+    runs = materialize(_recorded_runs(spark, folder).select("history_id", "run_no", "scale_gb", "layout", "score"))
+    return scoring.normalize_by_max(runs, "score", "share_of_best", by=["scale_gb"])
+
+
+NORMALIZE_BY_MAX_SQL = f"""
+WITH {_RUNS_CTE}
+SELECT history_id, run_no, scale_gb, layout, score,
+       score / nullif(max(score) OVER (PARTITION BY scale_gb), 0) AS share_of_best
+FROM runs
+"""
+
+
 def efficiency_relative(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded run's weighted score, scaled so that the best run has 1."""
     scored = scoring.relative_efficiency(materialize(_recorded_runs(spark, folder)))

@@ -10,7 +10,8 @@ from tillhouse.operators.audit import monthly_profile
 from tillhouse.plans import incremental, loads, maintenance
 from tillhouse.queries.common import IS_VALID, LOADED_CTE, MATCHED, SALE_LIST, VERSIONS_CTE, WIDE_LIST, loaded_table
 from tillhouse.queries.quality import SAMPLE_FRACTION_SQL
-from tillhouse.sources.inputs import read_dimensions, read_input, read_source
+from tillhouse.schemas import SALE_COLUMNS
+from tillhouse.sources.inputs import Source, read_dimensions, read_input, read_source
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
@@ -18,6 +19,17 @@ from tillhouse.sources.table import Table
 SAMPLE_STAMP = 1_767_225_600
 
 
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything ever delivered, as one stamped feed: the facts, and each update with its batch."""
+    return versions.union_batches(read_input(spark, folder, "sale_facts"), read_input(spark, folder, "sale_updates"))
+
+
+UNION_BATCHES_SQL = f"""
+SELECT *, 0::DOUBLE AS update_ts, NULL::BIGINT AS update_id, NULL::INT AS batch_no FROM sale_facts
+UNION ALL SELECT {SALE_LIST}, epoch_us(issued_at) / 1e6, update_id, batch_no FROM sale_updates
+"""
+
+
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table after a stamped tenth of the source has been appended to a full load."""
     table = loaded_table(spark, folder)
@@ -51,9 +63,10 @@ def append_update_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_wide_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A monthly profile of the wide table after it has been fragmented by appends and then compacted."""
+    """A monthly profile of the wide table after the updates have been appended and its files compacted."""
     table, month = loaded_table(spark, folder, loads.MONTHLY), ["year", "month"]
-    incremental.append_batches(read_input(spark, folder, "sale_updates"), read_dimensions(spark, folder), table.path)
+    updates = read_input(spark, folder, "sale_updates").select(*SALE_COLUMNS)
+    incremental.append_sales(Source(updates, read_dimensions(spark, folder)), table.path)
     before = maintenance.partition_sizes(table).select(*month, F.col("files").alias("files_before"))
     maintenance.compact(table)
     after = maintenance.partition_sizes(table).select(*month, F.col("files").alias("files_after"))

@@ -36,7 +36,7 @@ def register_table(table: Table, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location.getParent().toString()!r}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({', '.join(columns)}, `{WRITE}` string) USING parquet "
+        f"CREATE TABLE {name} ({', '.join(columns)}, `{WRITE}` bigint) USING parquet "
         f"PARTITIONED BY ({partition_by}) LOCATION {location.toString()!r}"
     )
     if partitions:
@@ -45,5 +45,5 @@ def register_table(table: Table, name: str) -> None:
 
 def _partition_clause(folder: str) -> str:
     levels = (level.split("=") for level in folder.split("/"))
-    values = (f"`{name}` = {'null' if value == NULL_PARTITION else repr(value)}" for name, value in levels)
+    values = (f"`{name}` = {'null' if value == NULL_PARTITION else int(value)}" for name, value in levels)
     return f"PARTITION ({', '.join(values)})"

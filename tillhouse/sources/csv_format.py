@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-WRITE_OPTIONS = {
+_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -19,6 +19,9 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Files whose text may hold line breaks cannot be split when read, so they are kept moderate in size.
+WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "1000000"}
+
 # Spark reads a bare empty field as this marker and the marker as null. By default the marker is the
 # empty text, which would turn `""` into null too.
 _NULL_MARKER = uuid.uuid4().hex
@@ -28,7 +31,7 @@ def read_options(schema: StructType) -> dict[str, str]:
     """Options that fail on a wrong header or value. Files without text columns stay splittable."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     return {
-        **WRITE_OPTIONS,
+        **_DIALECT,
         "nullValue": _NULL_MARKER,
         "multiLine": str(has_text).lower(),
         "enforceSchema": "false",

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(hadoop_path)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, hadoop_path = locate(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
     system, hadoop_path = locate(spark, f"{literal_folder}/{pattern}")

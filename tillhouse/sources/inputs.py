@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -17,11 +18,14 @@ from tillhouse.sources import files
 from tillhouse.sources.csv_format import read_csv
 from tillhouse.sources.table import Table
 
-DIMENSION_INPUTS = ("customer_dim", "product_dim", "date_dim")
+# The input table that holds each source dataset.
+DATASET_INPUTS = {"sales": "sale_facts", "customers": "customer_dim", "products": "product_dim", "dates": "date_dim"}
 
 # A backlog is worked off in micro-batches of about this size, so that a stop repeats little work.
 STREAM_BATCH_BYTES = 64 * 2**30
 
+_SPLIT_BYTES = 32 * 2**20
+
 
 class Dimensions(NamedTuple):
     """The three tables that describe a sale."""
@@ -47,6 +51,16 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_bodies(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table of JSON texts, which cost far more to parse than their compressed size suggests.
+
+    A table too small to give every core a split is dealt out among the cores. A larger one is not shuffled.
+    """
+    bodies, cores = read_input(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, f"{folder}/{name}.parquet") < cores * _SPLIT_BYTES
+    return bodies.repartition(cores, bodies.columns[0]) if is_small else bodies
+
+
 def read_checked_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like `read_input`, but refuse files that lack a declared column or give it another type."""
     stored = spark.read.parquet(f"{folder}/{name}.parquet")
@@ -59,7 +73,7 @@ def read_checked_input(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
     """The Parquet dimensions of an input folder."""
-    return Dimensions(*(read_input(spark, folder, name) for name in DIMENSION_INPUTS))
+    return Dimensions(*(read_input(spark, folder, DATASET_INPUTS[name]) for name in DIMENSION_IDS))
 
 
 def read_source(spark: SparkSession, folder: str) -> Source:
@@ -70,21 +84,23 @@ def read_source(spark: SparkSession, folder: str) -> Source:
 def open_source(spark: SparkSession, folder: str) -> Source:
     """A folder's sales and dimensions for a load, checked against their declared schemas.
 
-    The folder holds either the Parquet inputs or well-formed `sales.csv`, `customers.csv`,
-    `products.csv` and `dates.csv`.
+    Each of the four is either a Parquet input or well-formed CSV, such as `sales.csv`.
     """
-    if files.exists(spark, f"{folder}/sale_facts.parquet"):
-        names = ("sale_facts", *DIMENSION_INPUTS)
-        sales, *dimensions = concurrently(
-            spark, [lambda name=name: read_checked_input(spark, folder, name) for name in names]
-        )
-    else:
-        sales, *dimensions = [
-            read_csv(spark, csv_paths(spark, folder, dataset), schema) for dataset, schema in DATASETS.items()
-        ]
+    sales, *dimensions = concurrently(spark, [partial(_open_dataset, spark, folder, name) for name in DATASETS])
     return Source(sales, Dimensions(*dimensions))
 
 
+def open_dimensions(spark: SparkSession, folder: str) -> Dimensions:
+    """Like `open_source`, for a folder that need not hold sales."""
+    return Dimensions(*(_open_dataset(spark, folder, name) for name in DIMENSION_IDS))
+
+
+def _open_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    if files.exists(spark, f"{folder}/{DATASET_INPUTS[dataset]}.parquet"):
+        return read_checked_input(spark, folder, DATASET_INPUTS[dataset])
+    return read_csv(spark, csv_paths(spark, folder, dataset), DATASETS[dataset])
+
+
 def csv_paths(spark: SparkSession, folder: str, dataset: str) -> list[str]:
     """Where a dataset's CSV text lies: `<dataset>.csv` is a file, a folder of files or a stored table."""
     path = f"{folder}/{dataset}.csv"

@@ -15,7 +15,6 @@ from __future__ import annotations
 import dataclasses
 import json
 import time
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -43,10 +42,11 @@ Partition = tuple[int | None, ...]
 
 @dataclass(frozen=True)
 class Storage:
-    """How a table's rows are arranged in files."""
+    """How a table's rows are arranged: in folders, within each file, and, by `cluster_by`, among the files."""
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     codec: str = LZ4
     file_format: str = "parquet"
 
@@ -114,10 +114,6 @@ class Table:
             raise TableError(f"There is no table at {self.path}.")
         return Version.from_json(files.read_text(self.spark, self._version_file(number)))
 
-    def history(self) -> list[Version]:
-        """Every version, oldest first."""
-        return [self.version(number) for number in range(1, self._latest_number() + 1)]
-
     def properties(self) -> Mapping[str, Any]:
         """The current properties; none if the table is absent."""
         return self.version().properties if self.exists() else {}
@@ -126,9 +122,9 @@ class Table:
         """The folders that hold the current rows, for tools that read plain files."""
         return [f"{self.path}/{folder}" for folder in self.version().folders]
 
-    def partition_folders(self) -> list[str]:
-        """The innermost folders of the current rows, relative to the table."""
-        version = self.version()
+    def partition_folders(self, number: int | None = None) -> list[str]:
+        """The innermost folders of a version's rows, relative to the table."""
+        version = self.version(number)
         return self._innermost(version, version.folders)
 
     def data_files(self) -> DataFrame:
@@ -239,7 +235,7 @@ class Table:
         for folder in version.folders:
             inner = self._innermost(version, [folder])
             hits = {each for each in inner if f"{each}/".partition("/")[2].startswith(prefixes)}
-            inside += sorted(hits)
+            inside += [folder] if len(hits) == len(inner) else sorted(hits)
             outside += [each for each in inner if each not in hits] if hits else [folder]
         return inside, outside
 
@@ -250,7 +246,7 @@ class Table:
         rows = self.spark.read.load(
             [f"{self.path}/{folder}" for folder in folders],
             format=version.storage.file_format,
-            schema=StructType([*schema, StructField(WRITE, TEXT)]),
+            schema=StructType([*schema, StructField(WRITE, LONG)]),
             basePath=self.path,
             **({**csv_format.read_options(schema), "lineSep": "\n"} if is_csv else {}),
         )
@@ -259,23 +255,16 @@ class Table:
 
     def _write(self, draft: Version, rows: DataFrame, record: Record, rebalance: bool = True) -> Version:
         started = time.perf_counter()
-        storage, write_id = draft.storage, uuid.uuid4().hex
-        kept = F.col(WRITE) == write_id
-        measures = {"rows_written": F.count_if(kept), "rows_rejected": F.count_if(~kept), **record.measures}
-
-        # Rebalancing merges small partitions and splits large ones, even one of identical rows. A range
-        # repartition could not split those, and it would compute the input twice to sample it.
-        arranged = _address(_complete(rows, draft), storage, write_id)
-        if rebalance and storage.partition_by:
-            arranged = arranged.hint("rebalance", *storage.partition_by)
+        storage, write_id = draft.storage, time.time_ns()
+        rows = _distribute(_complete(rows, draft), storage, write_id, rebalance)
 
         # Observed in the writing stage itself, where a retried or recomputed task counts only once.
-        observation = Observation()
-        arranged = arranged.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        if storage.sort_by:
-            arranged = arranged.sortWithinPartitions(WRITE, *storage.partition_by, *storage.sort_by)
-        stored = [*draft.schema.names, *({REJECTION} & set(rows.columns)), WRITE]
-        arranged.select(stored).write.save(
+        observation, kept = Observation(), F.col(WRITE) == write_id
+        measures = {"rows_written": F.count_if(kept), "rows_rejected": F.count_if(~kept), **record.measures}
+        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+
+        rows = rows.select(*draft.schema.names, *(name for name in (REJECTION, WRITE) if name in rows.columns))
+        rows.sortWithinPartitions(WRITE, *storage.partition_by, *storage.sort_by).write.save(
             self.path,
             format=storage.file_format,
             mode="append",
@@ -286,7 +275,7 @@ class Table:
 
         notes = {**record.notes, **observation.get, "duration_sec": time.perf_counter() - started}
         written = [f"{WRITE}={write_id}"] if notes["rows_written"] else []
-        rejected = [f"{WRITE}={write_id}-rejected"] if notes["rows_rejected"] else []
+        rejected = [f"{WRITE}={-write_id}"] if notes["rows_rejected"] else []
         return self._publish(
             dataclasses.replace(
                 draft,
@@ -323,10 +312,14 @@ def _complete(rows: DataFrame, version: Version) -> DataFrame:
     return rows
 
 
-def _address(rows: DataFrame, storage: Storage, write_id: str) -> DataFrame:
-    """Name each row's folder. Rejected rows share one, whatever their partition."""
-    if REJECTION not in rows.columns:
-        return rows.withColumn(WRITE, F.lit(write_id))
-    kept = F.col(REJECTION).isNull()
-    folder = {WRITE: F.when(kept, write_id).otherwise(f"{write_id}-rejected")}
-    return rows.withColumns(folder | {name: F.when(kept, F.col(name)) for name in storage.partition_by})
+def _distribute(rows: DataFrame, storage: Storage, write_id: int, rebalance: bool) -> DataFrame:
+    """Bring each partition's rows together and name their folder. Rejected rows get the negated id.
+
+    Rebalancing merges small partitions and splits large ones, even one of identical rows. A range
+    repartition could not split those, and it would compute the input twice to sample it.
+    """
+    kept = F.col(REJECTION).isNull() if REJECTION in rows.columns else F.lit(True)
+    rows = rows.withColumns({name: F.when(kept, F.col(name)) for name in storage.partition_by})
+    if rebalance and storage.partition_by:
+        rows = rows.hint("rebalance", *storage.partition_by, *storage.cluster_by)
+    return rows.withColumn(WRITE, F.when(kept, write_id).otherwise(-write_id))

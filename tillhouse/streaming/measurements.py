@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import floor_div, is_finite
 from tillhouse.functions.times import DAY_SEC, HOUR_SEC, period_number
-from tillhouse.operators.counters import LOOKBACK_SEC, SERIES, StepGrid, latest_second
+from tillhouse.operators.counters import LOOKBACK_SEC, StepGrid, latest_second
 from tillhouse.operators.cpu import busy_by_instance, idle_samples
 from tillhouse.operators.latency import hourly_latency
 from tillhouse.operators.load_times import comparable_loads
@@ -20,6 +20,7 @@ from tillhouse.streaming.batches import Batch, keep_totals, prepared, start_stre
 
 _SCORECARD_PERIOD_SEC = 30 * DAY_SEC
 _BUSY = schema_of(instance=TEXT, step_ts=LONG, busy_pct=DOUBLE, hour=LONG)
+_BY_HOUR = Storage(partition_by=("hour",), cluster_by=("instance",))
 _NEWEST_SECOND = "newest_second"
 
 
@@ -67,8 +68,8 @@ def keep_cpu_busy(samples: DataFrame, folder: str, progress: str, interval: str
     def idle_by_hour(rows: DataFrame) -> DataFrame:
         return idle_samples(rows).where(is_finite("value")).withColumn("hour", period_number("ts", HOUR_SEC))
 
-    kept = prepared(Table(spark, f"{folder}/samples", Storage(("hour",), (*SERIES, "ts"))), idle_by_hour(samples).schema)
-    busy = prepared(Table(spark, f"{folder}/busy", Storage(("hour",), ("instance", "step_ts"))), _BUSY)
+    kept = prepared(Table(spark, f"{folder}/samples", _BY_HOUR), idle_by_hour(samples).schema)
+    busy = prepared(Table(spark, f"{folder}/busy", _BY_HOUR), _BUSY)
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(kept):

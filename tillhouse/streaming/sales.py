@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillhouse.functions.numbers import total
 from tillhouse.operators.denormalize import denormalize, loadable_sales, require_unique_ids
-from tillhouse.operators.revenue import TOP_PLACES, month_category_totals, rank_year_categories
+from tillhouse.operators.revenue import (
+    TOP_PLACES,
+    merged_totals,
+    month_category_totals,
+    rank_year_categories,
+    sale_totals,
+)
 from tillhouse.operators.versions import (
     distinct_sales,
     first_versions,
@@ -60,7 +65,8 @@ def load_landed_files(
         return lines_of_files(spark, [path for (path,) in listing.collect()], "sales", _SALES_ONLY)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return _load_exports(reader.load(landing).select("path"), lines_of, TEXT, dimensions, target, quarantine, progress, interval)
+    paths = reader.load(landing).select("path")
+    return _load_exports(paths, lines_of, TEXT, dimensions, target, quarantine, progress, interval)
 
 
 def load_export_bodies(
@@ -167,16 +173,14 @@ def keep_top_year_categories(
     ranking, totals = Table(spark, f"{folder}/ranking"), Table(spark, f"{folder}/totals")
     versions = prepared(Table(spark, f"{folder}/versions"), accepted(updates).schema)
     if not totals.exists():
-        groups = first_versions(*source).groupBy(*_RANKED_BY)
-        totals.recreate(groups.agg(F.count("*").alias("sales"), total().alias("revenue")))
+        totals.recreate(first_versions(*source).groupBy(*_RANKED_BY).agg(*sale_totals()))
     ranking.replace(rank_year_categories(totals.read(), places))
 
     def move_totals(arrivals: DataFrame, batch: Batch) -> None:
         first = stamp_facts(first_versions_of(source.sales, arrivals, source.dimensions)).select(columns)
         held = first.unionByName(versions.read().join(arrivals, "sale_id", "left_semi"))
         changes = net_changes(held, arrivals.withColumn("batch_no", F.lit(batch.number)), _RANKED_BY)
-        groups = totals.read().unionByName(changes.drop("batch_no")).groupBy(*_RANKED_BY)
-        moved = groups.agg(F.sum("sales").alias("sales"), total("revenue").alias("revenue"))
+        moved = totals.read().unionByName(changes.drop("batch_no")).groupBy(*_RANKED_BY).agg(*merged_totals())
         totals.replace(moved.where("sales > 0"), batch.record)
 
     def apply(batch: Batch) -> None:
