@@ -25,7 +25,6 @@ from tillhouse.operators.versions import (
     first_versions_of,
     net_changes,
     newest_versions,
-    stamp_facts,
     stamp_updates,
     union_batches,
     version_order,
@@ -139,10 +138,16 @@ def load_first_versions(source: Source, target: str) -> Table:
     """Recreate the wide table by month with each loadable sale once, ready for merges."""
     require_unique_ids(source.dimensions)
     table = Table(source.sales.sparkSession, target, MONTHLY)
-    table.recreate(stamp_facts(first_versions(*source)), Record(notes={ONE_ROW_PER_SALE: True}))
+    table.recreate(first_versions(*source), Record(notes={ONE_ROW_PER_SALE: True}))
+    _add_version_columns(table)
     return table
 
 
+def _add_version_columns(table: Table) -> None:
+    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+    table.add_column("update_id", LONG)
+
+
 def merge_updates(
     updates: DataFrame, dimensions: Dimensions, target: str, properties: Mapping[str, Any] | None = None
 ) -> IncrementalReport:
@@ -154,10 +159,9 @@ def merge_updates(
     """
     started = time.perf_counter()
     table = Table(updates.sparkSession, target)
-    is_keyed = table.version().notes.get(ONE_ROW_PER_SALE, False)
-    table.add_column("update_ts", DOUBLE, UNSTAMPED)
-    table.add_column("update_id", LONG)
-    partition_by = table.version().storage.partition_by
+    _add_version_columns(table)
+    version = table.version()
+    partition_by = version.storage.partition_by
     record = Record(
         properties=properties or {},
         notes={ONE_ROW_PER_SALE: True},
@@ -166,7 +170,7 @@ def merge_updates(
 
     screened = stamp_updates(screen_sales(updates, dimensions)).select(*VERSIONED_COLUMNS, REJECTION)
     with staged(screened) as arrivals, staged(_winners(table.read(), arrivals, partition_by)) as winners:
-        if is_keyed:
+        if version.notes.get(ONE_ROW_PER_SALE):
             vacated = winners.where("NOT is_new").select([f"held_{name}" for name in partition_by])
             touched = partitions_of(winners.select(*partition_by).union(vacated), partition_by)
             stored = table.read_partitions(touched)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField
 
 from tillhouse.functions.text import csv_fields, csv_unquote, evaluated_once
 from tillhouse.schemas import AMOUNT, DATASETS, TEXT, UPPER_LIMITS
+from tillhouse.sources.files import literal
 from tillhouse.sources.inputs import csv_paths
 
 # Header names of older exports, and the columns they mean.
@@ -54,7 +55,7 @@ def lines_of_files(spark: SparkSession, paths: list[str], dataset: str, datasets
     Files of any size are read in splits. Lines are numbered within their split, and a table with one
     row per split supplies the header and the number of lines before it.
     """
-    text = spark.read.text(paths, lineSep="\n").select(
+    text = spark.read.text([literal(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),

@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from tillhouse.sources.files import literal
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -41,4 +43,4 @@ def read_options(schema: StructType) -> dict[str, str]:
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Read well-formed CSV files against a declared schema."""
-    return spark.read.schema(schema).options(**read_options(schema)).csv(paths)
+    return spark.read.schema(schema).options(**read_options(schema)).csv([literal(path) for path in paths])

@@ -33,9 +33,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(hadoop_path).getLength()
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
-    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    system, hadoop_path = locate(spark, f"{literal_folder}/{pattern}")
+    system, hadoop_path = locate(spark, f"{literal(folder)}/{pattern}")
     return system.globStatus(hadoop_path) or []
 
 

@@ -122,9 +122,9 @@ class Table:
         """The folders that hold the current rows, for tools that read plain files."""
         return [f"{self.path}/{folder}" for folder in self.version().folders]
 
-    def partition_folders(self, number: int | None = None) -> list[str]:
-        """The innermost folders of a version's rows, relative to the table."""
-        version = self.version(number)
+    def partition_folders(self) -> list[str]:
+        """The innermost folders of the current rows, relative to the table."""
+        version = self.version()
         return self._innermost(version, version.folders)
 
     def data_files(self) -> DataFrame:
@@ -133,7 +133,8 @@ class Table:
         columns = [*(version.schema[name] for name in version.storage.partition_by), StructField("length", LONG)]
         if not version.folders:
             return _no_rows(self.spark, StructType(columns))
-        listing = self.spark.read.load(self.folders(), format="binaryFile", basePath=self.path)
+        paths = [files.literal(folder) for folder in self.folders()]
+        listing = self.spark.read.load(paths, format="binaryFile", basePath=self.path)
         return listing.select([F.col(column.name).cast(column.dataType) for column in columns])
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -193,12 +194,12 @@ class Table:
             self._publish(self._draft(folders=(), rejected_folders=(), properties={}))
 
     def add_column(self, name: str, data_type: DataType, default: Any = None) -> None:
-        """Add a column unless it is there. No file is rewritten: older rows read the default."""
-        draft = self._draft()
-        if name not in draft.schema.names:
-            schema = StructType([*draft.schema, StructField(name, data_type)])
-            defaults = {**draft.defaults, name: default}
-            self._publish(dataclasses.replace(draft, schema=schema, defaults=defaults))
+        """Add a column unless it is there. Files and notes stay as they are; older rows read the default."""
+        latest = self.version()
+        if name not in latest.schema.names:
+            schema = StructType([*latest.schema, StructField(name, data_type)])
+            defaults = {**latest.defaults, name: default}
+            self._publish(dataclasses.replace(latest, number=latest.number + 1, schema=schema, defaults=defaults))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"
@@ -244,7 +245,7 @@ class Table:
             return _no_rows(self.spark, schema)
         is_csv = version.storage.file_format == "csv"
         rows = self.spark.read.load(
-            [f"{self.path}/{folder}" for folder in folders],
+            [files.literal(f"{self.path}/{folder}") for folder in folders],
             format=version.storage.file_format,
             schema=StructType([*schema, StructField(WRITE, LONG)]),
             basePath=self.path,
