@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.comparison import assert_same_rows
+from tillhouse import sizes
+from tillhouse.functions.times import period_number
 from tillhouse.operators import counters, cpu, revenue
-from tillhouse.operators.denormalize import screen_sales
+from tillhouse.operators.denormalize import matched_sales, screen_sales
+from tillhouse.operators.id_sets import IdSet, ids_of
+from tillhouse.operators.ordered import Sequences
+from tillhouse.operators.versions import newest_versions, stamp_facts
 from tillhouse.plans import layouts, loads
 from tillhouse.queries import all_queries
 from tillhouse.queries.common import loaded_sales
@@ -88,8 +93,15 @@ def test_cities_are_ranked_on_the_map_side_from_one_scan(plan):
     assert re.search(r"WindowGroupLimit .* Partial", text) and text.count("sale_facts.parquet") == 1
 
 
-def test_both_branches_of_a_lookback_read_one_shuffle(plan):
+def test_ordinary_series_are_shuffled_and_sorted_once(plan):
     text = plan("counter_instant_rate")
+    assert [text.count(step) for step in ("metric_samples.parquet", "Exchange hash", "Sort [")] == [1, 1, 1]
+
+
+def test_both_branches_of_a_window_in_blocks_read_one_shuffle(spark, small_folder):
+    in_blocks = Sequences(counters.SERIES, ["ts"], block=period_number("ts", 60))
+    samples = read_input(spark, small_folder, "metric_samples")
+    text = executed_plan(spark, in_blocks.with_neighbours(samples, lambda series: {"before": F.lag("ts").over(series)}))
     assert text.count("metric_samples.parquet") == 1 and "ReusedExchange" in text
 
 
@@ -121,6 +133,21 @@ def test_a_hot_customer_is_split_when_customers_are_too_many_to_broadcast(spark,
     assert_same_rows(shuffled, expected)
 
 
+def test_customers_too_many_to_broadcast_are_broadcast_as_a_bitmap(spark, skewed, monkeypatch):
+    dimensions = skewed.dimensions._replace(customers=spark.range(2, 100_000).toDF("customer_id"))
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 100_000)
+    with shop.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        counted = revenue.sales_count(matched_sales(skewed.sales, dimensions))
+        assert "hashpartitioning" not in executed_plan(spark, counted)
+    assert_same_rows(counted, revenue.sales_count(skewed.sales.where("customer_id > 1")))
+
+
+def test_a_hot_sale_is_split_when_the_wanted_ids_are_too_many_to_broadcast(spark, skewed):
+    versions = stamp_facts(skewed.sales.withColumn("sale_id", F.expr("if(sale_id % 3 = 0, 0, sale_id)")))
+    with shop.settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        assert "Join(skew=true)" in executed_plan(spark, newest_versions(IdSet(ids_of(versions)).keep(versions)))
+
+
 def test_a_hot_month_is_written_by_many_tasks(spark, skewed, tmp_path):
     with shop.settings(spark, AS_IF_LARGE):
         report = loads.rebuild_wide_table(skewed, str(tmp_path))

@@ -6,13 +6,35 @@ import inspect
 
 import pytest
 
+from tests import shop
 from tests.comparison import assert_matches_sql
+from tillhouse import sizes
+from tillhouse.operators import ordered
 from tillhouse.queries import all_queries
 
 QUERIES = all_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 STATED = [name for name, sql in SQL.items() if sql]
 
+# Queries that are computed in another way when their input is large or has a hot key.
+UNSHUFFLED_WHEN_LARGE = ["incremental_append", "incremental_upsert", "stream_upsert", "layout_query_agreement"]
+SPLIT_WHEN_HOT = [
+    "counter_instant_rate",
+    "rate_on_step_grid",
+    "load_time_regressions",
+    "update_change_feed",
+    "sale_version_history",
+]
+SHUFFLED_WHEN_HUGE = [
+    "revenue_rollup",
+    "append_inflation",
+    "incremental_upsert",
+    "refresh_monthly_revenue",
+    "refresh_wide_customers",
+    "layout_query_agreement",
+    "stream_monthly_revenue",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, odd_folder, name):
@@ -22,3 +44,22 @@ def test_on_awkward_rows(spark, odd_folder, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, small_folder, name):
     assert_matches_sql(QUERIES[name](spark, small_folder), SQL[name], small_folder)
+
+
+@pytest.mark.parametrize("name", UNSHUFFLED_WHEN_LARGE)
+def test_as_if_the_input_were_large(spark, odd_folder, name, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALLEST_SPLIT_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, odd_folder), SQL[name], odd_folder)
+
+
+@pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
+def test_as_if_the_longer_sequences_were_hot(spark, odd_folder, name, monkeypatch):
+    monkeypatch.setattr(ordered, "SHORT_SEQUENCE_ROWS", 5)
+    monkeypatch.setattr(ordered, "shuffle_tasks", lambda spark: 24)
+    assert_matches_sql(QUERIES[name](spark, odd_folder), SQL[name], odd_folder)
+
+
+@pytest.mark.parametrize("name", SHUFFLED_WHEN_HUGE)
+def test_as_if_nothing_could_be_broadcast(spark, odd_folder, name):
+    with shop.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, odd_folder), SQL[name], odd_folder)

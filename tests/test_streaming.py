@@ -124,7 +124,7 @@ def test_hourly_latency(odd_folder, feed):
         return measurements.keep_hourly_latency(feed.stream("query_timings"), table.path, feed.progress)
 
     feed.play(start, ["query_timings"], table)
-    assert_matches_sql(table.read(), streams.STREAM_LATENCY_WINDOWS_SQL, odd_folder)
+    assert_matches_sql(table.read().drop("period"), streams.STREAM_LATENCY_WINDOWS_SQL, odd_folder)
 
 
 def test_timings_may_come_before_or_after_their_load(odd_folder, feed):

@@ -15,7 +15,7 @@ from tillhouse.schemas import DOUBLE, INT, TEXT, schema_of
 from tillhouse.sources import files
 from tillhouse.sources.catalog import register_table
 from tillhouse.sources.inputs import inline_table
-from tillhouse.sources.scratch import scratch_folder, staged
+from tillhouse.sources.scratch import materialize, scratch_folder, temporary_results
 from tillhouse.sources.table import REJECTION, Record, Storage, Table
 
 SCHEMA = schema_of(year=INT, name=TEXT)
@@ -140,7 +140,10 @@ def test_a_managed_table_is_never_dropped(spark, table):
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_freed(spark, rows):
     folder = scratch_folder(spark)
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-    with staged(rows(*ROWS)) as stored:
+    lasting = materialize(rows(*ROWS))
+    with temporary_results(spark):
+        stored = materialize(rows(*ROWS))
         assert_same_rows(stored, ROWS)
         written = stored.inputFiles()[0]
     assert not files.exists(spark, written)
+    assert_same_rows(lasting, ROWS)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_amounts
+from tillhouse.functions.money import sum_amounts, sum_totals
 from tillhouse.operators.denormalize import UNKNOWN_FLAGS, look_up, screen_sales
+from tillhouse.operators.id_sets import by_word, distinct_ids
 from tillhouse.sources.inputs import Dimensions
 from tillhouse.sources.table import REJECTION
 
@@ -14,15 +15,8 @@ from tillhouse.sources.table import REJECTION
 def reconcile_load(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Rows, distinct sales and amount per year and outcome: `loaded`, or the reason for rejection."""
     outcome = F.coalesce(REJECTION, F.lit("loaded")).alias("outcome")
-    return (
-        screen_sales(sales, dimensions)
-        .groupBy("year", outcome)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("sale_id").alias("distinct_sales"),
-            sum_amounts().alias("total_amount"),
-        )
-    )
+    words = by_word(screen_sales(sales, dimensions), ["year", outcome]).agg(*_word_totals())
+    return words.groupBy("year", "outcome").agg(*_group_totals()).withColumnRenamed("revenue", "total_amount")
 
 
 def orphan_keys(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -48,10 +42,19 @@ def orphan_keys(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) ->
 
 def monthly_profile(wide: DataFrame) -> DataFrame:
     """Rows, distinct sales, revenue and date range per month, to compare a table before and after a change."""
-    return wide.groupBy("year", "month").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("sale_id").alias("distinct_sales"),
-        sum_amounts().alias("revenue"),
-        F.min("date_id").alias("min_date_id"),
-        F.max("date_id").alias("max_date_id"),
+    words = by_word(wide, ["year", "month"]).agg(
+        *_word_totals(), F.min("date_id").alias("first_day"), F.max("date_id").alias("last_day")
+    )
+    return words.groupBy("year", "month").agg(
+        *_group_totals(), F.min("first_day").alias("min_date_id"), F.max("last_day").alias("max_date_id")
     )
+
+
+def _word_totals() -> list[Column]:
+    """Distinct sales are counted in bitmap words, where `count_distinct` would shuffle a row for each."""
+    return [F.count("*").alias("row_count"), distinct_ids().alias("distinct_sales"), sum_amounts().alias("revenue")]
+
+
+def _group_totals() -> list[Column]:
+    counts = (F.sum(name).alias(name) for name in ("row_count", "distinct_sales"))
+    return [*counts, sum_totals("revenue").alias("revenue")]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ceil_div, is_finite
 from tillhouse.operators.frames import join_groups
 from tillhouse.operators.scoring import COMPARED_MEASURES
+from tillhouse.sizes import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 # Distinct values per block. Equal values travel as one row with a count.
@@ -64,12 +65,10 @@ def bootstrap_means(
     placed = join_groups(blocked, sizes.select(*block, start.alias("start")), block)
 
     # The work per row is high, so the tasks are counted by cores rather than by bytes.
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     parts_schema = f"{rows.select(*keys).schema.toDDL()}, resample long, part double"
     block_sums = (
         placed.withColumn("group_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1))
-        .repartition(tasks, *block)
+        .repartition(shuffle_tasks(rows.sparkSession), *block)
         .groupBy(*block)
         .applyInArrow(_block_resampler(list(keys), resamples), parts_schema)
     )

@@ -2,20 +2,20 @@
 
 A series is identified by its four labels, null labels included. Values that are null, NaN or infinite
 are ignored, and of several values at one time the greatest counts. A counter that falls has been
-reset, and its increase is then its new value. Series are processed in blocks of time, so a long or
-dense series is spread over many tasks.
+reset, and its increase is then its new value. A series that holds a large share of all samples is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ceil_div, floor_div, is_finite
-from tillhouse.functions.times import MICROS, period_number, seconds_between
-from tillhouse.operators.ordered import with_lookback
+from tillhouse.functions.numbers import ceil_div, is_finite
+from tillhouse.functions.times import DAY_SEC, MICROS, period_number, seconds_between
+from tillhouse.operators.ordered import Sequences
 
 SERIES = ("metric", "instance", "cpu", "mode")
 
@@ -25,8 +25,8 @@ LOOKBACK_SEC = 300
 # Scrapes are due every 10 s; a pause of more than this counts as a gap.
 GAP_SEC = 15
 
-_BLOCK_SEC = 600
-_LOOKBACKS_PER_BLOCK = 6
+# A sort compares its first column fastest. Labels share long prefixes, so their hash goes before them.
+_IN_TIME = Sequences(keys=("series", *SERIES), order=("ts", "value"))
 
 
 @dataclass(frozen=True)
@@ -69,17 +69,29 @@ def samples_for(samples: DataFrame, grid: StepGrid) -> DataFrame:
     return samples.where(F.col("ts") > F.timestamp_seconds(F.lit(grid.first - grid.lookback)))
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One finite value per series and time."""
-    return samples.where(is_finite("value")).groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
-
-
 def increases(samples: DataFrame) -> DataFrame:
-    """Each sample that has an earlier one in its series, with `increase`, `rate` and `is_reset`."""
-    paired = with_lookback(
-        distinct_samples(samples), _previous_sample, keys=SERIES, order=["ts"], block=period_number("ts", _BLOCK_SEC)
+    """Each sample that has an earlier one in its series, with `increase`, `rate` and `is_reset`.
+
+    `previous_ts` and `next_ts` are the times of its neighbours.
+    """
+    finite = samples.where(is_finite("value")).select(F.xxhash64(*SERIES).alias("series"), *SERIES, "ts", "value")
+    paired = _IN_TIME.calculate(
+        finite,
+        lambda rows, series: series.with_neighbours(rows, _neighbours),
+        ordinary=_greatest_by_window,
+        hot=_greatest_by_aggregate,
+    )
+    value, previous = F.col("value"), F.col("previous_value")
+    increase = F.when(value < previous, value).otherwise(value - previous)
+    return paired.where(F.col("previous_ts").isNotNull()).select(
+        *SERIES,
+        "ts",
+        "previous_ts",
+        "next_ts",
+        increase.alias("increase"),
+        (increase / seconds_between("previous_ts", "ts")).alias("rate"),
+        (value < previous).alias("is_reset"),
     )
-    return paired.where(F.col("previous_ts").isNotNull()).withColumns(_change()).drop("previous_ts", "previous_value")
 
 
 def instant_rates(samples: DataFrame) -> DataFrame:
@@ -91,26 +103,14 @@ def rates_on_grid(samples: DataFrame, grid: StepGrid) -> DataFrame:
     """Each series' rate at each step t, from its last two samples in (t - lookback, t], if it has two.
 
     Samples are not joined to steps. Each sample generates the steps it serves, which last until the
-    next sample comes or the previous one leaves the lookback. A block of time answers for its own
-    steps and is given a copy of the samples of the last lookback before it.
+    next sample comes or the previous one leaves the lookback.
     """
     step, lookback, last = grid.step * MICROS, grid.lookback * MICROS, grid.last * MICROS
-    span = lookback * _LOOKBACKS_PER_BLOCK
-    now, block = F.unix_micros("ts"), F.col("block")
-    in_block = Window.partitionBy(*SERIES, "block").orderBy("ts")
-    paired = (
-        distinct_samples(samples_for(samples, grid))
-        .withColumn("block", F.explode(F.sequence(floor_div(now, span), floor_div(now + lookback, span))))
-        .withColumns({**_previous_sample(in_block), "next_ts": F.lead("ts").over(in_block)})
-        .where(F.col("previous_ts").isNotNull())
-    )
-
-    since = F.greatest(now, block * span, F.lit(None if grid.first is None else grid.first * MICROS))
-    expiry = F.unix_micros("previous_ts") + lookback
-    until = F.least(F.unix_micros("next_ts"), expiry, (block + 1) * span, F.lit(last + 1))
-    served = paired.select(
+    since = F.greatest(F.unix_micros("ts"), F.lit(None if grid.first is None else grid.first * MICROS))
+    until = F.least(F.unix_micros("next_ts"), F.unix_micros("previous_ts") + lookback, F.lit(last + 1))
+    served = increases(samples_for(samples, grid)).select(
         *SERIES,
-        _change()["rate"].alias("rate"),
+        "rate",
         ceil_div(since - last, step).alias("low"),
         (ceil_div(until - last, step) - 1).alias("high"),
     )
@@ -127,13 +127,8 @@ def scrape_gaps(samples: DataFrame, gap_sec: int = GAP_SEC) -> DataFrame:
     slots = samples.groupBy("instance", period_number("ts", gap_sec).alias("slot")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("gap_start")
     )
-    followed = with_lookback(
-        slots,
-        lambda later: {"next_ts": F.lag("first_ts").over(later)},
-        keys=["instance"],
-        order=[F.desc("slot")],
-        block=period_number("first_ts", _BLOCK_SEC),
-    )
+    instances = Sequences(keys=["instance"], order=["slot"], block=period_number("first_ts", DAY_SEC))
+    followed = instances.with_neighbours(slots, lambda window: {"next_ts": F.lead("first_ts").over(window)})
     ended = followed.withColumn("gap_end", F.coalesce("next_ts", samples.agg(F.max("ts")).scalar()))
     gaps = ended.select(
         "instance",
@@ -145,11 +140,20 @@ def scrape_gaps(samples: DataFrame, gap_sec: int = GAP_SEC) -> DataFrame:
     return gaps.where(F.col("gap_sec") > gap_sec)
 
 
-def _previous_sample(earlier: WindowSpec) -> dict[str, Column]:
-    return {"previous_ts": F.lag("ts").over(earlier), "previous_value": F.lag("value").over(earlier)}
+def _greatest_by_window(samples: DataFrame) -> DataFrame:
+    """One value per series and time, from the shuffle and sort that the neighbours need anyway."""
+    is_outdone = F.lead("ts").over(_IN_TIME.window()).eqNullSafe(F.col("ts"))
+    return samples.withColumn("is_outdone", is_outdone).where("NOT is_outdone").drop("is_outdone")
 
 
-def _change() -> dict[str, Column]:
-    value, previous = F.col("value"), F.col("previous_value")
-    increase = F.when(value < previous, value).otherwise(value - previous)
-    return {"increase": increase, "rate": increase / seconds_between("previous_ts", "ts"), "is_reset": value < previous}
+def _greatest_by_aggregate(samples: DataFrame) -> DataFrame:
+    """One value per series and time, combined on the map side, since a hot series may be mostly copies."""
+    return samples.groupBy(*_IN_TIME.keys, "ts").agg(F.max("value").alias("value"))
+
+
+def _neighbours(series: WindowSpec) -> dict[str, Column]:
+    return {
+        "previous_ts": F.lag("ts").over(series),
+        "previous_value": F.lag("value").over(series),
+        "next_ts": F.lead("ts").over(series),
+    }

@@ -1,8 +1,8 @@
 """Join sales to their dimensions.
 
-No join is forced to broadcast. Spark broadcasts a dimension only while its files are under the
-broadcast threshold. Beyond it the join shuffles, and adaptive execution splits the partitions of a
-very frequent id. Customers, the dimension that grows, go first, while the rows are still narrow.
+A dimension is broadcast only while it is small. Beyond that the join shuffles, and adaptive execution
+splits the partitions of a very frequent id. Customers are the dimension that grows, so each
+function joins them where the rows are fewest and narrowest.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SourceError
 from tillhouse.operators.conform import conforms
+from tillhouse.operators.id_sets import IdSet, ids_of
 from tillhouse.schemas import ATTRIBUTE_COLUMNS
+from tillhouse.sizes import broadcast_if_small, can_broadcast
 from tillhouse.sources.inputs import Dimensions
 from tillhouse.sources.table import REJECTION
 
@@ -25,8 +27,8 @@ UNKNOWN_FLAGS = {"customer_id": "unknown_customer", "product_id": "unknown_produ
 def denormalize(sales: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
     """Add the five attributes. An `inner` join drops sales with an unknown id and a `left` join keeps them."""
     wide = sales
-    for key, dimension in dimensions.by_id().items():
-        wide = wide.join(dimension, key, how)
+    for key, dimension in reversed(dimensions.by_id().items()):
+        wide = wide.join(broadcast_if_small(dimension), key, how)
     return wide.select(*sales.columns, *ATTRIBUTE_COLUMNS)
 
 
@@ -35,10 +37,26 @@ def loadable_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return denormalize(sales.where(conforms()), dimensions)
 
 
+def matched_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """`loadable_sales` without the customer's name and city, for work that needs neither.
+
+    The customers only have to be known. When their ids are too many to broadcast they are packed into a
+    bitmap, which spares the sales a shuffle for up to 64 times as many.
+    """
+    customers, products, dates = dimensions
+    matched = sales.where(conforms()).join(broadcast_if_small(dates), "date_id")
+    matched, known = matched.join(broadcast_if_small(products), "product_id"), customers.select("customer_id")
+    if can_broadcast(known):
+        matched = matched.join(F.broadcast(known), "customer_id", "left_semi")
+    else:
+        matched = IdSet(ids_of(known, "customer_id")).keep(matched, "customer_id")
+    return matched.select(*sales.columns, "product_category", "year", "month")
+
+
 def look_up(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the attributes that can be found, and for each id a flag such as `unknown_customer`."""
     for key, dimension in dimensions.by_id().items():
-        found = sales.join(dimension.withColumn("_found", F.lit(True)), key, "left")
+        found = sales.join(broadcast_if_small(dimension).withColumn("_found", F.lit(True)), key, "left")
         sales = found.withColumn(UNKNOWN_FLAGS[key], F.col("_found").isNull()).drop("_found")
     return sales
 

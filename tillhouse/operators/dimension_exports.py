@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import ATTRIBUTE_COLUMNS, DATASETS, DIMENSION_IDS
+from tillhouse.session import concurrently
 from tillhouse.sources.csv_exports import accepted_lines
+from tillhouse.sources.inputs import Dimensions
+from tillhouse.sources.scratch import materialize
 
 
 def dimension_lines(parsed: DataFrame) -> DataFrame:
@@ -32,3 +37,9 @@ def latest_dimension(parsed: DataFrame, dataset: str) -> DataFrame:
     key, *attributes = DATASETS[dataset].names
     last = F.max_by(F.struct(*attributes), F.struct("file_id", "line_no")).alias("last")
     return accepted_lines(parsed, dataset).groupBy(key).agg(last).select(key, "last.*")
+
+
+def latest_dimensions(parsed: DataFrame) -> Dimensions:
+    """All three dimensions, stored so that a join can tell whether to broadcast each."""
+    jobs = [partial(materialize, latest_dimension(parsed, dataset)) for dataset in DIMENSION_IDS]
+    return Dimensions(*concurrently(parsed.sparkSession, jobs))

@@ -23,8 +23,10 @@ _CLUSTERS = range(1, max(QUERIES_PER_CLASS.values()) + 1)
 # Centres take about 100 bytes per group, so up to this many groups they are broadcast.
 BROADCAST_GROUPS = 50_000
 
-# Widths of the classifier's bins on the logarithm of the duration, finest first.
-_BIN_WIDTHS = (0.125, 0.5, 2.0)
+# The classifier's bins on the logarithm of the duration, and how many of them may be pooled for a vote.
+# All ratios of two doubles fit in fewer than 24,000 bins, so the model can always be broadcast.
+_BIN_WIDTH = 0.125
+_POOLED_BINS = [1, 4, 16]
 _ROWS_TO_TRUST_A_BIN = 5
 
 
@@ -91,7 +93,7 @@ def classify_timings(timings: DataFrame, runs: DataFrame, held_out: Column) -> D
     Layout and scale multiply all latencies of a run, so a duration is first measured against the
     geometric mean of its layout and scale. The prediction is the most frequent training class in the
     finest bin of that measure with enough training rows. Rows that are held out or have no class are
-    not trained on. The model is a set of lookup tables, made by aggregation and applied by joins.
+    not trained on. The model is two lookup tables, made by aggregation and applied by joins.
     """
     usable = timings.where(is_positive("duration_sec")).withColumn("held_out", held_out)
     rows = usable.join(runs.select("run_id", *_SETUP), "run_id", "left").withColumn("x", F.log("duration_sec"))
@@ -100,15 +102,20 @@ def classify_timings(timings: DataFrame, runs: DataFrame, held_out: Column) -> D
     levels = materialize(rows.where(trains).groupBy(*_SETUP).agg(F.avg("x").alias("level")))
     mean_level = levels.agg(F.avg("level")).scalar()
     relative = F.col("x") - F.coalesce("level", mean_level)
-    bins = {f"bin_{place}": F.floor(relative / width) for place, width in enumerate(_BIN_WIDTHS)}
-    binned = join_groups(rows, levels, _SETUP, "left").withColumns(bins)
-
-    counts = materialize(binned.where(trains).groupBy(*bins, "query_class").agg(F.count("*").alias("rows")))
-    for name in bins:
-        votes = _vote(counts, [name]).where(F.col("rows") >= _ROWS_TO_TRUST_A_BIN)
-        binned = binned.join(votes.select(name, F.col("winner").alias(f"{name}_class")), name, "left")
-    prediction = F.coalesce(*(f"{name}_class" for name in bins), _vote(counts, []).select("winner").scalar())
-    return binned.select(*usable.columns, prediction.alias("predicted_class"))
+    binned = join_groups(rows, levels, _SETUP, "left").withColumn("bin", F.floor(relative / _BIN_WIDTH))
+
+    counts = materialize(binned.where(trains).groupBy("bin", "query_class").agg(F.count("*").alias("rows")))
+    prediction = F.coalesce("winner", _vote(counts, []).select("winner").scalar()).alias("predicted_class")
+    return binned.join(F.broadcast(_winners_by_bin(counts)), "bin", "left").select(*usable.columns, prediction)
+
+
+def _winners_by_bin(counts: DataFrame) -> DataFrame:
+    """For each bin, the winner of the smallest pool around it that has enough rows."""
+    sized = counts.withColumn("size", F.explode(F.lit(_POOLED_BINS)))
+    pooled = sized.withColumn("start", F.expr("bin - pmod(bin, size)"))
+    votes = _vote(pooled, ["size", "start"]).where(F.col("rows") >= _ROWS_TO_TRUST_A_BIN)
+    bins = votes.withColumn("bin", F.expr("explode(sequence(start, start + size - 1))"))
+    return bins.groupBy("bin").agg(F.min_by("winner", "size").alias("winner"))
 
 
 def _vote(counts: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite_or_null, floor_div, is_positive, ratio
 from tillhouse.functions.scores import load_throughput
-from tillhouse.functions.times import DAY_SEC, period_number
 from tillhouse.operators.latency import ratio_to_baseline
-from tillhouse.operators.ordered import with_lookback
+from tillhouse.operators.ordered import Sequences
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.schemas import DOUBLE, TEXT, schema_of
 from tillhouse.sources.inputs import inline_table
@@ -68,13 +67,9 @@ def load_regressions(runs: DataFrame, limit: float = 1.5, baseline_runs: int = 5
         durations = (F.lag("duration_sec", back).over(earlier) for back in range(1, baseline_runs + 1))
         return {"preceding": F.sort_array(F.array_compact(F.array(*durations)))}
 
-    loads = with_lookback(
-        comparable_loads(runs),
-        preceding,
-        keys=["instance", "layout", "scale_gb"],
-        order=["started_at", "run_id"],
-        block=period_number("started_at", DAY_SEC),
-        reach=baseline_runs,
+    setups = Sequences(keys=["instance", "layout", "scale_gb"], order=["started_at", "run_id"])
+    loads = setups.calculate(
+        comparable_loads(runs), lambda rows, setup: setup.with_neighbours(rows, preceding, reach=baseline_runs)
     )
     count = F.size("preceding")
     lower, upper = (F.get("preceding", floor_div(place, 2).cast("int")) for place in (count - 1, count))

@@ -1,74 +1,119 @@
-"""Window calculations over sequences too long for one task.
+"""Window calculations over sequences, one of which may be too long for a task.
 
-A plain window sends all rows of a key to one task. Here the caller also names a `block`, a coarse
-and monotone function of the order such as the hour of a timestamp. The window runs inside each block,
-and a second window over a few rows per block carries values across the boundaries. The results are
-those of the plain window, however far apart a key's rows lie.
+A plain window sends all rows of a key to one task. That is the fastest way for ordinary keys, so they
+get it. The rows of a hot key are cut into blocks of consecutive rows instead. The window runs inside
+each block, and a second window over a few rows per block carries values across the boundaries. Both
+ways give the same results.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.sizes import shuffle_tasks
+from tillhouse.sources.scratch import materialize
 
-def with_lookback(
-    rows: DataFrame,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    *,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    reach: int = 1,
-) -> DataFrame:
-    """Add window columns that look at most `reach` rows back. To look ahead, order descending.
-
-    Only a block's first `reach` rows can need another block, and only its last `reach` rows can be
-    needed, so those alone go through the second window. Both branches read the same shuffle.
-    """
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
-        {
-            **columns(in_block),
-            "_head": F.lag("_block", reach).over(in_block).isNull(),
-            "_tail": F.lead("_block", reach).over(in_block).isNull(),
-        }
-    )
-    across_blocks = Window.partitionBy(*keys).orderBy(*order)
-    heads = marked.where("_head OR _tail").withColumns(columns(across_blocks)).where("_head")
-    return marked.where("NOT _head").unionByName(heads).drop("_block", "_head", "_tail")
-
-
-def with_running(
-    rows: DataFrame,
-    name: str,
-    combine: Callable[[str], Column],
-    value: Column,
-    *,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-) -> DataFrame:
-    """Add the column `name`: `value` combined over the key's earlier rows, or null without any.
-
-    `combine` is an aggregate that can be applied to its own results, such as `sum` or `max`. Each
-    block gets one extra leading row that stands for all blocks before it.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    blocked = rows.withColumns({"_block": block, "_value": value, "_carried": F.lit(False)})
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(combine("_value").alias("_value"))
-        .withColumns({"_value": combine("_value").over(earlier_blocks), "_carried": F.lit(True)})
-        .where(F.col("_value").isNotNull())
-    )
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carried"), *order).rowsBetween(*earlier)
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine("_value").over(earlier_rows))
-        .where("NOT _carried")
-        .drop("_block", "_value", "_carried")
-    )
+# A key with no more rows than this is never worth splitting.
+SHORT_SEQUENCE_ROWS = 20_000
+
+_EARLIER = (Window.unboundedPreceding, -1)
+
+Calculation = Callable[[DataFrame, "Sequences"], DataFrame]
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """The rows of each value of `keys`, in `order`. A `block`, if given, must never fall along that order."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    block: Column | None = None
+
+    def calculate(
+        self,
+        rows: DataFrame,
+        calculation: Calculation,
+        counted: DataFrame | None = None,
+        ordinary: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        hot: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Apply a calculation to the ordinary keys with plain windows, and to the hot keys in blocks.
+
+        The hot keys are looked for in `counted`, if that is cheaper to read than `rows`. The functions
+        `ordinary` and `hot` prepare the two parts, and must leave no two rows with equal keys and order.
+        """
+        is_hot = self._hot_keys(rows if counted is None else counted)
+        if is_hot is None:
+            return calculation(ordinary(rows), self)
+
+        # Range boundaries come from a sample, so the block numbers are stored before anything relies on them.
+        ranges = hot(rows.where(is_hot)).repartitionByRange(shuffle_tasks(rows.sparkSession), *self.keys, *self.order)
+        blocks = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+        in_blocks = calculation(blocks, dataclasses.replace(self, block=F.col("_range"))).drop("_range")
+        return calculation(ordinary(rows.where(~is_hot)), self).unionByName(in_blocks)
+
+    def window(self) -> WindowSpec:
+        """The plain window over a whole sequence."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def with_neighbours(
+        self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], reach: int = 1
+    ) -> DataFrame:
+        """Add window columns that look at most `reach` rows back or ahead.
+
+        Only the rows near the edge of a block can need another block, so just they and their neighbours
+        go through the second window. Both branches read the same shuffle.
+        """
+        if self.block is None:
+            return rows.withColumns(columns(self.window()))
+        in_block = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+
+        def is_near_edge(distance: int) -> Column:
+            before, after = (shift("_block", distance).over(in_block) for shift in (F.lag, F.lead))
+            return before.isNull() | after.isNull()
+
+        marked = rows.withColumn("_block", self.block).withColumns(
+            {**columns(in_block), "_edge": is_near_edge(reach), "_margin": is_near_edge(2 * reach)}
+        )
+        edges = marked.where("_margin").withColumns(columns(self.window())).where("_edge")
+        return marked.where("NOT _edge").unionByName(edges).drop("_block", "_edge", "_margin")
+
+    def with_running(self, rows: DataFrame, name: str, combine: Callable[[Column], Column], value: Column) -> DataFrame:
+        """Add the column `name`: `value` combined over the sequence's earlier rows, or null without any.
+
+        `combine` is an aggregate that can be applied to its own results, such as `sum` or `max`. Each
+        block gets one extra leading row that stands for all blocks before it.
+        """
+        if self.block is None:
+            return rows.withColumn(name, combine(value).over(self.window().rowsBetween(*_EARLIER)))
+        combined = combine(F.col("_value"))
+        blocked = rows.withColumns({"_block": self.block, "_value": value, "_carried": F.lit(False)})
+        earlier_blocks = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(*_EARLIER)
+        carried = (
+            blocked.groupBy(*self.keys, "_block")
+            .agg(combined.alias("_value"))
+            .withColumns({"_value": combined.over(earlier_blocks), "_carried": F.lit(True)})
+        )
+        in_block = Window.partitionBy(*self.keys, "_block").orderBy(F.desc("_carried"), *self.order)
+        return (
+            blocked.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, combined.over(in_block.rowsBetween(*_EARLIER)))
+            .where("NOT _carried")
+            .drop("_block", "_value", "_carried")
+        )
+
+    def _hot_keys(self, rows: DataFrame) -> Column | None:
+        """A test for the keys that would fill over half a task, of which there are fewer than two per task.
+
+        Keys are counted by their hash. A collision only sends an ordinary key the longer way.
+        """
+        most, hashed, total = 2 * shuffle_tasks(rows.sparkSession), F.xxhash64(*self.keys), Observation()
+        counts = rows.groupBy(hashed).count().observe(total, F.sum("count").alias("rows"))
+        longest = counts.where(F.col("count") > SHORT_SEQUENCE_ROWS).orderBy(F.desc("count")).limit(most).collect()
+        hot = [key for key, count in longest if count * most > total.get["rows"]]
+        return hashed.isin(hot) if hot else None

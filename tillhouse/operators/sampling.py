@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import draw_integer, sample_digest
@@ -17,6 +17,7 @@ SAMPLE_SEED = 42
 
 _DIGITS_PER_PASS = 3
 _DIGEST_DIGITS = 32
+_ROWS_TO_LIST = 16**_DIGITS_PER_PASS
 _LOTS = 1_000_000_000
 
 
@@ -74,26 +75,28 @@ def _first_digests(rows: DataFrame, wanted: int, available: int) -> DataFrame:
     share = (1.01 * wanted + 10 * math.sqrt(wanted)) / available
     while True:
         is_early = F.col("_digest") < f"{int(share * 16**8):08x}" if share < 1 else F.lit(True)
-        candidates = materialize(rows.where(is_early))
-        if candidates.count() >= wanted:
+        found = Observation()
+        candidates = materialize(rows.where(is_early).observe(found, F.count("*").alias("rows")))
+        if found.get["rows"] >= wanted:
             return candidates
         share *= 2
 
 
 def _find_cut(candidates: DataFrame, key: str, wanted: int) -> _Cut:
     """Narrow down the last digest by three hexadecimal digits, or at most 4096 counts, per pass."""
-    prefix = ""
-    while True:
-        cell = [F.substring("_digest", 1, len(prefix) + _DIGITS_PER_PASS)] if len(prefix) < _DIGEST_DIGITS else [key]
-        counts = (
-            candidates.where(F.col("_digest").startswith(prefix))
-            .groupBy(*cell)
-            .agg(F.min("_digest"), F.min(key), F.max(key), F.count("*"))
-        )
-        for digest, low, high, count in sorted(row[1:] for row in counts.collect()):
-            if wanted <= count:
-                break
-            wanted -= count
-        if low == high:
-            return _Cut(digest, low, wanted, count)
-        prefix = digest[: len(prefix) + _DIGITS_PER_PASS]
+    for digits in range(_DIGITS_PER_PASS, _DIGEST_DIGITS, _DIGITS_PER_PASS):
+        (prefix, rows), wanted = _group_of_rank(candidates.groupBy(F.substring("_digest", 1, digits)).count(), wanted)
+        candidates = candidates.where(F.col("_digest").startswith(prefix))
+        if rows <= _ROWS_TO_LIST:
+            break
+    (digest, last_key, copies), taken = _group_of_rank(candidates.groupBy("_digest", key).count(), wanted)
+    return _Cut(digest, last_key, taken, copies)
+
+
+def _group_of_rank(counts: DataFrame, rank: int) -> tuple[Row, int]:
+    """The group that holds the row of a rank, counted from 1, and that row's rank within the group."""
+    for group in sorted(counts.collect()):
+        if rank <= group["count"]:
+            break
+        rank -= group["count"]
+    return group, rank

@@ -1,8 +1,9 @@
 """The versions of a sale: its exported fact row, and the updates that follow it.
 
 The current version is the accepted update with the latest `issued_at`, then the greatest `update_id`,
-or else the fact row. Fact rows with one `sale_id` are copies. No step puts all versions of a sale
-into one task: they are either aggregated on the map side or windowed in blocks.
+or else the fact row. Fact rows with one `sale_id` are copies. Most sales have a single row and no
+update, so they are told apart by their ids and bypass the work on versions. The versions of a hot sale
+never meet in one task: they are either aggregated on the map side or windowed in blocks.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_amounts
-from tillhouse.functions.numbers import floor_div
-from tillhouse.functions.times import epoch_seconds, period_number
-from tillhouse.operators.conform import conforms
-from tillhouse.operators.denormalize import denormalize, loadable_sales, screen_sales
-from tillhouse.operators.ordered import with_lookback, with_running
+from tillhouse.functions.times import epoch_seconds
+from tillhouse.operators.denormalize import matched_sales, screen_sales
+from tillhouse.operators.id_sets import IdSet, ids_of, repeats_in
+from tillhouse.operators.ordered import Sequences
 from tillhouse.schemas import SALE_COLUMNS, TOTAL
 from tillhouse.sources.inputs import Dimensions
 from tillhouse.sources.scratch import materialize
@@ -27,8 +27,6 @@ from tillhouse.sources.table import REJECTION
 UNSTAMPED = 0.0
 
 _SALE_VALUES = SALE_COLUMNS[1:]
-_FEED_BLOCK_UPDATES = 2**14
-_HISTORY_BLOCK_SEC = 60
 
 
 def stamp_facts(facts: DataFrame) -> DataFrame:
@@ -61,41 +59,35 @@ def newest_versions(stamped: DataFrame, keys: Sequence[str] = ("sale_id",)) -> D
 
 
 def distinct_sales(facts: DataFrame) -> DataFrame:
-    """Each sale once, with its number of `copies`. The result is partitioned by `sale_id`."""
-    values = (F.first(name).alias(name) for name in _SALE_VALUES)
-    return facts.groupBy("sale_id").agg(*values, F.count("*").alias("copies"))
+    """Each sale once. While the repeated ids can be broadcast, only their rows are shuffled."""
+    repeated = IdSet(repeats_in(facts))
+    if not repeated.is_broadcast:
+        return facts.dropDuplicates(["sale_id"])
+    return repeated.drop(facts).unionByName(repeated.keep(facts).dropDuplicates(["sale_id"]))
 
 
-def first_versions(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The wide row of each loadable sale, once. Copies are dropped while the rows are still narrow."""
-    return denormalize(distinct_sales(facts.where(conforms())).drop("copies"), dimensions)
-
-
-def first_versions_of(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The first versions of just the sales that the updates mention."""
-    return first_versions(facts.join(updates.select("sale_id").distinct(), "sale_id", "left_semi"), dimensions)
+def first_versions(facts: DataFrame, dimensions: Dimensions, only: IdSet | None = None) -> DataFrame:
+    """The accepted fact row of every sale, or of `only` some, once, with its category, year and month."""
+    once = distinct_sales(facts) if only is None else only.keep(facts).dropDuplicates(["sale_id"])
+    return matched_sales(once, dimensions)
 
 
 def append_inflation(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Rows and revenue per year if updates are appended, against those of the current versions."""
-    accepted = materialize(
-        stamp_updates(loadable_sales(updates, dimensions)).select("sale_id", "update_ts", "update_id", "year", "amount")
-    )
-    newest = newest_versions(accepted)
-    sales = distinct_sales(facts.where(conforms())).join(newest.select("sale_id", "update_id"), "sale_id", "left")
-
-    # How often each row counts when appended, and whether it counts when merged.
-    weighted = (
-        denormalize(sales, dimensions)
-        .selectExpr("year", "amount", "copies AS appended", "update_id IS NULL AS is_current")
-        .union(accepted.selectExpr("year", "amount", "1L", "false"))
-        .union(newest.selectExpr("year", "amount", "0L", "true"))
+    contested = IdSet(ids_of(updates), repeats_in(facts))
+    accepted = matched_sales(union_batches(contested.keep(facts), updates), dimensions)
+    versions = materialize(accepted.select("sale_id", "update_ts", "update_id", "year", "amount"))
+    counted = (
+        matched_sales(contested.drop(facts), dimensions)
+        .selectExpr("year", "amount AS appended", "amount AS current")
+        .union(versions.selectExpr("year", "amount", "NULL"))
+        .union(newest_versions(versions).selectExpr("year", "NULL", "amount"))
     )
-    years = weighted.groupBy("year").agg(
-        F.sum("appended").alias("appended_rows"),
-        sum_amounts(times=F.col("appended")).alias("appended_revenue"),
-        F.count_if("is_current").alias("current_rows"),
-        sum_amounts(F.when(F.col("is_current"), F.col("amount"))).alias("current_revenue"),
+    years = counted.groupBy("year").agg(
+        F.count("appended").alias("appended_rows"),
+        sum_amounts("appended").alias("appended_revenue"),
+        F.count("current").alias("current_rows"),
+        sum_amounts("current").alias("current_revenue"),
     )
     return years.withColumn("excess_revenue", (F.col("appended_revenue") - F.col("current_revenue")).cast(TOTAL))
 
@@ -104,22 +96,20 @@ def change_feed(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) ->
     """What each update does when the feed is applied in order of `update_id`, with the amount before and after.
 
     `change_type` is `rejected`, `insert`, `stale`, `unchanged` or `update`. There is no need to replay
-    the feed: the version held before an update is simply the newest accepted one before it.
+    the feed: the version held before an update is simply the newest accepted one before it. A fact row
+    has neither a time nor an `update_id`, so it comes first in both orders.
     """
     accepted, content = F.col(REJECTION).isNull(), F.struct(*_SALE_VALUES)
-    first = first_versions_of(facts, updates, dimensions).select("sale_id", content.alias("first"))
-    feed = with_running(
-        screen_sales(updates, dimensions).select("update_id", "issued_at", *SALE_COLUMNS, REJECTION),
-        "newest",
-        F.max,
-        F.when(accepted, F.struct("issued_at", "update_id", content.alias("content"))),
-        keys=["sale_id"],
-        order=["update_id"],
-        block=floor_div("update_id", _FEED_BLOCK_UPDATES),
-    ).join(first, "sale_id", "left")
-
-    held = F.coalesce("newest.content", "first")
-    stale = F.col("newest.issued_at") > F.col("issued_at")
+    version = F.when(accepted, F.struct("issued_at", "update_id", content.alias("content")))
+    screened = screen_sales(updates, dimensions).select("update_id", "issued_at", *SALE_COLUMNS, REJECTION)
+    first = first_versions(facts, dimensions, only=IdSet(ids_of(updates))).select(*SALE_COLUMNS)
+    feed = Sequences(keys=["sale_id"], order=["update_id"]).calculate(
+        screened.unionByName(first, allowMissingColumns=True),
+        lambda rows, sale: sale.with_running(rows, "held", F.max, version),
+        counted=updates,
+    )
+
+    held, stale = F.col("held.content"), F.col("held.issued_at") > F.col("issued_at")
     change_type = (
         F.when(~accepted, "rejected")
         .when(held.isNull(), "insert")
@@ -127,7 +117,7 @@ def change_feed(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) ->
         .when(held == content, "unchanged")
         .otherwise("update")
     )
-    return feed.select(
+    return feed.where(F.col("update_id").isNotNull()).select(
         "update_id",
         "sale_id",
         change_type.alias("change_type"),
@@ -139,35 +129,31 @@ def change_feed(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) ->
 def version_history(facts: DataFrame, updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each sale's distinct successive versions, numbered from 1 and valid from `valid_from` until `valid_to`.
 
-    An open end is null. Only sales with an update go through the windows; the others, which are
-    most, have their single version.
+    An open end is null. A fact row has no time, so it comes before all updates.
     """
     issued = (
-        loadable_sales(updates, dimensions)
+        matched_sales(updates, dimensions)
         .groupBy("sale_id", F.col("issued_at").alias("valid_from"))
         .agg(*(F.max_by(name, "update_id").alias(name) for name in _SALE_VALUES))
     )
-    first = first_versions_of(facts, updates, dimensions).select(*SALE_COLUMNS)
-    chains = materialize(first.unionByName(issued, allowMissingColumns=True))
-
-    # A fact row has no time, so it sorts first and forms a block of its own.
-    sale = {"keys": ["sale_id"], "block": period_number("valid_from", _HISTORY_BLOCK_SEC)}
-    content = F.struct(*_SALE_VALUES)
-    compared = with_lookback(
-        chains, lambda earlier: {"previous": F.lag(content).over(earlier)}, order=["valid_from"], **sale
-    )
-    changes = materialize(compared.where(~content.eqNullSafe(F.col("previous"))).drop("previous"))
-    numbered = with_running(changes, "versions_before", F.sum, F.lit(1), order=["valid_from"], **sale)
-    periods = with_lookback(
-        numbered, lambda later: {"valid_to": F.lag("valid_from").over(later)}, order=[F.desc("valid_from")], **sale
+    contested = IdSet(ids_of(updates), repeats_in(facts))
+    first = first_versions(facts, dimensions, only=contested).select(*SALE_COLUMNS)
+    periods = Sequences(keys=["sale_id"], order=["valid_from"]).calculate(
+        first.unionByName(issued, allowMissingColumns=True), _validity_periods, counted=updates
     )
-
-    never_updated = facts.join(updates.select("sale_id").distinct(), "sale_id", "left_anti")
-    history = periods.unionByName(first_versions(never_updated, dimensions), allowMissingColumns=True)
+    history = periods.unionByName(matched_sales(contested.drop(facts), dimensions), allowMissingColumns=True)
     version_no = (F.coalesce("versions_before", F.lit(0)) + 1).cast("int").alias("version_no")
     return history.select(*SALE_COLUMNS, version_no, "valid_from", "valid_to")
 
 
+def _validity_periods(versions: DataFrame, sale: Sequences) -> DataFrame:
+    content = F.struct(*_SALE_VALUES)
+    compared = sale.with_neighbours(versions, lambda window: {"previous": F.lag(content).over(window)})
+    changes = compared.where(~content.eqNullSafe(F.col("previous"))).drop("previous")
+    numbered = sale.with_running(changes, "versions_before", F.sum, F.lit(1))
+    return sale.with_neighbours(numbered, lambda window: {"valid_to": F.lead("valid_from").over(window)})
+
+
 def as_of(history: DataFrame, moment: Column) -> DataFrame:
     """The versions of a history that were valid at a moment."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)

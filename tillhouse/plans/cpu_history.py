@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.times import DAY_SEC
 from tillhouse.operators.cpu_replies import latest_reports, point_reports
 from tillhouse.schemas import INT, LONG, schema_of
-from tillhouse.sources.scratch import staged
+from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import Record, Storage, Table, partitions_of
 
 PERIOD_SEC = 7 * DAY_SEC
@@ -37,7 +37,8 @@ def merge_replies(replies: DataFrame, folder: str) -> Table:
     if not points.exists():
         points.recreate(reports, record)
         return points
-    with staged(reports) as arrivals:
+    with temporary_results(spark):
+        arrivals = materialize(reports)
         touched = partitions_of(arrivals, _POINTS.partition_by)
         merged = latest_reports(points.read_partitions(touched).unionByName(arrivals))
         points.replace_partitions(touched, _by_period(merged), record)

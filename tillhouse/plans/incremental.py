@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_amounts
 from tillhouse.functions.times import epoch_seconds
-from tillhouse.operators.denormalize import loadable_sales, require_unique_ids, screen_sales
+from tillhouse.operators.denormalize import loadable_sales, matched_sales, require_unique_ids, screen_sales
 from tillhouse.operators.frames import prefix_columns
+from tillhouse.operators.id_sets import IdSet, ids_of, repeats_in
 from tillhouse.operators.revenue import sale_totals
 from tillhouse.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, exact_sample
 from tillhouse.operators.versions import (
     UNSTAMPED,
+    distinct_sales,
     first_versions,
-    first_versions_of,
     net_changes,
     newest_versions,
     stamp_updates,
@@ -31,9 +32,10 @@ from tillhouse.operators.versions import (
 )
 from tillhouse.plans.loads import MONTHLY
 from tillhouse.schemas import DOUBLE, INT, LONG, TOTAL, WIDE_COLUMNS, schema_of
+from tillhouse.sizes import leaves_cores_idle
 from tillhouse.sources.inputs import Dimensions, Source, inline_table
-from tillhouse.sources.scratch import staged
-from tillhouse.sources.table import REJECTION, Record, Table, partitions_of
+from tillhouse.sources.scratch import materialize, temporary_results
+from tillhouse.sources.table import REJECTION, WHOLE_TABLE, Record, Table, Version, gathered, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +91,9 @@ def append_sample(
 ) -> IncrementalReport:
     """Append a seeded sample of the source, to measure the cost of an incremental load."""
     started = time.perf_counter()
-    sample = exact_sample(source.sales, "sale_id", fraction, seed)
-    report = append_sales(Source(sample, source.dimensions), target, update_ts)
+    with temporary_results(source.sales.sparkSession):
+        sample = exact_sample(source.sales, "sale_id", fraction, seed)
+        report = append_sales(Source(sample, source.dimensions), target, update_ts)
     report = dataclasses.replace(report, duration_sec=time.perf_counter() - started)
     log.info("%s", report)
     return report
@@ -101,32 +104,42 @@ def append_batches(updates: DataFrame, dimensions: Dimensions, target: str) -> D
 
     A batch's rows and the record that it is finished are published together, so a restart goes on with
     the first unfinished batch. Its stamp is its latest `issued_at`, which a restart does not change.
-    The table is totalled once at the start, not after every batch.
     """
     require_unique_ids(dimensions)
     table = Table(updates.sparkSession, target)
     table.add_column("update_ts", DOUBLE, UNSTAMPED)
-    finished = dict(table.properties().get(_FINISHED_BATCHES, []))
-    deliveries = updates.groupBy("batch_no").agg(epoch_seconds(F.max("issued_at"))).collect()
-    pending = sorted(delivery for delivery in deliveries if delivery["batch_no"] not in finished)
+    pending = updates.where(~F.col("batch_no").isin(list(_finished_batches(table))))
+    stamps = dict(pending.groupBy("batch_no").agg(epoch_seconds(F.max("issued_at"))).collect())
+    if stamps:
+        with temporary_results(table.spark):
+            _append_in_order(table, materialize(screen_sales(pending, dimensions), "batch_no"), stamps)
+
+    finished = _finished_batches(table).items()
+    reports = (_batch_report(batch_no, table.version(number).notes) for batch_no, number in finished)
+    return inline_table(table.spark, reports, BATCH_REPORT)
+
+
+def _finished_batches(table: Table) -> dict[int, int]:
+    """For each appended batch, the number of the version that added it."""
+    return dict(table.properties().get(_FINISHED_BATCHES, []))
 
-    rows, revenue = table.read().agg(F.count("*"), sum_amounts()).first() if pending else (None, None)
+
+def _append_in_order(table: Table, screened: DataFrame, stamps: Mapping[int, float]) -> None:
+    """The joins are done once for all batches, and the table is totalled once, not after every batch."""
+    finished = _finished_batches(table)
+    rows, revenue = table.read().agg(F.count("*"), sum_amounts()).first()
     added = sum_amounts(F.when(F.col(REJECTION).isNull(), F.col("amount"))).cast("string")
-    for batch_no, stamp in pending:
+    for batch_no, stamp in sorted(stamps.items()):
         finished[batch_no] = table.version().number + 1
         record = Record(
             properties={_FINISHED_BATCHES: list(finished.items())},
             notes={"rows_before": rows, "revenue_before": str(revenue)},
             measures={"revenue_added": added},
         )
-        batch = screen_sales(updates.where(F.col("batch_no") == batch_no), dimensions)
-        notes = table.append(stamp_batch(batch, stamp), record).notes
+        notes = table.append(stamp_batch(screened.where(F.col("batch_no") == batch_no), stamp), record).notes
         rows, revenue = rows + notes["rows_written"], revenue + Decimal(notes["revenue_added"])
         log.info("Appended batch %d: %d rows", batch_no, notes["rows_written"])
 
-    reports = (_batch_report(batch_no, table.version(number).notes) for batch_no, number in finished.items())
-    return inline_table(table.spark, reports, BATCH_REPORT)
-
 
 def _batch_report(batch_no: int, notes: Mapping[str, Any]) -> tuple:
     loaded, read = notes["rows_written"], notes["rows_written"] + notes["rows_rejected"]
@@ -138,7 +151,9 @@ def load_first_versions(source: Source, target: str) -> Table:
     """Recreate the wide table by month with each loadable sale once, ready for merges."""
     require_unique_ids(source.dimensions)
     table = Table(source.sales.sparkSession, target, MONTHLY)
-    table.recreate(first_versions(*source), Record(notes={ONE_ROW_PER_SALE: True}))
+    with temporary_results(table.spark):
+        rows = loadable_sales(distinct_sales(source.sales), source.dimensions)
+        table.recreate(rows, Record(notes={ONE_ROW_PER_SALE: True}))
     _add_version_columns(table)
     return table
 
@@ -160,8 +175,6 @@ def merge_updates(
     started = time.perf_counter()
     table = Table(updates.sparkSession, target)
     _add_version_columns(table)
-    version = table.version()
-    partition_by = version.storage.partition_by
     record = Record(
         properties=properties or {},
         notes={ONE_ROW_PER_SALE: True},
@@ -169,20 +182,11 @@ def merge_updates(
     )
 
     screened = stamp_updates(screen_sales(updates, dimensions)).select(*VERSIONED_COLUMNS, REJECTION)
-    with staged(screened) as arrivals, staged(_winners(table.read(), arrivals, partition_by)) as winners:
-        if version.notes.get(ONE_ROW_PER_SALE):
-            vacated = winners.where("NOT is_new").select([f"held_{name}" for name in partition_by])
-            touched = partitions_of(winners.select(*partition_by).union(vacated), partition_by)
-            stored = table.read_partitions(touched)
-        else:
-            touched, stored = [()], newest_versions(table.read())
-        rejected = arrivals.where(F.col(REJECTION).isNotNull()).join(table.rejected(), "update_id", "left_anti")
-        rows = (
-            stored.join(winners, "sale_id", "left_anti")
-            .unionByName(winners.select(*VERSIONED_COLUMNS, "is_new"), allowMissingColumns=True)
-            .unionByName(rejected, allowMissingColumns=True)
-        )
-        notes = table.replace_partitions(touched, rows, record).notes
+    with temporary_results(table.spark):
+        arrivals, is_accepted = materialize(screened), F.col(REJECTION).isNull()
+        winners = materialize(_winners(table, arrivals.where(is_accepted).drop(REJECTION)))
+        rejected = arrivals.where(~is_accepted).join(table.rejected(), "update_id", "left_anti")
+        notes = _rewrite(table, winners, rejected, record).notes
 
     duration = time.perf_counter() - started
     report = IncrementalReport(duration, notes["rows_inserted"], notes["rows_updated"], notes["rows_rejected"])
@@ -190,16 +194,40 @@ def merge_updates(
     return report
 
 
-def _winners(stored: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The accepted arrivals that are newer than anything stored, with the partition of the row they replace."""
-    candidates = newest_versions(arrivals.where(F.col(REJECTION).isNull()).drop(REJECTION))
-    versions = stored.select("sale_id", "update_ts", "update_id", *partition_by)
-    held = newest_versions(versions.join(candidates, "sale_id", "left_semi"))
+def _winners(table: Table, accepted: DataFrame) -> DataFrame:
+    """The accepted updates that are newer than anything stored, with the partition of the row they replace."""
+    versions = table.read().select("sale_id", "update_ts", "update_id", *table.version().storage.partition_by)
+    candidates, held = newest_versions(accepted), newest_versions(IdSet(ids_of(accepted)).keep(versions))
     compared = candidates.join(prefix_columns(held, "held_"), F.col("sale_id") == F.col("held_sale_id"), "left")
     is_new = F.col("held_sale_id").isNull()
     return compared.where(is_new | (version_order() > version_order("held_"))).withColumn("is_new", is_new)
 
 
+def _rewrite(table: Table, winners: DataFrame, rejected: DataFrame, record: Record) -> Version:
+    """Put the winners in the place of the rows they replace, and set the rejected updates aside.
+
+    While the replaced ids can be broadcast, the other rows go from file to file without a shuffle.
+    """
+    version = table.version()
+    partition_by = version.storage.partition_by
+    added = winners.select(*VERSIONED_COLUMNS, "is_new").unionByName(rejected, allowMissingColumns=True)
+    if version.notes.get(ONE_ROW_PER_SALE):
+        vacated = winners.where("NOT is_new").select([f"held_{name}" for name in partition_by])
+        touched = partitions_of(winners.select(*partition_by).union(vacated), partition_by)
+        stored, replaced = table.read_partitions(touched), IdSet(ids_of(winners))
+    else:
+        touched, stored = [WHOLE_TABLE], table.read()
+        repeated = IdSet(repeats_in(stored))
+        survivors = newest_versions(repeated.keep(stored)).join(winners, "sale_id", "left_anti")
+        added, replaced = added.unionByName(survivors, allowMissingColumns=True), IdSet(ids_of(winners), repeated.words)
+
+    in_place = replaced.is_broadcast and not leaves_cores_idle(stored)
+    if in_place:
+        added = gathered(added, version.storage)
+    rows = replaced.drop(stored).unionByName(added, allowMissingColumns=True)
+    return table.replace_partitions(touched, rows, record, arranged=in_place)
+
+
 def refresh_monthly_revenue(source: Source, updates: DataFrame, target: str) -> Table:
     """Bring the stored monthly totals up to date: one set of totals for the state after each batch.
 
@@ -218,20 +246,19 @@ def refresh_monthly_revenue(source: Source, updates: DataFrame, target: str) ->
 
     is_pending = F.col("batch_no") >= start
     previous = max((batch_no for batch_no in finished if batch_no < start), default=None)
-    if previous is None:
-        opening = first_versions(*source).groupBy(*_MONTH).agg(*sale_totals())
-    else:
-        opening = table.read().where(F.col("batch_no") == previous)
+    with temporary_results(table.spark):
+        if previous is None:
+            opening = first_versions(*source).groupBy(*_MONTH).agg(*sale_totals())
+        else:
+            opening = table.read().where(F.col("batch_no") == previous)
 
-    mentioned = updates.where(is_pending).select("sale_id").distinct()
-    accepted = loadable_sales(updates, source.dimensions)
-    earlier = accepted.where(~is_pending).join(mentioned, "sale_id", "left_semi")
-    held = union_batches(first_versions_of(source.sales, mentioned, source.dimensions), earlier)
-    changes = net_changes(held, stamp_updates(accepted.where(is_pending)), _MONTH)
+        mentioned, accepted = IdSet(ids_of(updates.where(is_pending))), matched_sales(updates, source.dimensions)
+        held = union_batches(first_versions(*source, only=mentioned), mentioned.keep(accepted.where(~is_pending)))
+        changes = net_changes(held, stamp_updates(accepted.where(is_pending)), _MONTH)
 
-    entries = changes.unionByName(opening.withColumn("batch_no", F.lit(start)))
-    states = _totals_after_each_batch(entries, delivered)
-    table.replace(table.read().where(~is_pending).unionByName(states), Record({_FINISHED_BATCHES: delivered}))
+        entries = changes.unionByName(opening.withColumn("batch_no", F.lit(start)))
+        states = _totals_after_each_batch(entries, delivered)
+        table.replace(table.read().where(~is_pending).unionByName(states), Record({_FINISHED_BATCHES: delivered}))
     return table
 
 

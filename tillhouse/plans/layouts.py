@@ -11,7 +11,6 @@ switches all tables at once.
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -26,6 +25,7 @@ from tillhouse.operators.revenue import sale_totals
 from tillhouse.plans.loads import YEARLY
 from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS, WIDE_COLUMNS
 from tillhouse.session import concurrently
+from tillhouse.sizes import broadcast_if_small, can_broadcast
 from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.table import REJECTION, Record, Storage, Table
 
@@ -47,7 +47,6 @@ LOOKUPS = {
     "months": Lookup("dates", "month_id", ("year", "month")),
 }
 
-_JOIN_KEYS = {**DIMENSION_IDS, **{name: lookup.key for name, lookup in LOOKUPS.items()}}
 _HASH_BITS = 47
 
 
@@ -66,7 +65,6 @@ def store_layout(
         facts, others = screen_sales(*source, keep_unmatched), {}
     else:
         facts = _narrow_facts(source, storage.partition_by)
-        storage = dataclasses.replace(storage, cluster_by=("date_id",) if storage.cluster_by else ())
         others = _snowflake(source.dimensions) if layout == "snowflake" else source.dimensions._asdict()
 
     def recreate(name: str) -> int:
@@ -78,14 +76,18 @@ def store_layout(
 
 
 def wide_view(spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """The eleven wide columns over the tables of a folder, whichever layout they have."""
+    """The eleven wide columns over the tables of a folder, whichever layout they have.
+
+    A lookup is joined to its dimension first, so the facts go through three joins and not six.
+    """
     facts = Table(spark, f"{folder}/{FACTS}")
     version = facts.version()
-    view = facts.read(version.number)
-    for name, number in version.properties["tables"].items():
-        key, other = _JOIN_KEYS[name], Table(spark, f"{folder}/{name}").read(number)
-        added = [column for column in other.columns if column not in view.columns]
-        view = view.join(other.select(key, *added), key, version.properties["join"])
+    view, numbers = facts.read(version.number), version.properties["tables"]
+    tables = {name: Table(spark, f"{folder}/{name}").read(number) for name, number in numbers.items()}
+    for name, lookup in LOOKUPS.items() if tables else ():
+        key, dimension = DIMENSION_IDS[lookup.dimension], _whole_dimension(tables, name)
+        added = [column for column in dimension.columns if column not in view.columns]
+        view = view.join(dimension.select(key, *added), key, version.properties["join"])
     return view.select(*WIDE_COLUMNS, *extra_columns)
 
 
@@ -133,8 +135,16 @@ def disagreements(answers: DataFrame, layout_count: int = len(LAYOUTS)) -> DataF
     return same_figures.where(F.col("count") < layout_count).select("year", "product_category").distinct()
 
 
+def _whole_dimension(tables: Mapping[str, DataFrame], lookup_name: str) -> DataFrame:
+    """A dimension with the columns of its lookup, if the layout has one. The lookup adds no rows to it."""
+    lookup = LOOKUPS[lookup_name]
+    parts = [tables[name] for name in (lookup.dimension, lookup_name) if name in tables]
+    whole = reduce(lambda dimension, values: dimension.join(values, lookup.key), parts)
+    return F.broadcast(whole) if all(map(can_broadcast, parts)) else whole
+
+
 def _narrow_facts(source: Source, partition_by: Sequence[str]) -> DataFrame:
-    dated = source.sales.join(source.dimensions.dates, "date_id", "left")
+    dated = source.sales.join(broadcast_if_small(source.dimensions.dates), "date_id", "left")
     return dated.select(*SALE_COLUMNS, *partition_by, F.when(~conforms(), INVALID).alias(REJECTION))
 
 

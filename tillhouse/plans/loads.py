@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 from tillhouse.errors import TableError
 from tillhouse.functions.times import HOUR_SEC
 from tillhouse.operators.conform import conforms, require_conforming
-from tillhouse.operators.denormalize import INVALID, require_unique_ids, screen_sales
-from tillhouse.operators.dimension_exports import latest_dimension, repeated_ids
-from tillhouse.operators.versions import first_versions
-from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS
+from tillhouse.operators.denormalize import INVALID, loadable_sales, require_unique_ids, screen_sales
+from tillhouse.operators.dimension_exports import latest_dimensions, repeated_ids
+from tillhouse.operators.versions import distinct_sales
+from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.catalog import register_table
 from tillhouse.sources.csv_exports import accepted_lines, parse_folder, rejected_lines
 from tillhouse.sources.generator import SALES_PER_GB
-from tillhouse.sources.inputs import Dimensions, Source
-from tillhouse.sources.scratch import staged
+from tillhouse.sources.inputs import Source
+from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import CSV, REJECTION, Record, Storage, Table, Version
 
 log = logging.getLogger(__name__)
 
 SORT_KEY = ("date_id", "customer_id", "product_id")
-YEARLY = Storage(partition_by=("year",), sort_by=SORT_KEY, cluster_by=("month",))
+YEARLY = Storage(partition_by=("year",), sort_by=SORT_KEY, few_partitions=True)
 MONTHLY = Storage(partition_by=("year", "month"), sort_by=SORT_KEY)
 
 
@@ -84,12 +84,14 @@ def load_exports(parsed: DataFrame, target: str, findings: str, scale_gb: float
     `repeated_ids`, with the dimension ids given more than once. Of those, the last line is used.
     """
     started, spark = time.perf_counter(), parsed.sparkSession
-    with staged(parsed, "dataset") as lines:
-        quarantined, repeated = concurrently(
+    with temporary_results(spark):
+        lines = materialize(parsed, "dataset")
+        quarantined, repeated, dimensions = concurrently(
             spark,
             [
                 lambda: Table(spark, f"{findings}/quarantine").recreate(rejected_lines(lines)),
                 lambda: Table(spark, f"{findings}/repeated_ids").recreate(repeated_ids(lines)),
+                lambda: latest_dimensions(lines),
             ],
         )
         log.info(
@@ -97,7 +99,6 @@ def load_exports(parsed: DataFrame, target: str, findings: str, scale_gb: float
             quarantined.notes["rows_written"],
             repeated.notes["rows_written"],
         )
-        dimensions = Dimensions(*(latest_dimension(lines, dataset) for dataset in DIMENSION_IDS))
         screened = screen_sales(accepted_lines(lines, "sales").select(*SALE_COLUMNS), dimensions)
         return _store(Table(spark, target, YEARLY).replace, screened, scale_gb, started)
 
@@ -119,13 +120,18 @@ def quarantine_lines(parsed: DataFrame, target: str) -> Table:
 
 
 def reload_year(source: Source, target: str, year: int) -> int:
-    """Replace one year of the wide table by its loadable sales, each once, and return their number."""
+    """Replace one year of the wide table by its loadable sales, each once, and return their number.
+
+    The year's range of date ids reaches the scan, which skips the row groups of other years.
+    """
     require_unique_ids(source.dimensions)
     table = Table(source.sales.sparkSession, target)
     if tuple(table.version().storage.partition_by[:1]) != ("year",):
         raise TableError(f"{target} is not partitioned by year.")
     days = source.dimensions.dates.where(F.col("year") == year)
-    rows = first_versions(source.sales.join(days, "date_id", "left_semi"), source.dimensions)
+    first_day, last_day = days.agg(F.min("date_id"), F.max("date_id")).first()
+    candidates = distinct_sales(source.sales.where(F.col("date_id").between(first_day, last_day)))
+    rows = loadable_sales(candidates, source.dimensions._replace(dates=days))
     return table.replace_partitions([(year,)], rows).notes["rows_written"]
 
 

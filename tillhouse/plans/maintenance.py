@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import prefix_columns
 from tillhouse.plans.incremental import ONE_ROW_PER_SALE
 from tillhouse.schemas import CUSTOMERS
+from tillhouse.sizes import broadcast_if_small, can_broadcast
 from tillhouse.sources import files
-from tillhouse.sources.scratch import materialize, staged
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import WRITE, Record, Table, partitions_of
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
         positioned = table.read_partitions(large).withColumn("position", F.col("_metadata.row_index"))
         ranges = positioned.repartitionByRange(math.ceil(large_bytes / target_file_bytes), *order)
         rows = rows.union(ranges.drop("position"))
-    table.replace_partitions(small + large, rows, _same_sales(table), rebalance=False)
+    table.replace_partitions(small + large, rows, _same_sales(table), arranged=True)
     log.info("Compacted %d partitions of %s", len(small + large), table.path)
     return len(small + large)
 
@@ -79,24 +80,24 @@ def unused_folders(table: Table, kept_versions: int = 2) -> list[str]:
 def refresh_customers(wide: Table, customers: Table, exported: DataFrame) -> DataFrame:
     """Carry newer customer attributes, one row per customer, into the dimension and the wide table.
 
-    Returns the ids of the customers whose sales changed. Only partitions with such sales are rewritten.
-    The wide table is compared with the exports themselves, so a run that stopped after updating the
-    dimension is completed by running it again.
+    Returns the ids of the customers whose sales changed. Only partitions with such sales are rewritten,
+    and without a shuffle while the exports can be broadcast. The wide table is compared with the exports
+    themselves, so a run that stopped after updating the dimension is completed by running it again.
     """
     key, *attributes = CUSTOMERS.names
     partition_by = wide.version().storage.partition_by
-    with staged(exported) as newer:
-        customers.replace(customers.read().join(newer, key, "left_anti").unionByName(newer))
-
-        news, same_customer = prefix_columns(newer, "new_"), F.col(key) == F.col(f"new_{key}")
-        differs = " OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in attributes)
-        stale = materialize(wide.read().join(news, same_customer).where(differs).select(key, *partition_by).distinct())
-
-        touched = partitions_of(stale, partition_by)
-        current = {name: F.nvl2(f"new_{key}", f"new_{name}", name) for name in attributes}
-        rows = wide.read_partitions(touched).join(news, same_customer, "left").withColumns(current)
-        wide.replace_partitions(touched, rows.drop(*news.columns), _same_sales(wide))
-    return stale.select(key).distinct()
+    newer = materialize(exported)
+    customers.replace(customers.read().join(newer, key, "left_anti").unionByName(newer))
+
+    news, same_customer = prefix_columns(broadcast_if_small(newer), "new_"), F.col(key) == F.col(f"new_{key}")
+    differs = " OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in attributes)
+    stale = materialize(wide.read().join(news, same_customer).where(differs).select(key, *partition_by))
+
+    touched = partitions_of(stale, partition_by)
+    current = {name: F.nvl2(f"new_{key}", f"new_{name}", name) for name in attributes}
+    rows = wide.read_partitions(touched).join(news, same_customer, "left").withColumns(current)
+    wide.replace_partitions(touched, rows.drop(*news.columns), _same_sales(wide), arranged=can_broadcast(newer))
+    return materialize(stale.select(key).distinct())
 
 
 def _same_sales(table: Table) -> Record:

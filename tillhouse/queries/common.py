@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.denormalize import loadable_sales
+from tillhouse.operators.denormalize import loadable_sales, matched_sales
 from tillhouse.plans.loads import YEARLY, full_load
 from tillhouse.schemas import SALE_COLUMNS, WIDE_COLUMNS
 from tillhouse.sources.inputs import open_source, read_source
@@ -17,6 +17,11 @@ def loaded_sales(spark: SparkSession, folder: str) -> DataFrame:
     return loadable_sales(*read_source(spark, folder))
 
 
+def anonymous_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """`loaded_sales` without the customer's name and city, which are the costly part to add."""
+    return matched_sales(*read_source(spark, folder))
+
+
 def loaded_table(spark: SparkSession, folder: str, storage: Storage = YEARLY) -> Table:
     """A new wide table, loaded in full from the inputs."""
     target = f"{scratch_folder(spark)}/sales"

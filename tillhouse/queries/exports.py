@@ -9,6 +9,7 @@ from tillhouse.operators.dimension_exports import dimension_lines, latest_dimens
 from tillhouse.plans import loads, maintenance
 from tillhouse.queries.common import IS_VALID, WIDE_LIST
 from tillhouse.schemas import CUSTOMERS, DIMENSION_IDS
+from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.csv_exports import accepted_lines, parse_bodies
 from tillhouse.sources.inputs import open_source, read_input
 from tillhouse.sources.scratch import scratch_folder
@@ -153,7 +154,7 @@ def refresh_wide_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     exported = latest_dimension(parse_bodies(read_input(spark, folder, "csv_files"), ["customers"]), "customers")
     changed = maintenance.refresh_customers(wide, customers, exported).withColumn("changed", F.lit(True))
-    flagged = wide.read().join(changed, "customer_id", "left").fillna({"changed": False})
+    flagged = wide.read().join(broadcast_if_small(changed), "customer_id", "left").fillna({"changed": False})
     return flagged.select("sale_id", *CUSTOMERS.names, "changed")
 
 

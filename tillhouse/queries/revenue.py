@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tillhouse.operators import estimates, forecast, revenue
 from tillhouse.operators.conform import conforms
 from tillhouse.plans import suite
-from tillhouse.queries.common import LOADED_CTE, loaded_sales, loaded_table
+from tillhouse.queries.common import LOADED_CTE, anonymous_sales, loaded_sales, loaded_table
 from tillhouse.sources.inputs import read_source
-from tillhouse.sources.scratch import materialize, scratch_folder, staged
+from tillhouse.sources.scratch import materialize, scratch_folder, temporary_results
 from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def sales_count(spark: SparkSession, folder: str) -> DataFrame:
     """The number of sales."""
-    return revenue.sales_count(loaded_sales(spark, folder))
+    return revenue.sales_count(anonymous_sales(spark, folder))
 
 
 SALES_COUNT_SQL = f"WITH {LOADED_CTE} SELECT count(*) AS sales_count FROM loaded"
@@ -27,7 +27,7 @@ SALES_COUNT_SQL = f"WITH {LOADED_CTE} SELECT count(*) AS sales_count FROM loaded
 
 def revenue_for_year(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue of 2023."""
-    return revenue.revenue_for_year(loaded_sales(spark, folder))
+    return revenue.revenue_for_year(anonymous_sales(spark, folder))
 
 
 REVENUE_FOR_YEAR_SQL = f"""
@@ -37,7 +37,7 @@ WITH {LOADED_CTE} SELECT 2023 AS year, coalesce(sum(amount), 0) AS revenue FROM
 
 def max_sale_amount(spark: SparkSession, folder: str) -> DataFrame:
     """The largest single sale."""
-    return revenue.max_sale_amount(loaded_sales(spark, folder))
+    return revenue.max_sale_amount(anonymous_sales(spark, folder))
 
 
 MAX_SALE_AMOUNT_SQL = f"WITH {LOADED_CTE} SELECT coalesce(max(amount), 0) AS max_amount FROM loaded"
@@ -45,7 +45,7 @@ MAX_SALE_AMOUNT_SQL = f"WITH {LOADED_CTE} SELECT coalesce(max(amount), 0) AS max
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product category."""
-    return revenue.revenue_by_category(loaded_sales(spark, folder))
+    return revenue.revenue_by_category(anonymous_sales(spark, folder))
 
 
 REVENUE_BY_CATEGORY_SQL = f"WITH {LOADED_CTE} SELECT product_category, sum(amount) AS revenue FROM loaded GROUP BY ALL"
@@ -53,7 +53,7 @@ REVENUE_BY_CATEGORY_SQL = f"WITH {LOADED_CTE} SELECT product_category, sum(amoun
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per calendar month, in time order."""
-    return revenue.revenue_by_month(loaded_sales(spark, folder))
+    return revenue.revenue_by_month(anonymous_sales(spark, folder))
 
 
 REVENUE_BY_MONTH_SQL = f"""
@@ -75,7 +75,7 @@ FROM loaded GROUP BY customer_city HAVING sum(amount) > 500 * count(*)
 
 def top_year_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pairs of year and category with the most revenue."""
-    return revenue.top_year_categories(loaded_sales(spark, folder))
+    return revenue.top_year_categories(anonymous_sales(spark, folder))
 
 
 TOP_YEAR_CATEGORIES_SQL = f"""
@@ -88,7 +88,7 @@ FROM loaded GROUP BY year, product_category ORDER BY place LIMIT 10
 
 def revenue_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's change in revenue against the calendar year before."""
-    return revenue.revenue_year_over_year(loaded_sales(spark, folder))
+    return revenue.revenue_year_over_year(anonymous_sales(spark, folder))
 
 
 REVENUE_YEAR_OVER_YEAR_SQL = f"""
@@ -101,8 +101,8 @@ FROM yearly WINDOW by_year AS (ORDER BY year) QUALIFY previous_year = year - 1
 def query_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All eight standard queries, each saved as a table of its own. The dimensions are joined only once."""
     used = loaded_sales(spark, folder).select("year", "month", "customer_city", "product_category", "amount")
-    with staged(used) as wide:
-        return suite.combine_answers(suite.run_suite(wide, scratch_folder(spark)))
+    with temporary_results(spark):
+        return suite.combine_answers(suite.run_suite(materialize(used), scratch_folder(spark)))
 
 
 QUERY_SUITE_SQL = f"""
@@ -136,7 +136,7 @@ def query_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """A stored summary of sales, revenue and largest amount at six grains."""
     summary = Table(spark, f"{scratch_folder(spark)}/revenue_rollup")
-    summary.replace(revenue.revenue_rollup(loaded_sales(spark, folder)))
+    summary.replace(revenue.revenue_rollup(anonymous_sales(spark, folder)))
     return summary.read()
 
 
@@ -153,7 +153,7 @@ FROM loaded GROUP BY ROLLUP (year, month), ROLLUP (product_category)
 
 def category_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly revenue against the same month a year earlier."""
-    return revenue.category_year_over_year(loaded_sales(spark, folder))
+    return revenue.category_year_over_year(anonymous_sales(spark, folder))
 
 
 CATEGORY_YEAR_OVER_YEAR_SQL = f"""
@@ -184,18 +184,18 @@ FROM buyers WINDOW city AS (PARTITION BY customer_city) QUALIFY place <= 10
 
 def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different customers bought in each month, each year and overall."""
-    return estimates.distinct_customers(loaded_sales(spark, folder))
+    return estimates.distinct_customers(anonymous_sales(spark, folder))
 
 
 def revenue_from_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per year and category, estimated from a seeded tenth of the sales."""
-    return estimates.revenue_from_sample(loaded_sales(spark, folder))
+    return estimates.revenue_from_sample(anonymous_sales(spark, folder))
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's monthly revenue per category, and a backtest on the latest year, whose error is logged."""
     backtest = Observation()
-    forecasts = forecast.revenue_forecast(loaded_sales(spark, folder))
+    forecasts = forecast.revenue_forecast(anonymous_sales(spark, folder))
     stored = materialize(forecasts.observe(backtest, *forecast.backtest_error()))
     log.info("Backtest on the latest year: %s", backtest.get)
     return stored

@@ -82,7 +82,7 @@ def stream_latency_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Executions, failures and latency per hour and class, kept current while timings arrive."""
     work, timings = scratch_folder(spark), stream_input(spark, folder, "query_timings")
     measurements.keep_hourly_latency(timings, f"{work}/hours", f"{work}/progress").awaitTermination()
-    return Table(spark, f"{work}/hours").read()
+    return Table(spark, f"{work}/hours").read().drop("period")
 
 
 STREAM_LATENCY_WINDOWS_SQL = """

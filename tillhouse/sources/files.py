@@ -27,12 +27,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(hadoop_path)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    system, hadoop_path = locate(spark, path)
-    return system.getContentSummary(hadoop_path).getLength()
-
-
 def literal(path: str) -> str:
     """A pattern that matches just this path. Spark's readers take every path for a glob pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import SourceError
 from tillhouse.schemas import DATASETS, DIMENSION_IDS, INPUTS
 from tillhouse.session import concurrently
+from tillhouse.sizes import leaves_cores_idle
 from tillhouse.sources import files
 from tillhouse.sources.csv_format import read_csv
 from tillhouse.sources.table import Table
@@ -24,8 +25,6 @@ DATASET_INPUTS = {"sales": "sale_facts", "customers": "customer_dim", "products"
 # A backlog is worked off in micro-batches of about this size, so that a stop repeats little work.
 STREAM_BATCH_BYTES = 64 * 2**30
 
-_SPLIT_BYTES = 32 * 2**20
-
 
 class Dimensions(NamedTuple):
     """The three tables that describe a sale."""
@@ -57,8 +56,7 @@ def read_bodies(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A table too small to give every core a split is dealt out among the cores. A larger one is not shuffled.
     """
     bodies, cores = read_input(spark, folder, name), spark.sparkContext.defaultParallelism
-    is_small = files.total_bytes(spark, f"{folder}/{name}.parquet") < cores * _SPLIT_BYTES
-    return bodies.repartition(cores, bodies.columns[0]) if is_small else bodies
+    return bodies.repartition(cores, bodies.columns[0]) if leaves_cores_idle(bodies) else bodies
 
 
 def read_checked_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,23 +39,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...]) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a result that is read later."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), ())
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute the rows once. They last until `temporary_results` ends, or outside it until the application does."""
+    spark = rows.sparkSession
+    folder = f"{_temporary_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Compute the rows once for use inside the block, and free their space after it."""
-    folder = scratch_folder(rows.sparkSession)
-    system, made = files.locate(rows.sparkSession, folder)
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Free the space of everything that is materialized inside the block when the block ends."""
+    folder = scratch_folder(spark)
+    system, made = files.locate(spark, folder)
+    outer = _temporary_folder.set(folder)
     try:
-        yield _write_and_read(rows, folder, partition_by)
+        yield
     finally:
+        _temporary_folder.reset(outer)
         system.cancelDeleteOnExit(made)
         system.delete(made, True)

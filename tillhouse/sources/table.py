@@ -25,8 +25,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.errors import TableError
 from tillhouse.schemas import LONG, TEXT
+from tillhouse.sizes import leaves_cores_idle, shuffle_tasks
 from tillhouse.sources import csv_format, files
-from tillhouse.sources.scratch import staged
 
 LZ4 = "lz4_raw"
 
@@ -36,17 +36,26 @@ REJECTION = "rejection"
 WRITE = "write"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Partitions are gathered in at least this many buckets, so that few of them collide in one.
+_LEAST_BUCKETS = 64
+
 # Values of a table's partition columns, which are integers, or of the first few of them.
 Partition = tuple[int | None, ...]
+WHOLE_TABLE: Partition = ()
 
 
 @dataclass(frozen=True)
 class Storage:
-    """How a table's rows are arranged: in folders, within each file, and, by `cluster_by`, among the files."""
+    """How a table's rows are arranged: in folders, within each file, and, by `cluster_by`, among the files.
+
+    A write gathers each partition's rows with a shuffle, since every task would otherwise add a small file
+    to every partition. With `few_partitions` those files are large enough, and a large input is not shuffled.
+    """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    few_partitions: bool = False
     codec: str = LZ4
     file_format: str = "parquet"
 
@@ -171,22 +180,15 @@ class Table:
         return self._write(self._draft() if self.exists() else self._new_definition(rows), rows, record)
 
     def replace_partitions(
-        self, partitions: Iterable[Partition], rows: DataFrame, record: Record = NO_RECORD, rebalance: bool = True
+        self, partitions: Iterable[Partition], rows: DataFrame, record: Record = NO_RECORD, arranged: bool = False
     ) -> Version:
         """Drop some partitions and add these rows. The other partitions keep their files.
 
-        Without `rebalance`, the files follow the way the caller has distributed the rows.
+        Rows that are `arranged` already come partition by partition, and are written as they are distributed.
         """
         draft = self._draft()
         kept = self._split(draft, partitions)[1]
-        return self._write(dataclasses.replace(draft, folders=kept), rows, record, rebalance)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], record: Record = NO_RECORD) -> Version:
-        """Add rows, replacing stored rows with the same key. A key must always fall into the same partition."""
-        with staged(rows) as arrivals:
-            touched = partitions_of(arrivals, self.version().storage.partition_by)
-            kept = self.read_partitions(touched).join(arrivals, list(key), "left_anti")
-            return self.replace_partitions(touched, kept.unionByName(arrivals), record)
+        return self._write(dataclasses.replace(draft, folders=kept), rows, record, arranged)
 
     def truncate(self) -> None:
         """Empty the table, if it exists, and keep its definition."""
@@ -254,10 +256,10 @@ class Table:
         defaults = {name: value for name, value in version.defaults.items() if value is not None}
         return (rows.fillna(defaults) if defaults else rows).select(schema.names)
 
-    def _write(self, draft: Version, rows: DataFrame, record: Record, rebalance: bool = True) -> Version:
+    def _write(self, draft: Version, rows: DataFrame, record: Record, arranged: bool = False) -> Version:
         started = time.perf_counter()
         storage, write_id = draft.storage, time.time_ns()
-        rows = _distribute(_complete(rows, draft), storage, write_id, rebalance)
+        rows = _distribute(_complete(rows, draft), storage, write_id, arranged)
 
         # Observed in the writing stage itself, where a retried or recomputed task counts only once.
         observation, kept = Observation(), F.col(WRITE) == write_id
@@ -288,6 +290,16 @@ class Table:
         )
 
 
+def gathered(rows: DataFrame, storage: Storage) -> DataFrame:
+    """Bring each partition's rows together.
+
+    Rebalancing merges small partitions and splits large ones, even one of identical rows. A range
+    repartition could not split those, and it would compute the input twice to sample it.
+    """
+    buckets = max(_LEAST_BUCKETS, shuffle_tasks(rows.sparkSession))
+    return rows.hint("rebalance", buckets, *storage.partition_by, *storage.cluster_by)
+
+
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
     """The partitions that the rows fall into. There are as many as the rows need folders."""
     return [tuple(partition) for partition in rows.select(*partition_by).distinct().collect()]
@@ -313,14 +325,10 @@ def _complete(rows: DataFrame, version: Version) -> DataFrame:
     return rows
 
 
-def _distribute(rows: DataFrame, storage: Storage, write_id: int, rebalance: bool) -> DataFrame:
-    """Bring each partition's rows together and name their folder. Rejected rows get the negated id.
-
-    Rebalancing merges small partitions and splits large ones, even one of identical rows. A range
-    repartition could not split those, and it would compute the input twice to sample it.
-    """
+def _distribute(rows: DataFrame, storage: Storage, write_id: int, arranged: bool) -> DataFrame:
+    """Send each row to the task that writes it, and name its folder. Rejected rows get the negated id."""
     kept = F.col(REJECTION).isNull() if REJECTION in rows.columns else F.lit(True)
     rows = rows.withColumns({name: F.when(kept, F.col(name)) for name in storage.partition_by})
-    if rebalance and storage.partition_by:
-        rows = rows.hint("rebalance", *storage.partition_by, *storage.cluster_by)
+    if storage.partition_by and not arranged and (not storage.few_partitions or leaves_cores_idle(rows)):
+        rows = gathered(rows, storage)
     return rows.withColumn(WRITE, F.when(kept, write_id).otherwise(-write_id))

@@ -6,14 +6,16 @@ as the change itself, the last batch of each stream that it has taken in.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.table import Record, Table
+from tillhouse.operators.frames import join_groups
+from tillhouse.sources.scratch import materialize, temporary_results
+from tillhouse.sources.table import Record, Storage, Table, partitions_of
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,15 @@ def start_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream. It stops when it has caught up, or with an `interval` such as `1 minute` keeps polling."""
+    """Start a stream. It stops when it has caught up, or with an `interval` such as `1 minute` keeps polling.
+
+    What `apply` materializes is freed after each batch, so a stream can run indefinitely.
+    """
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(batch_rows, f"stream-{stream_id}", number))
+        with temporary_results(batch_rows.sparkSession):
+            apply(Batch(batch_rows, f"stream-{stream_id}", number))
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).foreachBatch(on_batch)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
@@ -57,6 +63,25 @@ def keep_totals(totals: DataFrame, target: str, progress: str, interval: str | N
     return start_stream(totals, lambda batch: table.replace(batch.rows), progress, interval, "complete")
 
 
+def keep_by_period(
+    totals: DataFrame, keys: Sequence[str], target: str, progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate whose groups grow in number with time.
+
+    The table is partitioned by the column `period`, which must never change for a group. A batch rewrites
+    only the periods of the groups that it revises. Doing so twice does no harm.
+    """
+    table = prepared(Table(totals.sparkSession, target, Storage(["period"], sort_by=keys)), totals.schema)
+
+    def revise(batch: Batch) -> None:
+        revised = materialize(batch.rows)
+        periods = partitions_of(revised, ["period"])
+        unchanged = join_groups(table.read_partitions(periods), revised.select(*keys), keys, "left_anti")
+        table.replace_partitions(periods, unchanged.unionByName(revised))
+
+    return start_stream(totals, revise, progress, interval, "update")
+
+
 def prepared(table: Table, schema: StructType) -> Table:
     """The table, created empty if it is absent, so that it can be read before the first batch."""
     if not table.exists():

@@ -14,11 +14,11 @@ from tillhouse.operators.latency import hourly_latency
 from tillhouse.operators.load_times import comparable_loads
 from tillhouse.operators.scoring import with_score
 from tillhouse.schemas import DOUBLE, LONG, TEXT, schema_of
-from tillhouse.sources.scratch import staged
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Record, Storage, Table, partitions_of
-from tillhouse.streaming.batches import Batch, keep_totals, prepared, start_stream
+from tillhouse.streaming.batches import Batch, keep_by_period, prepared, start_stream
 
-_SCORECARD_PERIOD_SEC = 30 * DAY_SEC
+_PERIOD_SEC = 30 * DAY_SEC
 _BUSY = schema_of(instance=TEXT, step_ts=LONG, busy_pct=DOUBLE, hour=LONG)
 _BY_HOUR = Storage(partition_by=("hour",), cluster_by=("instance",))
 _NEWEST_SECOND = "newest_second"
@@ -26,7 +26,8 @@ _NEWEST_SECOND = "newest_second"
 
 def keep_hourly_latency(timings: DataFrame, target: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep executions, failures and latency per hour and class. The state has one row per group."""
-    return keep_totals(hourly_latency(timings), target, progress, interval)
+    hours = hourly_latency(timings).withColumn("period", period_number("window_start", _PERIOD_SEC))
+    return keep_by_period(hours, ["window_start", "query_class"], target, progress, interval)
 
 
 def keep_scorecard(
@@ -35,15 +36,14 @@ def keep_scorecard(
     """Keep one scored row per comparable load that has a timing, whichever of the two arrives first.
 
     A stream-to-stream join would have to hold every timing for ever. The two streams are united and
-    aggregated by run instead, so the state is one small row per run. Each batch rewrites only the
-    periods, by start time, of the runs it revises.
+    aggregated by run instead, so the state is one small row per run.
     """
     loads = comparable_loads(runs).select(
         "run_id",
         "layout",
         "scale_gb",
         F.col("duration_sec").alias("etl_sec"),
-        period_number("started_at", _SCORECARD_PERIOD_SEC).alias("period"),
+        period_number("started_at", _PERIOD_SEC).alias("period"),
     )
     executions = timings.where(is_finite("duration_sec")).select("run_id", "duration_sec")
     per_run = loads.unionByName(executions, allowMissingColumns=True).groupBy("run_id").agg(
@@ -52,8 +52,7 @@ def keep_scorecard(
         F.avg("duration_sec").alias("query_sec"),
     )
     scored = with_score(per_run.where("layout IS NOT NULL AND executions > 0"))
-    table = prepared(Table(runs.sparkSession, target, Storage(("period",), ("run_id",))), scored.schema)
-    return start_stream(scored, lambda batch: table.upsert(batch.rows, ["run_id"]), progress, interval, "update")
+    return keep_by_period(scored, ["run_id"], target, progress, interval)
 
 
 def keep_cpu_busy(samples: DataFrame, folder: str, progress: str, interval: str | None = None) -> StreamingQuery:
@@ -91,11 +90,11 @@ def _correct_steps(busy: Table, kept: Table, batch: Batch) -> None:
         causes = causes.union(unfinished.select("instance", "ts"))
 
     reach = F.sequence(period_number("ts", HOUR_SEC), floor_div(F.unix_seconds("ts") + LOOKBACK_SEC, HOUR_SEC))
-    with staged(causes.select("instance", F.explode(reach).alias("hour")).distinct()) as affected:
-        hours, scope = partitions_of(affected, ["hour"]), ["instance", "hour"]
-        needed = affected.union(affected.withColumn("hour", F.col("hour") - 1))
-        inputs = kept.read_partitions({(hour - back,) for (hour,) in hours for back in (0, 1)})
-        steps = busy_by_instance(inputs.join(needed, scope, "left_semi"), StepGrid.aligned(newest))
-        corrected = steps.withColumn("hour", floor_div("step_ts", HOUR_SEC)).join(affected, scope, "left_semi")
-        rows = busy.read_partitions(hours).join(affected, scope, "left_anti").unionByName(corrected.drop("cpus"))
-        busy.replace_partitions(hours, rows, Record({**batch.record.properties, _NEWEST_SECOND: newest}))
+    affected = materialize(causes.select("instance", F.explode(reach).alias("hour")).distinct())
+    hours, scope = partitions_of(affected, ["hour"]), ["instance", "hour"]
+    needed = affected.union(affected.withColumn("hour", F.col("hour") - 1))
+    inputs = kept.read_partitions({(hour - back,) for (hour,) in hours for back in (0, 1)})
+    steps = busy_by_instance(inputs.join(needed, scope, "left_semi"), StepGrid.aligned(newest))
+    corrected = steps.withColumn("hour", floor_div("step_ts", HOUR_SEC)).join(affected, scope, "left_semi")
+    rows = busy.read_partitions(hours).join(affected, scope, "left_anti").unionByName(corrected.drop("cpus"))
+    busy.replace_partitions(hours, rows, Record({**batch.record.properties, _NEWEST_SECOND: newest}))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillhouse.operators.denormalize import denormalize, loadable_sales, require_unique_ids
+from tillhouse.operators.denormalize import denormalize, matched_sales, require_unique_ids
+from tillhouse.operators.id_sets import IdSet, ids_of
 from tillhouse.operators.revenue import (
     TOP_PLACES,
     merged_totals,
@@ -24,7 +25,6 @@ from tillhouse.operators.revenue import (
 from tillhouse.operators.versions import (
     distinct_sales,
     first_versions,
-    first_versions_of,
     net_changes,
     newest_versions,
     stamp_facts,
@@ -35,7 +35,7 @@ from tillhouse.plans.loads import MONTHLY
 from tillhouse.schemas import SALES, TEXT, WIDE
 from tillhouse.sources.csv_exports import accepted_lines, lines_of_bodies, lines_of_files, parse_lines, rejected_lines
 from tillhouse.sources.inputs import Dimensions, Source
-from tillhouse.sources.scratch import staged
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Storage, Table
 from tillhouse.streaming.batches import Batch, keep_totals, prepared, start_stream
 
@@ -102,12 +102,12 @@ def _load_exports(
     rejects = Table(spark, quarantine)
 
     def load(batch: Batch) -> None:
-        with staged(parse_lines(lines_of(batch.rows), _SALES_ONLY)) as parsed:
-            if batch.is_new_to(rejects):
-                rejects.append(rejected_lines(parsed), batch.record)
-            if batch.is_new_to(wide):
-                sales = accepted_lines(parsed, "sales").drop("line_no")
-                wide.append(denormalize(sales, dimensions, "left"), batch.record)
+        parsed = materialize(parse_lines(lines_of(batch.rows), _SALES_ONLY))
+        if batch.is_new_to(rejects):
+            rejects.append(rejected_lines(parsed), batch.record)
+        if batch.is_new_to(wide):
+            sales = accepted_lines(parsed, "sales").drop("line_no")
+            wide.append(denormalize(sales, dimensions, "left"), batch.record)
 
     return start_stream(arrivals, load, progress, interval)
 
@@ -122,9 +122,11 @@ def deduplicate_sales(sales: DataFrame, target: str, progress: str, interval: st
 
     def append_unseen(batch: Batch) -> None:
         if batch.is_new_to(table):
-            low, high = batch.rows.agg(F.min("sale_id"), F.max("sale_id")).first()
-            seen = table.read().where(F.col("sale_id").between(low, high))
-            table.append(distinct_sales(batch.rows).join(seen, "sale_id", "left_anti"), batch.record)
+            unseen = distinct_sales(batch.rows)
+            if table.folders():
+                seen_before = IdSet(ids_of(batch.rows)).keep(table.read())
+                unseen = IdSet(ids_of(seen_before)).drop(unseen)
+            table.append(unseen, batch.record)
 
     return start_stream(sales, append_unseen, progress, interval)
 
@@ -133,7 +135,7 @@ def keep_monthly_revenue(
     sales: DataFrame, dimensions: Dimensions, target: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep sales, revenue and largest amount per month and category. The state has one row per group."""
-    return keep_totals(month_category_totals(loadable_sales(sales, dimensions)), target, progress, interval)
+    return keep_totals(month_category_totals(matched_sales(sales, dimensions)), target, progress, interval)
 
 
 def apply_updates(
@@ -168,7 +170,7 @@ def keep_top_year_categories(
     spark, columns = updates.sparkSession, ["sale_id", "update_ts", "update_id", "amount", *_RANKED_BY]
 
     def accepted(rows: DataFrame) -> DataFrame:
-        return stamp_updates(loadable_sales(rows, source.dimensions)).select(columns)
+        return stamp_updates(matched_sales(rows, source.dimensions)).select(columns)
 
     ranking, totals = Table(spark, f"{folder}/ranking"), Table(spark, f"{folder}/totals")
     versions = prepared(Table(spark, f"{folder}/versions"), accepted(updates).schema)
@@ -177,18 +179,19 @@ def keep_top_year_categories(
     ranking.replace(rank_year_categories(totals.read(), places))
 
     def move_totals(arrivals: DataFrame, batch: Batch) -> None:
-        first = stamp_facts(first_versions_of(source.sales, arrivals, source.dimensions)).select(columns)
-        held = first.unionByName(versions.read().join(arrivals, "sale_id", "left_semi"))
+        mentioned = IdSet(ids_of(arrivals))
+        first = stamp_facts(first_versions(*source, only=mentioned)).select(columns)
+        held = first.unionByName(mentioned.keep(versions.read()))
         changes = net_changes(held, arrivals.withColumn("batch_no", F.lit(batch.number)), _RANKED_BY)
         moved = totals.read().unionByName(changes.drop("batch_no")).groupBy(*_RANKED_BY).agg(*merged_totals())
         totals.replace(moved.where("sales > 0"), batch.record)
 
     def apply(batch: Batch) -> None:
-        with staged(newest_versions(accepted(batch.rows))) as arrivals:
-            if batch.is_new_to(totals):
-                move_totals(arrivals, batch)
-            if batch.is_new_to(versions):
-                versions.append(arrivals, batch.record)
+        arrivals = materialize(newest_versions(accepted(batch.rows)))
+        if batch.is_new_to(totals):
+            move_totals(arrivals, batch)
+        if batch.is_new_to(versions):
+            versions.append(arrivals, batch.record)
         ranking.replace(rank_year_categories(totals.read(), places))
 
     return start_stream(updates, apply, progress, interval)
