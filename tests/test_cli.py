@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 
 import pytest
 
+from tests import odd_inputs, shop
+from tests.comparison import assert_same_rows
 from tillhouse import cli
+from tillhouse.cli import streams
 from tillhouse.sources import generator
+from tillhouse.sources.run_history import read_history
 from tillhouse.sources.table import Table
 
 
@@ -57,6 +62,38 @@ def test_cpu_usage_takes_its_range(run, small_folder):
     assert "|3    |" in run("cpu-usage", small_folder, "--minutes", 1)
 
 
+def test_a_stream_goes_on_where_it_stopped(spark, run, tmp_path):
+    for arrived in (shop.SALE_ROWS[:3], shop.SALE_ROWS[1:]):
+        odd_inputs.add_file(tmp_path, "sale_facts", shop.priced(arrived))
+        run("follow", "deduplicate", tmp_path, tmp_path / "sales", tmp_path / "progress")
+    assert_same_rows(Table(spark, str(tmp_path / "sales")).read(), shop.priced(shop.SALE_ROWS))
+
+
+@pytest.mark.parametrize("job", streams.JOBS.values(), ids=streams.JOBS)
+def test_every_stream_is_given_its_inputs(job):
+    assert list(inspect.signature(job.start).parameters)[len(job.inputs) + 1 :][:2] == ["progress", "interval"]
+
+
+def test_runs_and_replies_are_recorded_once(spark, run, odd_folder, tmp_path):
+    for _ in range(2):
+        run("score-runs", odd_folder, tmp_path / "runs")
+    assert read_history(spark, str(tmp_path / "runs")).groupBy("run_id").count().agg({"count": "max"}).first()[0] == 1
+    assert run("merge-replies", odd_folder, tmp_path / "cpu") == run("merge-replies", odd_folder, tmp_path / "cpu")
+
+
+def test_customers_are_refreshed_from_an_export(run, odd_folder, tmp_path):
+    (tmp_path / "customers.csv").write_text("customer_id,full_name,city\n1,Ada,Eastport\n")
+    run("load", odd_folder, tmp_path / "sales")
+    report = run("refresh-customers", tmp_path, tmp_path / "sales", tmp_path / "customers", "--dimensions", odd_folder)
+    assert report == "1 customers changed"
+
+
+def test_the_strict_check_refuses_offending_sales(run, odd_folder, tmp_path):
+    with pytest.raises(SystemExit, match="does not fit"):
+        run("conform", odd_folder, tmp_path, "--strict")
+    assert "too_large" in run("conform", odd_folder, tmp_path)
+
+
 def test_mistakes_end_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="is missing"):
         run("load", tmp_path, tmp_path / "sales")

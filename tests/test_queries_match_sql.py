@@ -22,6 +22,7 @@ SPLIT_WHEN_HOT = [
     "counter_instant_rate",
     "rate_on_step_grid",
     "load_time_regressions",
+    "concurrent_loads",
     "update_change_feed",
     "sale_version_history",
 ]

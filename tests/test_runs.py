@@ -121,14 +121,21 @@ def test_every_timing_is_classified_and_held_out_labels_do_not_matter(spark, odd
         "query_class", F.when(held_out, "leaked").otherwise(F.col("query_class"))
     )
     again = latency_models.classify_timings(relabelled, read_input(spark, odd_folder, "load_runs"), held_out)
-    assert_same_rows(again.drop("query_class"), classified.drop("query_class"))
+    assert_same_rows(again.timings.drop("query_class"), classified.drop("query_class"))
 
 
 def test_without_training_rows_there_is_no_prediction(spark):
     only_held_out = inline_table(spark, [(5, at(0), "simple", 1.0)], INPUTS["query_timings"])
     no_runs = inline_table(spark, [], INPUTS["load_runs"])
     classified = latency_models.classify_timings(only_held_out, no_runs, F.lit(True))
-    assert rows_of(classified.select("predicted_class")) == [(None,)]
+    assert rows_of(classified.timings.select("predicted_class")) == [(None,)]
+
+
+def test_the_reported_accuracy_is_that_of_the_held_out_rows(spark, odd_folder):
+    inputs = (read_input(spark, odd_folder, name) for name in ("query_timings", "load_runs"))
+    classified, accuracy = latency_models.classify_timings(*inputs, F.col("run_id") % 2 == 0)
+    tested = classified.where("held_out AND query_class IS NOT NULL").collect()
+    assert accuracy == pytest.approx(np.mean([row.predicted_class == row.query_class for row in tested]))
 
 
 def test_load_time_factors_match_a_dense_ridge_regression(spark, folder):

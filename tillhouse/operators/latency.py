@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import finite_or_null, is_finite, ratio
+from tillhouse.functions.numbers import finite_or_null, is_finite, is_positive, ratio
 from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.sizes import can_broadcast
+from tillhouse.sources.scratch import materialize
 
 BASELINE_LAYOUT = "star"
+SETUP = ["layout", "scale_gb"]
 QUARTILES = {"q25_sec": 0.25, "median_sec": 0.5, "q75_sec": 0.75}
 REPORTED_PERCENTILES = (25, 50, 75, 95, 99)
 
@@ -50,8 +53,14 @@ def mean_latency(timings: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFra
 
 
 def with_setup(timings: DataFrame, runs: DataFrame) -> DataFrame:
-    """The timings of runs whose `layout` and `scale_gb` are known, with those two columns."""
-    return timings.join(runs.select("run_id", "layout", "scale_gb").dropna(), "run_id")
+    """Add the `layout` and `scale_gb` of each timing's run, null if unknown, for work in several passes.
+
+    A join that has to shuffle the timings is done only once.
+    """
+    setups = runs.select("run_id", *SETUP)
+    if can_broadcast(setups):
+        return timings.join(F.broadcast(setups), "run_id", "left")
+    return materialize(timings.join(setups, "run_id", "left"))
 
 
 def ratio_to_baseline(value: str, by: Sequence[str]) -> Column:
@@ -63,7 +72,7 @@ def ratio_to_baseline(value: str, by: Sequence[str]) -> Column:
 def latency_by_layout(timings: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean, exact median and exact 95th percentile per scale, layout and class, and the ratio to star."""
     keys = ["scale_gb", "layout", "query_class"]
-    usable = with_setup(timings.where(F.col("query_class").isNotNull() & is_finite("duration_sec")), runs)
+    usable = with_setup(timings.where(is_finite("duration_sec")).drop("finished_at"), runs).dropna(subset=keys)
     means = usable.groupBy(*keys).agg(F.count("*").alias("executions"), F.avg("duration_sec").alias("mean_sec"))
     quantiles = exact_quantiles(usable, keys, "duration_sec", {"median_sec": 0.5, "p95_sec": 0.95})
     compared = means.join(quantiles.drop("n"), keys)
@@ -81,3 +90,21 @@ def hourly_latency(timings: DataFrame) -> DataFrame:
         F.max(duration).alias("max_sec"),
     )
     return hours.select(F.col("window.start").alias("window_start"), "*").drop("window")
+
+
+def cold_start_penalty(timings: DataFrame) -> DataFrame:
+    """Per class: how many times slower a run's first execution is than its later ones.
+
+    `penalty` is a geometric mean over the `runs` with two or more positive durations, so that neither a
+    run's own speed nor an outlier decides it. A penalty well above 1 calls for a warm-up before timing.
+    Of executions that finish together, the slowest is taken to be the first.
+    """
+    usable = timings.where(F.col("query_class").isNotNull() & is_positive("duration_sec"))
+    x = F.log("duration_sec")
+    runs = usable.groupBy("run_id", "query_class").agg(
+        F.count("*").alias("n"), F.sum(x).alias("total"), F.min_by(x, F.struct("finished_at", -x)).alias("first")
+    )
+    first, later = F.col("first"), (F.col("total") - F.col("first")) / (F.col("n") - 1)
+    means = {"first_sec": first, "later_sec": later, "penalty": first - later}
+    classes = runs.where("n > 1").groupBy("query_class")
+    return classes.agg(F.count("*").alias("runs"), *(F.exp(F.avg(log)).alias(name) for name, log in means.items()))

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_positive, ratio
 from tillhouse.operators.frames import join_groups
-from tillhouse.operators.latency import with_setup
+from tillhouse.operators.latency import SETUP, with_setup
 from tillhouse.operators.quantiles import values_at_ranks
 from tillhouse.operators.revenue import STANDARD_QUERIES
 from tillhouse.sources.scratch import materialize
 
 QUERIES_PER_CLASS = Counter(query.query_class for query in STANDARD_QUERIES.values())
 
-_SETUP = ["layout", "scale_gb"]
-_GROUP = [*_SETUP, "query_class"]
+_GROUP = [*SETUP, "query_class"]
 _CLUSTERS = range(1, max(QUERIES_PER_CLASS.values()) + 1)
 
 # Centres take about 100 bytes per group, so up to this many groups they are broadcast.
@@ -43,7 +43,7 @@ def latency_clusters(
         raise ValueError(f"At least one iteration is needed, got {iterations}.")
     classes = F.create_map(*(F.lit(part) for pair in QUERIES_PER_CLASS.items() for part in pair))
     groups = materialize(
-        runs.select(*_SETUP)
+        runs.select(*SETUP)
         .dropna()
         .distinct()
         .select("*", F.explode(classes).alias("query_class", "k"))
@@ -87,7 +87,14 @@ def _move_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
     return assigned.groupBy("group_no").agg(*map(F.expr, [*sizes, *moved]))
 
 
-def classify_timings(timings: DataFrame, runs: DataFrame, held_out: Column) -> DataFrame:
+class Classification(NamedTuple):
+    """Timings with their predicted class, and the share of labelled, held-out rows predicted right."""
+
+    timings: DataFrame
+    accuracy: float | None
+
+
+def classify_timings(timings: DataFrame, runs: DataFrame, held_out: Column) -> Classification:
     """Add `held_out` and `predicted_class` to every timing with a positive, finite duration.
 
     Layout and scale multiply all latencies of a run, so a duration is first measured against the
@@ -96,17 +103,31 @@ def classify_timings(timings: DataFrame, runs: DataFrame, held_out: Column) -> D
     not trained on. The model is two lookup tables, made by aggregation and applied by joins.
     """
     usable = timings.where(is_positive("duration_sec")).withColumn("held_out", held_out)
-    rows = usable.join(runs.select("run_id", *_SETUP), "run_id", "left").withColumn("x", F.log("duration_sec"))
-    trains = ~F.col("held_out") & F.col("query_class").isNotNull()
+    rows = with_setup(usable, runs).withColumn("x", F.log("duration_sec"))
+    is_labelled = F.col("query_class").isNotNull()
 
-    levels = materialize(rows.where(trains).groupBy(*_SETUP).agg(F.avg("x").alias("level")))
+    levels = materialize(_setup_levels(rows, is_labelled & ~F.col("held_out")))
     mean_level = levels.agg(F.avg("level")).scalar()
     relative = F.col("x") - F.coalesce("level", mean_level)
-    binned = join_groups(rows, levels, _SETUP, "left").withColumn("bin", F.floor(relative / _BIN_WIDTH))
+    binned = join_groups(rows, levels, SETUP, "left").withColumn("bin", F.floor(relative / _BIN_WIDTH))
+
+    cells = binned.where(is_labelled).groupBy("held_out", "bin", "query_class")
+    counts = materialize(cells.agg(F.count("*").alias("rows")))
+    training = counts.where("NOT held_out")
+    model, commonest = F.broadcast(materialize(_winners_by_bin(training))), _vote(training, []).first()["winner"]
+
+    def predict(cases: DataFrame) -> DataFrame:
+        return cases.join(model, "bin", "left").withColumn("predicted_class", F.coalesce("winner", F.lit(commonest)))
 
-    counts = materialize(binned.where(trains).groupBy("bin", "query_class").agg(F.count("*").alias("rows")))
-    prediction = F.coalesce("winner", _vote(counts, []).select("winner").scalar()).alias("predicted_class")
-    return binned.join(F.broadcast(_winners_by_bin(counts)), "bin", "left").select(*usable.columns, prediction)
+    right = F.sum(F.when(F.col("predicted_class") == F.col("query_class"), F.col("rows")).otherwise(0))
+    (accuracy,) = predict(counts.where("held_out")).agg(ratio(right, F.sum("rows"))).first()
+    return Classification(predict(binned).select(*usable.columns, "predicted_class"), accuracy)
+
+
+def _setup_levels(rows: DataFrame, trains: Column) -> DataFrame:
+    """The mean logarithm per layout and scale. One without training rows borrows from its scale's layouts."""
+    setups = rows.groupBy(*SETUP).agg(F.avg(F.when(trains, F.col("x"))).alias("level"))
+    return setups.withColumn("level", F.coalesce("level", F.avg("level").over(Window.partitionBy("scale_gb"))))
 
 
 def _winners_by_bin(counts: DataFrame) -> DataFrame:
@@ -122,10 +143,3 @@ def _vote(counts: DataFrame, keys: list[str]) -> DataFrame:
     classes = counts.groupBy(*keys, "query_class").agg(F.sum("rows").alias("rows"))
     winner = F.max_by("query_class", F.struct("rows", "query_class"))
     return classes.groupBy(*keys).agg(winner.alias("winner"), F.sum("rows").alias("rows"))
-
-
-def held_out_accuracy() -> Column:
-    """An aggregate over classified timings: the share of labelled, held-out rows predicted right."""
-    tested = F.col("held_out") & F.col("query_class").isNotNull()
-    right = F.col("predicted_class") == F.col("query_class")
-    return ratio(F.count_if(tested & right), F.count_if(tested)).alias("accuracy")

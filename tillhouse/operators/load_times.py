@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite_or_null, floor_div, is_positive, ratio
 from tillhouse.functions.scores import load_throughput
+from tillhouse.functions.times import MICROS
 from tillhouse.operators.latency import ratio_to_baseline
 from tillhouse.operators.ordered import Sequences
 from tillhouse.operators.quantiles import exact_quantiles
@@ -19,6 +20,9 @@ from tillhouse.sources.scratch import materialize
 
 _EFFECT_TOLERANCE = 1e-10
 
+# Exact arithmetic would need a single step per unknown.
+_STEPS_PER_UNKNOWN = 10
+
 
 def comparable_loads(runs: DataFrame) -> DataFrame:
     """The full loads that have a layout, a positive scale and a positive, finite duration."""
@@ -81,6 +85,24 @@ def load_regressions(runs: DataFrame, limit: float = 1.5, baseline_runs: int = 5
     )
 
 
+def concurrent_loads(runs: DataFrame) -> DataFrame:
+    """For each load with a positive, finite duration: how many others were running on its instance as it began.
+
+    Such a load shared its machine, so its time says less about its layout. Loads are not paired. Every
+    start counts +1 and every end -1, and the counts are summed in time order. A load that ends just as
+    another begins does not count, and loads that begin together are taken in the order of their ids.
+    """
+    start = F.unix_micros("started_at").cast("double")
+    end = start + F.greatest(F.rint(F.col("duration_sec") * MICROS), F.lit(1.0))
+    events = runs.where(is_positive("duration_sec")).select(
+        "run_id", "instance", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("moment", "change")
+    )
+    counted = Sequences(keys=["instance"], order=["moment", "change", "run_id"]).calculate(
+        events, lambda rows, instance: instance.with_running(rows, "already_running", F.sum, F.col("change"))
+    )
+    return counted.where("change = 1").select("run_id", "instance", "already_running").fillna({"already_running": 0})
+
+
 def load_time_model(runs: DataFrame, target_gb: float = 1000) -> DataFrame:
     """Fit duration = base_sec * scale^exponent per layout, by least squares on logarithms, and extrapolate."""
     x, y = F.log("scale_gb"), F.log("duration_sec")
@@ -148,9 +170,11 @@ def _conjugate_gradients(
     """Solve a positive definite system given as a product, with a diagonal preconditioner."""
     solution, residual = np.zeros_like(right_side), right_side
     direction = residual / scales
-    while np.linalg.norm(residual) > _EFFECT_TOLERANCE:
+    for _ in range(_STEPS_PER_UNKNOWN * (len(right_side) + 1)):
+        if np.linalg.norm(residual) <= _EFFECT_TOLERANCE:
+            return solution
         product, size = multiply(direction), residual @ (residual / scales)
         step = size / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
         direction = residual / scales + direction * (residual @ (residual / scales)) / size
-    return solution
+    raise ArithmeticError("The layout effects did not converge.")

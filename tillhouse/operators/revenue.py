@@ -2,6 +2,8 @@
 
 All of them aggregate on the map side first, so only group totals are shuffled, however uneven the
 groups are. Money is summed exactly. Text groups compare exactly, and null is a group of its own.
+
+The eight standard queries take either single sales or totals at a finer grain (see `totals_by`).
 """
 
 from __future__ import annotations
@@ -33,41 +35,50 @@ ROLLUP_GRAINS = {
 }
 
 
+def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """`sales`, `revenue` and `max_amount` per group, from single sales or from finer totals.
+
+    Spark computes only the figures that are used afterwards. Works on a stream too.
+    """
+    if "amount" in rows.columns:
+        return rows.groupBy(*keys).agg(*sale_totals(), _greatest("amount"))
+    return rows.groupBy(*keys).agg(*merged_totals(), _greatest("max_amount"))
+
+
 def sales_count(wide: DataFrame) -> DataFrame:
     """One row: the number of sales."""
-    return wide.agg(F.count("*").alias("sales_count"))
+    return totals_by(wide).select(F.col("sales").alias("sales_count"))
 
 
 def revenue_for_year(wide: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """One row: a year's revenue. On a table partitioned by year, only that year is read."""
-    return wide.where(F.col("year") == year).agg(F.lit(year).alias("year"), sum_amounts().alias("revenue"))
+    return totals_by(wide.where(F.col("year") == year)).select(F.lit(year).alias("year"), "revenue")
 
 
 def max_sale_amount(wide: DataFrame) -> DataFrame:
     """One row: the largest amount, or zero without sales."""
-    return wide.agg(_greatest("amount").alias("max_amount"))
+    return totals_by(wide).select("max_amount")
 
 
 def revenue_by_category(wide: DataFrame) -> DataFrame:
     """Revenue per product category."""
-    return wide.groupBy("product_category").agg(sum_amounts().alias("revenue"))
+    return totals_by(wide, "product_category").select("product_category", "revenue")
 
 
 def revenue_by_month(wide: DataFrame) -> DataFrame:
     """Revenue per calendar month with a sale, in time order."""
-    return wide.groupBy("year", "month").agg(sum_amounts().alias("revenue")).orderBy("year", "month")
+    return totals_by(wide, "year", "month").select("year", "month", "revenue").orderBy("year", "month")
 
 
 def cities_above_threshold(wide: DataFrame, threshold: Decimal | float = MEAN_AMOUNT_THRESHOLD) -> DataFrame:
     """Cities whose mean amount is strictly above the threshold, judged on exact sums, not a quotient."""
-    cities = wide.groupBy("customer_city").agg(*sale_totals())
-    above = cities.where(F.col("revenue") - F.col("sales") * Decimal(str(threshold)) > 0)
+    above = totals_by(wide, "customer_city").where(F.col("revenue") - F.col("sales") * Decimal(str(threshold)) > 0)
     return above.select("customer_city", ratio("revenue", "sales").alias("mean_amount"))
 
 
 def top_year_categories(wide: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The pairs of year and category with the most revenue overall, best first."""
-    return rank_year_categories(wide.groupBy("year", "product_category").agg(sum_amounts().alias("revenue")), places)
+    return rank_year_categories(totals_by(wide, "year", "product_category"), places)
 
 
 def rank_year_categories(totals: DataFrame, places: int = TOP_PLACES) -> DataFrame:
@@ -83,7 +94,7 @@ def revenue_year_over_year(wide: DataFrame) -> DataFrame:
     A year's total is credited to itself and debited to the next year, so the sales are scanned once,
     not twice as in a self-join.
     """
-    yearly = wide.where(F.col("year").isNotNull()).groupBy("year").agg(sum_amounts().alias("revenue"))
+    yearly = totals_by(wide.where(F.col("year").isNotNull()), "year")
     entries = yearly.selectExpr("stack(2, year, revenue, year + 1, -revenue) AS (year, entry)")
     paired = entries.groupBy("year").agg(sum_totals("entry").alias("revenue_delta"), F.count("*").alias("years"))
     return paired.where("years = 2").select("year", (F.col("year") - 1).alias("previous_year"), "revenue_delta")
@@ -96,12 +107,19 @@ def sale_totals() -> list[Column]:
 
 def merged_totals() -> list[Column]:
     """The aggregates `sales` and `revenue` over rows that hold such totals, or changes to them."""
-    return [F.sum("sales").alias("sales"), sum_totals("revenue").alias("revenue")]
+    return [F.expr("coalesce(sum(sales), 0) AS sales"), sum_totals("revenue").alias("revenue")]
 
 
 def month_category_totals(wide: DataFrame) -> DataFrame:
     """Sales, revenue and largest amount per year, month and category. Works on a stream too."""
-    return wide.groupBy(*ROLLUP_GRAINS["month_category"]).agg(*sale_totals(), F.max("amount").alias("max_amount"))
+    return totals_by(wide, *ROLLUP_GRAINS["month_category"])
+
+
+def standard_totals(wide: DataFrame) -> DataFrame:
+    """All that the standard queries need, from one scan: totals by month and category, and `by_city`."""
+    monthly = ROLLUP_GRAINS["month_category"]
+    groups = wide.groupingSets([monthly, ["customer_city"]], *monthly, "customer_city")
+    return groups.agg((F.grouping("customer_city") == 0).alias("by_city"), *sale_totals(), _greatest("amount"))
 
 
 def revenue_rollup(wide: DataFrame) -> DataFrame:
@@ -117,11 +135,7 @@ def revenue_rollup(wide: DataFrame) -> DataFrame:
     ]
     cells = month_category_totals(wide).select(F.inline(F.array(*groups)), "sales", "revenue", "max_amount")
     empty_total = wide.sparkSession.sql("SELECT 'total' AS grain, 0L AS sales")
-    return (
-        cells.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("grain", *keys)
-        .agg(*merged_totals(), _greatest("max_amount").alias("max_amount"))
-    )
+    return totals_by(cells.unionByName(empty_total, allowMissingColumns=True), "grain", *keys)
 
 
 def category_year_over_year(wide: DataFrame) -> DataFrame:
@@ -156,14 +170,15 @@ def top_customers_per_city(sales: DataFrame, customers: DataFrame, places: int =
 
 
 def _greatest(amount: str) -> Column:
-    return F.coalesce(F.max(amount), F.lit(0)).cast(AMOUNT)
+    return F.expr(f"cast(coalesce(max({amount}), 0) AS {AMOUNT.simpleString()}) AS max_amount")
 
 
 class StandardQuery(NamedTuple):
-    """A query of the standard suite and its difficulty class."""
+    """A query of the standard suite, its difficulty class, and which of the `standard_totals` can answer it."""
 
     query_class: str
     answer: Callable[[DataFrame], DataFrame]
+    by_city: bool = False
 
 
 STANDARD_QUERIES = {
@@ -172,7 +187,7 @@ STANDARD_QUERIES = {
     "max_sale_amount": StandardQuery("simple", max_sale_amount),
     "revenue_by_category": StandardQuery("medium", revenue_by_category),
     "revenue_by_month": StandardQuery("medium", revenue_by_month),
-    "cities_above_threshold": StandardQuery("medium", cities_above_threshold),
+    "cities_above_threshold": StandardQuery("medium", cities_above_threshold, by_city=True),
     "top_year_categories": StandardQuery("complex", top_year_categories),
     "revenue_year_over_year": StandardQuery("complex", revenue_year_over_year),
 }

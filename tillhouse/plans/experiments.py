@@ -16,7 +16,7 @@ from tillhouse.functions.money import sum_amounts
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.scores import recorded_figures
 from tillhouse.operators.revenue import STANDARD_QUERIES
-from tillhouse.operators.scoring import with_score
+from tillhouse.operators.scoring import run_scorecard, with_score
 from tillhouse.plans.layouts import LAYOUTS, layout_tables, store_layout, wide_view
 from tillhouse.plans.loads import MONTHLY, YEARLY, LoadReport, full_load
 from tillhouse.plans.suite import combine_answers, time_queries
@@ -26,6 +26,7 @@ from tillhouse.sources.catalog import register_table
 from tillhouse.sources.generator import ensure_dataset, sales_at_scale
 from tillhouse.sources.inputs import Source, inline_table, open_source
 from tillhouse.sources.run_history import append_history, read_history
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import LZ4, Table
 
 log = logging.getLogger(__name__)
@@ -120,6 +121,13 @@ def layout_experiment(
     return reduce(DataFrame.union, runs)
 
 
+def record_scores(runs: DataFrame, timings: DataFrame, history: str) -> DataFrame:
+    """Score loads that were measured elsewhere, add the new ones to a history folder, and return all scores."""
+    scorecard = materialize(run_scorecard(runs, timings))
+    append_history(scorecard, history)
+    return scorecard
+
+
 def storage_footprint(source: Source, root: str, codecs: Sequence[str] = COMPARED_CODECS) -> DataFrame:
     """The tables, files and bytes that each layout needs for the same valid sales, with each codec."""
     spark = source.sales.sparkSession

@@ -19,7 +19,6 @@ from tillhouse.functions.times import HOUR_SEC
 from tillhouse.operators.conform import conforms, require_conforming
 from tillhouse.operators.denormalize import INVALID, loadable_sales, require_unique_ids, screen_sales
 from tillhouse.operators.dimension_exports import latest_dimensions, repeated_ids
-from tillhouse.operators.versions import distinct_sales
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.catalog import register_table
@@ -77,13 +76,16 @@ def rebuild_wide_table(
     return report
 
 
-def load_exports(parsed: DataFrame, target: str, findings: str, scale_gb: float | None = None) -> LoadReport:
+def load_exports(
+    parsed: DataFrame, target: str, findings: str, scale_gb: float | None = None, started: float | None = None
+) -> LoadReport:
     """Replace the wide table's rows from parsed CSV exports of all four datasets.
 
     The folder `findings` gets two tables: `quarantine`, with the rejected files and lines, and
     `repeated_ids`, with the dimension ids given more than once. Of those, the last line is used.
+    `started` is the `time.perf_counter` from which to time the load, if the parsing has already begun.
     """
-    started, spark = time.perf_counter(), parsed.sparkSession
+    started, spark = started or time.perf_counter(), parsed.sparkSession
     with temporary_results(spark):
         lines = materialize(parsed, "dataset")
         quarantined, repeated, dimensions = concurrently(
@@ -107,7 +109,9 @@ def load_export_folder(
     spark: SparkSession, folder: str, target: str, findings: str | None = None, scale_gb: float | None = None
 ) -> LoadReport:
     """`load_exports` for the CSV files of a folder. The findings go beside the table unless placed elsewhere."""
-    return load_exports(parse_folder(spark, folder), target, findings or f"{target.rstrip('/')}_findings", scale_gb)
+    started, findings = time.perf_counter(), findings or f"{target.rstrip('/')}_findings"
+    with temporary_results(spark):
+        return load_exports(parse_folder(spark, folder), target, findings, scale_gb, started)
 
 
 def quarantine_lines(parsed: DataFrame, target: str) -> Table:
@@ -130,7 +134,7 @@ def reload_year(source: Source, target: str, year: int) -> int:
         raise TableError(f"{target} is not partitioned by year.")
     days = source.dimensions.dates.where(F.col("year") == year)
     first_day, last_day = days.agg(F.min("date_id"), F.max("date_id")).first()
-    candidates = distinct_sales(source.sales.where(F.col("date_id").between(first_day, last_day)))
+    candidates = source.sales.where(F.col("date_id").between(first_day, last_day)).dropDuplicates(["sale_id"])
     rows = loadable_sales(candidates, source.dimensions._replace(dates=days))
     return table.replace_partitions([(year,)], rows).notes["rows_written"]
 

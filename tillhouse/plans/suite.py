@@ -9,11 +9,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.revenue import QUERY_CLASSES, STANDARD_QUERIES
+from tillhouse.operators.revenue import QUERY_CLASSES, STANDARD_QUERIES, standard_totals
 from tillhouse.plans.loads import export_csv
 from tillhouse.schemas import DOUBLE, INT, TEXT, TOTAL, schema_of
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import inline_table
+from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import Table
 
 BENCHMARK_REPEATS = 20
@@ -40,14 +41,19 @@ def query_names(classes: Sequence[str] = QUERY_CLASSES) -> list[str]:
 
 
 def run_suite(wide: DataFrame, folder: str, classes: Sequence[str] = QUERY_CLASSES) -> dict[str, DataFrame]:
-    """Save each query's result as the table of its name in a folder, and return the stored results."""
+    """Save each query's result as the table of its name in a folder, and return the stored results.
 
-    def save(name: str) -> DataFrame:
-        table = Table(wide.sparkSession, f"{folder}/{name}")
-        return table.read(table.recreate(STANDARD_QUERIES[name].answer(wide)).number)
+    The sales are read, and a layout's joins are done, once for all queries.
+    """
+    spark, names = wide.sparkSession, query_names(classes)
+
+    def save(totals: DataFrame, name: str) -> DataFrame:
+        query, table = STANDARD_QUERIES[name], Table(spark, f"{folder}/{name}")
+        return table.read(table.recreate(query.answer(totals.where(F.col("by_city") == query.by_city))).number)
 
-    names = query_names(classes)
-    return dict(zip(names, concurrently(wide.sparkSession, [partial(save, name) for name in names])))
+    with temporary_results(spark):
+        shared = materialize(standard_totals(wide))
+        return dict(zip(names, concurrently(spark, [partial(save, shared, name) for name in names])))
 
 
 def combine_answers(results: Mapping[str, DataFrame]) -> DataFrame:

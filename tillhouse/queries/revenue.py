@@ -11,7 +11,7 @@ from tillhouse.operators.conform import conforms
 from tillhouse.plans import suite
 from tillhouse.queries.common import LOADED_CTE, anonymous_sales, loaded_sales, loaded_table
 from tillhouse.sources.inputs import read_source
-from tillhouse.sources.scratch import materialize, scratch_folder, temporary_results
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -99,10 +99,8 @@ FROM yearly WINDOW by_year AS (ORDER BY year) QUALIFY previous_year = year - 1
 
 
 def query_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """All eight standard queries, each saved as a table of its own. The dimensions are joined only once."""
-    used = loaded_sales(spark, folder).select("year", "month", "customer_city", "product_category", "amount")
-    with temporary_results(spark):
-        return suite.combine_answers(suite.run_suite(materialize(used), scratch_folder(spark)))
+    """All eight standard queries, each saved as a table of its own."""
+    return suite.combine_answers(suite.run_suite(loaded_sales(spark, folder), scratch_folder(spark)))
 
 
 QUERY_SUITE_SQL = f"""

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.operators import bootstrap, load_times, scoring
+from tillhouse.plans.experiments import record_scores
 from tillhouse.queries.timings import MEAN_LATENCY_SQL
 from tillhouse.sources.inputs import read_bodies, read_input
-from tillhouse.sources.run_history import append_history, parse_histories
+from tillhouse.sources.run_history import parse_histories
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -47,9 +48,7 @@ def _recorded_runs(spark: SparkSession, folder: str, tally: Observation | None =
 def run_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every full load's time, throughput, mean latency and score, which are also added to a JSON history."""
     runs, timings = read_input(spark, folder, "load_runs"), read_input(spark, folder, "query_timings")
-    scorecard = materialize(scoring.run_scorecard(runs, timings))
-    append_history(scorecard, f"{scratch_folder(spark)}/history")
-    return scorecard
+    return record_scores(runs, timings, f"{scratch_folder(spark)}/history")
 
 
 RUN_SCORECARD_SQL = f"""
@@ -122,6 +121,21 @@ WINDOW baseline AS (
 """
 
 
+def concurrent_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other loads were already running on each load's instance, which distorts its measured time."""
+    return load_times.concurrent_loads(read_input(spark, folder, "load_runs"))
+
+
+CONCURRENT_LOADS_SQL = """
+WITH timed AS (SELECT *, epoch_us(started_at) AS us FROM load_runs WHERE duration_sec > 0 AND isfinite(duration_sec))
+SELECT this.run_id, this.instance, count(other.run_id) AS already_running
+FROM timed this LEFT JOIN timed other ON other.instance = this.instance
+    AND (other.us, other.run_id) < (this.us, this.run_id)
+    AND other.us + greatest(round_even(other.duration_sec * 1e6, 0), 1) > this.us
+GROUP BY ALL
+"""
+
+
 def load_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """How each layout's load time grows with the data, and its prediction for 1000 GB."""
     return load_times.load_time_model(read_input(spark, folder, "load_runs"))

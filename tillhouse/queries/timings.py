@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import latency, latency_models
 from tillhouse.plans.loads import export_csv
+from tillhouse.session import concurrently
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,8 +19,9 @@ log = logging.getLogger(__name__)
 def latency_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread and exact quartiles per difficulty class. The executions are also saved as CSV."""
     timings = read_input(spark, folder, "query_timings").select("query_class", "duration_sec")
-    export_csv(timings, f"{scratch_folder(spark)}/timings")
-    return latency.latency_summary(timings)
+    target = f"{scratch_folder(spark)}/timings"
+    summary, _ = concurrently(spark, [lambda: latency.latency_summary(timings), lambda: export_csv(timings, target)])
+    return summary
 
 
 LATENCY_SUMMARY_SQL = """
@@ -64,6 +66,22 @@ FROM figures LEFT JOIN (FROM figures WHERE layout = 'star') star USING (scale_gb
 """
 
 
+def cold_start_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times slower the first execution of a run is than the later ones, per difficulty class."""
+    return latency.cold_start_penalty(read_input(spark, folder, "query_timings"))
+
+
+COLD_START_PENALTY_SQL = """
+WITH runs AS (
+    SELECT query_class, list(ln(duration_sec) ORDER BY finished_at, duration_sec DESC) AS x FROM query_timings
+    WHERE query_class IS NOT NULL AND duration_sec > 0 AND isfinite(duration_sec) GROUP BY run_id, query_class
+)
+SELECT query_class, count(*) AS runs, exp(avg(x[1])) AS first_sec, exp(avg(list_avg(x[2:]))) AS later_sec,
+       first_sec / later_sec AS penalty
+FROM runs WHERE len(x) > 1 GROUP BY query_class
+"""
+
+
 def latency_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The typical latencies of the individual queries in each class, per layout and scale."""
     timings, runs = read_input(spark, folder, "query_timings"), read_input(spark, folder, "load_runs")
@@ -73,8 +91,6 @@ def latency_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def classify_query_timings(spark: SparkSession, folder: str) -> DataFrame:
     """Every timing with a predicted class. Every fifth run is held out, and the accuracy on those is logged."""
     timings, runs = read_input(spark, folder, "query_timings"), read_input(spark, folder, "load_runs")
-    test = Observation()
     classified = latency_models.classify_timings(timings, runs, held_out=F.col("run_id") % 5 == 0)
-    stored = materialize(classified.observe(test, latency_models.held_out_accuracy()))
-    log.info("Held-out runs: %s", test.get)
-    return stored
+    log.info("Accuracy on the held-out runs: %s", classified.accuracy)
+    return classified.timings

@@ -8,7 +8,7 @@ or `lines_of_files` numbers the lines, and `parse_lines` types them or says why
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +17,11 @@ from pyspark.sql.types import StructField
 
 from tillhouse.functions.text import csv_fields, csv_unquote, evaluated_once
 from tillhouse.schemas import AMOUNT, DATASETS, TEXT, UPPER_LIMITS
+from tillhouse.session import concurrently
+from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.files import literal
 from tillhouse.sources.inputs import csv_paths
+from tillhouse.sources.scratch import materialize
 
 # Header names of older exports, and the columns they mean.
 OLDER_NAMES = {"full_name": "customer_name", "city": "customer_city", "category": "product_category"}
@@ -52,31 +55,33 @@ def lines_of_bodies(exports: DataFrame, datasets: Sequence[str]) -> DataFrame:
 def lines_of_files(spark: SparkSession, paths: list[str], dataset: str, datasets: Sequence[str]) -> DataFrame:
     """Number the lines of one dataset's files. Their `file_id` is their path, so names give their order.
 
-    Files of any size are read in splits. Lines are numbered within their split, and a table with one
-    row per split supplies the header and the number of lines before it.
+    Files of any size are read in splits, and no line is sorted. A table with one row per split supplies
+    the header and the number of lines before it. Another scan might cut the files elsewhere, so the lines
+    are stored once with their place in this one.
     """
-    text = spark.read.text([literal(path) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    text = materialize(
+        spark.read.text([literal(path) for path in paths], lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
     )
     so_far = Window.partitionBy("file_id").orderBy("split")
-    splits = (
+    splits = materialize(
         text.groupBy("file_id", "split")
-        .agg(F.count("*").alias("lines"), F.min_by("line", "position").alias("first_line"))
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select(
             "file_id",
             "split",
-            (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
-            F.first("first_line").over(so_far).alias("header"),
-            F.lit(dataset).alias("dataset"),
+            (F.sum("lines").over(so_far) - F.col("lines") + 1 - F.col("first_place")).alias("place_to_line"),
+            F.first("first_place").over(so_far).alias("place"),
         )
-        .transform(_bind_header, F.col("header"), datasets)
     )
-    in_split = Window.partitionBy("file_id", "split").orderBy("position")
-    numbered = text.withColumn("offset", F.row_number().over(in_split)).join(splits, ["file_id", "split"])
-    line_no = (F.col("lines_before") + F.col("offset")).alias("line_no")
+    headers = text.select("place", "line", F.lit(dataset).alias("dataset")).join(broadcast_if_small(splits), "place")
+    bound = materialize(_bind_header(headers, F.col("line"), datasets).drop("place", "line"))
+    numbered = text.join(broadcast_if_small(bound), ["file_id", "split"])
+    line_no = (F.col("place") + F.col("place_to_line")).alias("line_no")
     return numbered.select("dataset", "file_id", "width", "positions", line_no, "line")
 
 
@@ -121,8 +126,8 @@ def parse_bodies(exports: DataFrame, datasets: Sequence[str] = tuple(DATASETS))
 
 def parse_folder(spark: SparkSession, folder: str, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
     """Parse the exports `<dataset>.csv` of a folder; each is a file or a folder of files."""
-    lines = (lines_of_files(spark, csv_paths(spark, folder, name), name, datasets) for name in datasets)
-    return parse_lines(reduce(DataFrame.unionByName, lines), datasets)
+    readers = [partial(lines_of_files, spark, csv_paths(spark, folder, name), name, datasets) for name in datasets]
+    return parse_lines(reduce(DataFrame.unionByName, concurrently(spark, readers)), datasets)
 
 
 def accepted_lines(parsed: DataFrame, dataset: str) -> DataFrame:

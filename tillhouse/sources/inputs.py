@@ -84,16 +84,17 @@ def open_source(spark: SparkSession, folder: str) -> Source:
 
     Each of the four is either a Parquet input or well-formed CSV, such as `sales.csv`.
     """
-    sales, *dimensions = concurrently(spark, [partial(_open_dataset, spark, folder, name) for name in DATASETS])
+    sales, *dimensions = concurrently(spark, [partial(open_dataset, spark, folder, name) for name in DATASETS])
     return Source(sales, Dimensions(*dimensions))
 
 
 def open_dimensions(spark: SparkSession, folder: str) -> Dimensions:
     """Like `open_source`, for a folder that need not hold sales."""
-    return Dimensions(*(_open_dataset(spark, folder, name) for name in DIMENSION_IDS))
+    return Dimensions(*(open_dataset(spark, folder, name) for name in DIMENSION_IDS))
 
 
-def _open_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+def open_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """One of the four datasets of `open_source`."""
     if files.exists(spark, f"{folder}/{DATASET_INPUTS[dataset]}.parquet"):
         return read_checked_input(spark, folder, DATASET_INPUTS[dataset])
     return read_csv(spark, csv_paths(spark, folder, dataset), DATASETS[dataset])
