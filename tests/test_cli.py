@@ -18,7 +18,7 @@ from tillhouse.sources.table import Table
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def run_command(*arguments):
         cli.main([str(argument) for argument in arguments])

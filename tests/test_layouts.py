@@ -44,6 +44,12 @@ def test_a_reload_switches_all_tables_at_once(spark, source, tmp_path):
     assert_same_rows(layouts.wide_view(spark, folder), loadable_sales(*renamed))
 
 
+def test_a_layout_can_be_asked_in_sql(spark, source, tmp_path):
+    layouts.store_layout(source, str(tmp_path), "snowflake")
+    layouts.create_view(spark, str(tmp_path), "wide_sales")
+    assert_same_rows(spark.sql("SELECT * FROM wide_sales"), loadable_sales(*source))
+
+
 def test_disagreements_name_the_groups_that_differ_or_are_missing(source):
     wide = loadable_sales(*source)
     views = {"star": wide, "snowflake": wide.where("sale_id <> 1"), "normalized": wide.union(wide.where("sale_id = 2"))}

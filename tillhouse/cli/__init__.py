@@ -17,10 +17,16 @@ from tillhouse.session import build_session
 COMMANDS = loading.command.members | streams.command.members | asking.command.members | measuring.command.members
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
     parser.add_argument("--show", type=int, default=50, help="rows of a result to print (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, arguments in COMMANDS.items():
@@ -38,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        result = args.command(build_session(args.master), args)
+        result = args.command(build_session(args.master, dict(args.conf)), args)
     except (SourceError, TableError) as error:
         raise SystemExit(f"error: {error}") from error
 

@@ -28,7 +28,7 @@ def export(spark: SparkSession, args: Namespace) -> str:
 @command(WAREHOUSE, argument("statement", "a Spark SQL query over the view `sales`"))
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask the warehouse any question in SQL."""
-    layouts.open_warehouse(spark, args.warehouse).createOrReplaceTempView("sales")
+    layouts.create_view(spark, args.warehouse)
     return spark.sql(args.statement)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ceil_div, is_finite
 from tillhouse.operators.frames import join_groups
 from tillhouse.operators.scoring import COMPARED_MEASURES
-from tillhouse.sizes import shuffle_tasks
+from tillhouse.sizes import broadcast_if_small, shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 # Distinct values per block. Equal values travel as one row with a count.
@@ -49,11 +49,12 @@ def bootstrap_means(
     """
     finite = rows.where(is_finite(value))
     counted = materialize(finite.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("copies")))
-    groups = counted.groupBy(*keys).agg(
+    totals = counted.groupBy(*keys).agg(
         F.sum("copies").alias("n"),
         (F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean_value"),
         ceil_div(F.count("*"), block_values).alias("blocks"),
     )
+    groups = broadcast_if_small(materialize(totals))
     blocked = join_groups(counted, groups.drop("mean_value"), keys).withColumn(
         "block", F.pmod(F.xxhash64("value"), "blocks")
     )

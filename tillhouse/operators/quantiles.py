@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
 from tillhouse.operators.frames import join_groups
+from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.scratch import materialize
 
 # Cells per doubling of the value, pass by pass. All doubles fit in about a million cells of the first
@@ -105,6 +106,6 @@ def _enter_cell(candidates: DataFrame) -> DataFrame:
 def _narrow(values: DataFrame, targets: DataFrame, keys: Sequence[str], cell: Column, finer: Column) -> DataFrame:
     """Move each target from its cell to the finer cell that holds its rank."""
     scope = [*keys, "_parent"]
-    parents = targets.withColumnRenamed("_cell", "_parent").drop("_rows")
+    parents = broadcast_if_small(targets).withColumnRenamed("_cell", "_parent").drop("_rows")
     members = join_groups(values.withColumn("_parent", cell), parents, scope, "left_semi")
     return _enter_cell(join_groups(_count_cells(members, scope, finer), parents, scope)).drop("_parent")

@@ -18,6 +18,8 @@ from tillhouse.functions.scores import (
 )
 from tillhouse.operators.frames import join_groups
 from tillhouse.operators.latency import mean_latency
+from tillhouse.sizes import broadcast_if_small
+from tillhouse.sources.scratch import materialize
 
 COMPARED_MEASURES = ("score", "etl_sec", "throughput_gbh", "query_sec")
 
@@ -45,7 +47,8 @@ def normalize_by_max(rows: DataFrame, column: str, name: str, by: Sequence[str]
     maxima = rows.groupBy(*by).agg(F.max(column).alias("_max"))
     if not by:
         return rows.withColumn(name, ratio(column, maxima.scalar()))
-    return join_groups(rows, maxima, by).withColumn(name, ratio(column, "_max")).drop("_max")
+    with_maxima = join_groups(rows, broadcast_if_small(materialize(maxima)), by)
+    return with_maxima.withColumn(name, ratio(column, "_max")).drop("_max")
 
 
 def relative_efficiency(runs: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:

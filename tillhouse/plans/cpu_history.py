@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import floor_div
 from tillhouse.functions.times import DAY_SEC
 from tillhouse.operators.cpu_replies import latest_reports, point_reports
+from tillhouse.operators.id_sets import IdSet, ids_of
 from tillhouse.schemas import INT, LONG, schema_of
 from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import Record, Storage, Table, partitions_of
@@ -30,19 +31,23 @@ def merge_replies(replies: DataFrame, folder: str) -> Table:
     if not ledger.exists():
         ledger.create(schema_of(response_id=LONG, merge_no=INT))
     merge_no = points.properties().get("merge_no", 0) + 1
-    fresh = replies.join(ledger.read().where(F.col("merge_no") < merge_no), "response_id", "left_anti")
-    ledger.replace_partitions([(merge_no,)], fresh.select("response_id", F.lit(merge_no).alias("merge_no")))
+    with temporary_results(spark):
+        if merge_no > 1:
+            merged_before = IdSet(ids_of(ledger.read().where(F.col("merge_no") < merge_no), "response_id"))
+            replies = merged_before.drop(replies, "response_id")
+        ledger.replace_partitions([(merge_no,)], replies.select("response_id", F.lit(merge_no).alias("merge_no")))
+        _merge_points(points, _by_period(latest_reports(point_reports(replies))), Record({"merge_no": merge_no}))
+    return points
+
 
-    reports, record = _by_period(latest_reports(point_reports(fresh))), Record({"merge_no": merge_no})
+def _merge_points(points: Table, reports: DataFrame, record: Record) -> None:
     if not points.exists():
         points.recreate(reports, record)
-        return points
-    with temporary_results(spark):
-        arrivals = materialize(reports)
-        touched = partitions_of(arrivals, _POINTS.partition_by)
-        merged = latest_reports(points.read_partitions(touched).unionByName(arrivals))
-        points.replace_partitions(touched, _by_period(merged), record)
-    return points
+        return
+    arrivals = materialize(reports)
+    touched = partitions_of(arrivals, _POINTS.partition_by)
+    merged = latest_reports(points.read_partitions(touched).unionByName(arrivals))
+    points.replace_partitions(touched, _by_period(merged), record)
 
 
 def _by_period(reports: DataFrame) -> DataFrame:

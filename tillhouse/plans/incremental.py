@@ -257,7 +257,7 @@ def refresh_monthly_revenue(source: Source, updates: DataFrame, target: str) ->
         changes = net_changes(held, stamp_updates(accepted.where(is_pending)), _MONTH)
 
         entries = changes.unionByName(opening.withColumn("batch_no", F.lit(start)))
-        states = _totals_after_each_batch(entries, delivered)
+        states = _totals_after_each_batch(entries, delivered[delivered.index(start) :])
         table.replace(table.read().where(~is_pending).unionByName(states), Record({_FINISHED_BATCHES: delivered}))
     return table
 

@@ -97,6 +97,11 @@ def open_warehouse(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else wide_view(spark, path)
 
 
+def create_view(spark: SparkSession, path: str, name: str = "sales") -> None:
+    """Give the wide rows of `open_warehouse` a name in this session's SQL."""
+    open_warehouse(spark, path).createOrReplaceTempView(name)
+
+
 def layout_tables(spark: SparkSession, folder: str) -> list[Table]:
     """All tables of the layout in a folder, the facts first."""
     facts = Table(spark, f"{folder}/{FACTS}")

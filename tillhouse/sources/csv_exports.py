@@ -37,9 +37,9 @@ def lines_of_bodies(exports: DataFrame, datasets: Sequence[str]) -> DataFrame:
 
     The lines travel in chunks, so a long file is parsed by many tasks.
     """
-    lines = F.col("lines")
+    lines, body = F.col("lines"), F.replace(F.coalesce("body", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     files = exports.where(F.col("dataset").isin(*datasets)).select(
-        "dataset", "file_id", evaluated_once(F.split(F.coalesce("body", F.lit("")), "\r?\n")).alias("lines")
+        "dataset", "file_id", evaluated_once(F.split(body, "\n")).alias("lines")
     )
     chunks = (
         _bind_header(files, lines[0], datasets)
