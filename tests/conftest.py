@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_inputs, shop
+from tillhouse.schemas import INPUTS
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import Source
 
@@ -45,6 +46,14 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUTS:
+        odd_inputs.add_file(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def source(spark: SparkSession) -> Source:
     return shop.source(spark)

@@ -48,6 +48,20 @@ def plan(spark, small_folder):
     return lambda name: executed_plan(spark, all_queries()[name](spark, small_folder))
 
 
+@pytest.fixture
+def last_write(spark):
+    """The operators of the latest job that wrote files, from the session's own record of executions."""
+
+    def operators():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plans = (executions.apply(place).physicalPlanDescription() for place in reversed(range(executions.size())))
+        tree = next(text for text in plans if "WriteFiles" in text).partition("\n\n")[0]
+        return re.findall(r"(\w+) [^(\n]*\(\d+\)", tree.partition("== Initial Plan ==")[0])
+
+    return operators
+
+
 @pytest.fixture
 def skewed(spark, small_folder):
     """Sales of which a third belong to one customer and one day."""
@@ -148,6 +162,17 @@ def test_a_hot_sale_is_split_when_the_wanted_ids_are_too_many_to_broadcast(spark
         assert "Join(skew=true)" in executed_plan(spark, newest_versions(IdSet(ids_of(versions)).keep(versions)))
 
 
+def test_an_export_neither_shuffles_nor_sorts(skewed, tmp_path, last_write):
+    loads.export_csv(skewed.sales, str(tmp_path))
+    assert "WriteFiles" in last_write() and not {"Exchange", "Sort"} & set(last_write())
+
+
+def test_a_large_yearly_load_sorts_once_and_does_not_shuffle(skewed, tmp_path, last_write, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALLEST_SPLIT_BYTES", 0)
+    loads.full_load(skewed, str(tmp_path))
+    assert [last_write().count(operator) for operator in ("Sort", "Exchange")] == [1, 0]
+
+
 def test_a_hot_month_is_written_by_many_tasks(spark, skewed, tmp_path):
     with shop.settings(spark, AS_IF_LARGE):
         report = loads.rebuild_wide_table(skewed, str(tmp_path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -37,14 +38,23 @@ SHUFFLED_WHEN_HUGE = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), SQL[name], odd_folder)
+@pytest.fixture(scope="class", params=["odd_folder", "small_folder", "empty_folder"])
+def comparisons(request, spark):
+    """The selected queries, compared side by side, because one alone would leave most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.cls is request.cls}
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), SQL[name], small_folder)
+class TestOnWholeFolders:
+    @pytest.mark.parametrize("name", STATED)
+    def test_the_query_matches(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNSHUFFLED_WHEN_LARGE)

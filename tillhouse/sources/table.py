@@ -257,24 +257,14 @@ class Table:
         return (rows.fillna(defaults) if defaults else rows).select(schema.names)
 
     def _write(self, draft: Version, rows: DataFrame, record: Record, arranged: bool = False) -> Version:
-        started = time.perf_counter()
-        storage, write_id = draft.storage, time.time_ns()
-        rows = _distribute(_complete(rows, draft), storage, write_id, arranged)
+        started, write_id = time.perf_counter(), time.time_ns()
+        rows = _distribute(_complete(rows, draft), draft.storage, arranged)
 
         # Observed in the writing stage itself, where a retried or recomputed task counts only once.
-        observation, kept = Observation(), F.col(WRITE) == write_id
+        observation, kept = Observation(), _is_kept(rows)
         measures = {"rows_written": F.count_if(kept), "rows_rejected": F.count_if(~kept), **record.measures}
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-
-        rows = rows.select(*draft.schema.names, *(name for name in (REJECTION, WRITE) if name in rows.columns))
-        rows.sortWithinPartitions(WRITE, *storage.partition_by, *storage.sort_by).write.save(
-            self.path,
-            format=storage.file_format,
-            mode="append",
-            partitionBy=[WRITE, *storage.partition_by],
-            compression=storage.codec,
-            **(csv_format.WRITE_OPTIONS if storage.file_format == "csv" else {}),
-        )
+        self._save(rows, draft, write_id)
 
         notes = {**record.notes, **observation.get, "duration_sec": time.perf_counter() - started}
         written = [f"{WRITE}={write_id}"] if notes["rows_written"] else []
@@ -289,6 +279,28 @@ class Table:
             )
         )
 
+    def _save(self, rows: DataFrame, draft: Version, write_id: int) -> None:
+        """Write the files. Rejected rows go, in the same job, to the folder of the negated id.
+
+        Spark sorts by every partition column, even a constant one, so the id is one only where it varies.
+        """
+        storage = draft.storage
+        if REJECTION in rows.columns:
+            folder_id = F.when(_is_kept(rows), write_id).otherwise(-write_id).alias(WRITE)
+            rows, path, levels = rows.select(*draft.schema.names, REJECTION, folder_id), self.path, [WRITE]
+        else:
+            rows, path, levels = rows.select(*draft.schema.names), f"{self.path}/{WRITE}={write_id}", []
+        if order := [*levels, *storage.partition_by, *storage.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.save(
+            path,
+            format=storage.file_format,
+            mode="append",
+            partitionBy=[*levels, *storage.partition_by],
+            compression=storage.codec,
+            **(csv_format.WRITE_OPTIONS if storage.file_format == "csv" else {}),
+        )
+
 
 def gathered(rows: DataFrame, storage: Storage) -> DataFrame:
     """Bring each partition's rows together.
@@ -325,10 +337,13 @@ def _complete(rows: DataFrame, version: Version) -> DataFrame:
     return rows
 
 
-def _distribute(rows: DataFrame, storage: Storage, write_id: int, arranged: bool) -> DataFrame:
-    """Send each row to the task that writes it, and name its folder. Rejected rows get the negated id."""
-    kept = F.col(REJECTION).isNull() if REJECTION in rows.columns else F.lit(True)
-    rows = rows.withColumns({name: F.when(kept, F.col(name)) for name in storage.partition_by})
+def _is_kept(rows: DataFrame) -> Column:
+    return F.col(REJECTION).isNull() if REJECTION in rows.columns else F.lit(True)
+
+
+def _distribute(rows: DataFrame, storage: Storage, arranged: bool) -> DataFrame:
+    """Send each row to the task that writes it. Rejected rows share one partition, so that they need few files."""
+    rows = rows.withColumns({name: F.when(_is_kept(rows), F.col(name)) for name in storage.partition_by})
     if storage.partition_by and not arranged and (not storage.few_partitions or leaves_cores_idle(rows)):
-        rows = gathered(rows, storage)
-    return rows.withColumn(WRITE, F.when(kept, write_id).otherwise(-write_id))
+        return gathered(rows, storage)
+    return rows
