@@ -13,7 +13,7 @@ from tests import shop
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.shop import at
 from tillhouse.operators import versions
-from tillhouse.plans import incremental, loads, maintenance
+from tillhouse.plans import appends, loads, maintenance, merges, monthly_revenue
 from tillhouse.queries import updates as queries
 from tillhouse.queries.common import VERSIONS_CTE
 from tillhouse.schemas import CUSTOMERS
@@ -39,7 +39,7 @@ def feed(spark):
 
 def test_an_appended_sample_leaves_earlier_rows_in_place(source, table):
     earlier = set(table.read().inputFiles())
-    report = incremental.append_sample(source, table.path, fraction=1.0, update_ts=7)
+    report = appends.append_sample(source, table.path, fraction=1.0, update_ts=7)
     assert (report.load_type, report.rows_inserted, report.rows_rejected) == ("incremental", 5, 2)
     assert_same_rows(table.read().groupBy("update_ts").count(), [(0.0, 5), (7.0, 5)])
     assert earlier < set(table.read().inputFiles())
@@ -47,10 +47,10 @@ def test_an_appended_sample_leaves_earlier_rows_in_place(source, table):
 
 def test_batches_resume_after_a_stop(source, table, feed):
     with pytest.raises(OSError), shop.crash_before_publishing(table.path, after=2):
-        incremental.append_batches(feed, source.dimensions, table.path)
+        appends.append_batches(feed, source.dimensions, table.path)
     assert table.read().count() == 6
     for _ in range(2):
-        report = incremental.append_batches(feed, source.dimensions, table.path).drop("duration_sec")
+        report = appends.append_batches(feed, source.dimensions, table.path).drop("duration_sec")
         assert rows_of(report) == [(1, 1, 1, 6, 3350), (2, 2, 2, 8, 3455), (3, 1, 0, 8, 3455)]
     assert_same_rows(table.read().groupBy("update_ts").count(), [(0.0, 5), (100.0, 1), (200.0, 2)])
 
@@ -66,7 +66,7 @@ def test_the_batch_report_adds_up(spark, odd_folder):
 
 
 def test_a_merge_moves_sales_and_can_be_repeated(source, table, feed):
-    reports = [incremental.merge_updates(feed, source.dimensions, table.path) for _ in range(2)]
+    reports = [merges.merge_updates(feed, source.dimensions, table.path) for _ in range(2)]
     assert [(each.rows_inserted, each.rows_updated, each.rows_rejected) for each in reports] == [(1, 2, 1), (0, 0, 0)]
     expected = [(1, 2023, 100), (2, 2022, 400), (3, 2023, 650), (4, 2023, 600), (5, 2025, 1000), (8, 2023, 5)]
     assert_same_rows(table.read().select("sale_id", "year", "amount"), expected)
@@ -74,18 +74,18 @@ def test_a_merge_moves_sales_and_can_be_repeated(source, table, feed):
 
 
 def test_a_merge_rewrites_only_the_months_it_changes(spark, source, tmp_path):
-    table = incremental.load_first_versions(source, str(tmp_path))
+    table = merges.load_first_versions(source, str(tmp_path))
     before = set(table.partition_folders())
-    incremental.merge_updates(shop.updates(spark, MOVED_TO_2023), source.dimensions, table.path)
+    merges.merge_updates(shop.updates(spark, MOVED_TO_2023), source.dimensions, table.path)
     gone = sorted(folder.partition("/")[2] for folder in before - set(table.partition_folders()))
     assert gone == ["year=2020/month=2", "year=2023/month=2"]
     assert (table.read().count(), table.read().where("year = 2020").count()) == (5, 0)
 
 
 def test_a_merge_after_an_append_removes_the_repeats(spark, source, tmp_path):
-    table = incremental.load_first_versions(source, str(tmp_path))
-    incremental.append_sales(source, table.path, update_ts=150)
-    incremental.merge_updates(shop.updates(spark, PRICE_CORRECTED, MOVED_TO_2023), source.dimensions, table.path)
+    table = merges.load_first_versions(source, str(tmp_path))
+    appends.append_sales(source, table.path, update_ts=150)
+    merges.merge_updates(shop.updates(spark, PRICE_CORRECTED, MOVED_TO_2023), source.dimensions, table.path)
     expected = [(1, 200.0), (2, 150.0), (3, 150.0), (4, 150.0), (5, 150.0)]
     assert_same_rows(table.read().select("sale_id", "update_ts"), expected)
 
@@ -93,17 +93,18 @@ def test_a_merge_after_an_append_removes_the_repeats(spark, source, tmp_path):
 def test_a_failed_merge_leaves_the_rows_as_they_were(source, table, feed):
     before = table.read()
     with pytest.raises(OSError), shop.crash_before_publishing(table.path, after=2):
-        incremental.merge_updates(feed, source.dimensions, table.path)
+        merges.merge_updates(feed, source.dimensions, table.path)
     assert_same_rows(table.read().select(before.columns), before)
 
 
 def test_monthly_totals_are_the_same_however_the_batches_arrive(spark, odd_folder, tmp_path):
     source, feed = read_source(spark, odd_folder), read_input(spark, odd_folder, "sale_updates")
     for arrived in ([-1], [-1, 7], [-1, 2, 7, 9]):
-        table = incremental.refresh_monthly_revenue(source, feed.where(F.col("batch_no").isin(arrived)), str(tmp_path))
+        so_far = feed.where(F.col("batch_no").isin(arrived))
+        table = monthly_revenue.refresh_monthly_revenue(source, so_far, str(tmp_path))
     assert_matches_sql(table.read(), queries.REFRESH_MONTHLY_REVENUE_SQL, odd_folder)
     published = table.version().number
-    assert incremental.refresh_monthly_revenue(source, feed, str(tmp_path)).version().number == published
+    assert monthly_revenue.refresh_monthly_revenue(source, feed, str(tmp_path)).version().number == published
 
 
 def test_the_history_can_be_read_as_of_any_time(source, feed):

@@ -23,6 +23,7 @@ from tillhouse.plans import layouts, loads
 from tillhouse.queries import all_queries
 from tillhouse.queries.common import loaded_sales
 from tillhouse.sources.inputs import read_input, read_source
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 
 # Thresholds so low that small inputs are treated as large ones are by default.
@@ -156,6 +157,15 @@ def test_customers_too_many_to_broadcast_are_broadcast_as_a_bitmap(spark, skewed
     assert_same_rows(counted, revenue.sales_count(skewed.sales.where("customer_id > 1")))
 
 
+def test_a_small_file_of_long_repeated_text_is_not_broadcast(spark, skewed, monkeypatch):
+    customers = materialize(spark.range(2_000).selectExpr("id AS customer_id", "repeat('x', 1000) AS customer_city"))
+    monkeypatch.setattr(sizes, "UNMEASURED_BYTES", 0)
+    monkeypatch.setattr(sizes, "BROADCAST_MEMORY_BYTES", 1_000_000)
+    assert sizes.can_broadcast(customers.select("customer_id"))
+    cities = skewed.sales.join(sizes.broadcast_if_small(customers), "customer_id").groupBy("customer_city").count()
+    assert "Broadcast" not in executed_plan(spark, cities)
+
+
 def test_a_hot_sale_is_split_when_the_wanted_ids_are_too_many_to_broadcast(spark, skewed):
     versions = stamp_facts(skewed.sales.withColumn("sale_id", F.expr("if(sale_id % 3 = 0, 0, sale_id)")))
     with shop.settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):

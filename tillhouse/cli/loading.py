@@ -10,7 +10,7 @@ from tillhouse.cli.commands import ROOT, SOURCE, STANDARD_SCALE, TABLE, CommandG
 from tillhouse.operators import sampling
 from tillhouse.operators.conform import type_violations
 from tillhouse.operators.dimension_exports import latest_dimension
-from tillhouse.plans import incremental, layouts, loads, maintenance
+from tillhouse.plans import appends, layouts, loads, maintenance, merges, monthly_revenue
 from tillhouse.schemas import WIDE
 from tillhouse.sources import generator
 from tillhouse.sources.catalog import register_table
@@ -103,23 +103,23 @@ def reload_year(spark: SparkSession, args: Namespace) -> str:
     argument("--seed", "seed of the sample", type=int, default=sampling.SAMPLE_SEED),
     argument("--stamp", "update_ts in epoch seconds; otherwise the current time", type=float),
 )
-def append_sample(spark: SparkSession, args: Namespace) -> incremental.IncrementalReport:
+def append_sample(spark: SparkSession, args: Namespace) -> appends.IncrementalReport:
     """Append a stamped sample of the source to the wide table."""
-    return incremental.append_sample(open_source(spark, args.source), args.table, args.fraction, args.seed, args.stamp)
+    return appends.append_sample(open_source(spark, args.source), args.table, args.fraction, args.seed, args.stamp)
 
 
 @command(SOURCE, TABLE)
 def append_batches(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the batches of sale_updates that the wide table does not have yet."""
     updates = read_checked_input(spark, args.source, "sale_updates")
-    return incremental.append_batches(updates, open_dimensions(spark, args.source), args.table)
+    return appends.append_batches(updates, open_dimensions(spark, args.source), args.table)
 
 
 @command(SOURCE, TABLE)
-def merge(spark: SparkSession, args: Namespace) -> incremental.IncrementalReport:
+def merge(spark: SparkSession, args: Namespace) -> appends.IncrementalReport:
     """Merge sale_updates into the wide table, keeping each sale's newest version."""
     updates = read_checked_input(spark, args.source, "sale_updates")
-    return incremental.merge_updates(updates, open_dimensions(spark, args.source), args.table)
+    return merges.merge_updates(updates, open_dimensions(spark, args.source), args.table)
 
 
 @command(
@@ -141,7 +141,7 @@ def refresh_customers(spark: SparkSession, args: Namespace) -> str:
 def refresh_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the stored monthly totals up to date with the batches of sale_updates."""
     updates = read_checked_input(spark, args.source, "sale_updates")
-    totals = incremental.refresh_monthly_revenue(open_source(spark, args.source), updates, args.target)
+    totals = monthly_revenue.refresh_monthly_revenue(open_source(spark, args.source), updates, args.target)
     return totals.read().orderBy("batch_no", "year", "month", ascending=False)
 
 

@@ -11,7 +11,7 @@ switches all tables at once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from tillhouse.operators.revenue import sale_totals
 from tillhouse.plans.loads import YEARLY
 from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS, WIDE_COLUMNS
 from tillhouse.session import concurrently
-from tillhouse.sizes import broadcast_if_small, can_broadcast
+from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.table import REJECTION, Record, Storage, Table
 
@@ -84,8 +84,7 @@ def wide_view(spark: SparkSession, folder: str, extra_columns: Sequence[str] = (
     version = facts.version()
     view, numbers = facts.read(version.number), version.properties["tables"]
     tables = {name: Table(spark, f"{folder}/{name}").read(number) for name, number in numbers.items()}
-    for name, lookup in LOOKUPS.items() if tables else ():
-        key, dimension = DIMENSION_IDS[lookup.dimension], _whole_dimension(tables, name)
+    for key, dimension in _whole_dimensions(tables):
         added = [column for column in dimension.columns if column not in view.columns]
         view = view.join(dimension.select(key, *added), key, version.properties["join"])
     return view.select(*WIDE_COLUMNS, *extra_columns)
@@ -140,12 +139,14 @@ def disagreements(answers: DataFrame, layout_count: int = len(LAYOUTS)) -> DataF
     return same_figures.where(F.col("count") < layout_count).select("year", "product_category").distinct()
 
 
-def _whole_dimension(tables: Mapping[str, DataFrame], lookup_name: str) -> DataFrame:
-    """A dimension with the columns of its lookup, if the layout has one. The lookup adds no rows to it."""
-    lookup = LOOKUPS[lookup_name]
-    parts = [tables[name] for name in (lookup.dimension, lookup_name) if name in tables]
-    whole = reduce(lambda dimension, values: dimension.join(values, lookup.key), parts)
-    return F.broadcast(whole) if all(map(can_broadcast, parts)) else whole
+def _whole_dimensions(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+    """Each dimension that a layout stores apart, under its id column, with the columns of its lookup."""
+    for name, lookup in LOOKUPS.items():
+        key, dimension = DIMENSION_IDS[lookup.dimension], tables.get(lookup.dimension)
+        if name in tables:
+            yield key, broadcast_if_small(dimension.join(tables[name], lookup.key), [dimension, tables[name]])
+        elif dimension is not None:
+            yield key, broadcast_if_small(dimension)
 
 
 def _narrow_facts(source: Source, partition_by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import prefix_columns
-from tillhouse.plans.incremental import ONE_ROW_PER_SALE
+from tillhouse.plans.merges import ONE_ROW_PER_SALE
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sizes import broadcast_if_small, can_broadcast
 from tillhouse.sources import files

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import versions
 from tillhouse.operators.audit import monthly_profile
-from tillhouse.plans import incremental, loads, maintenance
+from tillhouse.plans import appends, loads, maintenance, merges, monthly_revenue
 from tillhouse.queries.common import IS_VALID, LOADED_CTE, MATCHED, SALE_LIST, VERSIONS_CTE, WIDE_LIST, loaded_table
 from tillhouse.queries.quality import SAMPLE_FRACTION_SQL
 from tillhouse.schemas import SALE_COLUMNS
@@ -33,7 +33,7 @@ UNION ALL SELECT {SALE_LIST}, epoch_us(issued_at) / 1e6, update_id, batch_no FRO
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table after a stamped tenth of the source has been appended to a full load."""
     table = loaded_table(spark, folder)
-    incremental.append_sample(read_source(spark, folder), table.path, update_ts=SAMPLE_STAMP)
+    appends.append_sample(read_source(spark, folder), table.path, update_ts=SAMPLE_STAMP)
     return table.read()
 
 
@@ -47,7 +47,7 @@ UNION ALL SELECT {WIDE_LIST}, {SAMPLE_STAMP} FROM ({SAMPLE_FRACTION_SQL}) {MATCH
 def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table after all updates have been merged into a full load: each sale's newest version."""
     table = loaded_table(spark, folder, loads.MONTHLY)
-    incremental.merge_updates(read_input(spark, folder, "sale_updates"), read_dimensions(spark, folder), table.path)
+    merges.merge_updates(read_input(spark, folder, "sale_updates"), read_dimensions(spark, folder), table.path)
     return table.read().drop("update_id")
 
 
@@ -59,14 +59,14 @@ WITH {VERSIONS_CTE} SELECT {WIDE_LIST}, coalesce(epoch_us(issued_at) / 1e6, 0) A
 def append_update_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The load report from appending the delivered batches to a full load, one by one."""
     updates, dimensions = read_input(spark, folder, "sale_updates"), read_dimensions(spark, folder)
-    return incremental.append_batches(updates, dimensions, loaded_table(spark, folder).path)
+    return appends.append_batches(updates, dimensions, loaded_table(spark, folder).path)
 
 
 def compact_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """A monthly profile of the wide table after the updates have been appended and its files compacted."""
     table, month = loaded_table(spark, folder, loads.MONTHLY), ["year", "month"]
     updates = read_input(spark, folder, "sale_updates").select(*SALE_COLUMNS)
-    incremental.append_sales(Source(updates, read_dimensions(spark, folder)), table.path)
+    appends.append_sales(Source(updates, read_dimensions(spark, folder)), table.path)
     before = maintenance.partition_sizes(table).select(*month, F.col("files").alias("files_before"))
     maintenance.compact(table)
     after = maintenance.partition_sizes(table).select(*month, F.col("files").alias("files_after"))
@@ -152,7 +152,7 @@ FROM changes WINDOW sale AS (PARTITION BY sale_id ORDER BY issued_at NULLS FIRST
 def refresh_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly totals of current versions after each batch."""
     updates, target = read_input(spark, folder, "sale_updates"), f"{scratch_folder(spark)}/monthly_revenue"
-    return incremental.refresh_monthly_revenue(read_source(spark, folder), updates, target).read()
+    return monthly_revenue.refresh_monthly_revenue(read_source(spark, folder), updates, target).read()
 
 
 REFRESH_MONTHLY_REVENUE_SQL = f"""

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a dimension that is too large to broadcast instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of compressed sales is 100,000 rows, which is worth a task while cores are free.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Streams and repeated loads run the same plans again, and one pass needs more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,36 +1,52 @@
 """Decisions that depend on how large a DataFrame is.
 
-The size is the optimizer's estimate, so asking starts no job. For stored rows it follows from the sizes
+They start from the optimizer's estimate, which costs no job. For stored rows it follows from the sizes
 of their files. For the result of a join it is far too high, so `materialize` such a result first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A few million narrow rows, which take some hundred megabytes as a hash table.
+# Limits for a broadcast side: as compressed files, and as rows in memory.
 BROADCAST_BYTES = 32 * 2**20
+BROADCAST_MEMORY_BYTES = 256 * 2**20
+
+# Smaller files are not measured. Spark itself broadcasts up to 10 MB on their size alone.
+UNMEASURED_BYTES = 2 * 2**20
 
 # Spark reads no file in smaller splits than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def can_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `BROADCAST_BYTES`, in a session that has not turned broadcasts off."""
+def can_broadcast(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> bool:
+    """Whether the rows are within the limits, in a session that has not turned broadcasts off.
+
+    Repeated text takes almost no room in a file, so files within their limit are also measured. For the
+    result of a lookup join, give the tables that it is `stored_as`.
+    """
+    stored_bytes = _stored_bytes(stored_as or [rows])
     turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and _plan(rows).stats().sizeInBytes() <= BROADCAST_BYTES
+    if turned_off or stored_bytes > BROADCAST_BYTES:
+        return False
+    return stored_bytes <= UNMEASURED_BYTES or _bytes_in_memory(rows) <= BROADCAST_MEMORY_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> DataFrame:
     """Prepare stored rows to be the smaller side of a join.
 
-    Beyond the size limit the join shuffles, and adaptive execution splits the other side's partitions
+    Beyond the limits the join shuffles, and adaptive execution splits the other side's partitions
     where a key is very frequent. It cannot do so against a side that is still being aggregated, which is
     the second reason to store that side first.
     """
-    return F.broadcast(rows) if can_broadcast(rows) else rows
+    if can_broadcast(rows, stored_as):
+        return F.broadcast(rows)
+    # Going by the size of the files alone, Spark might still broadcast them.
+    return rows.hint("merge") if _stored_bytes(stored_as or [rows]) <= BROADCAST_BYTES else rows
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
@@ -47,3 +63,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def _plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _stored_bytes(parts: Sequence[DataFrame]) -> int:
+    return sum(_plan(part).stats().sizeInBytes() for part in parts)
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """Eight bytes for each value and for the row's null flags, and the whole of every text."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return rows.agg(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0

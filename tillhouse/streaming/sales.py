@@ -30,8 +30,8 @@ from tillhouse.operators.versions import (
     stamp_facts,
     stamp_updates,
 )
-from tillhouse.plans.incremental import load_first_versions, merge_updates
 from tillhouse.plans.loads import MONTHLY
+from tillhouse.plans.merges import load_first_versions, merge_updates
 from tillhouse.schemas import SALES, TEXT, WIDE
 from tillhouse.sources.csv_exports import accepted_lines, lines_of_bodies, lines_of_files, parse_lines, rejected_lines
 from tillhouse.sources.inputs import Dimensions, Source
