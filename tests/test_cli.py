@@ -8,9 +8,10 @@ import json
 import pytest
 
 from tests import odd_inputs, shop
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillhouse import cli
 from tillhouse.cli import streams
+from tillhouse.queries.updates import REFRESH_MONTHLY_REVENUE_SQL
 from tillhouse.sources import generator
 from tillhouse.sources.run_history import read_history
 from tillhouse.sources.table import Table
@@ -88,6 +89,11 @@ def test_customers_are_refreshed_from_an_export(run, odd_folder, tmp_path):
     assert report == "1 customers changed"
 
 
+def test_monthly_totals_are_refreshed(spark, run, odd_folder, tmp_path):
+    run("refresh-totals", odd_folder, tmp_path)
+    assert_matches_sql(Table(spark, str(tmp_path)).read(), REFRESH_MONTHLY_REVENUE_SQL, odd_folder)
+
+
 def test_the_strict_check_refuses_offending_sales(run, odd_folder, tmp_path):
     with pytest.raises(SystemExit, match="does not fit"):
         run("conform", odd_folder, tmp_path, "--strict")
