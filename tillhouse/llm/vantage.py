@@ -108,11 +108,12 @@ def _grow(values: np.ndarray, masks: Sequence[np.uint64]) -> tuple[list[Level],
 
 
 def _visits(
-    levels: Sequence[Level], queries: np.ndarray, spent_before: int, max_distance: int
+    levels: Sequence[Level], queries: np.ndarray, spent_before: int, max_distance: int, one_way: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each query with every leaf that may hold a match, and the distance that it has spent to get there.
 
-    A pair needs finding from one side only, so a query first leaves its own path outwards, never inwards.
+    Where both ends of a pair search the same tree, `one_way` finds it from one end only: a query then leaves its
+    own path outwards first, never inwards. The tiles of a shard grow different trees, so they must search both ways.
     """
     most = sum(math.comb(len(levels), crossings) for crossings in range(max_distance - spent_before + 1))
     step = max(1, VISITS_AT_ONCE // most)
@@ -123,7 +124,8 @@ def _visits(
             beyond = np.bitwise_count((values ^ points[node]) & mask).view(np.int8) - radii[node]
             outside = beyond > 0
             bound = spent + np.maximum(beyond, 1 - beyond)
-            crossing = np.flatnonzero((bound <= max_distance) & ~(outside & (spent == 0)))
+            may_match = bound <= max_distance
+            crossing = np.flatnonzero(may_match & ~(outside & (spent == 0)) if one_way else may_match)
             node = 2 * node + outside
             values, node = np.append(values, values[crossing]), np.append(node, node[crossing] ^ 1)
             spent = np.append(spent, bound[crossing])
@@ -134,13 +136,14 @@ def _plan_shards(sample: np.ndarray, masks: Sequence[np.uint64], max_distance: i
     levels, homes = _grow(sample, masks)
     per_shard = partial(np.bincount, minlength=2 ** len(masks))
     members = per_shard(homes)
-    queries = sum((per_shard(shard) for _, shard, _ in _visits(levels, sample, 0, max_distance)), 0 * members)
+    visits = _visits(levels, sample, 0, max_distance, one_way=True)
+    queries = sum((per_shard(shard) for _, shard, _ in visits), 0 * members)
     return Shards(levels, *((rows // part_rows).astype(np.int64) + 1 for rows in (members, queries)))
 
 
 def _route(fingerprints: np.ndarray, shards: Shards, max_distance: int) -> Iterator[pa.RecordBatch]:
     """Parcels of members, whose `spent` is -1, and of queries."""
-    for values, shard, spent in _visits(shards.levels, fingerprints, 0, max_distance):
+    for values, shard, spent in _visits(shards.levels, fingerprints, 0, max_distance, one_way=True):
         home = spent == 0
         yield _parcels(values[home], shard[home], spent[home] - 1, shards.member_parts, shards.query_parts)
         yield _parcels(values, shard, spent, shards.query_parts, shards.member_parts)
