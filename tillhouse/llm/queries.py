@@ -6,6 +6,7 @@ Each reports on every row of its table. Bulky results, such as token ids and pay
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the rules of its language and source keep it."""
     return quality.assess_quality(read_table(spark, folder, "documents")).drop("n_lines", "n_capitals")
@@ -67,6 +78,27 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
+windows AS (
+    SELECT item_id, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase FROM items WHERE n > 0
+),
+phrases AS (
+    SELECT doc_id, unnest([{{'start': i, 'phrase': words[i : i + n - 1]}} FOR i IN range(1, len(words) - n + 2)], max_depth := 2)
+    FROM texts, (SELECT DISTINCT n FROM windows)
+),
+hits AS (SELECT doc_id, item_id::TEXT AS item, unnest(range(start, start + n)) AS word FROM phrases JOIN windows USING (phrase))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what the rules find, and all spans, learned ones too."""
 
