@@ -11,37 +11,38 @@ from tillhouse.operators.frames import join_groups
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.scratch import materialize
 
-# The years that a forecast learns from. This also bounds the values behind every median below.
-HISTORY_YEARS = 10
-
 _CATEGORY = "product_category"
 _CELL = [_CATEGORY, "year", "month"]
+_FORECAST = [_CATEGORY, "target"]
 
 
 def revenue_forecast(wide: DataFrame) -> DataFrame:
     """Actual and forecast revenue per category and month, for the latest year with sales and the next.
 
-    The latest year is a backtest: each forecast learns only from the years before its own. A month's
-    forecast is the category's latest yearly level, plus its usual yearly growth, times the month's
-    seasonal index over all categories. Medians are used throughout, so that one month of missing or
-    extraordinary sales does not echo into the next year. The sales are read once.
+    The latest year is a backtest: each forecast learns from all years before its own, and only from those.
+    The model is the category's latest yearly level, plus its usual yearly growth, times its own seasonal index
+    for the month. Medians are used throughout, so that one month of missing or extraordinary sales does not
+    echo into the next year. Where the model would not have beaten repeating the year before in the category's
+    earlier years, that year is repeated instead. The sales are read once.
     """
     dated = wide.where(F.col("year").isNotNull())
     actuals = materialize(dated.groupBy(*_CELL).agg(sum_amounts().alias("actual_revenue")))
-    latest = actuals.agg(F.max("year")).first()[0] or 0
+    # A year has 16 bits, which bounds this list and the values behind every median below.
+    years = sorted(year for (year,) in actuals.select("year").distinct().collect()) or [0]
+    latest = years[-1]
     targets, months = F.explode(F.lit([latest, latest + 1])), F.explode(F.sequence(F.lit(1), F.lit(12)))
 
-    # Every month of each year in which a category sold, once for each target year that it precedes.
-    calendar = actuals.select(_CATEGORY, "year").distinct().withColumn("target", targets).where("year < target")
-    age = F.row_number().over(Window.partitionBy(_CATEGORY, "target").orderBy(F.desc("year")))
-    calendar = calendar.withColumn("age", age).where(F.col("age") <= HISTORY_YEARS).withColumn("month", months)
+    # Every month of each year in which a category sold, once for each later year, all of which are forecast.
+    calendar = actuals.select(_CATEGORY, "year").distinct().withColumn("month", months)
+    calendar = calendar.withColumn("target", F.explode(F.lit([*years, latest + 1]))).where("year < target")
     revenue = F.coalesce(F.col("actual_revenue").cast("double"), F.lit(0.0))
     past = materialize(join_groups(calendar, actuals, _CELL, "left").withColumn("revenue", revenue))
 
     seasons = _seasonal_indexes(past)
-    forecasts = _projected_levels(past, seasons).join(seasons, "target").select(
-        _CATEGORY, F.col("target").alias("year"), "month", (F.col("level") * F.col("season")).alias("forecast_revenue")
+    modelled = join_groups(_projected_levels(past, seasons), seasons, _FORECAST).select(
+        _CATEGORY, F.col("target").alias("year"), "month", (F.col("level") * F.col("season")).alias("modelled")
     )
+    forecasts = _better_so_far(modelled, actuals)
     grid = actuals.select(_CATEGORY).distinct().withColumn("year", targets).withColumn("month", months)
     filled = join_groups(join_groups(grid, actuals, _CELL, "left"), forecasts, _CELL, "left")
     actual = F.when(F.col("year") == latest, F.coalesce("actual_revenue", F.lit(0).cast(TOTAL)))
@@ -55,18 +56,29 @@ def backtest_error() -> list[Column]:
     return [error.alias("absolute_error"), ratio(error, F.sum(F.abs(actual))).alias("relative_error")]
 
 
+def _better_so_far(modelled: DataFrame, actuals: DataFrame) -> DataFrame:
+    """For each month, the model's forecast or the revenue of a year before, whichever erred less in earlier years."""
+    revenue = F.col("actual_revenue").cast("double")
+    repeated = actuals.select(_CATEGORY, (F.col("year") + 1).alias("year"), "month", revenue.alias("repeated"))
+    both = join_groups(join_groups(modelled, repeated, _CELL, "left"), actuals, _CELL, "left")
+    both = both.withColumn("actual", revenue).fillna(0.0, ["modelled", "repeated", "actual"])
+    earlier = Window.partitionBy(_CATEGORY).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    errors = {name: F.sum(F.abs(F.col(name) - F.col("actual"))).over(earlier) for name in ("modelled", "repeated")}
+    chosen = F.when(errors["modelled"] < errors["repeated"], F.col("modelled")).otherwise(F.col("repeated"))
+    return both.select(*_CELL, chosen.alias("forecast_revenue"))
+
+
 def _seasonal_indexes(past: DataFrame) -> DataFrame:
-    """Per target year and month: the month's usual revenue relative to its year's median month."""
-    months = past.groupBy("target", "year", "month").agg(F.sum("revenue").alias("revenue"))
-    typical = F.median("revenue").over(Window.partitionBy("target", "year"))
-    relative = months.withColumn("relative", F.when(typical > 0, ratio("revenue", typical)))
-    return relative.groupBy("target", "month").agg(F.coalesce(F.median("relative"), F.lit(1.0)).alias("season"))
+    """Per category, target year and month: the month's usual revenue relative to its year's median month."""
+    typical = F.median("revenue").over(Window.partitionBy(*_FORECAST, "year"))
+    relative = past.withColumn("relative", F.when(typical > 0, ratio("revenue", typical)))
+    return relative.groupBy(*_FORECAST, "month").agg(F.coalesce(F.median("relative"), F.lit(1.0)).alias("season"))
 
 
 def _projected_levels(past: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per category and target year: the revenue expected of a month whose seasonal index is 1."""
     adjusted = F.when(F.col("season") > 0, ratio("revenue", "season"))
-    months = past.join(seasons, ["target", "month"])
+    months = join_groups(past, seasons, [*_FORECAST, "month"])
     years = months.groupBy(_CATEGORY, "target", "year").agg(F.median(adjusted).alias("level"))
     by_year = Window.partitionBy(_CATEGORY, "target").orderBy("year")
     growth = ratio(F.col("level") - F.lag("level").over(by_year), F.col("year") - F.lag("year").over(by_year))
