@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,21 @@ def updates(spark: SparkSession, *rows: tuple) -> DataFrame:
     return inline_table(spark, priced(rows), INPUTS["sale_updates"])
 
 
+def write_older_exports(folder: Path) -> None:
+    """The shop as CSV files, some of them with older, reordered or extra columns."""
+    exports = {
+        "sales.csv": [SALES.names, *SALE_ROWS],
+        "customers.csv/1.csv": [CUSTOMERS.names, CUSTOMER_ROWS[0]],
+        "customers.csv/2.csv": [("city", "full_name", "customer_id"), *(row[::-1] for row in CUSTOMER_ROWS[1:])],
+        "products.csv": [("product_id", "category", "colour"), *((*row, "red") for row in PRODUCT_ROWS)],
+        "dates.csv": [DATES.names, *DATE_ROWS],
+    }
+    (folder / "customers.csv").mkdir(parents=True)
+    for name, lines in exports.items():
+        with (folder / name).open("w", newline="") as file:
+            csv.writer(file).writerows(lines)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but every task that computes them fails."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "planted failure").isNull())
@@ -68,7 +85,7 @@ def crash_before_publishing(table_path: str, after: int = 0) -> Iterator[None]:
     publish, allowed = files.publish_text, iter(range(after))
 
     def crashing(spark: SparkSession, path: str, text: str) -> bool:
-        if path.startswith(f"{table_path}/_versions") and next(allowed, None) is None:
+        if path.startswith((f"{table_path}/_versions", f"{table_path}/_SUCCESS")) and next(allowed, None) is None:
             raise OSError("planted failure")
         return publish(spark, path, text)
 

@@ -40,11 +40,24 @@ def test_generate_load_append_and_ask(run, tmp_path):
     assert "|0 " in run("sql", table, "SELECT count(*) AS sales FROM sales")
 
 
+def test_a_named_table_is_kept_from_exports_with_older_headers(spark, run, tmp_path):
+    source = tmp_path / "source"
+    shop.write_older_exports(source)
+    assert run("named-table", "shop.by_name", "truncate") == ""
+    for step in ("create", "load", "widen", "widen"):
+        run("named-table", "shop.by_name", step, "--source", source, "--path", tmp_path / "sales")
+    assert "|12          |10       |5           |5400.00|" in run("named-table", "shop.by_name", "append", "--source", source)
+    run("append-sample", source, tmp_path / "sales", "--fraction", 1)
+    assert spark.table("shop.by_name").count() == 15
+    assert json.loads(run("load-layout", source, tmp_path, "--layout", "normalized"))["layout"] == "normalized"
+    assert "|false    |3 " in run("recover", source, tmp_path / "sales", tmp_path / "stored", "--dimensions", source)
+
+
 def test_evaluate_and_experiment_share_their_generated_data(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(generator, "SALES_PER_GB", 20)
     assert json.loads(run("evaluate", tmp_path, "--repeats", 1))["rows_loaded"] == 20
     run("experiment", tmp_path, "--scales", 1, "--layouts", "star", "--counts", 1)
-    assert Table(spark, f"{tmp_path}/generated/1GB/sales.csv").version().number == 1
+    assert len(list(tmp_path.glob("generated/1GB/sales.csv/_new/*"))) == 1
     assert "|star  |all  |NULL    |1 " in run("compare", tmp_path / "history")
 
 

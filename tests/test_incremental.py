@@ -46,7 +46,8 @@ def test_an_appended_sample_leaves_earlier_rows_in_place(source, table):
 
 
 def test_batches_resume_after_a_stop(source, table, feed):
-    with pytest.raises(OSError), shop.crash_before_publishing(table.path, after=2):
+    appends.add_version_columns(table)
+    with pytest.raises(OSError), shop.crash_before_publishing(table.path, after=1):
         appends.append_batches(feed, source.dimensions, table.path)
     assert table.read().count() == 6
     for _ in range(2):
@@ -55,6 +56,31 @@ def test_batches_resume_after_a_stop(source, table, feed):
     assert_same_rows(table.read().groupBy("update_ts").count(), [(0.0, 5), (100.0, 1), (200.0, 2)])
 
 
+def test_batches_are_appended_again_after_a_reload(source, table, feed):
+    appends.append_batches(feed, source.dimensions, table.path)
+    loads.full_load(source, table.path)
+    report = appends.append_batches(feed, source.dimensions, table.path)
+    assert table.read().count() == report.tail(1)[0].table_rows == 8
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_merge_after_batches_goes_by_each_update_and_not_by_its_batch(spark, source, table, direction):
+    versions_of_3 = [(1, 1, at(100), 3, 2, 1, 1827, 3, "1.00"), (2, 1, at(150), 3, 2, 1, 1827, 3, "2.00")]
+    old_version_of_4, late_in_batch = (3, 1, at(100), 4, 3, 2, 1858, 9, "3.00"), (4, 1, at(900), *NEW_SALE[3:])
+    batch = [*versions_of_3, old_version_of_4, late_in_batch][::direction]
+    appends.append_batches(shop.updates(spark, *batch), source.dimensions, table.path)
+    merges.merge_updates(shop.updates(spark, (5, 2, at(200), 4, 3, 2, 1858, 9, "4.00")), source.dimensions, table.path)
+    assert_same_rows(table.read().where("sale_id IN (3, 4)").select("sale_id", "amount"), [(3, 2), (4, 4)])
+
+
+def test_a_correction_after_an_append_leaves_the_other_months_in_place(spark, source, table):
+    appends.append_sales(shop.source(spark, shop.SALE_ROWS[:1]), table.path, update_ts=1)
+    before = set(table.partition_folders())
+    merges.merge_updates(shop.updates(spark, PRICE_CORRECTED), source.dimensions, table.path)
+    gone = {folder.partition("/")[2] for folder in before - set(table.partition_folders())}
+    assert gone == {"year=2020/month=2", "year=2023/month=1"} and table.read().count() == 5
+
+
 def test_the_batch_report_adds_up(spark, odd_folder):
     sql = f"""WITH {VERSIONS_CTE}
         SELECT batch_no, count(*) AS rows_read,
@@ -73,12 +99,12 @@ def test_a_merge_moves_sales_and_can_be_repeated(source, table, feed):
     assert_same_rows(table.rejected().select("update_id").dropna(), [(4,)])
 
 
-def test_a_merge_rewrites_only_the_months_it_changes(spark, source, tmp_path):
+def test_a_merge_rewrites_only_the_months_that_lose_a_row(spark, source, tmp_path):
     table = merges.load_first_versions(source, str(tmp_path))
     before = set(table.partition_folders())
     merges.merge_updates(shop.updates(spark, MOVED_TO_2023), source.dimensions, table.path)
     gone = sorted(folder.partition("/")[2] for folder in before - set(table.partition_folders()))
-    assert gone == ["year=2020/month=2", "year=2023/month=2"]
+    assert gone == ["year=2020/month=2"]
     assert (table.read().count(), table.read().where("year = 2020").count()) == (5, 0)
 
 
@@ -92,7 +118,8 @@ def test_a_merge_after_an_append_removes_the_repeats(spark, source, tmp_path):
 
 def test_a_failed_merge_leaves_the_rows_as_they_were(source, table, feed):
     before = table.read()
-    with pytest.raises(OSError), shop.crash_before_publishing(table.path, after=2):
+    appends.add_version_columns(table)
+    with pytest.raises(OSError), shop.crash_before_publishing(table.path):
         merges.merge_updates(feed, source.dimensions, table.path)
     assert_same_rows(table.read().select(before.columns), before)
 
@@ -139,6 +166,18 @@ def test_a_large_month_is_compacted_into_ordered_files_near_the_target_size(spar
     assert_same_rows(table.read(), before)
 
 
+def test_a_large_month_is_put_in_order_again_after_one_small_append(spark, tmp_path):
+    table = Table(spark, str(tmp_path), loads.MONTHLY)
+    columns = ["2023 AS year", "1 AS month", "id % 31 AS date_id", "xxhash64(id) AS customer_id", "id AS product_id"]
+    rows = spark.range(40_000).selectExpr(columns)
+    table.create(rows.schema)
+    table.replace_partitions([], rows.repartitionByRange(6, *loads.SORT_KEY), arranged=True)
+    target = maintenance.partition_sizes(table).first()["bytes"] // 6
+    assert maintenance.compact(table, target) == 0
+    table.append(rows.limit(40))
+    assert [maintenance.compact(table, target) for _ in range(2)] == [1, 0]
+
+
 def test_a_customer_refresh_that_stopped_halfway_is_completed(spark, source, tmp_path):
     wide, customers = Table(spark, str(tmp_path / "sales")), Table(spark, str(tmp_path / "customers"))
     loads.rebuild_wide_table(source, wide.path)

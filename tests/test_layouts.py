@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
+from tillhouse.errors import SourceError
 from tillhouse.operators.denormalize import loadable_sales
 from tillhouse.operators.revenue import STANDARD_QUERIES
-from tillhouse.plans import experiments, layouts, suite
+from tillhouse.plans import experiments, layouts, loads, suite
 from tillhouse.queries import layouts as queries
-from tillhouse.queries.common import IS_VALID
-from tillhouse.queries.revenue import QUERY_SUITE_SQL
+from tillhouse.queries.common import IS_VALID, VERSIONS_CTE
+from tillhouse.queries.revenue import QUERY_SUITE_SQL, query_benchmark
 from tillhouse.schemas import WIDE_COLUMNS
 from tillhouse.sources.run_history import read_history
 from tillhouse.sources.table import Table
@@ -44,6 +45,45 @@ def test_a_reload_switches_all_tables_at_once(spark, source, tmp_path):
     assert_same_rows(layouts.wide_view(spark, folder), loadable_sales(*renamed))
 
 
+def test_every_layout_reports_its_own_loads(spark, odd_folder):
+    sql = f"""WITH {VERSIONS_CTE}, loads AS (
+                  SELECT 'full' AS load_type, (SELECT count(*) / 5e6 FROM sale_facts) AS scale_gb, count(*) AS rows_loaded,
+                         count(*) AS table_rows, sum(amount) AS table_revenue FROM loaded
+                  UNION ALL SELECT 'incremental', NULL, count(update_id), count(*), sum(amount) FROM versions)
+              SELECT unnest({list(layouts.LAYOUTS)}) AS layout, * FROM loads"""
+    report = queries.layout_load_report(spark, odd_folder)
+    assert_matches_sql(report.drop("duration_sec", "throughput_gbh"), sql, odd_folder)
+    for load in report.collect():
+        assert load.throughput_gbh == (load.scale_gb and pytest.approx(load.scale_gb * 3600 / load.duration_sec))
+
+
+def test_an_append_adds_new_customers_and_keeps_stored_files_and_keys(spark, source, tmp_path):
+    folder, newcomers = f"{tmp_path}/snowflake", [(4, "Di", "Eastport"), (5, "Ed", "Northport")]
+    layouts.load_layout(source, str(tmp_path), layout="snowflake")
+    before, earlier = layouts.wide_view(spark, folder, ["city_id"]), Table(spark, f"{folder}/sales").read().inputFiles()
+    later = shop.source(spark, [(10, 4, 1, 790, 1, "1.00"), (11, 5, 1, 790, 1, "2.00")], newcomers)
+    report = layouts.load_layout(later, str(tmp_path), load_type="incremental", layout="snowflake")
+
+    after = layouts.wide_view(spark, folder, ["city_id"])
+    assert (report.layout, report.rows_inserted) == ("snowflake", 2)
+    assert_same_rows(after.where("sale_id < 10"), before)
+    assert_same_rows(after.where("sale_id >= 10").drop("city_id"), loadable_sales(*later))
+    assert Table(spark, f"{folder}/cities").read().count() == 3
+    assert set(earlier) < set(Table(spark, f"{folder}/sales").read().inputFiles())
+
+
+def test_a_refused_evaluation_leaves_the_table_as_it_was(spark, source, tmp_path):
+    loads.full_load(source, str(tmp_path))
+    with pytest.raises(SourceError):
+        experiments.evaluate(shop.source(spark, customers=shop.CUSTOMER_ROWS * 2), str(tmp_path))
+    assert Table(spark, str(tmp_path)).read().count() == 5
+
+
+def test_the_named_benchmark_times_eight_queries_twenty_times(spark, odd_folder):
+    executions = query_benchmark(spark, odd_folder).groupBy("query_class").count()
+    assert_same_rows(executions, [("simple", 60), ("medium", 60), ("complex", 40)])
+
+
 def test_a_layout_can_be_asked_in_sql(spark, source, tmp_path):
     layouts.store_layout(source, str(tmp_path), "snowflake")
     layouts.create_view(spark, str(tmp_path), "wide_sales")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import odd_inputs, shop
 from tests.comparison import assert_same_rows, rows_of
 from tillhouse.errors import SourceError
-from tillhouse.plans import loads
+from tillhouse.plans import loads, recovery
 from tillhouse.queries.loads import generate_dataset
 from tillhouse.schemas import CUSTOMERS, DATASETS, DOUBLE, INPUTS
 from tillhouse.sources import generator
@@ -89,6 +89,36 @@ def test_the_strict_reader_refuses_reordered_columns(spark, tmp_path):
         open_source(spark, str(tmp_path)).sales.collect()
 
 
+def test_csv_dimensions_may_have_older_reordered_or_extra_columns(spark, source, tmp_path):
+    shop.write_older_exports(tmp_path)
+    for read, expected in zip(open_source(spark, str(tmp_path)).dimensions, source.dimensions):
+        assert read.dtypes == expected.dtypes
+        assert_same_rows(read, expected)
+    (tmp_path / "products.csv").write_text("product_id,category,product_category\n")
+    with pytest.raises(SourceError, match="does not name each"):
+        open_source(spark, str(tmp_path))
+
+
+def test_recovered_sales_enter_the_table_once(spark, table, tmp_path):
+    source, stored = shop.source(spark, [*shop.SALE_ROWS, (8, 99, 77, 1827, 1, "1.00")]), str(tmp_path / "dimensions")
+    loads.full_load(source, table.path)
+    recovery.store_dimensions(spark, source.dimensions, stored)
+    earlier, body = set(table.read().inputFiles()), "customer_id,full_name,city\n99,First,\n99,Late,Eastport\n1,Renamed,"
+    exports = parse_bodies(inline_table(spark, [(1, "customers", body)], INPUTS["csv_files"]))
+
+    def recover():
+        return recovery.recover_sales(table, stored, exports).select("sale_id", "customer_name", "recovered")
+
+    with pytest.raises(OSError), shop.crash_before_publishing(table.path):
+        recover()
+    assert_same_rows(recover(), [(6, "Late", True), (8, "Late", False)])
+    published = table.version().number
+    assert_same_rows(recover(), [(8, "Late", False)])
+    assert (table.version().number, table.read().count()) == (published, 6) and earlier < set(table.read().inputFiles())
+    assert_same_rows(table.rejected().select("sale_id", "rejection"), [(7, "invalid"), (8, "unknown_product")])
+    assert_same_rows(Table(spark, f"{stored}/customers").read(), [*shop.CUSTOMER_ROWS, (99, "Late", "Eastport")])
+
+
 def test_reloading_a_year_rewrites_no_other(spark, table):
     doubled = shop.source(spark, shop.SALE_ROWS * 2)
     loads.full_load(doubled, table.path)
@@ -112,14 +142,24 @@ def test_an_export_replaces_the_earlier_one_and_loses_nothing(spark, tmp_path):
     rows = [(number, text, text) for number, text in enumerate(texts)]
     loads.export_csv(inline_table(spark, [(99, "old", "old")], CUSTOMERS), str(tmp_path))
     export = loads.export_csv(inline_table(spark, rows, CUSTOMERS).coalesce(1), str(tmp_path))
-    assert_same_rows(export.read(), rows)
-    with next(Path(export.folders()[0]).glob("*.csv")).open(encoding="utf-8", newline="") as file:
+    assert_same_rows(export, rows)
+    (path,) = tmp_path.glob("*.csv")
+    with path.open(encoding="utf-8", newline="") as file:
         assert list(csv.reader(file)) == [CUSTOMERS.names, *([str(n), a or "", b or ""] for n, a, b in rows)]
 
 
+def test_a_plain_reader_sees_only_the_last_complete_export(spark, source, tmp_path):
+    for rows in (source.sales, source.sales.where("sale_id < 3")):
+        loads.export_csv(rows, str(tmp_path))
+    with pytest.raises(Exception, match="planted failure"):
+        loads.export_csv(shop.failing(source.sales), str(tmp_path))
+    plain = spark.read.csv(str(tmp_path), header=True)
+    assert (plain.columns, plain.count()) == (source.sales.columns, 2)
+
+
 def test_files_on_disk_parse_like_stored_bodies(spark, odd_folder, landing):
     file_number = F.regexp_extract("file_id", r"(\d+)\.csv$", 1).cast("long")
-    bodies = read_input(spark, odd_folder, "csv_files").where("body <> ''")
+    bodies = read_input(spark, odd_folder, "csv_files")
     assert_same_rows(parse_folder(spark, landing).withColumn("file_id", file_number), parse_bodies(bodies))
 
 
@@ -183,7 +223,7 @@ def test_generation_skips_what_is_complete_and_redoes_what_was_interrupted(spark
         generator.ensure_dataset(spark, str(tmp_path), 30)
     for _ in range(2):
         folder = generator.ensure_dataset(spark, str(tmp_path), 30)
-    assert [Table(spark, f"{folder}/{name}.csv").version().number for name in DATASETS] == [1, 1, 1, 1]
+    assert [len(list(Path(folder).glob(f"{name}.csv/_new/*"))) for name in DATASETS] == [2, 1, 1, 1]
     assert open_source(spark, folder).sales.count() == 30
 
 

@@ -22,9 +22,11 @@ from tillhouse.operators.versions import newest_versions, stamp_facts
 from tillhouse.plans import layouts, loads
 from tillhouse.queries import all_queries
 from tillhouse.queries.common import loaded_sales
-from tillhouse.sources.inputs import read_input, read_source
+from tillhouse.sources import files
+from tillhouse.sources.inputs import read_input, read_source, stream_input
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
+from tillhouse.streaming.sales import keep_monthly_revenue
 
 # Thresholds so low that small inputs are treated as large ones are by default.
 AS_IF_LARGE = {
@@ -49,18 +51,19 @@ def plan(spark, small_folder):
     return lambda name: executed_plan(spark, all_queries()[name](spark, small_folder))
 
 
-@pytest.fixture
-def last_write(spark):
-    """The operators of the latest job that wrote files, from the session's own record of executions."""
+def last_written_plan(spark):
+    """The plan of the latest job that wrote files, from the session's own record of executions."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(place).physicalPlanDescription() for place in reversed(range(executions.size())))
+    tree = next(text for text in plans if "WriteFiles" in text).partition("\n\n")[0]
+    return tree.partition("== Initial Plan ==")[0]
 
-    def operators():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
-        plans = (executions.apply(place).physicalPlanDescription() for place in reversed(range(executions.size())))
-        tree = next(text for text in plans if "WriteFiles" in text).partition("\n\n")[0]
-        return re.findall(r"(\w+) [^(\n]*\(\d+\)", tree.partition("== Initial Plan ==")[0])
 
-    return operators
+@pytest.fixture
+def last_write(spark):
+    """The operators of the latest job that wrote files."""
+    return lambda: re.findall(r"(\w+) [^(\n]*\(\d+\)", last_written_plan(spark))
 
 
 @pytest.fixture
@@ -90,6 +93,10 @@ def test_reports_push_down_their_filters_and_read_no_unused_column(plan):
     assert "GreaterThanOrEqual(sale_id,0)" in text and "customer_name" not in text and "partial_sum" in text
 
 
+def test_the_days_of_one_year_reach_the_scan_of_the_raw_sales(plan):
+    assert "GreaterThanOrEqual(date_id,1827), LessThanOrEqual(date_id,2191)" in plan("revenue_for_year")
+
+
 def test_the_ranking_is_a_top_k(plan):
     assert "TakeOrderedAndProject(limit=10" in plan("top_year_categories")
 
@@ -148,6 +155,16 @@ def test_a_hot_customer_is_split_when_customers_are_too_many_to_broadcast(spark,
     assert_same_rows(shuffled, expected)
 
 
+def test_a_hot_customer_is_split_in_a_stream_too(spark, skewed, tmp_path):
+    skewed.sales.write.parquet(f"{tmp_path}/sale_facts.parquet")
+    dimensions = skewed.dimensions._replace(customers=spark.range(5_001).toDF("customer_id"))
+    with shop.settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        arriving = stream_input(spark, str(tmp_path), "sale_facts")
+        keep_monthly_revenue(arriving, dimensions, f"{tmp_path}/totals", f"{tmp_path}/progress").awaitTermination()
+    assert "Join(skew=true) LeftSemi" in last_written_plan(spark)
+    assert Table(spark, f"{tmp_path}/totals").read().agg(F.sum("sales")).first()[0] == 120_000
+
+
 def test_customers_too_many_to_broadcast_are_broadcast_as_a_bitmap(spark, skewed, monkeypatch):
     dimensions = skewed.dimensions._replace(customers=spark.range(2, 100_000).toDF("customer_id"))
     monkeypatch.setattr(sizes, "BROADCAST_BYTES", 100_000)
@@ -157,10 +174,9 @@ def test_customers_too_many_to_broadcast_are_broadcast_as_a_bitmap(spark, skewed
     assert_same_rows(counted, revenue.sales_count(skewed.sales.where("customer_id > 1")))
 
 
-def test_a_small_file_of_long_repeated_text_is_not_broadcast(spark, skewed, monkeypatch):
-    customers = materialize(spark.range(2_000).selectExpr("id AS customer_id", "repeat('x', 1000) AS customer_city"))
-    monkeypatch.setattr(sizes, "UNMEASURED_BYTES", 0)
-    monkeypatch.setattr(sizes, "BROADCAST_MEMORY_BYTES", 1_000_000)
+def test_a_small_file_of_long_repeated_text_is_not_broadcast(spark, skewed):
+    customers = materialize(spark.range(100_000).selectExpr("id AS customer_id", "repeat('x', 3000) AS customer_city"))
+    assert sum(files.size(spark, path) for path in customers.inputFiles()) < 2**20
     assert sizes.can_broadcast(customers.select("customer_id"))
     cities = skewed.sales.join(sizes.broadcast_if_small(customers), "customer_id").groupBy("customer_city").count()
     assert "Broadcast" not in executed_plan(spark, cities)
@@ -177,9 +193,9 @@ def test_an_export_neither_shuffles_nor_sorts(skewed, tmp_path, last_write):
     assert "WriteFiles" in last_write() and not {"Exchange", "Sort"} & set(last_write())
 
 
-def test_a_large_yearly_load_sorts_once_and_does_not_shuffle(skewed, tmp_path, last_write, monkeypatch):
-    monkeypatch.setattr(sizes, "SMALLEST_SPLIT_BYTES", 0)
-    loads.full_load(skewed, str(tmp_path))
+@pytest.mark.parametrize("sales", ["source", "skewed"])
+def test_a_yearly_load_of_any_size_sorts_once_and_does_not_shuffle(request, sales, tmp_path, last_write):
+    loads.full_load(request.getfixturevalue(sales), str(tmp_path))
     assert [last_write().count(operator) for operator in ("Sort", "Exchange")] == [1, 0]
 
 

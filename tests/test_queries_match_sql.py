@@ -9,7 +9,6 @@ import pytest
 
 from tests import shop
 from tests.comparison import assert_matches_sql
-from tillhouse import sizes
 from tillhouse.operators import ordered
 from tillhouse.queries import all_queries
 
@@ -18,7 +17,6 @@ SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for
 STATED = [name for name, sql in SQL.items() if sql]
 
 # Queries that are computed in another way when their input is large or has a hot key.
-UNSHUFFLED_WHEN_LARGE = ["incremental_append", "incremental_upsert", "stream_upsert", "layout_query_agreement"]
 SPLIT_WHEN_HOT = [
     "counter_instant_rate",
     "rate_on_step_grid",
@@ -26,6 +24,7 @@ SPLIT_WHEN_HOT = [
     "concurrent_loads",
     "update_change_feed",
     "sale_version_history",
+    "layout_significance",
 ]
 SHUFFLED_WHEN_HUGE = [
     "revenue_rollup",
@@ -57,12 +56,6 @@ class TestOnWholeFolders:
         comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", UNSHUFFLED_WHEN_LARGE)
-def test_as_if_the_input_were_large(spark, odd_folder, name, monkeypatch):
-    monkeypatch.setattr(sizes, "SMALLEST_SPLIT_BYTES", 0)
-    assert_matches_sql(QUERIES[name](spark, odd_folder), SQL[name], odd_folder)
-
-
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
 def test_as_if_the_longer_sequences_were_hot(spark, odd_folder, name, monkeypatch):
     monkeypatch.setattr(ordered, "SHORT_SEQUENCE_ROWS", 5)

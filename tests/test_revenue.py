@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, connect, rows_of
 from tillhouse.operators import estimates, forecast, revenue
-from tillhouse.operators.denormalize import loadable_sales
+from tillhouse.operators.denormalize import loadable_sales, narrow_to_year
 from tillhouse.queries.common import LOADED_CTE, loaded_sales
 from tillhouse.queries.quality import heavy_keys_approx
 from tillhouse.queries.revenue import distinct_customers_approx, revenue_forecast, revenue_from_sample
@@ -38,6 +38,10 @@ def test_no_sales_give_zero_and_not_null(wide):
     assert rows_of(revenue.revenue_rollup(wide.limit(0))) == [("total", None, None, None, 0, 0, 0)]
 
 
+def test_a_year_without_dates_has_no_revenue(source):
+    assert rows_of(revenue.revenue_for_year(loadable_sales(*narrow_to_year(source, 1999)), 1999)) == [(1999, 0)]
+
+
 def test_only_refunds_give_a_negative_maximum(wide):
     refunds = wide.withColumn("amount", -F.col("amount"))
     assert rows_of(revenue.max_sale_amount(refunds)) == [(-100,)]
@@ -115,14 +119,40 @@ def test_sampled_revenue_is_within_its_error(spark, folder):
     assert_same_rows(estimates.revenue_from_sample(loaded_sales(spark, folder).repartition(5)), result)
 
 
-def test_the_forecast_beats_repeating_last_year(spark, medium_folder):
-    sql = f"WITH {LOADED_CTE} SELECT (product_category, year, month), sum(amount)::DOUBLE FROM loaded GROUP BY 1"
-    actuals = dict(connect(medium_folder).sql(sql).fetchall())
-    backtest = [row for row in rows_of(revenue_forecast(spark, medium_folder)) if row[3] is not None]
+def error_against_repeating(wide):
+    """The backtest's total absolute error, over that of repeating the year before."""
+    totals = rows_of(wide.groupBy("product_category", "year", "month").sum("amount"))
+    actuals = {tuple(cell): float(total) for *cell, total in totals}
+    backtest = [row for row in rows_of(forecast.revenue_forecast(wide)) if row[3] is not None]
     assert all(float(actual) == actuals.get((*cell,), 0) for *cell, actual, _ in backtest)
     error = sum(abs(float(actual) - predicted) for *_, actual, predicted in backtest)
     year_before = [actuals.get((category, year - 1, month), 0) for category, year, month, *_ in backtest]
-    assert error < sum(abs(float(row[3]) - repeated) for row, repeated in zip(backtest, year_before))
+    return error / sum(abs(float(row[3]) - repeated) for row, repeated in zip(backtest, year_before))
+
+
+@pytest.mark.parametrize("name, bound", [("small_folder", 1.1), ("medium_folder", 1), ("large_folder", 1)])
+def test_the_forecast_holds_up_against_repeating_last_year(spark, request, name, bound):
+    assert error_against_repeating(loaded_sales(spark, request.getfixturevalue(name))) < bound
+
+
+def test_categories_with_opposite_seasons_each_keep_their_own(spark):
+    sales = spark.sql(
+        """SELECT string(id % 2) AS product_category, 2018 + int(id div 24) AS year, int(id div 2 % 12) + 1 AS month,
+                  if((month <= 6) = (id % 2 = 0), 1000, 100) + pmod(xxhash64(id), 20) AS amount FROM range(168)"""
+    )
+    assert error_against_repeating(sales) <= 1.1
+
+
+def test_the_forecast_learns_from_every_year(spark):
+    sales = spark.sql(
+        """SELECT 'Books' AS product_category, int(id div 12) AS year, int(id % 12) + 1 AS month,
+                  100 + 10 * year + 10 * greatest(year - 12, 0) AS amount FROM range(240)"""
+    )
+    assert set(rows_of(forecast.revenue_forecast(sales).where("year = 20").select("forecast_revenue"))) == {(370.0,)}
+
+
+def test_no_sales_give_no_forecast(spark, empty_folder):
+    assert revenue_forecast(spark, empty_folder).count() == 0
 
 
 def test_the_forecast_follows_growth_and_season_and_never_looks_ahead(spark):

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import random
+import re
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import odd_inputs
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.shop import at, crash_before_publishing
+from tests.shop import at, crash_before_publishing, priced
+from tillhouse.plans import maintenance
+from tillhouse.plans.appends import append_sales
 from tillhouse.queries import streams
+from tillhouse.sources import files
 from tillhouse.sources.inputs import read_dimensions, read_source, stream_input
 from tillhouse.sources.table import Table
-from tillhouse.streaming import measurements, sales
+from tillhouse.streaming import by_id, measurements, sales
 
 
 class Feed:
@@ -65,16 +71,17 @@ def test_export_bodies_are_loaded_once(spark, odd_folder, feed):
 def test_landed_files_are_loaded_once(spark, source, feed):
     wide, quarantine, landing = feed.table("sales"), feed.table("quarantine"), feed.folder / "landing"
     landing.mkdir()
-    # Made-up exports; the first has a damaged line.
+    # Made-up exports; the first has a damaged line, and the last is empty.
     exports = {"a.csv": "1,1,1,790,1,1.00\n2,x,1,790,1,1.00\n", "b 100% [final].csv": "3,99,1,790,1,2.00\n"}
+    exports = {name: f"{odd_inputs.SALES_HEADER}\n{lines}" for name, lines in exports.items()} | {"c é.csv": ""}
     for name in [*exports, None]:
         if name:
-            (landing / name).write_text(f"{odd_inputs.SALES_HEADER}\n{exports[name]}")
+            (landing / name).write_text(exports[name])
         sales.load_landed_files(
             spark, str(landing), source.dimensions, wide.path, quarantine.path, feed.progress
         ).awaitTermination()
     assert_same_rows(wide.read().select("sale_id", "customer_name", "year"), [(1, "Ada", 2020), (3, None, 2020)])
-    assert_same_rows(quarantine.read().select("line_no", "reason"), [(3, "bad_number")])
+    assert_same_rows(quarantine.read().select("line_no", "reason"), [(3, "bad_number"), (1, "bad_header")])
 
 
 def test_copies_are_recognized_after_a_restart(odd_folder, feed):
@@ -87,6 +94,43 @@ def test_copies_are_recognized_after_a_restart(odd_folder, feed):
     assert_matches_sql(table.read(), streams.STREAM_DEDUPLICATE_SALES_SQL, odd_folder)
 
 
+def test_an_old_and_a_new_id_open_only_their_two_ranges(spark, feed):
+    table = by_id.SalesById(spark, feed.table("sales").path)
+    sold = spark.range(6).select(F.shiftleft("id", by_id.RANGE_BITS).alias("sale_id"), "id")
+    table.start_with(sold)
+    found = table.rows_for(sold.where("id IN (0, 5)"))
+    assert_same_rows(found, sold.where("id IN (0, 5)"))
+    assert sorted(re.findall(r"id_range=(\d+)", " ".join(found.inputFiles()))) == ["0", "5"]
+
+
+def test_a_batch_needs_no_more_listings_as_batches_add_up(spark, feed, monkeypatch):
+    monkeypatch.setattr(maintenance, "MOST_WRITES", 3)
+    for sale_id in range(9):
+        odd_inputs.add_file(feed.folder, "sale_facts", [(sale_id, 1, 1, 1, 1, None), (0, 1, 1, 1, 1, None)])
+    table, one_by_one = feed.table("sales"), stream_input(spark, str(feed.folder), "sale_facts", batch_bytes=1)
+    with mock.patch.object(files, "_glob", wraps=files._glob) as listings:
+        sales.deduplicate_sales(one_by_one, table.path, feed.progress).awaitTermination()
+    assert listings.call_count <= table.version().number + 2
+    assert table.read().count() == 9 and len(table.partition_folders()) <= 3
+
+
+def test_a_merging_stream_opens_only_the_months_of_its_sales(spark, source, feed):
+    table = feed.table("sales")
+
+    def deliver(*update):
+        odd_inputs.add_file(feed.folder, "sale_updates", priced([update]))
+        with mock.patch.object(sales, "merge_screened", wraps=sales.merge_screened) as merge:
+            sales.apply_updates(feed.stream("sale_updates"), source, table.path, feed.progress).awaitTermination()
+        return sorted(merge.call_args.args[-1])
+
+    deliver(1, 1, at(10), 1, 1, 1, 1858, 1, "1.00")
+    assert deliver(2, 1, at(20), 1, 1, 1, 2922, 1, "2.00") == [(2020, 2), (2023, 2)]
+    # Another job adds a sale that the index does not know.
+    append_sales(source._replace(sales=source.sales.limit(1).withColumn("sale_id", F.lit(50).cast("long"))), table.path, 1)
+    deliver(3, 1, at(30), 50, 1, 1, 1827, 1, "3.00")
+    assert_same_rows(table.read().where("sale_id IN (1, 50)").select("sale_id", "amount"), [(1, 2), (50, 3)])
+
+
 def test_monthly_revenue(spark, odd_folder, feed):
     table, dimensions = feed.table("totals"), read_dimensions(spark, odd_folder)
 

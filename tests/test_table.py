@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.shop import crash_before_publishing, failing
 from tillhouse.errors import TableError
+from tillhouse.plans import maintenance
 from tillhouse.plans.maintenance import unused_folders
 from tillhouse.schemas import DOUBLE, INT, TEXT, schema_of
 from tillhouse.sources import files
-from tillhouse.sources.catalog import register_table
 from tillhouse.sources.inputs import inline_table
 from tillhouse.sources.scratch import materialize, scratch_folder, temporary_results
 from tillhouse.sources.table import REJECTION, Record, Storage, Table
@@ -121,22 +121,54 @@ def test_unused_folders_are_listed_and_not_removed(table, rows):
     assert Path(replaced).exists()
 
 
-def test_a_registered_table_shows_the_current_rows_in_sql(spark, table, rows):
-    register_table(table, "shop.things")
-    assert_same_rows(spark.sql("SELECT year, name FROM shop.things"), ROWS)
-    table.add_column("stamp", DOUBLE, 0.0)
-    table.replace_partitions([(2,)], rows((5, "new")))
-    register_table(table, "shop.things")
-    assert_same_rows(spark.sql("SELECT year, name, stamp FROM shop.things"), table.read())
+def test_a_name_shows_the_declared_columns_after_every_change(spark, table, rows):
+    table.register("shop.things")
+    assert_same_rows(spark.table("shop.things"), ROWS)
+    other_writer = Table(spark, table.path)
+    other_writer.add_column("stamp", DOUBLE, 0.0)
+    other_writer.add_column("bookkeeping", DOUBLE, hidden=True)
+    other_writer.replace_partitions([(2,)], rows((5, "new")))
+    other_writer.append(rows((20, "more")).withColumn("stamp", F.lit(7.0)))
+    assert spark.table("shop.things").dtypes == table.read().dtypes
+    assert_same_rows(spark.table("shop.things"), [(5, "new", 0.0), (20, "b", 0.0), (None, "c", 0.0), (20, "more", 7.0)])
+    other_writer.truncate()
+    assert spark.table("shop.things").count() == 0
+
+
+def test_a_name_that_was_given_to_another_table_stays_there(spark, table, rows, tmp_path):
+    table.register("shop.moved")
+    Table(spark, str(tmp_path / "successor"), name="shop.moved").recreate(rows((9, "successor")))
+    Table(spark, table.path).append(rows((3, "late")))
+    assert_same_rows(spark.table("shop.moved"), [(9, "successor")])
+
+
+def test_dropping_the_database_removes_no_file(spark, table, tmp_path):
+    (tmp_path / "neighbour").write_text("kept")
+    table.register("passing.things")
+    spark.sql("DROP DATABASE passing CASCADE")
+    assert (tmp_path / "neighbour").exists()
+    assert_same_rows(table.read(), ROWS)
 
 
 def test_a_managed_table_is_never_dropped(spark, table):
     spark.range(3).write.saveAsTable("default.precious")
-    with pytest.raises(TableError, match="not an external table"):
-        register_table(table, "default.precious")
+    with pytest.raises(TableError, match="belongs to another table"):
+        table.register("default.precious")
     assert spark.table("default.precious").count() == 3
 
 
+def test_small_writes_are_folded_and_a_large_one_is_left_alone(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(maintenance, "MOST_WRITES", 2)
+    table.replace(spark.range(20_000).selectExpr("2 AS year", "string(id) AS name"))
+    large, verdict = set(table.read().inputFiles()), F.when(F.col("name") == "bad", "why")
+    for batch in range(6):
+        table.append(rows((2, "good"), (2, "bad")).withColumn(REJECTION, verdict), Record({"batch": batch}))
+        maintenance.fold_small_writes(table)
+        assert len(table.partition_folders()) <= 3 and len(table.version().rejected_folders) <= 3
+    assert large < set(table.read().inputFiles())
+    assert (table.read().count(), table.rejected().count(), table.properties()) == (20_006, 6, {"batch": 5})
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_freed(spark, rows):
     folder = scratch_folder(spark)
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

@@ -20,9 +20,9 @@ _CLASSES = argument("--classes", "difficulty classes", nargs="+", choices=QUERY_
 
 
 @command(WAREHOUSE, argument("target", "path of the export"))
-def export(spark: SparkSession, args: Namespace) -> str:
-    """Export the wide rows as CSV, and print the folder of the files."""
-    return "\n".join(loads.export_csv(layouts.open_warehouse(spark, args.warehouse), args.target).folders())
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export the wide rows as CSV files, in place of the earlier export."""
+    loads.export_csv(layouts.open_warehouse(spark, args.warehouse), args.target)
 
 
 @command(WAREHOUSE, argument("statement", "a Spark SQL query over the view `sales`"))

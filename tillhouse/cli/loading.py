@@ -7,15 +7,16 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cli.commands import ROOT, SOURCE, STANDARD_SCALE, TABLE, CommandGroup, argument
+from tillhouse.errors import SourceError
 from tillhouse.operators import sampling
 from tillhouse.operators.conform import type_violations
 from tillhouse.operators.dimension_exports import latest_dimension
-from tillhouse.plans import appends, layouts, loads, maintenance, merges, monthly_revenue
-from tillhouse.schemas import WIDE
+from tillhouse.plans import appends, layouts, loads, maintenance, merges, monthly_revenue, recovery
+from tillhouse.plans.named_tables import NamedTable
+from tillhouse.schemas import DIMENSION_IDS, WIDE
 from tillhouse.sources import generator
-from tillhouse.sources.catalog import register_table
 from tillhouse.sources.csv_exports import parse_folder
-from tillhouse.sources.inputs import open_dataset, open_dimensions, open_source, read_checked_input
+from tillhouse.sources.inputs import open_dataset, open_dimensions, open_increment, open_source, read_checked_input
 from tillhouse.sources.table import Table
 
 command = CommandGroup()
@@ -39,10 +40,27 @@ def generate(spark: SparkSession, args: Namespace) -> str:
 @command(TABLE, argument("--monthly", "partition by month, not only by year", action="store_true"), _CATALOG_NAME)
 def create_table(spark: SparkSession, args: Namespace) -> None:
     """Drop the wide table if it exists, and create it empty."""
-    table = Table(spark, args.table, loads.MONTHLY if args.monthly else loads.YEARLY)
-    table.create(WIDE)
-    if args.name:
-        register_table(table, args.name)
+    Table(spark, args.table, loads.MONTHLY if args.monthly else loads.YEARLY, args.name).create(WIDE)
+
+
+@command(
+    argument("name", "the table's name in Spark's catalog, as DATABASE.TABLE"),
+    argument("step", "what to do", choices=("create", "load", "widen", "append", "merge", "truncate")),
+    argument("--source", "folder of input tables or CSV files, to load, append or merge"),
+    argument("--path", "where to create the table; otherwise in Spark's warehouse"),
+)
+def named_table(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Change a wide table by its SQL name, and show what SQL then sees."""
+    table = NamedTable(spark, args.name)
+    if args.step in ("load", "append", "merge"):
+        if not args.source:
+            raise SourceError(f"To {args.step} needs a --source.")
+        getattr(table, args.step)((open_source if args.step == "load" else open_increment)(spark, args.source))
+    elif args.step == "create":
+        table.create(args.path)
+    else:
+        getattr(table, args.step)()
+    return table.profile() if spark.catalog.tableExists(args.name) else None
 
 
 @command(TABLE)
@@ -62,10 +80,10 @@ def conform(spark: SparkSession, args: Namespace) -> DataFrame:
     return type_violations(stored.rejected())
 
 
-@command(SOURCE, TABLE, _REPORTED_SCALE)
+@command(SOURCE, TABLE, _REPORTED_SCALE, _CATALOG_NAME)
 def load(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     """Replace the wide table's rows by all valid sales that match their dimensions."""
-    return loads.full_load(open_source(spark, args.source), args.table, args.scale)
+    return loads.full_load(open_source(spark, args.source), args.table, args.scale, name=args.name)
 
 
 @command(SOURCE, TABLE, _REPORTED_SCALE, _CATALOG_NAME)
@@ -85,9 +103,36 @@ def load_exports(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     argument("folder", "folder of the layout's tables"),
     argument("layout", "how to store the sales", choices=layouts.LAYOUTS),
 )
-def store_layout(spark: SparkSession, args: Namespace) -> None:
+def store_layout(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     """Store the source in the star, snowflake or normalized layout."""
-    layouts.store_layout(open_source(spark, args.source), args.folder, args.layout)
+    return layouts.store_layout(open_source(spark, args.source), args.folder, args.layout)
+
+
+@command(
+    SOURCE,
+    argument("target", "folder that holds a folder for each layout"),
+    argument("--layout", "the layout to load", choices=layouts.LAYOUTS, default="star"),
+    argument("--type", "replace its sales, or append the source's updates", choices=layouts.LOAD_TYPES, default="full"),
+    _REPORTED_SCALE,
+)
+def load_layout(spark: SparkSession, args: Namespace) -> loads.LoadReport | appends.IncrementalReport:
+    """Load one layout of a warehouse, in full or incrementally, and report on the load."""
+    source = (open_source if args.type == "full" else open_increment)(spark, args.source)
+    return layouts.load_layout(source, args.target, args.scale, args.type, args.layout)
+
+
+@command(
+    argument("exports", "folder with the later customers.csv, products.csv and dates.csv"),
+    TABLE,
+    argument("stored", "folder of the stored dimensions"),
+    argument("--dimensions", "folder from which to take the stored dimensions first, where they are absent"),
+)
+def recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring in the sales that were set aside for an id which later exports supply."""
+    if args.dimensions:
+        recovery.store_dimensions(spark, open_dimensions(spark, args.dimensions), args.stored)
+    exports = parse_folder(spark, args.exports, list(DIMENSION_IDS))
+    return recovery.recover_sales(Table(spark, args.table), args.stored, exports).groupBy("recovered").count()
 
 
 @command(SOURCE, TABLE, argument("year", "the year to replace", type=int))

@@ -17,7 +17,7 @@ from tillhouse.operators.conform import conforms
 from tillhouse.operators.id_sets import IdSet, ids_of
 from tillhouse.schemas import ATTRIBUTE_COLUMNS
 from tillhouse.sizes import broadcast_if_small, can_broadcast
-from tillhouse.sources.inputs import Dimensions
+from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.table import REJECTION
 
 INVALID = "invalid"
@@ -53,6 +53,14 @@ def matched_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return matched.select(*sales.columns, "product_category", "year", "month")
 
 
+def narrow_to_year(source: Source, year: int) -> Source:
+    """A source in which only one year's sales match. Its range of date ids reaches the scan, which skips the rest."""
+    days = source.dimensions.dates.where(F.col("year") == year)
+    first_day, last_day = days.agg(F.min("date_id"), F.max("date_id")).first()
+    sales = source.sales.where(F.col("date_id").between(first_day, last_day))
+    return Source(sales, source.dimensions._replace(dates=days))
+
+
 def look_up(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the attributes that can be found, and for each id a flag such as `unknown_customer`."""
     for key, dimension in dimensions.by_id().items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +19,8 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all parts, with columns matched by name and null where a part lacks one."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_amounts
+from tillhouse.functions.numbers import as_column
 from tillhouse.functions.times import epoch_seconds
 from tillhouse.operators.denormalize import matched_sales, screen_sales
 from tillhouse.operators.id_sets import IdSet, ids_of, repeats_in
@@ -44,18 +45,18 @@ def union_batches(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return stamp_facts(facts).unionByName(stamp_updates(updates), allowMissingColumns=True)
 
 
-def version_order(prefix: str = "") -> Column:
+def version_order(update_ts: Column | str = "update_ts") -> Column:
     """Greater for the newer of two stamped rows. An update is newer than a fact row whatever its time."""
-    update_ts, update_id = F.col(f"{prefix}update_ts"), F.col(f"{prefix}update_id")
+    update_ts, update_id = as_column(update_ts), F.col("update_id")
     is_update = update_id.isNotNull() | (update_ts != UNSTAMPED)
     return F.struct(is_update.alias("is_update"), update_ts.alias("update_ts"), update_id.alias("update_id"))
 
 
-def newest_versions(stamped: DataFrame, keys: Sequence[str] = ("sale_id",)) -> DataFrame:
-    """The newest of the stamped rows of each sale."""
-    others = [name for name in stamped.columns if name not in keys]
-    newest = stamped.groupBy(*keys).agg(F.max_by(F.struct(*others), version_order()).alias("newest"))
-    return newest.select(*keys, "newest.*")
+def newest_versions(stamped: DataFrame, order: Column | None = None) -> DataFrame:
+    """The newest of the stamped rows of each sale, by `version_order` unless another is given."""
+    others = F.struct(*(name for name in stamped.columns if name != "sale_id"))
+    newest = F.max_by(others, version_order() if order is None else order)
+    return stamped.groupBy("sale_id").agg(newest.alias("newest")).select("sale_id", "newest.*")
 
 
 def distinct_sales(facts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tillhouse.functions.times import epoch_seconds
 from tillhouse.operators.denormalize import require_unique_ids, screen_sales
 from tillhouse.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, exact_sample
 from tillhouse.operators.versions import UNSTAMPED
+from tillhouse.plans.loads import outcome_counts
 from tillhouse.schemas import DOUBLE, INT, LONG, TOTAL, schema_of
 from tillhouse.sources.inputs import Dimensions, Source, inline_table
 from tillhouse.sources.scratch import materialize, temporary_results
@@ -29,6 +30,9 @@ BATCH_REPORT = schema_of(
     batch_no=INT, rows_read=LONG, rows_loaded=LONG, table_rows=LONG, table_revenue=TOTAL, duration_sec=DOUBLE
 )
 
+# `update_ts` is when a row was loaded. An update also keeps when it was issued and its id, which decide a merge.
+VERSION_COLUMNS = ("update_ts", "issued_ts", "update_id")
+
 _FINISHED_BATCHES = "finished_batches"
 
 
@@ -40,6 +44,7 @@ class IncrementalReport:
     rows_inserted: int
     rows_updated: int
     rows_rejected: int
+    layout: str = "star"
     load_type: str = "incremental"
 
 
@@ -48,18 +53,51 @@ def stamp_batch(rows: DataFrame, update_ts: float) -> DataFrame:
     return rows.withColumn("update_ts", F.lit(float(update_ts)))
 
 
+def with_version(updates: DataFrame) -> DataFrame:
+    """Give updates their time of issue as the table stores it."""
+    return updates.withColumn("issued_ts", epoch_seconds("issued_at"))
+
+
+def add_stamp_column(table: Table) -> None:
+    """Give the table `update_ts`, unless it has it."""
+    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+
+
+def add_version_columns(table: Table) -> None:
+    """Give the table the `VERSION_COLUMNS`, of which its readers see only the stamp."""
+    add_stamp_column(table)
+    table.add_column("issued_ts", DOUBLE, hidden=True)
+    table.add_column("update_id", LONG, hidden=True)
+
+
 def append_sales(source: Source, target: str, update_ts: float | None = None) -> IncrementalReport:
-    """Append the loadable sales, stamped with `update_ts` or the current time, and set the others aside.
+    """Append the loadable sales or updates, stamped with `update_ts` or the current time, and set the others aside.
 
     The table gets its `update_ts` column on first use.
     """
     started = time.perf_counter()
     require_unique_ids(source.dimensions)
-    table = Table(source.sales.sparkSession, target)
-    table.add_column("update_ts", DOUBLE, UNSTAMPED)
-    notes = table.append(stamp_batch(screen_sales(*source), time.time() if update_ts is None else update_ts)).notes
-    log.info("Appended %d rows to %s", notes["rows_written"], target)
-    return IncrementalReport(time.perf_counter() - started, notes["rows_written"], 0, notes["rows_rejected"])
+    return append_and_report(Table(source.sales.sparkSession, target), screen_sales(*source), update_ts, started)
+
+
+def append_and_report(
+    table: Table,
+    screened: DataFrame,
+    update_ts: float | None,
+    started: float,
+    layout: str = "star",
+    properties: Mapping[str, Any] | None = None,
+) -> IncrementalReport:
+    """Stamp and append screened rows, and report on the load that began at the `time.perf_counter` of `started`."""
+    add_stamp_column(table)
+    if "issued_at" in screened.columns:
+        add_version_columns(table)
+        screened = with_version(screened)
+    stamped = stamp_batch(screened, time.time() if update_ts is None else update_ts)
+    notes = table.append(stamped, Record(properties or {}, measures=outcome_counts(screened))).notes
+    loaded, rejected = notes["rows_written"] - notes["rows_unseen"], notes["rows_rejected"] + notes["rows_unseen"]
+    log.info("Incremental load, %s: %d rows appended to %s", layout, loaded, table.path)
+    return IncrementalReport(time.perf_counter() - started, loaded, 0, rejected, layout)
 
 
 def append_sample(
@@ -83,16 +121,17 @@ def append_batches(updates: DataFrame, dimensions: Dimensions, target: str) -> D
     """Append each delivered batch that the table lacks, in order, and return the report of all its batches.
 
     A batch's rows and the record that it is finished are published together, so a restart goes on with
-    the first unfinished batch. Its stamp is its latest `issued_at`, which a restart does not change.
+    the first unfinished batch. Its stamp is its latest `issued_at`, which a restart does not change. A full
+    load removes that record together with the rows.
     """
     require_unique_ids(dimensions)
     table = Table(updates.sparkSession, target)
-    table.add_column("update_ts", DOUBLE, UNSTAMPED)
+    add_version_columns(table)
     pending = updates.where(~F.col("batch_no").isin(list(_finished_batches(table))))
     stamps = dict(pending.groupBy("batch_no").agg(epoch_seconds(F.max("issued_at"))).collect())
     if stamps:
         with temporary_results(table.spark):
-            _append_in_order(table, materialize(screen_sales(pending, dimensions), "batch_no"), stamps)
+            _append_in_order(table, materialize(with_version(screen_sales(pending, dimensions)), "batch_no"), stamps)
 
     finished = _finished_batches(table).items()
     reports = (_batch_report(batch_no, table.version(number).notes) for batch_no, number in finished)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,11 +17,10 @@ from tillhouse.functions.scores import recorded_figures
 from tillhouse.operators.revenue import STANDARD_QUERIES
 from tillhouse.operators.scoring import run_scorecard, with_score
 from tillhouse.plans.layouts import LAYOUTS, layout_tables, store_layout, wide_view
-from tillhouse.plans.loads import MONTHLY, YEARLY, LoadReport, full_load
+from tillhouse.plans.loads import MONTHLY, YEARLY, LoadReport, recreate_and_load
 from tillhouse.plans.suite import combine_answers, time_queries
-from tillhouse.schemas import DOUBLE, LONG, TEXT, TOTAL, WIDE, schema_of
+from tillhouse.schemas import DOUBLE, LONG, TEXT, TOTAL, schema_of
 from tillhouse.session import concurrently
-from tillhouse.sources.catalog import register_table
 from tillhouse.sources.generator import ensure_dataset, sales_at_scale
 from tillhouse.sources.inputs import Source, inline_table, open_source
 from tillhouse.sources.run_history import append_history, read_history
@@ -64,10 +62,8 @@ def evaluate(
     name: str = "tillhouse.sales_by_year",
 ) -> Evaluation:
     """Recreate the yearly wide table, load it, put it into the catalog, and answer and time three queries."""
-    table = Table(source.sales.sparkSession, target, YEARLY)
-    table.create(WIDE)
-    load = full_load(source, target, scale_gb)
-    register_table(table, name)
+    table = Table(source.sales.sparkSession, target, YEARLY, name)
+    load = recreate_and_load(source, table, scale_gb)
     wide = table.read()
     mean_query_sec = _mean_duration(time_queries(wide, EVALUATED_QUERIES, repeats))
     log.info("%d rows at %.1f GB/h; %.3f s per query", load.rows_loaded, load.throughput_gbh, mean_query_sec)
@@ -91,9 +87,8 @@ def measure_layouts(
     spark, history, runs = source.sales.sparkSession, f"{root}/history", []
     log.info("The history has %d earlier runs", read_history(spark, history).count())
     for layout in layouts:
-        folder, started = f"{root}/layouts/{layout}", time.perf_counter()
-        store_layout(source, folder, layout, MONTHLY, keep_unmatched=True)
-        etl_sec = time.perf_counter() - started
+        folder = f"{root}/layouts/{layout}"
+        etl_sec = store_layout(source, folder, layout, MONTHLY, keep_unmatched=True, scale_gb=scale_gb).duration_sec
 
         wide = wide_view(spark, folder)
         rows_loaded, revenue = wide.agg(F.count("*"), sum_amounts()).first()

@@ -11,6 +11,7 @@ switches all tables at once.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conforms
-from tillhouse.operators.denormalize import INVALID, require_unique_ids, screen_sales
+from tillhouse.operators.denormalize import INVALID, UNKNOWN_FLAGS, look_up, require_unique_ids, screen_sales
 from tillhouse.operators.frames import join_groups
 from tillhouse.operators.revenue import sale_totals
-from tillhouse.plans.loads import YEARLY
+from tillhouse.plans.appends import IncrementalReport, append_and_report
+from tillhouse.plans.loads import UNMATCHED, YEARLY, LoadReport, store_and_report
 from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS, WIDE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sizes import broadcast_if_small
@@ -30,6 +32,7 @@ from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.table import REJECTION, Record, Storage, Table
 
 LAYOUTS = ("star", "snowflake", "normalized")
+LOAD_TYPES = ("full", "incremental")
 FACTS = "sales"
 
 
@@ -50,29 +53,66 @@ LOOKUPS = {
 _HASH_BITS = 47
 
 
+def load_layout(
+    source: Source, target: str, scale_gb: float | None = None, load_type: str = "full", layout: str = "star"
+) -> LoadReport | IncrementalReport:
+    """Load one layout of a warehouse, in full or by appending. Each layout has its own folder under `target`."""
+    if load_type not in LOAD_TYPES:
+        raise ValueError(f"The load type must be one of {LOAD_TYPES}, got {load_type!r}.")
+    if load_type == "full":
+        return store_layout(source, f"{target}/{layout}", layout, scale_gb=scale_gb)
+    return append_to_layout(source, f"{target}/{layout}")
+
+
 def store_layout(
-    source: Source, folder: str, layout: str, storage: Storage = YEARLY, keep_unmatched: bool = False
-) -> None:
+    source: Source,
+    folder: str,
+    layout: str,
+    storage: Storage = YEARLY,
+    keep_unmatched: bool = False,
+    scale_gb: float | None = None,
+) -> LoadReport:
     """Recreate all tables of a layout in a folder. Invalid sales are set aside with the facts.
 
     With `keep_unmatched`, the view also shows valid sales whose ids are unknown, with null attributes.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"The layout must be one of {LAYOUTS}, got {layout!r}.")
+    started, spark = time.perf_counter(), source.sales.sparkSession
     require_unique_ids(source.dimensions)
-    spark = source.sales.sparkSession
-    if layout == "star":
-        facts, others = screen_sales(*source, keep_unmatched), {}
-    else:
-        facts = _narrow_facts(source, storage.partition_by)
-        others = _snowflake(source.dimensions) if layout == "snowflake" else source.dimensions._asdict()
+    others = _tables_beside_facts(source.dimensions, layout, {})
 
     def recreate(name: str) -> int:
         return Table(spark, f"{folder}/{name}", Storage(codec=storage.codec)).recreate(others[name]).number
 
     versions = dict(zip(others, concurrently(spark, [partial(recreate, name) for name in others])))
-    properties = {"tables": versions, "join": "left" if keep_unmatched else "inner"}
-    Table(spark, f"{folder}/{FACTS}", storage).recreate(facts, Record(properties))
+    properties = {"layout": layout, "tables": versions, "join": "left" if keep_unmatched else "inner"}
+    facts, rows = Table(spark, f"{folder}/{FACTS}", storage), _fact_rows(source, layout, storage, keep_unmatched)
+    return store_and_report(partial(facts.recreate, unstored=[UNMATCHED]), rows, scale_gb, started, layout, properties)
+
+
+def append_to_layout(source: Source, folder: str, update_ts: float | None = None) -> IncrementalReport:
+    """Append stamped sales or updates to the layout in a folder. Stored sales, attributes and lookup keys stay.
+
+    Ids and lookup values that the stored tables lack are added to them, and become visible together with the sales.
+    """
+    started, spark = time.perf_counter(), source.sales.sparkSession
+    require_unique_ids(source.dimensions)
+    facts = Table(spark, f"{folder}/{FACTS}")
+    version = facts.version()
+    layout, numbers = version.properties["layout"], version.properties["tables"]
+    tables = {name: Table(spark, f"{folder}/{name}", Storage(codec=version.storage.codec)) for name in numbers}
+    stored = {name: table.read(numbers[name]) for name, table in tables.items()}
+    additions = _tables_beside_facts(source.dimensions, layout, stored)
+
+    def extend(name: str) -> int:
+        if additions[name].isEmpty():
+            return numbers[name]
+        return tables[name].recreate(stored[name].unionByName(additions[name])).number
+
+    versions = dict(zip(tables, concurrently(spark, [partial(extend, name) for name in tables])))
+    rows = _fact_rows(source, layout, version.storage, keep_unmatched=version.properties["join"] == "left")
+    return append_and_report(facts, rows, update_ts, started, layout, {"tables": versions})
 
 
 def wide_view(spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -107,16 +147,21 @@ def layout_tables(spark: SparkSession, folder: str) -> list[Table]:
     return [facts, *(Table(spark, f"{folder}/{name}") for name in facts.properties()["tables"])]
 
 
-def lookup_table(dimension: DataFrame, lookup: Lookup, hash_bits: int = _HASH_BITS) -> DataFrame:
-    """Each value of the lookup's columns once, null included, with a key that is stable from run to run.
+def lookup_table(
+    dimension: DataFrame, lookup: Lookup, stored: DataFrame | None = None, hash_bits: int = _HASH_BITS
+) -> DataFrame:
+    """Each value of the lookup's columns that is not yet `stored`, null included, with a key of its own.
 
-    The key is a hash of the value followed by the value's rank among those with the same hash. That
-    needs no global numbering, and two values still never share a key.
+    The key is a hash of the value followed by the value's rank among those with the same hash, stored ones
+    first. That needs no global numbering, is stable from run to run, and never gives two values one key.
     """
+    values = dimension.select(F.lit(None).cast("long").alias(lookup.key), *lookup.columns)
+    values = values if stored is None else values.unionByName(stored)
+    distinct = values.groupBy(*lookup.columns).agg(F.max(lookup.key).alias("stored_key"))
     hashed = F.shiftrightunsigned(F.xxhash64(*lookup.columns), 64 - hash_bits)
-    rank = F.row_number().over(Window.partitionBy(hashed).orderBy(*lookup.columns))
-    key = F.shiftleft(hashed, 63 - hash_bits) + rank
-    return dimension.select(*lookup.columns).distinct().select(key.alias(lookup.key), *lookup.columns)
+    rank = F.row_number().over(Window.partitionBy(hashed).orderBy(F.asc_nulls_last("stored_key"), *lookup.columns))
+    keyed = distinct.withColumn(lookup.key, F.shiftleft(hashed, 63 - hash_bits) + rank)
+    return keyed.where(F.col("stored_key").isNull()).select(lookup.key, *lookup.columns)
 
 
 def layout_answers(views: Mapping[str, DataFrame]) -> DataFrame:
@@ -149,15 +194,29 @@ def _whole_dimensions(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, Da
             yield key, broadcast_if_small(dimension)
 
 
-def _narrow_facts(source: Source, partition_by: Sequence[str]) -> DataFrame:
-    dated = source.sales.join(broadcast_if_small(source.dimensions.dates), "date_id", "left")
-    return dated.select(*SALE_COLUMNS, *partition_by, F.when(~conforms(), INVALID).alias(REJECTION))
+def _fact_rows(source: Source, layout: str, storage: Storage, keep_unmatched: bool) -> DataFrame:
+    """The rows for a layout's fact table. A narrow one stores every valid sale, and leaves the matching to the view."""
+    if layout == "star":
+        return screen_sales(*source, keep_unmatched)
+    narrow = [*source.sales.columns, *storage.partition_by, F.when(~conforms(), INVALID).alias(REJECTION)]
+    if keep_unmatched:
+        return source.sales.join(broadcast_if_small(source.dimensions.dates), "date_id", "left").select(*narrow)
+    customers, products, dates = source.dimensions
+    screened = look_up(source.sales, Dimensions(customers.select("customer_id"), products.select("product_id"), dates))
+    return screened.select(*narrow, (conforms() & F.greatest(*UNKNOWN_FLAGS.values())).alias(UNMATCHED))
 
 
-def _snowflake(dimensions: Dimensions) -> dict[str, DataFrame]:
-    tables = dimensions._asdict()
-    for name, lookup in LOOKUPS.items():
+def _tables_beside_facts(dimensions: Dimensions, layout: str, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that a layout's dimension and lookup tables need, beyond those already `stored`."""
+    if layout == "star":
+        return {}
+    tables = {
+        name: rows.join(stored[name], DIMENSION_IDS[name], "left_anti") if stored else rows
+        for name, rows in dimensions._asdict().items()
+    }
+    for name, lookup in LOOKUPS.items() if layout == "snowflake" else ():
         dimension = tables[lookup.dimension]
-        tables[name] = lookup_table(dimension, lookup)
-        tables[lookup.dimension] = join_groups(dimension, tables[name], lookup.columns).drop(*lookup.columns)
+        tables[name] = lookup_table(dimension, lookup, stored.get(name))
+        keys = tables[name].unionByName(stored[name]) if stored else tables[name]
+        tables[lookup.dimension] = join_groups(dimension, keys, lookup.columns).drop(*lookup.columns)
     return tables

@@ -8,25 +8,26 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
 from tillhouse.functions.times import HOUR_SEC
 from tillhouse.operators.conform import conforms, require_conforming
-from tillhouse.operators.denormalize import INVALID, loadable_sales, require_unique_ids, screen_sales
+from tillhouse.operators.denormalize import INVALID, loadable_sales, narrow_to_year, require_unique_ids, screen_sales
 from tillhouse.operators.dimension_exports import latest_dimensions, repeated_ids
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.session import concurrently
-from tillhouse.sources.catalog import register_table
 from tillhouse.sources.csv_exports import accepted_lines, parse_folder, rejected_lines
+from tillhouse.sources.csv_format import read_csv, write_csv
 from tillhouse.sources.generator import SALES_PER_GB
 from tillhouse.sources.inputs import Source
 from tillhouse.sources.scratch import materialize, temporary_results
-from tillhouse.sources.table import CSV, REJECTION, Record, Storage, Table, Version
+from tillhouse.sources.table import REJECTION, Record, Storage, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ SORT_KEY = ("date_id", "customer_id", "product_id")
 YEARLY = Storage(partition_by=("year",), sort_by=SORT_KEY, few_partitions=True)
 MONTHLY = Storage(partition_by=("year", "month"), sort_by=SORT_KEY)
 
+# An optional flag on the rows of a load: the sale is stored, but no reader sees it until its ids are known.
+UNMATCHED = "unmatched"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -49,31 +53,33 @@ class LoadReport:
     load_type: str = "full"
 
 
-def full_load(source: Source, target: str, scale_gb: float | None = None, storage: Storage = YEARLY) -> LoadReport:
+def full_load(
+    source: Source, target: str, scale_gb: float | None = None, storage: Storage = YEARLY, name: str | None = None
+) -> LoadReport:
     """Replace the wide table's rows by the valid sales that match all three dimensions.
 
-    An existing table keeps its definition. Without `scale_gb`, the scale follows from the rows read.
+    An existing table keeps its definition. Without `scale_gb`, the scale follows from the rows read. With a
+    `name` of the form `database.table`, SQL sees the table under that name from now on.
     """
     started = time.perf_counter()
     require_unique_ids(source.dimensions)
-    table = Table(source.sales.sparkSession, target, storage)
-    return _store(table.replace, screen_sales(*source), scale_gb, started)
+    table = Table(source.sales.sparkSession, target, storage, name)
+    return store_and_report(table.replace, screen_sales(*source), scale_gb, started)
+
+
+def recreate_and_load(source: Source, table: Table, scale_gb: float | None, keep_unmatched: bool = False) -> LoadReport:
+    """Give the table its declared schema anew and load it, in one step. A refused source leaves it as it was."""
+    started = time.perf_counter()
+    require_unique_ids(source.dimensions)
+    return store_and_report(table.recreate, screen_sales(*source, keep_unmatched), scale_gb, started)
 
 
 def rebuild_wide_table(
     source: Source, target: str, scale_gb: float | None = None, name: str | None = None
 ) -> LoadReport:
-    """Drop and recreate the wide table by month, keeping valid sales whose ids are unknown.
-
-    With a `name` of the form `database.table`, the table is recreated in Spark's catalog as well.
-    """
-    started = time.perf_counter()
-    require_unique_ids(source.dimensions)
-    table = Table(source.sales.sparkSession, target, MONTHLY)
-    report = _store(table.recreate, screen_sales(*source, keep_unmatched=True), scale_gb, started)
-    if name:
-        register_table(table, name)
-    return report
+    """Drop and recreate the wide table by month, keeping valid sales whose ids are unknown."""
+    table = Table(source.sales.sparkSession, target, MONTHLY, name)
+    return recreate_and_load(source, table, scale_gb, keep_unmatched=True)
 
 
 def load_exports(
@@ -102,7 +108,7 @@ def load_exports(
             repeated.notes["rows_written"],
         )
         screened = screen_sales(accepted_lines(lines, "sales").select(*SALE_COLUMNS), dimensions)
-        return _store(Table(spark, target, YEARLY).replace, screened, scale_gb, started)
+        return store_and_report(Table(spark, target, YEARLY).replace, screened, scale_gb, started)
 
 
 def load_export_folder(
@@ -124,18 +130,13 @@ def quarantine_lines(parsed: DataFrame, target: str) -> Table:
 
 
 def reload_year(source: Source, target: str, year: int) -> int:
-    """Replace one year of the wide table by its loadable sales, each once, and return their number.
-
-    The year's range of date ids reaches the scan, which skips the row groups of other years.
-    """
+    """Replace one year of the wide table by its loadable sales, each once, and return their number."""
     require_unique_ids(source.dimensions)
     table = Table(source.sales.sparkSession, target)
     if tuple(table.version().storage.partition_by[:1]) != ("year",):
         raise TableError(f"{target} is not partitioned by year.")
-    days = source.dimensions.dates.where(F.col("year") == year)
-    first_day, last_day = days.agg(F.min("date_id"), F.max("date_id")).first()
-    candidates = source.sales.where(F.col("date_id").between(first_day, last_day)).dropDuplicates(["sale_id"])
-    rows = loadable_sales(candidates, source.dimensions._replace(dates=days))
+    candidates, dimensions = narrow_to_year(source, year)
+    rows = loadable_sales(candidates.dropDuplicates(["sale_id"]), dimensions)
     return table.replace_partitions([(year,)], rows).notes["rows_written"]
 
 
@@ -148,17 +149,22 @@ def store_conforming(sales: DataFrame, target: str, strict: bool = False) -> Tab
     return table
 
 
-def export_csv(rows: DataFrame, target: str) -> Table:
-    """Write rows as lossless CSV in place of the earlier export. `Table.folders` says where the files are."""
-    export = Table(rows.sparkSession, target, CSV)
-    export.recreate(rows)
-    return export
+def export_csv(rows: DataFrame, target: str) -> DataFrame:
+    """Write rows as lossless CSV files in place of the earlier export, and return them as read back."""
+    write_csv(rows, target)
+    return read_csv(rows.sparkSession, [target], rows.schema, lineSep="\n")
 
 
-def _store(
-    write: Callable[[DataFrame, Record], Version], screened: DataFrame, scale_gb: float | None, started: float
+def store_and_report(
+    write: Callable[[DataFrame, Record], Version],
+    screened: DataFrame,
+    scale_gb: float | None,
+    started: float,
+    layout: str = "star",
+    properties: Mapping[str, Any] | None = None,
 ) -> LoadReport:
-    notes = write(screened, Record(measures={"rows_invalid": F.count_if(F.col(REJECTION) == INVALID)})).notes
+    """Write screened sales, and report on the load that began at the `time.perf_counter` of `started`."""
+    notes = write(screened, Record(properties or {}, measures=outcome_counts(screened))).notes
     duration = time.perf_counter() - started
     if scale_gb is None:
         scale_gb = (notes["rows_written"] + notes["rows_rejected"]) / SALES_PER_GB
@@ -166,9 +172,16 @@ def _store(
         scale_gb=scale_gb,
         duration_sec=duration,
         throughput_gbh=scale_gb / (duration / HOUR_SEC),
-        rows_loaded=notes["rows_written"],
+        rows_loaded=notes["rows_written"] - notes["rows_unseen"],
         rows_invalid=notes["rows_invalid"],
-        rows_unmatched=notes["rows_rejected"] - notes["rows_invalid"],
+        rows_unmatched=notes["rows_rejected"] - notes["rows_invalid"] + notes["rows_unseen"],
+        layout=layout,
     )
-    log.info("%s", report)
+    log.info("Full load, %s: %d rows in %.1f s, %.1f GB/h", layout, report.rows_loaded, duration, report.throughput_gbh)
     return report
+
+
+def outcome_counts(screened: DataFrame) -> dict[str, Column]:
+    """Measures for a write: the rows set aside as invalid, and those stored although they are `UNMATCHED`."""
+    is_unseen = F.col(UNMATCHED) if UNMATCHED in screened.columns else F.lit(False)
+    return {"rows_invalid": F.count_if(F.col(REJECTION) == INVALID), "rows_unseen": F.count_if(is_unseen)}

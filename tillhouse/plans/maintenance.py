@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import prefix_columns
-from tillhouse.plans.merges import ONE_ROW_PER_SALE
 from tillhouse.schemas import CUSTOMERS
-from tillhouse.sizes import broadcast_if_small, can_broadcast
+from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import WRITE, Record, Table, partitions_of
+from tillhouse.sources.table import WRITE, Partition, Record, Table, partitions_of
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# The small folders of a partition are folded together when it has more than these.
+MOST_WRITES = 16
+
 
 def partition_sizes(table: Table) -> DataFrame:
     """The number of data `files` and their `bytes` in each partition."""
@@ -30,19 +34,17 @@ def partition_sizes(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite the partitions that have at least twice the files they need, and return their number.
+    """Rewrite the partitions that have undersized or overlapping files, and return their number.
 
     A partition that fits one file becomes one sorted file. A larger one is cut into ranges of the sort
     key, so that its files do not overlap and a filter on the date skips most of them.
     """
     storage = table.version().storage
-    small, large, large_bytes = [], [], 0
-    for *partition, file_count, size in partition_sizes(table).collect():
-        needed = math.ceil(size / target_file_bytes)
-        if file_count >= 2 * needed:
-            (small if needed == 1 else large).append(tuple(partition))
-            large_bytes += size if needed > 1 else 0
-    if not small and not large:
+    fragmented = _fragmented_partitions(table, target_file_bytes)
+    small = [partition for partition, size in fragmented.items() if size <= target_file_bytes]
+    large = [partition for partition, size in fragmented.items() if size > target_file_bytes]
+    large_bytes = sum(fragmented[partition] for partition in large)
+    if not fragmented:
         return 0
 
     rows = table.read_partitions(small).repartition(max(1, len(small)), *storage.partition_by)
@@ -57,6 +59,48 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     return len(small + large)
 
 
+def _fragmented_partitions(table: Table, target_file_bytes: int) -> dict[Partition, int]:
+    """The bytes of each partition to compact. The sort key is read only where the sizes of the files do not decide."""
+    storage, is_undersized = table.version().storage, F.col("length") < target_file_bytes / 2
+    partitions = table.data_files().groupBy(*storage.partition_by)
+    sizes = partitions.agg(F.sum("length"), F.count_if(is_undersized), F.count("*").alias("files")).where("files > 1")
+    fragmented, undecided = {}, {}
+    for *partition, size, undersized, _ in sizes.collect():
+        # Cutting several partitions into ranges at once can leave each a short first and a short last file.
+        (fragmented if size <= target_file_bytes or undersized > 2 else undecided)[tuple(partition)] = size
+    if not undecided or not storage.sort_by:
+        return fragmented
+
+    key, in_order = F.struct(*storage.sort_by), Window.partitionBy(*storage.partition_by).orderBy("first", "last")
+    by_file = table.read_partitions(undecided).groupBy(*storage.partition_by, "_metadata.file_path")
+    extents = by_file.agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    overlaps = extents.withColumn("reached", F.lag("last").over(in_order)).where(F.col("first") < F.col("reached"))
+    return fragmented | {partition: undecided[partition] for partition in partitions_of(overlaps, storage.partition_by)}
+
+
+def fold_small_writes(table: Table) -> None:
+    """Keep a table that grows batch by batch at a few folders per partition. Most calls touch no file.
+
+    In a crowded partition, a folder is rewritten only together with at least as many other bytes. A row is
+    therefore rewritten about once each time its partition doubles.
+    """
+
+    def smallest(folders: Sequence[str]) -> list[str]:
+        if len(folders) <= MOST_WRITES:
+            return []
+        sizes, ordered = zip(*sorted((files.size(table.spark, f"{table.path}/{each}"), each) for each in folders))
+        outweighed = (place for place, total in enumerate(accumulate(sizes)) if 2 * sizes[place] <= total)
+        return list(ordered[: max(outweighed, default=-1) + 1])
+
+    by_partition = defaultdict(list)
+    for folder in table.partition_folders():
+        by_partition[folder.partition("/")[2]].append(folder)
+    folded = [folder for folders in by_partition.values() for folder in smallest(folders)]
+    rejected = smallest(table.version().rejected_folders)
+    if folded or rejected:
+        table.fold(folded, rejected, _same_sales(table))
+
+
 def unused_folders(table: Table, kept_versions: int = 2) -> list[str]:
     """The folders that none of the latest versions needs, for a retention job to remove.
 
@@ -80,9 +124,9 @@ def unused_folders(table: Table, kept_versions: int = 2) -> list[str]:
 def refresh_customers(wide: Table, customers: Table, exported: DataFrame) -> DataFrame:
     """Carry newer customer attributes, one row per customer, into the dimension and the wide table.
 
-    Returns the ids of the customers whose sales changed. Only partitions with such sales are rewritten,
-    and without a shuffle while the exports can be broadcast. The wide table is compared with the exports
-    themselves, so a run that stopped after updating the dimension is completed by running it again.
+    Returns the ids of the customers whose sales changed. Only partitions with such sales are rewritten.
+    The wide table is compared with the exports themselves, so a run that stopped after updating the dimension
+    is completed by running it again.
     """
     key, *attributes = CUSTOMERS.names
     partition_by = wide.version().storage.partition_by
@@ -96,10 +140,10 @@ def refresh_customers(wide: Table, customers: Table, exported: DataFrame) -> Dat
     touched = partitions_of(stale, partition_by)
     current = {name: F.nvl2(f"new_{key}", f"new_{name}", name) for name in attributes}
     rows = wide.read_partitions(touched).join(news, same_customer, "left").withColumns(current)
-    wide.replace_partitions(touched, rows.drop(*news.columns), _same_sales(wide), arranged=can_broadcast(newer))
+    wide.replace_partitions(touched, rows.drop(*news.columns), _same_sales(wide))
     return materialize(stale.select(key).distinct())
 
 
 def _same_sales(table: Table) -> Record:
-    """For a rewrite that adds no sale, so that the next merge need not look for repeats again."""
-    return Record(notes={ONE_ROW_PER_SALE: table.version().notes.get(ONE_ROW_PER_SALE, False)})
+    """For a rewrite that adds no sale and moves none to another partition: what was noted about them still holds."""
+    return Record(notes=table.version().notes)

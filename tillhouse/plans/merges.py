@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import time
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.denormalize import loadable_sales, require_unique_ids, screen_sales
-from tillhouse.operators.frames import prefix_columns
+from tillhouse.operators.frames import prefix_columns, union_all
 from tillhouse.operators.id_sets import IdSet, ids_of, repeats_in
-from tillhouse.operators.versions import UNSTAMPED, distinct_sales, newest_versions, stamp_updates, version_order
-from tillhouse.plans.appends import IncrementalReport
+from tillhouse.operators.versions import distinct_sales, newest_versions, version_order
+from tillhouse.plans.appends import VERSION_COLUMNS, IncrementalReport, add_version_columns, with_version
 from tillhouse.plans.loads import MONTHLY
-from tillhouse.schemas import DOUBLE, LONG, WIDE_COLUMNS
-from tillhouse.sizes import leaves_cores_idle
+from tillhouse.schemas import WIDE_COLUMNS
 from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.scratch import materialize, temporary_results
-from tillhouse.sources.table import REJECTION, WHOLE_TABLE, Record, Table, Version, gathered, partitions_of
+from tillhouse.sources.table import NO_RECORD, REJECTION, WHOLE_TABLE, Partition, Record, Table, Version, partitions_of
 
 log = logging.getLogger(__name__)
 
 # Noted on a version of the wide table in which no sale comes twice.
 ONE_ROW_PER_SALE = "one_row_per_sale"
 
-VERSIONED_COLUMNS = (*WIDE_COLUMNS, "update_ts", "update_id")
-
 
 def load_first_versions(source: Source, target: str) -> Table:
     """Recreate the wide table by month with each loadable sale once, ready for merges."""
@@ -37,76 +34,70 @@ def load_first_versions(source: Source, target: str) -> Table:
     with temporary_results(table.spark):
         rows = loadable_sales(distinct_sales(source.sales), source.dimensions)
         table.recreate(rows, Record(notes={ONE_ROW_PER_SALE: True}))
-    _add_version_columns(table)
+    add_version_columns(table)
     return table
 
 
-def _add_version_columns(table: Table) -> None:
-    table.add_column("update_ts", DOUBLE, UNSTAMPED)
-    table.add_column("update_id", LONG)
-
-
-def merge_updates(
-    updates: DataFrame, dimensions: Dimensions, target: str, properties: Mapping[str, Any] | None = None
-) -> IncrementalReport:
+def merge_updates(updates: DataFrame, dimensions: Dimensions, target: str) -> IncrementalReport:
     """Merge updates into the wide table so that each sale keeps only its newest version.
 
-    The table stores `update_id` beside `update_ts`, so ties are decided the same way in whatever order
-    or however often updates are merged. Only partitions that gain or lose a row are rewritten, except
-    after a load or an append, whose repeated sales have to be found in the whole table.
+    The table stores each row's own time and `update_id`, so ties are decided the same way in whatever order
+    or however often updates are appended and merged. Only partitions that lose a row are read in full and
+    rewritten. After a load or an append, one pass over the ids finds the sales that came twice.
     """
     started = time.perf_counter()
-    table = Table(updates.sparkSession, target)
-    _add_version_columns(table)
-    record = Record(
-        properties=properties or {},
-        notes={ONE_ROW_PER_SALE: True},
-        measures={"rows_inserted": F.count_if("is_new"), "rows_updated": F.count_if(~F.col("is_new"))},
-    )
-
-    screened = stamp_updates(screen_sales(updates, dimensions)).select(*VERSIONED_COLUMNS, REJECTION)
-    with temporary_results(table.spark):
-        arrivals, is_accepted = materialize(screened), F.col(REJECTION).isNull()
-        winners = materialize(_winners(table, arrivals.where(is_accepted).drop(REJECTION)))
-        rejected = arrivals.where(~is_accepted).join(table.rejected(), "update_id", "left_anti")
-        notes = _rewrite(table, winners, rejected, record).notes
-
+    require_unique_ids(dimensions)
+    with temporary_results(updates.sparkSession):
+        notes = merge_screened(Table(updates.sparkSession, target), screen_updates(updates, dimensions)).notes
     duration = time.perf_counter() - started
     report = IncrementalReport(duration, notes["rows_inserted"], notes["rows_updated"], notes["rows_rejected"])
     log.info("%s", report)
     return report
 
 
-def _winners(table: Table, accepted: DataFrame) -> DataFrame:
-    """The accepted updates that are newer than anything stored, with the partition of the row they replace."""
-    versions = table.read().select("sale_id", "update_ts", "update_id", *table.version().storage.partition_by)
-    candidates, held = newest_versions(accepted), newest_versions(IdSet(ids_of(accepted)).keep(versions))
-    compared = candidates.join(prefix_columns(held, "held_"), F.col("sale_id") == F.col("held_sale_id"), "left")
-    is_new = F.col("held_sale_id").isNull()
-    return compared.where(is_new | (version_order() > version_order("held_"))).withColumn("is_new", is_new)
+def screen_updates(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The updates as stored rows of the wide table, each with the reason to reject it, if any."""
+    versioned = with_version(screen_sales(updates, dimensions)).withColumn("update_ts", F.col("issued_ts"))
+    return materialize(versioned.select(*WIDE_COLUMNS, *VERSION_COLUMNS, REJECTION))
 
 
-def _rewrite(table: Table, winners: DataFrame, rejected: DataFrame, record: Record) -> Version:
-    """Put the winners in the place of the rows they replace, and set the rejected updates aside.
+def merge_screened(
+    table: Table, arrivals: DataFrame, record: Record = NO_RECORD, held_in: Sequence[Partition] = (WHOLE_TABLE,)
+) -> Version:
+    """Merge the result of `screen_updates`. `held_in` may narrow the partitions in which its sales are looked for."""
+    add_version_columns(table)
+    version, is_accepted = table.version(), F.col(REJECTION).isNull()
+    partition_by, accepted = version.storage.partition_by, arrivals.where(is_accepted).drop(REJECTION)
 
-    While the replaced ids can be broadcast, the other rows go from file to file without a shuffle. The
-    winners then get small files of their own, which later merges or a compaction take in.
-    """
-    version = table.version()
-    partition_by = version.storage.partition_by
-    added = winners.select(*VERSIONED_COLUMNS, "is_new").unionByName(rejected, allowMissingColumns=True)
-    if version.notes.get(ONE_ROW_PER_SALE):
-        vacated = winners.where("NOT is_new").select([f"held_{name}" for name in partition_by])
-        touched = partitions_of(winners.select(*partition_by).union(vacated), partition_by)
-        stored, replaced = table.read_partitions(touched), IdSet(ids_of(winners))
-    else:
-        touched, stored = [WHOLE_TABLE], table.read()
-        repeated = IdSet(repeats_in(stored))
-        survivors = newest_versions(repeated.keep(stored)).join(winners, "sale_id", "left_anti")
-        added, replaced = added.unionByName(survivors, allowMissingColumns=True), IdSet(ids_of(winners), repeated.words)
-
-    in_place = replaced.is_broadcast and not leaves_cores_idle(stored)
-    if in_place:
-        added = gathered(added, version.storage)
-    rows = replaced.drop(stored).unionByName(added, allowMissingColumns=True)
-    return table.replace_partitions(touched, rows, record, arranged=in_place)
+    stored, is_unique = table.read_partitions(held_in), version.notes.get(ONE_ROW_PER_SALE, False)
+    contested = IdSet(ids_of(accepted)) if is_unique else IdSet(ids_of(accepted), repeats_in(stored))
+    held = contested.keep(stored.select("sale_id", *VERSION_COLUMNS, *partition_by)).groupBy("sale_id").agg(
+        F.max(_recency()).alias("recency"),
+        F.count("*").alias("rows"),
+        F.collect_set(F.struct(*partition_by)).alias("partitions"),
+    )
+    compared = newest_versions(accepted).join(prefix_columns(held, "held_", keep=["sale_id"]), "sale_id", "full")
+    is_new = F.col("held_rows").isNull()
+    wins = F.col("update_id").isNotNull() & (is_new | (_recency() > F.col("held_recency")))
+    changes = materialize(compared.withColumns({"wins": wins, "is_new": is_new}).where("wins OR held_rows > 1"))
+
+    touched = partitions_of(changes.select(F.inline("held_partitions")), partition_by)
+    before, rejected = table.read_partitions(touched), arrivals.where(~is_accepted)
+    rows = [
+        IdSet(ids_of(changes)).drop(before),
+        changes.where("wins").select(*accepted.columns, "is_new"),
+        rejected.join(table.rejected().select("update_id"), "update_id", "left_anti"),
+    ]
+    if not is_unique:
+        rows.append(newest_versions(IdSet(ids_of(changes.where("NOT wins"))).keep(before), order=_recency()))
+    record = dataclasses.replace(
+        record,
+        notes={**record.notes, ONE_ROW_PER_SALE: True},
+        measures={"rows_inserted": F.count_if("is_new"), "rows_updated": F.count_if(~F.col("is_new"))},
+    )
+    return table.replace_partitions(touched, union_all(rows), record)
+
+
+def _recency() -> Column:
+    """A row that was appended without a time of its own is as recent as its load."""
+    return version_order(F.coalesce("issued_ts", "update_ts"))

@@ -93,4 +93,4 @@ def run_benchmark(
     wide: DataFrame, target: str, repeats: int = BENCHMARK_REPEATS, classes: Sequence[str] = QUERY_CLASSES
 ) -> DataFrame:
     """Time the standard queries, save the executions as CSV in place of the earlier ones, and return them."""
-    return export_csv(time_queries(wide, query_names(classes), repeats), target).read()
+    return export_csv(time_queries(wide, query_names(classes), repeats), target)

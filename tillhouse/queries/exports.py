@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dimension_exports import dimension_lines, latest_dimension, repeated_ids
-from tillhouse.plans import loads, maintenance
-from tillhouse.queries.common import IS_VALID, WIDE_LIST
+from tillhouse.plans import loads, maintenance, recovery
+from tillhouse.queries.common import IS_VALID, WIDE_LIST, loaded_table
 from tillhouse.schemas import CUSTOMERS, DIMENSION_IDS
 from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.csv_exports import accepted_lines, parse_bodies
-from tillhouse.sources.inputs import open_source, read_input
+from tillhouse.sources.inputs import open_source, read_dimensions, read_input
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
@@ -169,3 +169,28 @@ FROM sale_facts LEFT JOIN customer_dim held USING (customer_id)
 LEFT JOIN (FROM last_lines WHERE dataset = 'customers') newer ON dimension_id = customer_id
 WHERE {IS_VALID}
 """
+
+
+def recover_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that a full load set aside for an unknown id, and whether the later exports have brought them in."""
+    wide, dimensions = loaded_table(spark, folder), scratch_folder(spark)
+    recovery.store_dimensions(spark, read_dimensions(spark, folder), dimensions)
+    exports = parse_bodies(read_input(spark, folder, "csv_files"), list(DIMENSION_IDS))
+    return recovery.recover_sales(wide, dimensions, exports)
+
+
+_EXTENDED = """(
+    SELECT *, true AS had_{key} FROM {key}_dim
+    UNION ALL SELECT dimension_id, {attributes}, false FROM last_lines
+    WHERE dataset = '{key}s' AND dimension_id NOT IN (SELECT {key}_id FROM {key}_dim)
+) USING ({key}_id)"""
+
+RECOVER_UNMATCHED_SALES_SQL = f"""
+WITH {EXPORT_LINES_CTE}
+SELECT {WIDE_LIST}, had_customer IS NOT NULL AND had_product IS NOT NULL AND had_date IS NOT NULL AS recovered
+FROM sale_facts
+LEFT JOIN {_EXTENDED.format(key="customer", attributes="customer_name, customer_city")}
+LEFT JOIN {_EXTENDED.format(key="product", attributes="product_category")}
+LEFT JOIN {_EXTENDED.format(key="date", attributes="year, month")}
+WHERE {IS_VALID} AND (had_customer AND had_product AND had_date) IS NOT TRUE
+"""

@@ -5,18 +5,31 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.revenue import sale_totals
 from tillhouse.plans import experiments, layouts
 from tillhouse.queries.common import LOADED_CTE
+from tillhouse.schemas import DOUBLE, LONG, TEXT, TOTAL, schema_of
 from tillhouse.session import concurrently
 from tillhouse.sources.generator import SALES_PER_GB
-from tillhouse.sources.inputs import open_source
+from tillhouse.sources.inputs import inline_table, open_increment, open_source
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_LOAD_REPORT = schema_of(
+    layout=TEXT,
+    load_type=TEXT,
+    scale_gb=DOUBLE,
+    rows_loaded=LONG,
+    table_rows=LONG,
+    table_revenue=TOTAL,
+    duration_sec=DOUBLE,
+    throughput_gbh=DOUBLE,
+)
+
 
 def layout_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """The wide view over a fact table and three dimension tables."""
@@ -57,16 +70,34 @@ SELECT unnest(['star', 'snowflake', 'normalized']) AS layout, * FROM answers
 """
 
 
+def layout_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each layout, a report on its full load and one on appending the updates, with what its view then holds."""
+    work, reports = scratch_folder(spark), []
+    source, updates = open_source(spark, folder), open_increment(spark, folder)
+
+    def contents(layout: str) -> Row:
+        return layouts.wide_view(spark, f"{work}/{layout}").agg(*sale_totals()).first()
+
+    for layout in layouts.LAYOUTS:
+        full = layouts.load_layout(source, work, layout=layout)
+        timing = full.duration_sec, full.throughput_gbh
+        reports.append((full.layout, full.load_type, full.scale_gb, full.rows_loaded, *contents(layout), *timing))
+        added = layouts.load_layout(updates, work, load_type="incremental", layout=layout)
+        timing = added.duration_sec, None
+        reports.append((added.layout, added.load_type, None, added.rows_inserted, *contents(layout), *timing))
+    return inline_table(spark, reports, _LOAD_REPORT)
+
+
 def layout_storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
     """The files and bytes that each layout needs, with and without LZ4 compression."""
     return experiments.storage_footprint(open_source(spark, folder), scratch_folder(spark))
 
 
 def layout_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Load time, mean time of five row counts, throughput and score of each layout on the input's sales."""
+    """Load time, mean time of sixty row counts, throughput and score of each layout on the input's sales."""
     source = open_source(spark, folder)
     scale_gb = source.sales.count() / SALES_PER_GB
-    return experiments.measure_layouts(source, scratch_folder(spark), scale_gb, timed_counts=5)
+    return experiments.measure_layouts(source, scratch_folder(spark), scale_gb)
 
 
 def evaluate_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.denormalize import denormalize
 from tillhouse.plans import loads
-from tillhouse.queries.common import IS_VALID, LOADED_CTE, LOOKED_UP, MATCHED, WIDE_LIST, loaded_sales, loaded_table
+from tillhouse.plans.named_tables import NamedTable
+from tillhouse.queries.common import (
+    IS_VALID,
+    LOADED_CTE,
+    LOOKED_UP,
+    MATCHED,
+    VERSIONS_CTE,
+    WIDE_LIST,
+    loaded_sales,
+    loaded_table,
+)
+from tillhouse.schemas import INT, LONG, TEXT, TOTAL, schema_of
 from tillhouse.sources.generator import ensure_dataset
-from tillhouse.sources.inputs import open_source, read_input, read_source
+from tillhouse.sources.inputs import inline_table, open_increment, open_source, read_input, read_source
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
+_LIFECYCLE = schema_of(step_no=INT, step_name=TEXT, column_count=INT, row_count=LONG, stamped_rows=LONG, revenue=TOTAL)
+
 
 def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """A synthetic data set with as many sales as the input has, written as CSV, read back and joined."""
@@ -55,7 +71,44 @@ REBUILD_WIDE_TABLE_SQL = f"SELECT {WIDE_LIST} FROM sale_facts {LOOKED_UP} WHERE
 
 def export_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded sales after a trip through CSV files, which changes no value."""
-    return loads.export_csv(loaded_sales(spark, folder), f"{scratch_folder(spark)}/sales").read()
+    return loads.export_csv(loaded_sales(spark, folder), f"{scratch_folder(spark)}/sales")
 
 
 EXPORT_WIDE_CSV_SQL = FULL_LOAD_SQL
+
+
+def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """What SQL sees of one named table as it is created, loaded, widened, appended to, emptied, reloaded and merged."""
+    table = NamedTable(spark, f"tillhouse_scratch.sales_{uuid.uuid4().hex}")
+    source, updates = open_source(spark, folder), open_increment(spark, folder)
+    steps = {
+        "create": partial(table.create, f"{scratch_folder(spark)}/sales"),
+        "load": partial(table.load, source),
+        "widen": table.widen,
+        "append": partial(table.append, updates),
+        "truncate": table.truncate,
+        "reload": partial(table.load, source),
+        "append_again": partial(table.append, updates),
+        "merge": partial(table.merge, updates),
+    }
+    seen = []
+    for step_no, (step_name, step) in enumerate(steps.items(), 1):
+        step()
+        seen.append((step_no, step_name, *table.profile().first()))
+    return inline_table(spark, seen, _LIFECYCLE)
+
+
+TABLE_LIFECYCLE_SQL = f"""
+WITH {VERSIONS_CTE},
+contents AS (
+    SELECT 'loaded' AS content, NULL AS update_id, amount FROM loaded
+    UNION ALL SELECT 'appended', update_id, amount FROM versions
+    UNION ALL SELECT 'merged', update_id, amount FROM current_versions
+)
+SELECT step_no, step_name, if(step_no < 3, 11, 12) AS column_count, count(amount) AS row_count,
+       count(update_id) AS stamped_rows, coalesce(sum(amount), 0) AS revenue
+FROM (VALUES (1, 'create', NULL), (2, 'load', 'loaded'), (3, 'widen', 'loaded'), (4, 'append', 'appended'),
+             (5, 'truncate', NULL), (6, 'reload', 'loaded'), (7, 'append_again', 'appended'), (8, 'merge', 'merged'))
+     steps(step_no, step_name, content)
+LEFT JOIN contents USING (content) GROUP BY step_no, step_name
+"""

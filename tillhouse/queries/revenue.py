@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.operators import estimates, forecast, revenue
 from tillhouse.operators.conform import conforms
+from tillhouse.operators.denormalize import matched_sales, narrow_to_year
 from tillhouse.plans import suite
 from tillhouse.queries.common import LOADED_CTE, anonymous_sales, loaded_sales, loaded_table
 from tillhouse.sources.inputs import read_source
@@ -26,8 +27,8 @@ SALES_COUNT_SQL = f"WITH {LOADED_CTE} SELECT count(*) AS sales_count FROM loaded
 
 
 def revenue_for_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue of 2023."""
-    return revenue.revenue_for_year(anonymous_sales(spark, folder))
+    """The revenue of 2023, from just the parts of the input that can hold that year."""
+    return revenue.revenue_for_year(matched_sales(*narrow_to_year(read_source(spark, folder), revenue.REPORT_YEAR)))
 
 
 REVENUE_FOR_YEAR_SQL = f"""

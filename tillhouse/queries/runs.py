@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillhouse.operators import bootstrap, load_times, scoring
+from tillhouse.operators import bootstrap, load_times, scoring, significance
 from tillhouse.plans.experiments import record_scores
 from tillhouse.queries.timings import MEAN_LATENCY_SQL
 from tillhouse.sources.inputs import read_bodies, read_input
@@ -186,6 +186,37 @@ def layout_confidence_interval(spark: SparkSession, folder: str) -> DataFrame:
     return bootstrap.layout_intervals(_recorded_runs(spark, folder))
 
 
+def layout_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of layouts, whether their recorded figures at a scale differ by more than chance."""
+    return significance.layout_significance(_recorded_runs(spark, folder))
+
+
+LAYOUT_SIGNIFICANCE_SQL = f"""
+WITH {_RUNS_CTE},
+figures AS (
+    SELECT scale_gb, measure, layout, value
+    FROM runs UNPIVOT (value FOR measure IN (score, etl_sec, throughput_gbh, query_sec))
+),
+pairs AS (
+    SELECT scale_gb, measure, a.layout AS layout_a, b.layout AS layout_b,
+           avg(CASE WHEN a.value > b.value THEN 1e0 WHEN a.value = b.value THEN 0.5 ELSE 0 END) AS share_greater
+    FROM figures a JOIN figures b USING (scale_gb, measure) WHERE a.layout < b.layout GROUP BY ALL
+),
+ties AS (
+    SELECT pairs.*, value, count(*) AS t, count(*) FILTER (layout = layout_a) AS of_a
+    FROM pairs JOIN figures USING (scale_gb, measure) WHERE layout IN (layout_a, layout_b) GROUP BY ALL
+),
+totals AS (
+    SELECT scale_gb, measure, layout_a, layout_b, sum(of_a)::BIGINT AS runs_a, sum(t - of_a)::BIGINT AS runs_b,
+           share_greater, sum(t) AS n, if(count(*) > 1, sum(t * t * t - t), NULL) AS tied
+    FROM ties GROUP BY ALL
+)
+SELECT * EXCLUDE (n, tied), (share_greater - 0.5) * sqrt(12 * runs_a * runs_b / (n + 1 - tied / (n * (n - 1)))) AS z,
+       coalesce(abs(z) > 1.96, false) AS differs
+FROM totals
+"""
+
+
 def efficiency_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded run's throughput and score, computed again from its times, beside the recorded score."""
     rescored = scoring.with_score(_recorded_runs(spark, folder).withColumnRenamed("score", "recorded_score"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import latency, latency_models
-from tillhouse.plans.loads import export_csv
 from tillhouse.session import concurrently
+from tillhouse.sources.csv_format import write_csv
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_folder
 
@@ -20,7 +20,7 @@ def latency_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread and exact quartiles per difficulty class. The executions are also saved as CSV."""
     timings = read_input(spark, folder, "query_timings").select("query_class", "duration_sec")
     target = f"{scratch_folder(spark)}/timings"
-    summary, _ = concurrently(spark, [lambda: latency.latency_summary(timings), lambda: export_csv(timings, target)])
+    summary, _ = concurrently(spark, [lambda: latency.latency_summary(timings), lambda: write_csv(timings, target)])
     return summary
 
 

@@ -7,6 +7,8 @@ of their files. For the result of a join it is far too high, so `materialize` su
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,6 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_MEMORY_BYTES = 256 * 2**20
 
-# Smaller files are not measured. Spark itself broadcasts up to 10 MB on their size alone.
-UNMEASURED_BYTES = 2 * 2**20
-
 # Spark reads no file in smaller splits than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -26,14 +25,16 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 def can_broadcast(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> bool:
     """Whether the rows are within the limits, in a session that has not turned broadcasts off.
 
-    Repeated text takes almost no room in a file, so files within their limit are also measured. For the
-    result of a lookup join, give the tables that it is `stored_as`.
+    Repeated values take almost no room in a file, so files within their limit are also measured, however
+    small they are. For the result of a lookup join, give the tables that it is `stored_as`.
     """
     stored_bytes = _stored_bytes(stored_as or [rows])
     turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if turned_off or stored_bytes > BROADCAST_BYTES:
         return False
-    return stored_bytes <= UNMEASURED_BYTES or _bytes_in_memory(rows) <= BROADCAST_MEMORY_BYTES
+    application = rows.sparkSession.sparkContext.applicationId
+    side = _Side((application, rows.semanticHash(), tuple(rows.dtypes), stored_bytes), rows)
+    return _bytes_in_memory(side) <= BROADCAST_MEMORY_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> DataFrame:
@@ -69,7 +70,17 @@ def _stored_bytes(parts: Sequence[DataFrame]) -> int:
     return sum(_plan(part).stats().sizeInBytes() for part in parts)
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
+@dataclass(frozen=True)
+class _Side:
+    """Rows that equal any others with the same plan over files of the same size, so that they are measured once."""
+
+    identity: tuple
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _bytes_in_memory(side: _Side) -> int:
     """Eight bytes for each value and for the row's null flags, and the whole of every text."""
+    rows = side.rows
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
     return rows.agg(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0

@@ -1,46 +1,79 @@
-"""Make a stored table available to SQL users under a name in Spark's catalog."""
+"""Give a stored table a name in Spark's catalog.
+
+The name is a view of the declared columns. Behind it is an external table with a partition for each current
+folder. Two such tables take turns, so the name switches from one version to the next in a single statement.
+Neither owns any files, and dropping them or their database removes none.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import TableError
 from tillhouse.sources import files
-from tillhouse.sources.table import NULL_PARTITION, WRITE, Table
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_PATH_PROPERTY = "tillhouse.path"
 
 
-def register_table(table: Table, name: str) -> None:
-    """Drop and recreate the external table `database.table` over the table's current files.
+class Entry(NamedTuple):
+    """One version of a table as the catalog needs it. `folders` have a level for each of `partition_by`."""
 
-    The database is created if it is absent. The catalog entry has one more column, `write`, which
-    tells the loads apart, and it keeps showing this version until the table is registered again.
-    """
+    path: str
+    number: int
+    schema: StructType
+    declared: Sequence[str]
+    defaults: Mapping[str, Any]
+    partition_by: Sequence[str]
+    folders: Sequence[str]
+
+
+def require_free(spark: SparkSession, name: str) -> None:
+    """Refuse a name that is malformed, or that belongs to a table or view which this library did not make."""
     if not re.fullmatch(r"\w+\.\w+", name):
         raise TableError(f"Expected a name of the form database.table, got {name!r}.")
-    spark, version = table.spark, table.version()
-    if version.storage.file_format != "parquet":
-        raise TableError("Only Parquet tables can be registered.")
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise TableError(f"{name} is not an external table; dropping it would remove its data.")
-
-    system, path = files.locate(spark, table.path)
-    location = system.makeQualified(path)
-    columns = [f"`{column.name}` {column.dataType.simpleString()}" for column in version.schema]
-    for position, column_name in enumerate(version.schema.names):
-        if version.defaults.get(column_name) is not None:
-            columns[position] += f" DEFAULT {version.defaults[column_name]!r}"
-    partition_by = ", ".join(f"`{column}`" for column in (WRITE, *version.storage.partition_by))
-    partitions = " ".join(_partition_clause(folder) for folder in table.partition_folders())
-
-    database = name.partition(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location.getParent().toString()!r}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name) and path_of(spark, name) is None:
+        raise TableError(f"{name} belongs to another table, which is left as it is.")
+
+
+def is_free_for(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether a name is unused, or is that of the table at this path."""
+    return not spark.catalog.tableExists(name) or path_of(spark, name) == files.qualified(spark, path)
+
+
+def path_of(spark: SparkSession, name: str) -> str | None:
+    """Where the table of that name is stored, if there is one."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PATH_PROPERTY)
+
+
+def point_name_at(spark: SparkSession, name: str, entry: Entry) -> None:
+    """Make `database.table` show a version. The database is created if it is absent."""
+    location, stored = files.qualified(spark, entry.path), f"{name}__files_{entry.number % 2}"
+    columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in entry.schema)
+    partition_by = ", ".join(f"`{column}`" for column in entry.partition_by)
+    shown = ", ".join(_shown_column(column, entry.defaults.get(column)) for column in entry.declared)
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {stored}")
+    spark.sql(f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({partition_by}) LOCATION {location!r}")
+    if entry.folders:
+        spark.sql(f"ALTER TABLE {stored} ADD {' '.join(map(_partition_clause, entry.folders))}")
     spark.sql(
-        f"CREATE TABLE {name} ({', '.join(columns)}, `{WRITE}` bigint) USING parquet "
-        f"PARTITIONED BY ({partition_by}) LOCATION {location.toString()!r}"
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({_PATH_PROPERTY!r} = {location!r}) "
+        f"AS SELECT {shown} FROM {stored}"
     )
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+
+
+def _shown_column(name: str, default: Any) -> str:
+    return f"`{name}`" if default is None else f"coalesce(`{name}`, {default!r}) AS `{name}`"
 
 
 def _partition_clause(folder: str) -> str:

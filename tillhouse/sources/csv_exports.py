@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillhouse.functions.text import csv_fields, csv_unquote, evaluated_once
-from tillhouse.schemas import AMOUNT, DATASETS, TEXT, UPPER_LIMITS
+from tillhouse.schemas import AMOUNT, DATASETS, TEXT, UPPER_LIMITS, schema_of
 from tillhouse.session import concurrently
 from tillhouse.sizes import broadcast_if_small
+from tillhouse.sources.csv_format import OLDER_NAMES
 from tillhouse.sources.files import literal
-from tillhouse.sources.inputs import csv_paths
+from tillhouse.sources.inputs import csv_path, inline_table
 from tillhouse.sources.scratch import materialize
 
-# Header names of older exports, and the columns they mean.
-OLDER_NAMES = {"full_name": "customer_name", "city": "customer_city", "category": "product_category"}
-
 INTEGER_PATTERN = "[0-9]{1,18}"
 AMOUNT_PATTERN = "-?[0-9]{1,10}(?:[.][0-9]{1,2})?"
 
@@ -57,10 +55,11 @@ def lines_of_files(spark: SparkSession, paths: list[str], dataset: str, datasets
 
     Files of any size are read in splits, and no line is sorted. A table with one row per split supplies
     the header and the number of lines before it. Another scan might cut the files elsewhere, so the lines
-    are stored once with their place in this one.
+    are stored once with their place in this one. An empty file counts as one empty line.
     """
+    scan = spark.read.text([literal(path) for path in paths], lineSep="\n")
     text = materialize(
-        spark.read.text([literal(path) for path in paths], lineSep="\n").select(
+        scan.select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
@@ -82,7 +81,13 @@ def lines_of_files(spark: SparkSession, paths: list[str], dataset: str, datasets
     bound = materialize(_bind_header(headers, F.col("line"), datasets).drop("place", "line"))
     numbered = text.join(broadcast_if_small(bound), ["file_id", "split"])
     line_no = (F.col("place") + F.col("place_to_line")).alias("line_no")
-    return numbered.select("dataset", "file_id", "width", "positions", line_no, "line")
+    lines = numbered.select("dataset", "file_id", "width", "positions", line_no, "line")
+
+    # A scan spells an empty authority `file:/`, and its listing `file:///`.
+    names = ((path.replace(":///", ":/", 1),) for path in scan.inputFiles())
+    empty = inline_table(spark, names, schema_of(file_id=TEXT)).join(splits, "file_id", "left_anti")
+    empty = empty.withColumns({"dataset": F.lit(dataset), "line_no": F.lit(1), "line": F.lit("")})
+    return lines.unionByName(empty, allowMissingColumns=True)
 
 
 def parse_lines(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
@@ -126,7 +131,7 @@ def parse_bodies(exports: DataFrame, datasets: Sequence[str] = tuple(DATASETS))
 
 def parse_folder(spark: SparkSession, folder: str, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
     """Parse the exports `<dataset>.csv` of a folder; each is a file or a folder of files."""
-    readers = [partial(lines_of_files, spark, csv_paths(spark, folder, name), name, datasets) for name in datasets]
+    readers = [partial(lines_of_files, spark, [csv_path(spark, folder, name)], name, datasets) for name in datasets]
     return parse_lines(reduce(DataFrame.unionByName, concurrently(spark, readers)), datasets)
 
 

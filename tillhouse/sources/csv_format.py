@@ -6,12 +6,20 @@ does the word NULL. For files that may be damaged, see `csv_exports`.
 
 from __future__ import annotations
 
+import csv
+import time
 import uuid
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.sources.files import literal
+from tillhouse.errors import SourceError
+from tillhouse.sources import files
+
+# Header names of older exports, and the columns they mean.
+OLDER_NAMES = {"full_name": "customer_name", "city": "customer_city", "category": "product_category"}
 
 _DIALECT = {
     "header": "true",
@@ -22,25 +30,57 @@ _DIALECT = {
 }
 
 # Files whose text may hold line breaks cannot be split when read, so they are kept moderate in size.
-WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "1000000"}
+_WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "1000000"}
 
 # Spark reads a bare empty field as this marker and the marker as null. By default the marker is the
 # empty text, which would turn `""` into null too.
 _NULL_MARKER = uuid.uuid4().hex
 
+_DATA_FILES = "part-*.csv"
+_COMPLETE = "_SUCCESS"
+
+
+def write_csv(rows: DataFrame, folder: str, label: str = "") -> None:
+    """Make a folder hold these rows as plain CSV files, in place of those of an earlier call.
+
+    The new files are written aside first, so a failed job changes nothing. The earlier ones are kept under
+    `_replaced`, which readers skip. `_SUCCESS` holds the `label`, and is absent while the files change places.
+    """
+    spark, stamp = rows.sparkSession, time.time_ns()
+    new, replaced = f"{folder}/_new/{stamp}", f"{folder}/_replaced/{stamp}"
+    rows.write.options(**_WRITE_OPTIONS).csv(new)
+    for name in [*files.matches(spark, folder, _COMPLETE), *files.matches(spark, folder, _DATA_FILES)]:
+        files.move(spark, f"{folder}/{name}", f"{replaced}/{name}")
+    for name in files.matches(spark, new, _DATA_FILES):
+        files.move(spark, f"{new}/{name}", f"{folder}/{name}")
+    files.publish_text(spark, f"{folder}/{_COMPLETE}", label)
+
+
+def written_label(spark: SparkSession, folder: str) -> str | None:
+    """The label of a folder's last `write_csv`, or none if that was not completed."""
+    marker = f"{folder}/{_COMPLETE}"
+    return files.read_text(spark, marker) if files.exists(spark, marker) else None
 
-def read_options(schema: StructType) -> dict[str, str]:
-    """Options that fail on a wrong header or value. Files without text columns stay splittable."""
+
+def read_csv(spark: SparkSession, paths: list[str], schema: StructType, **options: str) -> DataFrame:
+    """Read well-formed CSV files, failing on a wrong header or value. Files without text columns stay splittable."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return {
-        **_DIALECT,
-        "nullValue": _NULL_MARKER,
-        "multiLine": str(has_text).lower(),
-        "enforceSchema": "false",
-        "mode": "FAILFAST",
-    }
-
-
-def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read well-formed CSV files against a declared schema."""
-    return spark.read.schema(schema).options(**read_options(schema)).csv([literal(path) for path in paths])
+    strict = {"nullValue": _NULL_MARKER, "multiLine": has_text, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**_DIALECT, **strict, **options).csv(list(map(files.literal, paths)))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_csv`, but each file may order its columns as it likes, add others, and use the older names."""
+    paths_by_header = defaultdict(list)
+    for file in files.data_files(spark, path):
+        paths_by_header[tuple(next(csv.reader([files.first_line(spark, file)])))].append(file)
+
+    def read(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        names = [OLDER_NAMES.get(written, written) for written in header]
+        if any(names.count(name) != 1 for name in schema.names):
+            raise SourceError(f"The header of {paths[0]} does not name each of {', '.join(schema.names)} once.")
+        types = (schema[name].dataType if name in schema.names else StringType() for name in names)
+        return read_csv(spark, paths, StructType(list(map(StructField, header, types)))).toDF(*names).select(schema.names)
+
+    parts = [read(header, paths) for header, paths in paths_by_header.items()]
+    return reduce(DataFrame.union, parts) if parts else read_csv(spark, [path], schema)

@@ -8,6 +8,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_LONGEST_FIRST_LINE = 2**16
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a path."""
@@ -15,6 +17,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
+    system, hadoop_path = locate(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, hadoop_path = locate(spark, path)
@@ -27,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, hadoop_path = locate(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def literal(path: str) -> str:
     """A pattern that matches just this path. Spark's readers take every path for a glob pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
@@ -50,6 +64,32 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file itself, or those files of a folder that Spark's readers do not skip."""
+    return [path] if is_file(spark, path) else [f"{path}/{name}" for name in matches(spark, path, "[^_.]*")]
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, which may be compressed."""
+    system, hadoop_path = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stream = codecs.getCodec(hadoop_path), system.open(hadoop_path)
+    try:
+        start = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(_LONGEST_FIRST_LINE))
+    finally:
+        stream.close()
+    return re.split(rb"[\r\n]", start, maxsplit=1)[0].decode("utf-8-sig", "replace")
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another place on its file system."""
+    system, source = locate(spark, path)
+    _, target = locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, hadoop_path = locate(spark, path)

@@ -17,7 +17,7 @@ from tillhouse.functions.draws import draw_choice, draw_integer
 from tillhouse.functions.times import date_parts
 from tillhouse.schemas import AMOUNT
 from tillhouse.session import concurrently
-from tillhouse.sources.table import CSV, Record, Table
+from tillhouse.sources.csv_format import write_csv, written_label
 
 # The standard data set. A "GB" is a nominal unit of five million sales, not a measured size.
 SALES_PER_GB = 5_000_000
@@ -90,8 +90,8 @@ def generate_sales(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) ->
 def ensure_dataset(spark: SparkSession, root: str, sale_count: int, seed: int = DEFAULT_SEED) -> str:
     """Write the four source datasets as CSV into their size's folder under `root`, and return the folder.
 
-    A dataset that is already complete for this seed is left alone. One that was interrupted has not
-    been published, so it is written again.
+    A dataset that is already complete for this seed is left alone. One that was interrupted is
+    written again.
     """
     if sale_count < 0:
         raise ValueError(f"The number of sales cannot be negative, got {sale_count}.")
@@ -105,9 +105,9 @@ def ensure_dataset(spark: SparkSession, root: str, sale_count: int, seed: int =
     }
 
     def write_unless_complete(name: str) -> None:
-        table = Table(spark, f"{folder}/{name}.csv", CSV)
-        if table.properties().get("seed") != seed:
-            table.recreate(datasets[name], Record(properties={"seed": seed}))
+        path, label = f"{folder}/{name}.csv", f"seed {seed}"
+        if written_label(spark, path) != label:
+            write_csv(datasets[name], path, label)
 
     concurrently(spark, [partial(write_unless_complete, name) for name in datasets])
     return folder

@@ -16,8 +16,7 @@ from tillhouse.schemas import DATASETS, DIMENSION_IDS, INPUTS
 from tillhouse.session import concurrently
 from tillhouse.sizes import leaves_cores_idle
 from tillhouse.sources import files
-from tillhouse.sources.csv_format import read_csv
-from tillhouse.sources.table import Table
+from tillhouse.sources.csv_format import read_csv, read_csv_by_name
 
 # The input table that holds each source dataset.
 DATASET_INPUTS = {"sales": "sale_facts", "customers": "customer_dim", "products": "product_dim", "dates": "date_dim"}
@@ -82,7 +81,8 @@ def read_source(spark: SparkSession, folder: str) -> Source:
 def open_source(spark: SparkSession, folder: str) -> Source:
     """A folder's sales and dimensions for a load, checked against their declared schemas.
 
-    Each of the four is either a Parquet input or well-formed CSV, such as `sales.csv`.
+    Each of the four is either a Parquet input or well-formed CSV, such as `sales.csv`. The columns of
+    CSV dimensions bind by name, and may have the older names `full_name`, `city` and `category`.
     """
     sales, *dimensions = concurrently(spark, [partial(open_dataset, spark, folder, name) for name in DATASETS])
     return Source(sales, Dimensions(*dimensions))
@@ -97,16 +97,24 @@ def open_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """One of the four datasets of `open_source`."""
     if files.exists(spark, f"{folder}/{DATASET_INPUTS[dataset]}.parquet"):
         return read_checked_input(spark, folder, DATASET_INPUTS[dataset])
-    return read_csv(spark, csv_paths(spark, folder, dataset), DATASETS[dataset])
+    if dataset in DIMENSION_IDS:
+        return read_csv_by_name(spark, csv_path(spark, folder, dataset), DATASETS[dataset])
+    return read_csv(spark, [csv_path(spark, folder, dataset)], DATASETS[dataset])
 
 
-def csv_paths(spark: SparkSession, folder: str, dataset: str) -> list[str]:
-    """Where a dataset's CSV text lies: `<dataset>.csv` is a file, a folder of files or a stored table."""
+def open_increment(spark: SparkSession, folder: str) -> Source:
+    """What a folder delivers after a full load: its `sale_updates`, or if it has none, its sales."""
+    if files.exists(spark, f"{folder}/sale_updates.parquet"):
+        return Source(read_checked_input(spark, folder, "sale_updates"), open_dimensions(spark, folder))
+    return open_source(spark, folder)
+
+
+def csv_path(spark: SparkSession, folder: str, dataset: str) -> str:
+    """Where a dataset's CSV text lies: `<dataset>.csv`, which is a file or a folder of files."""
     path = f"{folder}/{dataset}.csv"
     if not files.exists(spark, path):
         raise SourceError(f"{path} is missing.")
-    table = Table(spark, path)
-    return table.folders() if table.exists() else [path]
+    return path
 
 
 def stream_input(

@@ -25,8 +25,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.errors import TableError
 from tillhouse.schemas import LONG, TEXT
-from tillhouse.sizes import leaves_cores_idle, shuffle_tasks
-from tillhouse.sources import csv_format, files
+from tillhouse.sizes import shuffle_tasks
+from tillhouse.sources import catalog, files
 
 LZ4 = "lz4_raw"
 
@@ -34,7 +34,6 @@ LZ4 = "lz4_raw"
 REJECTION = "rejection"
 
 WRITE = "write"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Partitions are gathered in at least this many buckets, so that few of them collide in one.
 _LEAST_BUCKETS = 64
@@ -49,7 +48,8 @@ class Storage:
     """How a table's rows are arranged: in folders, within each file, and, by `cluster_by`, among the files.
 
     A write gathers each partition's rows with a shuffle, since every task would otherwise add a small file
-    to every partition. With `few_partitions` those files are large enough, and a large input is not shuffled.
+    to every partition. With `few_partitions` those files are large enough, and the rows are not shuffled.
+    `hidden` columns serve the jobs that maintain the table. Its readers do not see them.
     """
 
     partition_by: Sequence[str] = ()
@@ -57,19 +57,18 @@ class Storage:
     cluster_by: Sequence[str] = ()
     few_partitions: bool = False
     codec: str = LZ4
-    file_format: str = "parquet"
+    hidden: Sequence[str] = ()
 
 
 PARQUET = Storage()
-CSV = Storage(codec="none", file_format="csv")
 
 
 @dataclass(frozen=True)
 class Record:
     """What to publish together with a write.
 
-    `properties` last until they are set again and `notes` describe this write only. `measures` are
-    aggregates over the rows being written; they cost no extra pass and end up among the notes.
+    `properties` last until they are set again or all rows are replaced, and `notes` describe this write only.
+    `measures` are aggregates over the rows being written; they cost no extra pass and end up among the notes.
     """
 
     properties: Mapping[str, Any] = field(default_factory=dict)
@@ -92,6 +91,12 @@ class Version:
     rejected_folders: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    name: str | None = None
+
+    @property
+    def declared(self) -> list[str]:
+        """The columns that readers see."""
+        return [column for column in self.schema.names if column not in self.storage.hidden]
 
     def to_json(self) -> str:
         content = {**vars(self), "schema": self.schema.jsonValue(), "storage": vars(self.storage)}
@@ -100,28 +105,39 @@ class Version:
     @classmethod
     def from_json(cls, text: str) -> Version:
         content = json.loads(text)
-        schema, storage = StructType.fromJson(content["schema"]), Storage(**content["storage"])
+        settings = {name: value for name, value in content["storage"].items() if hasattr(Storage, name)}
+        schema, storage = StructType.fromJson(content["schema"]), Storage(**settings)
         return cls(**{**content, "schema": schema, "storage": storage})
 
 
 class Table:
-    """The table at a path. `storage` applies when the table is created or recreated."""
+    """The table at a path. `storage` applies when the table is created or recreated.
+
+    With a `name` of the form `database.table`, the next change puts the table into Spark's catalog. It keeps that
+    name from then on, and every change brings the catalog up to date.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, storage: Storage = PARQUET) -> None:
+    def __init__(self, spark: SparkSession, path: str, storage: Storage = PARQUET, name: str | None = None) -> None:
+        if name:
+            catalog.require_free(spark, name)
         self.spark = spark
         self.path = path.rstrip("/")
         self.storage = storage
+        self.name = name
+        # Versions and written folders never change, so what has been seen of them stays true.
+        self._seen: Version | None = None
+        self._listed: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._latest_number() > 0
+        return self._latest() is not None
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, or the latest."""
-        number = number or self._latest_number()
-        if not number:
+        version = self._read_version(number) if number else self._latest()
+        if version is None:
             raise TableError(f"There is no table at {self.path}.")
-        return Version.from_json(files.read_text(self.spark, self._version_file(number)))
+        return version
 
     def properties(self) -> Mapping[str, Any]:
         """The current properties; none if the table is absent."""
@@ -149,35 +165,33 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version. The DataFrame is not affected by later writes."""
         version = self.version(number)
-        return self._scan(version, version.folders, version.schema)
+        return self._scan(version, version.folders, version.schema).drop(*version.storage.hidden)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The current rows of some partitions; the files of the others are not even listed."""
+        """The current rows of some partitions, hidden columns included. The files of the others are not listed."""
         version = self.version()
         return self._scan(version, self._split(version, partitions)[0], version.schema)
 
     def rejected(self) -> DataFrame:
         """The rows set aside since the contents were last replaced, with their `rejection`."""
         version = self.version()
-        schema = StructType([*version.schema, StructField(REJECTION, TEXT)])
-        return self._scan(version, version.rejected_folders, schema).drop(*version.storage.partition_by)
+        return self._scan_rejected(version, version.rejected_folders).drop(*version.storage.partition_by)
 
     def create(self, schema: StructType) -> Version:
         """Make the table anew and empty, dropping any earlier definition."""
-        return self._publish(Version(self._latest_number() + 1, schema, self.storage))
+        return self._publish(self._new_definition(schema))
 
-    def recreate(self, rows: DataFrame, record: Record = NO_RECORD) -> Version:
-        """Make the table anew from these rows, dropping any earlier definition."""
-        return self._write(self._new_definition(rows), rows, record)
+    def recreate(self, rows: DataFrame, record: Record = NO_RECORD, unstored: Sequence[str] = ()) -> Version:
+        """Make the table anew from these rows, dropping any earlier definition. `unstored` columns serve measures."""
+        return self._write(self._new_definition(rows.drop(*unstored).schema), rows, record)
 
     def replace(self, rows: DataFrame, record: Record = NO_RECORD) -> Version:
-        """Replace all rows but keep the definition. Creates the table if it is absent."""
-        draft = self._draft(folders=(), rejected_folders=()) if self.exists() else self._new_definition(rows)
-        return self._write(draft, rows, record)
+        """Replace all rows, and the properties that described them, but keep the definition, if there is one."""
+        return self._write(self._emptied() if self.exists() else self._new_definition(rows.schema), rows, record)
 
     def append(self, rows: DataFrame, record: Record = NO_RECORD) -> Version:
         """Add rows, matching columns by name. Creates the table if it is absent."""
-        return self._write(self._draft() if self.exists() else self._new_definition(rows), rows, record)
+        return self._write(self._draft() if self.exists() else self._new_definition(rows.schema), rows, record)
 
     def replace_partitions(
         self, partitions: Iterable[Partition], rows: DataFrame, record: Record = NO_RECORD, arranged: bool = False
@@ -190,46 +204,90 @@ class Table:
         kept = self._split(draft, partitions)[1]
         return self._write(dataclasses.replace(draft, folders=kept), rows, record, arranged)
 
+    def readmit(self, rows: DataFrame) -> Version:
+        """Take the rejected rows again, judged anew: add those without a `rejection` and keep only the others aside."""
+        return self._write(self._draft(rejected_folders=()), rows, NO_RECORD)
+
+    def fold(self, folders: Sequence[str], rejected_folders: Sequence[str], record: Record = NO_RECORD) -> Version:
+        """Write the rows of some partition folders, and of some folders of rejected rows, again as fewer files."""
+        draft = self._draft()
+        rows = self._scan(draft, folders, draft.schema)
+        rows = rows.unionByName(self._scan_rejected(draft, rejected_folders), allowMissingColumns=True)
+        kept = sorted(set(self._innermost(draft, draft.folders)) - set(folders))
+        still_rejected = sorted(set(draft.rejected_folders) - set(rejected_folders))
+        draft = dataclasses.replace(draft, folders=kept, rejected_folders=still_rejected)
+        return self._write(draft, gathered(rows, draft.storage), record, arranged=True)
+
     def truncate(self) -> None:
         """Empty the table, if it exists, and keep its definition."""
         if self.exists():
-            self._publish(self._draft(folders=(), rejected_folders=(), properties={}))
+            self._publish(self._emptied())
 
-    def add_column(self, name: str, data_type: DataType, default: Any = None) -> None:
+    def add_column(self, name: str, data_type: DataType, default: Any = None, hidden: bool = False) -> None:
         """Add a column unless it is there. Files and notes stay as they are; older rows read the default."""
         latest = self.version()
         if name not in latest.schema.names:
-            schema = StructType([*latest.schema, StructField(name, data_type)])
-            defaults = {**latest.defaults, name: default}
-            self._publish(dataclasses.replace(latest, number=latest.number + 1, schema=schema, defaults=defaults))
+            changes = {
+                "schema": StructType([*latest.schema, StructField(name, data_type)]),
+                "defaults": {**latest.defaults, name: default},
+                "storage": dataclasses.replace(latest.storage, hidden=[*latest.storage.hidden, *[name] * hidden]),
+            }
+            self._publish(dataclasses.replace(latest, number=latest.number + 1, **changes))
+
+    def register(self, name: str) -> None:
+        """Put the table into Spark's catalog as `database.table` now, without changing its rows."""
+        catalog.require_free(self.spark, name)
+        self.name, latest = name, self.version()
+        self._publish(dataclasses.replace(latest, number=latest.number + 1))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"
 
-    def _latest_number(self) -> int:
-        name = files.last_match(self.spark, f"{self.path}/_versions", "*.json")
-        return int(name.removesuffix(".json")) if name else 0
+    def _read_version(self, number: int) -> Version:
+        return Version.from_json(files.read_text(self.spark, self._version_file(number)))
+
+    def _latest(self) -> Version | None:
+        """The versions are listed only if one has appeared that this object did not publish."""
+        if self._seen is None or files.exists(self.spark, self._version_file(self._seen.number + 1)):
+            name = files.last_match(self.spark, f"{self.path}/_versions", "*.json")
+            self._seen = self._read_version(int(name.removesuffix(".json"))) if name else None
+        return self._seen
 
-    def _new_definition(self, rows: DataFrame) -> Version:
-        columns = [StructField(each.name, each.dataType) for each in rows.schema if each.name != REJECTION]
-        return Version(self._latest_number() + 1, StructType(columns), self.storage)
+    def _new_definition(self, schema: StructType) -> Version:
+        columns = StructType([StructField(each.name, each.dataType) for each in schema if each.name != REJECTION])
+        if latest := self._latest():
+            return Version(latest.number + 1, columns, self.storage, name=latest.name)
+        return Version(1, columns, self.storage)
+
+    def _emptied(self) -> Version:
+        return self._draft(folders=(), rejected_folders=(), properties={})
 
     def _draft(self, **changes: Any) -> Version:
         latest = self.version()
         return dataclasses.replace(latest, number=latest.number + 1, notes={}, **changes)
 
     def _publish(self, version: Version) -> Version:
+        version = dataclasses.replace(version, name=self.name or version.name)
         if not files.publish_text(self.spark, self._version_file(version.number), version.to_json()):
             raise TableError(f"Another writer changed {self.path}; this change was not applied.")
+        self._seen = Version.from_json(version.to_json())
+        self._listed = {folder: self._listed[folder] for folder in version.folders if folder in self._listed}
+        # A name that has since been given to another table stays with that one.
+        if self.name or (version.name and catalog.is_free_for(self.spark, version.name, self.path)):
+            catalog.point_name_at(self.spark, version.name, self._catalog_entry(version))
         return version
 
-    def _innermost(self, version: Version, folders: Iterable[str]) -> list[str]:
+    def _catalog_entry(self, version: Version) -> catalog.Entry:
+        schema, levels = StructType([*version.schema, StructField(WRITE, LONG)]), [WRITE, *version.storage.partition_by]
+        folders = self._innermost(version, version.folders)
+        return catalog.Entry(self.path, version.number, schema, version.declared, version.defaults, levels, folders)
+
+    def _innermost(self, version: Version, folders: Sequence[str]) -> list[str]:
         pattern = "".join(f"/{name}=*" for name in version.storage.partition_by)
-        return [
-            inner
-            for folder in folders
-            for inner in ([folder] if "/" in folder else files.matches(self.spark, self.path, folder + pattern))
-        ]
+        for folder in folders:
+            if "/" not in folder and folder not in self._listed:
+                self._listed[folder] = files.matches(self.spark, self.path, folder + pattern)
+        return [inner for folder in folders for inner in self._listed.get(folder, [folder])]
 
     def _split(self, version: Version, partitions: Iterable[Partition]) -> tuple[list[str], list[str]]:
         """The version's folders inside the partitions, and those outside."""
@@ -245,17 +303,14 @@ class Table:
     def _scan(self, version: Version, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return _no_rows(self.spark, schema)
-        is_csv = version.storage.file_format == "csv"
-        rows = self.spark.read.load(
-            [files.literal(f"{self.path}/{folder}") for folder in folders],
-            format=version.storage.file_format,
-            schema=StructType([*schema, StructField(WRITE, LONG)]),
-            basePath=self.path,
-            **({**csv_format.read_options(schema), "lineSep": "\n"} if is_csv else {}),
-        )
+        reader = self.spark.read.schema(StructType([*schema, StructField(WRITE, LONG)])).option("basePath", self.path)
+        rows = reader.parquet(*(files.literal(f"{self.path}/{folder}") for folder in folders))
         defaults = {name: value for name, value in version.defaults.items() if value is not None}
         return (rows.fillna(defaults) if defaults else rows).select(schema.names)
 
+    def _scan_rejected(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        return self._scan(version, folders, StructType([*version.schema, StructField(REJECTION, TEXT)]))
+
     def _write(self, draft: Version, rows: DataFrame, record: Record, arranged: bool = False) -> Version:
         started, write_id = time.perf_counter(), time.time_ns()
         rows = _distribute(_complete(rows, draft), draft.storage, arranged)
@@ -292,14 +347,7 @@ class Table:
             rows, path, levels = rows.select(*draft.schema.names), f"{self.path}/{WRITE}={write_id}", []
         if order := [*levels, *storage.partition_by, *storage.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.save(
-            path,
-            format=storage.file_format,
-            mode="append",
-            partitionBy=[*levels, *storage.partition_by],
-            compression=storage.codec,
-            **(csv_format.WRITE_OPTIONS if storage.file_format == "csv" else {}),
-        )
+        rows.write.parquet(path, "append", [*levels, *storage.partition_by], storage.codec)
 
 
 def gathered(rows: DataFrame, storage: Storage) -> DataFrame:
@@ -322,7 +370,7 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _partition_prefix(storage: Storage, partition: Partition) -> str:
-    values = (NULL_PARTITION if value is None else int(value) for value in partition)
+    values = (catalog.NULL_PARTITION if value is None else int(value) for value in partition)
     return "".join(f"{name}={value}/" for name, value in zip(storage.partition_by, values))
 
 
@@ -344,6 +392,6 @@ def _is_kept(rows: DataFrame) -> Column:
 def _distribute(rows: DataFrame, storage: Storage, arranged: bool) -> DataFrame:
     """Send each row to the task that writes it. Rejected rows share one partition, so that they need few files."""
     rows = rows.withColumns({name: F.when(_is_kept(rows), F.col(name)) for name in storage.partition_by})
-    if storage.partition_by and not arranged and (not storage.few_partitions or leaves_cores_idle(rows)):
+    if storage.partition_by and not arranged and not storage.few_partitions:
         return gathered(rows, storage)
     return rows

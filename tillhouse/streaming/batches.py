@@ -57,12 +57,6 @@ def start_stream(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def keep_totals(totals: DataFrame, target: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate with few groups. Replacing it twice does no harm."""
-    table = prepared(Table(totals.sparkSession, target), totals.schema)
-    return start_stream(totals, lambda batch: table.replace(batch.rows), progress, interval, "complete")
-
-
 def keep_by_period(
     totals: DataFrame, keys: Sequence[str], target: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -13,6 +13,7 @@ from tillhouse.operators.cpu import busy_by_instance, idle_samples
 from tillhouse.operators.latency import hourly_latency
 from tillhouse.operators.load_times import comparable_loads
 from tillhouse.operators.scoring import with_score
+from tillhouse.plans.maintenance import fold_small_writes
 from tillhouse.schemas import DOUBLE, LONG, TEXT, schema_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Record, Storage, Table, partitions_of
@@ -73,6 +74,7 @@ def keep_cpu_busy(samples: DataFrame, folder: str, progress: str, interval: str
     def apply(batch: Batch) -> None:
         if batch.is_new_to(kept):
             kept.append(idle_by_hour(batch.rows), batch.record)
+            fold_small_writes(kept)
         if batch.is_new_to(busy):
             _correct_steps(busy, kept, batch)
 

@@ -7,6 +7,7 @@ in which Spark keeps its progress, and an optional polling interval (see `start_
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,16 @@ from tillhouse.operators.versions import (
     stamp_updates,
 )
 from tillhouse.plans.loads import MONTHLY
-from tillhouse.plans.merges import load_first_versions, merge_updates
+from tillhouse.plans.maintenance import fold_small_writes
+from tillhouse.plans.merges import load_first_versions, merge_screened, screen_updates
 from tillhouse.schemas import SALES, TEXT, WIDE
+from tillhouse.sources import files
 from tillhouse.sources.csv_exports import accepted_lines, lines_of_bodies, lines_of_files, parse_lines, rejected_lines
-from tillhouse.sources.inputs import Dimensions, Source
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Storage, Table
-from tillhouse.streaming.batches import Batch, keep_totals, prepared, start_stream
+from tillhouse.sources.inputs import Dimensions, Source, inline_table
+from tillhouse.sources.scratch import materialize, temporary_results
+from tillhouse.sources.table import REJECTION, WHOLE_TABLE, Record, Table, partitions_of
+from tillhouse.streaming.batches import Batch, prepared, start_stream
+from tillhouse.streaming.by_id import SalesById
 
 FILES_PER_BATCH = 10_000
 
@@ -45,6 +49,9 @@ _SALES_ONLY = ["sales"]
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _RANKED_BY = ["year", "product_category"]
 
+# Noted on a version of the wide table whose index knows every partition that holds a sale.
+_INDEXED = "indexed"
+
 
 def load_landed_files(
     spark: SparkSession,
@@ -61,14 +68,21 @@ def load_landed_files(
     splits, so one file may be of any size. Unknown ids leave their attributes null.
     """
 
-    def lines_of(listing: DataFrame) -> DataFrame:
-        return lines_of_files(spark, [path for (path,) in listing.collect()], "sales", _SALES_ONLY)
+    def lines_of(batch: Batch) -> DataFrame:
+        return lines_of_files(spark, _files_of(spark, progress, batch.number), "sales", _SALES_ONLY)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFilesPerTrigger", FILES_PER_BATCH)
     paths = reader.load(landing).select("path")
     return _load_exports(paths, lines_of, TEXT, dimensions, target, quarantine, progress, interval)
 
 
+def _files_of(spark: SparkSession, progress: str, batch_number: int) -> list[str]:
+    """The files of a batch, from the stream's progress folder. Its rows would not tell of the empty ones."""
+    logs = f"{files.literal(progress)}/sources/0/{{{batch_number},{batch_number}.compact}}"
+    entries = spark.read.schema("path string, batchId long").json(logs).where(F.col("batchId") == batch_number)
+    return [unquote(entry.path) for entry in entries.collect()]
+
+
 def load_export_bodies(
     exports: DataFrame,
     dimensions: Dimensions,
@@ -79,8 +93,8 @@ def load_export_bodies(
 ) -> StreamingQuery:
     """Like `load_landed_files`, for a stream that holds one file per row (`file_id`, `dataset`, `body`)."""
 
-    def lines_of(bodies: DataFrame) -> DataFrame:
-        return lines_of_bodies(bodies, _SALES_ONLY)
+    def lines_of(batch: Batch) -> DataFrame:
+        return lines_of_bodies(batch.rows, _SALES_ONLY)
 
     id_type = exports.schema["file_id"].dataType
     return _load_exports(exports, lines_of, id_type, dimensions, target, quarantine, progress, interval)
@@ -88,7 +102,7 @@ def load_export_bodies(
 
 def _load_exports(
     arrivals: DataFrame,
-    lines_of: Callable[[DataFrame], DataFrame],
+    lines_of: Callable[[Batch], DataFrame],
     id_type: DataType,
     dimensions: Dimensions,
     target: str,
@@ -102,12 +116,14 @@ def _load_exports(
     rejects = Table(spark, quarantine)
 
     def load(batch: Batch) -> None:
-        parsed = materialize(parse_lines(lines_of(batch.rows), _SALES_ONLY))
+        parsed = materialize(parse_lines(lines_of(batch), _SALES_ONLY))
         if batch.is_new_to(rejects):
             rejects.append(rejected_lines(parsed), batch.record)
         if batch.is_new_to(wide):
             sales = accepted_lines(parsed, "sales").drop("line_no")
             wide.append(denormalize(sales, dimensions, "left"), batch.record)
+        fold_small_writes(rejects)
+        fold_small_writes(wide)
 
     return start_stream(arrivals, load, progress, interval)
 
@@ -115,18 +131,19 @@ def _load_exports(
 def deduplicate_sales(sales: DataFrame, target: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Append each sale to a table when it is first seen, however long before its copies.
 
-    The table itself is the memory, so there is no second copy of every id in a state store. Its files
-    are sorted by id, and a batch reads just the id column within its own range of ids.
+    The table itself is the memory, so there is no second copy of every id in a state store. A batch reads
+    just the id column of the ranges of ids that it touches.
     """
-    table = prepared(Table(sales.sparkSession, target, Storage(sort_by=("sale_id",))), SALES)
+    table = SalesById(sales.sparkSession, target)
+    if not table.exists():
+        table.start_with(inline_table(table.spark, [], SALES))
 
     def append_unseen(batch: Batch) -> None:
         if batch.is_new_to(table):
             unseen = distinct_sales(batch.rows)
             if table.folders():
-                seen_before = IdSet(ids_of(batch.rows)).keep(table.read())
-                unseen = IdSet(ids_of(seen_before)).drop(unseen)
-            table.append(unseen, batch.record)
+                unseen = IdSet(ids_of(table.rows_for(batch.rows))).drop(unseen)
+            table.add(unseen, batch.record)
 
     return start_stream(sales, append_unseen, progress, interval)
 
@@ -134,21 +151,48 @@ def deduplicate_sales(sales: DataFrame, target: str, progress: str, interval: st
 def keep_monthly_revenue(
     sales: DataFrame, dimensions: Dimensions, target: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep sales, revenue and largest amount per month and category. The state has one row per group."""
-    return keep_totals(month_category_totals(matched_sales(sales, dimensions)), target, progress, interval)
+    """Keep sales, revenue and largest amount per month and category.
+
+    Each batch is joined and totalled as an ordinary job, in which adaptive execution splits a hot customer, as it
+    cannot in a stream with state. Its few totals are then added to the stored ones.
+    """
+    spark = sales.sparkSession
+    table = prepared(Table(spark, target), month_category_totals(inline_table(spark, [], WIDE)).schema)
+
+    def add_totals(batch: Batch) -> None:
+        if batch.is_new_to(table):
+            totals = month_category_totals(matched_sales(batch.rows, dimensions))
+            table.replace(month_category_totals(totals.unionByName(table.read())), batch.record)
+
+    return start_stream(sales, add_totals, progress, interval)
 
 
 def apply_updates(
     updates: DataFrame, source: Source, target: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of updates into the wide table, which is first loaded from `source` if it is absent."""
-    table = Table(updates.sparkSession, target)
+    """Merge each batch of updates into the wide table, which is first loaded from `source` if it is absent.
+
+    A narrow index by sale id tells in which months a sale has ever been, so a batch opens no others. It is
+    extended before each merge, because an entry too many does no harm, and built anew if another job has
+    added rows to the table.
+    """
+    table, index = Table(updates.sparkSession, target), SalesById(updates.sparkSession, f"{target}/sale_index")
     if not table.exists():
         load_first_versions(source, target)
 
     def merge(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            merge_updates(batch.rows, source.dimensions, target, batch.record.properties)
+        if not batch.is_new_to(table):
+            return
+        version, arrivals = table.version(), screen_updates(batch.rows, source.dimensions)
+        entries = arrivals.where(F.col(REJECTION).isNull()).select("sale_id", *version.storage.partition_by)
+        if version.notes.get(_INDEXED):
+            held_in = partitions_of(index.rows_for(entries), version.storage.partition_by)
+            index.add(entries.distinct())
+        else:
+            held_in = [WHOLE_TABLE]
+            index.start_with(table.read().select(entries.columns).union(entries))
+        merge_screened(table, arrivals, Record(batch.record.properties, {_INDEXED: True}), held_in)
+        fold_small_writes(table)
 
     return start_stream(updates, merge, progress, interval)
 
@@ -163,35 +207,32 @@ def keep_top_year_categories(
 ) -> StreamingQuery:
     """Keep the table `ranking` in a folder current while corrections move revenue between its groups.
 
-    Beside it lie the `totals` of all groups and a narrow log of accepted `versions`. A batch adds its
+    Beside it lie the `totals` of all groups and a narrow log of `versions` by sale id. A batch adds its
     newer versions to the totals and takes out the ones they replace, so no sale is ever rewritten. The
     totals are published before the log, because they are computed from the log as it was before.
     """
     spark, columns = updates.sparkSession, ["sale_id", "update_ts", "update_id", "amount", *_RANKED_BY]
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        return stamp_updates(matched_sales(rows, source.dimensions)).select(columns)
-
     ranking, totals = Table(spark, f"{folder}/ranking"), Table(spark, f"{folder}/totals")
-    versions = prepared(Table(spark, f"{folder}/versions"), accepted(updates).schema)
+    versions = SalesById(spark, f"{folder}/versions")
     if not totals.exists():
-        totals.recreate(first_versions(*source).groupBy(*_RANKED_BY).agg(*sale_totals()))
+        with temporary_results(spark):
+            versions.start_with(stamp_facts(first_versions(*source)).select(columns))
+        totals.recreate(versions.read().groupBy(*_RANKED_BY).agg(*sale_totals()))
     ranking.replace(rank_year_categories(totals.read(), places))
 
     def move_totals(arrivals: DataFrame, batch: Batch) -> None:
-        mentioned = IdSet(ids_of(arrivals))
-        first = stamp_facts(first_versions(*source, only=mentioned)).select(columns)
-        held = first.unionByName(mentioned.keep(versions.read()))
+        held = versions.rows_for(arrivals)
         changes = net_changes(held, arrivals.withColumn("batch_no", F.lit(batch.number)), _RANKED_BY)
         moved = totals.read().unionByName(changes.drop("batch_no")).groupBy(*_RANKED_BY).agg(*merged_totals())
         totals.replace(moved.where("sales > 0"), batch.record)
 
     def apply(batch: Batch) -> None:
-        arrivals = materialize(newest_versions(accepted(batch.rows)))
+        accepted = stamp_updates(matched_sales(batch.rows, source.dimensions))
+        arrivals = materialize(newest_versions(accepted.select(columns)))
         if batch.is_new_to(totals):
             move_totals(arrivals, batch)
         if batch.is_new_to(versions):
-            versions.append(arrivals, batch.record)
+            versions.add(arrivals, batch.record)
         ranking.replace(rank_year_categories(totals.read(), places))
 
     return start_stream(updates, apply, progress, interval)
