@@ -21,7 +21,11 @@ from tillhouse.llm.fm_index import FMIndex, suffix_array
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 5), st.lists(st.integers(-1, 3), min_size=1, max_size=4))
+@given(
+    part=st.lists(st.integers(0, 2), max_size=40),
+    repeats=st.integers(1, 5),
+    phrase=st.lists(st.integers(-1, 3), min_size=1, max_size=4),
+)
 @settings(deadline=None, database=None)
 def test_the_index_locates_every_occurrence(part, repeats, phrase):
     text = [*part * repeats, 4]

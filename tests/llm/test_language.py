@@ -31,7 +31,7 @@ def test_predictions_match_plain_python(spark):
     rows += [document(n, prose(n, 30, SYLLABLES["aa"]), "twin") for n in range(5)]
     rows += [*corpus.ODD_ROWS, document(9, "12 + 3 ́", "aa"), document(10, "ЖИЛО", None)]
     docs = corpus.table(spark, rows)
-    profiles = {lang: ranks([row[1] for row in rows if row[2] == lang], 40) for lang in {row[2] for row in rows} - {None}}
+    profiles = {lang: ranks([row[1] for row in rows if row[2] == lang], 40) for lang in (*SYLLABLES, "twin", "en")}
 
     def expected(text):
         if not (own := ranks([text], 25)):

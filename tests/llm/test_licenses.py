@@ -40,7 +40,8 @@ def test_variants_match_and_changed_wordings_do_not(spark):
 
 
 def test_any_table_of_known_texts_can_be_given(spark):
-    known = corpus.table(spark, [("B", "Do & share"), ("A", "do and share!"), (None, "x"), ("C", None), ("D", "?")], KNOWN)
+    texts = [("B", "Do & share"), ("A", "do and share!"), (None, "x"), ("C", None), ("D", "?")]
+    known = corpus.table(spark, texts, KNOWN)
     rows = [document(1, "DO AND SHARE"), document(1, "DO AND SHARE"), document(2, "x"), document(3, "")]
     expected = [("DO AND SHARE", "A,B", True)] * 2 + [("x", "", False), ("", "", False)]
     assert_same_rows(scanned(spark, rows, known), expected)
@@ -53,7 +54,7 @@ def test_either_side_may_be_empty(spark):
 
 def test_the_query_finds_every_line_that_speaks_of_a_licence(spark, medium_folder):
     documents = rows_of(read_table(spark, medium_folder, "documents").select("doc_id", "text"))
-    notice = re.compile(r"^(?:(?:Licensed|Released|This work is licensed) under .*|All rights reserved)\.$", re.MULTILINE)
+    notice = re.compile(r"(?m)^(?:(?:Licensed|Released|This work is licensed) under .*|All rights reserved)\.$")
     expected = [(doc_id, len(set(notice.findall(text)))) for doc_id, text in documents]
     assert any(count for _, count in expected)
     assert_same_rows(queries.document_licenses(spark, medium_folder).select("doc_id", "n_licenses"), expected)

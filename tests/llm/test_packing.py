@@ -21,6 +21,8 @@ from tillhouse.llm.tables import read_table
 from tillhouse.schemas import LONG, schema_of
 from tillhouse.sources.inputs import inline_table
 
+MIXED_LENGTHS = [min(256, int(random.Random(seed).lognormvariate(3.8, 1)) + 1) for seed in range(900)]
+
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -80,7 +82,7 @@ def test_a_tokenizer_that_encodes_white_space_is_not_applied_by_word():
 
 @pytest.mark.parametrize(
     "lengths",
-    [[], [1] * 3_000, [129] * 40 + [1] * 5, [min(256, int(random.Random(n).lognormvariate(3.8, 1)) + 1) for n in range(900)]],
+    [[], [1] * 3_000, [129] * 40 + [1] * 5, MIXED_LENGTHS],
     ids=["none", "tiny", "just over half", "mixed"],
 )
 def test_packing_is_within_a_percent_of_best_fit_decreasing(spark, lengths):

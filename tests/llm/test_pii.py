@@ -63,7 +63,7 @@ def docs(spark):
 @pytest.mark.parametrize("iterations, last", [(1, []), (2, ["555-0299"])])
 def test_each_iteration_reaches_further(docs, iterations, last):
     found = rows_of(pii.find_personal_data(docs, pii.Bootstrap(iterations)).select("text", "spans"))
-    learned = {text[span["start"] : span["end"]] for text, spans in found for span in spans if span["kind"] == "identifier"}
+    learned = {text[at["start"] : at["end"]] for text, spans in found for at in spans if at["kind"] == "identifier"}
     assert len(found) == docs.count()
     assert sorted(learned) == [*(f"555-02{number:02}" for number in range(16)), *last]
 

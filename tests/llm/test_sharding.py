@@ -44,19 +44,18 @@ VARIED = [document(n, str(n) * random.Random(n).randint(1, 60)) for n in range(3
 
 
 @pytest.mark.parametrize(
-    "rows, n_shards, summary_rows",
+    "rows, n_shards, cells",
     [
-        (VARIED, 5, 20),
-        ([*VARIED, *(document(n, "") for n in range(150)), *corpus.ODD_ROWS[:-2]], 8, 16_384),
-        (corpus.ODD_ROWS, 20, 16_384),
-        ([], 3, 16_384),
+        (VARIED, 5, 4),
+        ([*VARIED, *(document(n, "") for n in range(150)), *corpus.ODD_ROWS[:-2]], 8, 256),
+        (corpus.ODD_ROWS, 20, 256),
+        ([], 3, 256),
     ],
     ids=["coarse summary", "hot group", "one huge text", "none"],
 )
-def test_the_largest_shard_is_as_small_as_possible(spark, rows, n_shards, summary_rows):
-    sharded = rows_of(
-        sharding.assign_shards(corpus.table(spark, rows), n_shards, summary_rows).select("doc_id", "text", "shard", "slot")
-    )
+def test_the_largest_shard_is_as_small_as_possible(spark, rows, n_shards, cells):
+    result = sharding.assign_shards(corpus.table(spark, rows), n_shards, cells)
+    sharded = rows_of(result.select("doc_id", "text", "shard", "slot"))
     assert_same_rows([row[:2] for row in sharded], [row[:2] for row in rows])
     assert_optimal([row[1:] for row in sharded], n_shards)
 
@@ -64,7 +63,8 @@ def test_the_largest_shard_is_as_small_as_possible(spark, rows, n_shards, summar
 def test_the_query_shards_the_corpus_and_its_result_can_be_written(spark, small_folder, tmp_path):
     texts = dict(rows_of(read_table(spark, small_folder, "documents").select("doc_id", "text")))
     sharded = queries.balanced_shards(spark, small_folder)
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in encoded.items()]
     assert_same_rows(sharded.drop("shard", "slot"), expected)
     assert_optimal([(texts[row.doc_id], row.shard, row.slot) for row in sharded.collect()], 8)
 

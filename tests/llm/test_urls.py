@@ -42,16 +42,17 @@ def test_the_longest_rule_decides_before_the_list(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    listed = pages(spark, ["http://example.com/spam", "http://example.com/spam#1", "http://a.example.net/en/1?x", "", None])
-    judged = judge_urls(pages(spark, [row[0] for row in expected]), listed, RULES)
-    assert_same_rows(judged.select("url", "host", "path", "rule", "verdict", "row"), [(*row, "extra") for row in expected])
+    listed = ["http://example.com/spam", "http://example.com/spam#1", "http://a.example.net/en/1?x", "", None]
+    judged = judge_urls(pages(spark, [row[0] for row in expected]), pages(spark, listed), RULES)
+    assert_same_rows(judged.where("row = 'extra'").select("url", "host", "path", "rule", "verdict"), expected)
 
 
 @pytest.mark.parametrize("size", [BloomSize(), BloomSize(max_blocks=1)], ids=["roomy", "overfull"])
 def test_verdicts_are_exact_however_many_false_positives_the_filter_has(spark, size):
     urls = [f"http://example.org/{number}" for number in range(3_000)]
     judged = judge_urls(pages(spark, urls), pages(spark, urls[::3]), size=size)
-    assert_same_rows(judged.select("url", "verdict"), [(url, "allow" if n % 3 else "block") for n, url in enumerate(urls)])
+    expected = [(url, "allow" if number % 3 else "block") for number, url in enumerate(urls)]
+    assert_same_rows(judged.select("url", "verdict"), expected)
 
 
 def test_either_side_may_be_empty(spark):

@@ -8,6 +8,7 @@ Words are compared as such, never by hash, and the corpus is not shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lists_by_owner, ranges, text_chunks
-from tillhouse.llm.expressions import text_or_empty
+from tillhouse.llm.expressions import text_or_empty, whole_row
 from tillhouse.llm.fm_index import FMIndex
+from tillhouse.llm.joins import unwrapped
+from tillhouse.llm.sharing import share
 from tillhouse.sources.scratch import materialize
 
 # Words consist of digits, letters and all characters beyond ASCII. Other bytes become 0, and A-Z lower case.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
-ITEMS_AT_ONCE = 4096
+ITEMS_AT_ONCE = 16_384
 
 FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>, clean_text string"
@@ -54,6 +57,23 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
+class Windows(NamedTuple):
+    """The windows of a block of items, as runs of `codes` into their `vocabulary`.
+
+    Any run of 13 words contains one of 7 that starts at a multiple of 7. Such an anchor is searched first, and where
+    it does not occur it rules out seven windows at once. A short window is its own anchor.
+    """
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    item_ids: pa.Array
+    anchors: np.ndarray
+    anchor_starts: np.ndarray
+    anchor_lengths: np.ndarray
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Add `n_words`, `n_hit`, the sorted `item_ids` found, the merged `spans` in code points, and `contaminated`.
 
@@ -67,9 +87,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Drop the contaminated rows, and cut the spans out of the others. A text without a hit stays as it is."""
-    found = docs.select(F.struct("*").alias("row"), _findings(benchmark, search).alias("found"))
-    cleaned = F.col("row").withField("text", F.coalesce("found.clean_text", "row.text"))
-    return found.where(~_is_contaminated(F.col("found"), search)).select(cleaned.alias("row")).select("row.*")
+    found = docs.select(whole_row(), _findings(benchmark, search).alias("found"))
+    kept = found.where(~_is_contaminated(F.col("found"), search))
+    return unwrapped(kept, text=F.coalesce("found.clean_text", "row.text"))
 
 
 def _is_contaminated(found: Column, search: Search) -> Column:
@@ -77,25 +97,48 @@ def _is_contaminated(found: Column, search: Search) -> Column:
 
 
 def _findings(benchmark: DataFrame, search: Search) -> Column:
-    read_items = _share_items(benchmark, search.broadcast_bytes)
+    read_windows = _share_windows(benchmark, search)
 
     def scan(texts: pa.Array) -> pa.Array:
         shards = text_chunks(texts, search.shard_bytes)
-        return pa.concat_arrays([_scan_shard(shard, read_items(), search.window_words) for shard in shards])
+        return pa.concat_arrays([_scan_shard(shard, read_windows()) for shard in shards])
 
     # The optimizer would repeat a deterministic function in every filter on its result.
     return F.arrow_udf(scan, FINDINGS).asNondeterministic()(text_or_empty())
 
 
-def _share_items(benchmark: DataFrame, broadcast_bytes: int) -> Callable[[], Iterable[pa.RecordBatch]]:
-    """A function with which any task can read the benchmark, block by block."""
+def _share_windows(benchmark: DataFrame, search: Search) -> Callable[[], Iterable[Windows]]:
+    """A function with which any task gets the benchmark's windows, block by block."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_or_empty().alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + 8)).first()[0] or 0
-    if size <= broadcast_bytes:
-        table = benchmark.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks())
-        return lambda: table.value.to_batches(ITEMS_AT_ONCE)
+    windows_of = partial(_windows_of, window_words=search.window_words)
+    if size <= search.broadcast_bytes:
+        blocks = items.toArrow().combine_chunks().to_batches(ITEMS_AT_ONCE)
+        shared = share(benchmark.sparkSession, list(map(windows_of, blocks)))
+        return lambda: shared.value
     paths = materialize(items.distinct()).inputFiles()
-    return lambda: (block for path in paths for block in pq.ParquetFile(path).iter_batches(ITEMS_AT_ONCE))
+    return lambda: (windows_of(block) for path in paths for block in pq.ParquetFile(path).iter_batches(ITEMS_AT_ONCE))
+
+
+def _windows_of(items: pa.RecordBatch, window_words: int) -> Windows:
+    words = _split_words(items["text"])
+    coded, n_words = words.values.dictionary_encode(), np.bincount(words.owners, minlength=len(items))
+    starts = ranges(np.cumsum(n_words) - n_words, np.maximum(n_words - window_words + 1, n_words > 0)).astype(np.int32)
+    owners, half = words.owners[starts].astype(np.int32), (window_words + 1) // 2
+    lengths = np.minimum(n_words, window_words).astype(np.int32)[owners]
+    is_full = lengths == window_words
+    own_anchors = np.where(is_full, starts + -starts % half, starts)
+    anchor_starts, firsts, anchors = np.unique(own_anchors, return_index=True, return_inverse=True)
+    return Windows(
+        vocabulary=coded.dictionary,
+        codes=coded.indices.to_numpy(),
+        starts=starts,
+        lengths=lengths,
+        item_ids=pa.DictionaryArray.from_arrays(owners, items["item_id"]),
+        anchors=anchors.astype(np.int32),
+        anchor_starts=anchor_starts,
+        anchor_lengths=np.where(is_full, half, lengths)[firsts],
+    )
 
 
 def _split_words(texts: pa.Array) -> Words:
@@ -110,7 +153,7 @@ def _split_words(texts: pa.Array) -> Words:
     return Words(pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), owners, starts - text_starts[owners])
 
 
-def _scan_shard(texts: pa.Array, item_blocks: Iterable[pa.RecordBatch], window_words: int) -> pa.StructArray:
+def _scan_shard(texts: pa.Array, benchmark: Iterable[Windows]) -> pa.StructArray:
     words = _split_words(texts)
     coded, n_words = words.values.dictionary_encode(), np.bincount(words.owners, minlength=len(texts))
     # Each document ends in a symbol of its own, so that no phrase runs from one into the next.
@@ -120,12 +163,12 @@ def _scan_shard(texts: pa.Array, item_blocks: Iterable[pa.RecordBatch], window_w
 
     is_hit = np.zeros(len(words.owners), bool)
     item_ids: list[set[str | None]] = [set() for _ in range(len(texts))]
-    for items in item_blocks:
-        phrases = _occurring_windows(index, coded.dictionary, items, window_words)
+    for windows in benchmark:
+        phrases = _occurring_windows(index, coded.dictionary, windows)
         first_rows, counts, lengths = np.array(list(phrases), np.int64).reshape(-1, 3).T
         positions, phrase = index.locate(ranges(first_rows, counts)), np.repeat(np.arange(len(phrases)), counts)
         documents = np.searchsorted(document_ends, positions, side="right")
-        for word in range(window_words):
+        for word in range(lengths.max(initial=0)):
             is_hit[(positions - documents)[lengths[phrase] > word] + word] = True
         owners = list(phrases.values())
         for pair in np.unique(phrase * len(texts) + documents).tolist():
@@ -142,20 +185,16 @@ def _scan_shard(texts: pa.Array, item_blocks: Iterable[pa.RecordBatch], window_w
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _occurring_windows(
-    index: FMIndex, vocabulary: pa.Array, items: pa.RecordBatch, window_words: int
-) -> dict[tuple[int, int, int], set[str | None]]:
+def _occurring_windows(index: FMIndex, vocabulary: pa.Array, windows: Windows) -> dict[tuple, set[str | None]]:
     """The ids of the items behind each distinct window in the shard, by its first row, occurrences and length."""
-    words = _split_words(items["text"])
-    symbols = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
-    n_words = np.bincount(words.owners, minlength=len(items))
-    starts = ranges(np.cumsum(n_words) - n_words, np.maximum(n_words - window_words + 1, n_words > 0))
-    lengths = np.minimum(n_words, window_words)[words.owners[starts]]
-    low, high = index.search(symbols, starts, lengths)
-    ids, windows = items["item_id"].to_pylist(), {}
-    for *window, item in np.column_stack([low, high - low, lengths, words.owners[starts]])[low < high].tolist():
-        windows.setdefault(tuple(window), set()).add(ids[item])
-    return windows
+    symbols = pc.index_in(windows.vocabulary, vocabulary).fill_null(-1).to_numpy()[windows.codes]
+    low, high = index.search(symbols, windows.anchor_starts, windows.anchor_lengths)
+    possible = np.flatnonzero((low < high)[windows.anchors])
+    low, high = index.search(symbols, windows.starts[possible], windows.lengths[possible])
+    found, phrases = np.column_stack([low, high - low, windows.lengths[possible]])[low < high], {}
+    for phrase, item_id in zip(found.tolist(), windows.item_ids.take(possible[low < high]).to_pylist()):
+        phrases.setdefault(tuple(phrase), set()).add(item_id)
+    return phrases
 
 
 def _byte_spans(words: Words, is_hit: np.ndarray, n_texts: int) -> pa.ListArray:

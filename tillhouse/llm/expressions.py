@@ -44,3 +44,8 @@ def shingles(words: Column, length: int, each: Callable[[Column], Column] = lamb
 def row_key(*content: Column) -> Column:
     """A key that takes a result back to its document, even where `doc_id` is null or used twice."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty(), *content).alias("content"))
+
+
+def whole_row() -> Column:
+    """All columns as the struct `row`, in which they clash with nothing that an operator works with."""
+    return F.struct("*").alias("row")

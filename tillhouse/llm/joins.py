@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.expressions import whole_row
 from tillhouse.sizes import shuffle_tasks
 
 
@@ -23,5 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame, key: Column) -> DataFrame:
-    """Each row as `key` and a struct `row`, in which its columns can clash with nothing."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    """Each row as its `key` and the struct `row`."""
+    return docs.select(key.alias("key"), whole_row())
+
+
+def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns of the struct `row`, with results added or put in the place of those with their names."""
+    row = reduce(lambda fields, name: fields.withField(name, results[name]), results, F.col("row"))
+    return rows.select(row.alias("row")).select("row.*")

@@ -49,7 +49,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> DataFrame:
 
     Rows without a `lang` teach nothing, and copies count each time. Equally frequent n-grams rank by code points.
     """
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
     counts = texts.mapInArrow(_count_by_language, "lang string, gram long, n long").groupBy("lang", "gram").sum("n")
     # Spark keeps only each task's top rows per language before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))

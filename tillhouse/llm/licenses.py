@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import let, row_key, text_or_empty
-from tillhouse.llm.joins import keyed
+from tillhouse.llm.joins import keyed, unwrapped
 from tillhouse.llm.license_texts import known_texts
 from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.scratch import materialize
@@ -66,12 +66,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("license_id")).alias("licenses"), (F.min("place") == 0).alias("is_license"))
     )
-    row = (
-        F.col("row")
-        .withField("licenses", F.coalesce("licenses", F.array()))
-        .withField("is_license", F.coalesce("is_license", F.lit(False)))
-    )
-    return keyed(docs, row_key()).join(matches, "key", "left").select(row.alias("row")).select("row.*")
+    scanned = keyed(docs, row_key()).join(matches, "key", "left")
+    return unwrapped(scanned, licenses=F.nvl("licenses", F.array()), is_license=F.nvl("is_license", F.lit(False)))
 
 
 def _canonical_lines(text: Column) -> Column:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.expressions import whole_row
 from tillhouse.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -35,7 +36,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 4096, slack: float = 0.0005
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
+    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("id"), whole_row()))
     is_piece, unplaced = F.col("is_piece"), F.lit(None).cast("long").alias("sequence_id")
     state = stored.select(F.lit(True).alias("is_piece"), "id", F.col("row.length").cast("long").alias("size"))
     outcomes, opened = [state.select("*", unplaced)], 0
@@ -106,7 +107,8 @@ def _divide_gaps(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> Dat
     shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
     most = int(np.searchsorted(np.cumsum(_at_least(gaps)[longest::longest]), waiting.sum())) + 1
     parts = F.greatest(F.lit(1), F.least(F.floor(F.col("size") / longest), F.lit(most))).cast("int")
-    sizes = F.array_append(F.array_repeat(F.lit(longest).cast("long"), parts - 1), F.col("size") - (parts - 1) * longest)
+    rest = F.col("size") - (parts - 1) * longest
+    sizes = F.array_append(F.array_repeat(F.lit(longest).cast("long"), parts - 1), rest)
     return state.where(F.col("size") >= shortest).withColumn("size", F.explode(sizes))
 
 
@@ -118,9 +120,9 @@ def _sweep(entries: DataFrame) -> DataFrame:
     and each occurs at most twice per size, however many pieces are equally long.
     """
     order = F.desc("size"), "is_piece", "id"
-    ranked = materialize(
-        entries.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("rank", F.monotonically_increasing_id())
-    ).withColumn("part", F.shiftright("rank", ROW_BITS))
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranked = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
+    ranked = ranked.withColumn("part", F.shiftright("rank", ROW_BITS))
 
     run = ["part", "size", "is_piece"]
     # There are at most two runs per size and one more per partition.

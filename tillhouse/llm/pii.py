@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import chunks
 from tillhouse.llm.expressions import row_key, text_or_empty
-from tillhouse.llm.joins import keyed, lookup
+from tillhouse.llm.joins import keyed, lookup, unwrapped
 from tillhouse.sources.scratch import materialize
 
 RULE_KINDS = ("email", "ip", "card", "phone")
@@ -67,16 +67,14 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     that is discovered in one place is marked wherever it occurs. Null and empty texts have no spans. However often a
     value or a document is repeated, it counts once for a pattern.
     """
-    rows = _with_spans(docs, bootstrap)
-    return rows.select(F.col("row").withField("spans", F.coalesce("spans", F.array())).alias("row")).select("row.*")
+    return unwrapped(_with_spans(docs, bootstrap), spans=F.coalesce("spans", F.array()))
 
 
 def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace every span by its kind, as in `[EMAIL]`. Overlapping spans become one. Other texts stay as they are."""
-    rows = _with_spans(docs, bootstrap)
     marked = F.when(F.col("spans").isNotNull(), text_or_empty("row.text"))
     text = F.coalesce(F.arrow_udf(_mask_texts, "string")(marked, "spans"), "row.text")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return unwrapped(_with_spans(docs, bootstrap), text=text)
 
 
 def rule_spans(text: str) -> Iterator[tuple[int, int, str]]:

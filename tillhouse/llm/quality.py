@@ -47,7 +47,8 @@ class Fences(NamedTuple):
     """How thresholds are learned.
 
     A fence lies `width` interquartile distances beyond the quartiles of the document's group. A group with fewer
-    than `min_texts` texts is merged with those that differ only in the last of `groups`, and so on.
+    than `min_texts` texts is merged with those that differ only in the last of `groups`, and so on. A whole
+    corpus with fewer has no fences.
     """
 
     groups: Sequence[str] = ("lang", "source")
@@ -140,9 +141,8 @@ def _quartiles(measured: DataFrame, min_texts: int) -> DataFrame:
     sizes = measured.groupBy("groups").count()
     choices = sizes.select(F.col("groups")[0].alias("group"), "count", F.posexplode("groups").alias("depth", "wider"))
     narrowest = F.min_by("quartiles", F.when(F.col("quartiles").isNotNull(), F.col("depth")))
-    return materialize(
-        lookup(choices, learned, "wider").groupBy("group").agg(F.max("count").alias("uses"), narrowest.alias("quartiles"))
-    )
+    chosen = lookup(choices, learned, "wider").groupBy("group")
+    return materialize(chosen.agg(F.max("count").alias("uses"), narrowest.alias("quartiles")))
 
 
 def _is_outlier(name: str, width: float) -> Column:

@@ -85,13 +85,18 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
 windows AS (
-    SELECT item_id, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase FROM items WHERE n > 0
+    SELECT item_id, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    FROM items WHERE n > 0
 ),
-phrases AS (
-    SELECT doc_id, unnest([{{'start': i, 'phrase': words[i : i + n - 1]}} FOR i IN range(1, len(words) - n + 2)], max_depth := 2)
-    FROM texts, (SELECT DISTINCT n FROM windows)
+places AS (SELECT doc_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS rest
+    FROM places
 ),
-hits AS (SELECT doc_id, item_id::TEXT AS item, unnest(range(start, start + n)) AS word FROM phrases JOIN windows USING (phrase))
+hits AS (
+    SELECT doc_id, item_id::TEXT AS item, unnest(range(start, start + n)) AS word
+    FROM (SELECT *, rest[:n] AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)) JOIN windows USING (phrase, n)
+)
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

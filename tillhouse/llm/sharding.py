@@ -18,17 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.expressions import whole_row
 from tillhouse.sources.scratch import materialize
 
 
-def assign_shards(docs: DataFrame, n_shards: int, summary_rows: int = 16_384) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, cells_per_shard: int = 256) -> DataFrame:
     """Add `size` (a text's UTF-8 bytes plus one), `shard` and `slot`, a row's place in its shard from 0.
 
     Null and empty texts form one group. Rows of a group take slots in the order of `doc_id`, and a repeated row takes
     one each time. The last shards stay empty if fewer suffice, as when one group is a large share of all bytes. All
     columns of `docs` are carried along; `shard_by_size` lets you leave the text behind.
     """
-    return shard_by_size(measure_texts(docs), n_shards, summary_rows).drop("text_digest")
+    return shard_by_size(measure_texts(docs), n_shards, cells_per_shard).drop("text_digest")
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -37,18 +38,23 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"size": F.length(text).cast("long") + 1, "text_digest": F.unhex(F.sha2(text, 256))})
 
 
-def shard_by_size(rows: DataFrame, n_shards: int, summary_rows: int = 16_384) -> DataFrame:
-    """Add `shard` and `slot` to the result of `measure_texts`. A step of the search collects about `summary_rows`."""
+def shard_by_size(rows: DataFrame, n_shards: int, cells_per_shard: int = 256) -> DataFrame:
+    """Add `shard` and `slot` to the result of `measure_texts`.
+
+    Each refinement of the summary collects `cells_per_shard` rows per shard. The cuts do not depend on it.
+    """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    laid = _lay_out(rows.drop("shard", "slot").select("text_digest", "doc_id", "size", F.struct("*").alias("row")))
+    arrival = F.monotonically_increasing_id().alias("arrival")
+    stored = materialize(rows.drop("shard", "slot").select(arrival, "text_digest", "doc_id", "size", whole_row()))
+    laid = _lay_out(stored.drop("row"))
     groups = materialize(laid.groupBy("text_digest").agg(F.min("start").alias("start"), F.sum("size").alias("size")))
-    cuts = _minimax_cuts(groups, n_shards, summary_rows)
+    cuts = _minimax_cuts(groups, n_shards, n_shards * cells_per_shard)
 
     sharded = laid.withColumn("shard", _count_up_to(F.col("start"), cuts[:-1]))
     firsts = sharded.groupBy("shard").agg(F.min("number").alias("first"))
-    slotted = sharded.join(F.broadcast(firsts), "shard")
-    return slotted.select("row.*", "shard", (F.col("number") - F.col("first")).alias("slot"))
+    places = sharded.join(F.broadcast(firsts), "shard").selectExpr("arrival", "shard", "number - first AS slot")
+    return stored.join(places.hint("shuffle_hash"), "arrival").select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -60,9 +66,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _lay_out(rows: DataFrame) -> DataFrame:
     """Add each row's `number` and the bytes before it, `start`. A large group is spread over many blocks."""
     order = "text_digest", "doc_id", "arrival"
-    # Stored first, so that the range partitioner's sampling does not hash every text a second time.
-    arrived = materialize(rows.withColumn("arrival", F.monotonically_increasing_id()))
-    blocks = materialize(arrived.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    blocks = materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
     # This window is over one row per block.
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = blocks.groupBy("block").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).select(
@@ -73,7 +77,7 @@ def _lay_out(rows: DataFrame) -> DataFrame:
         blocks.join(F.broadcast(bases), "block").select(
             "text_digest",
             "size",
-            "row",
+            "arrival",
             (F.col("n_before") + F.row_number().over(within) - 1).alias("number"),
             (F.col("bytes_before") + F.sum("size").over(within) - F.col("size")).alias("start"),
         )
@@ -114,8 +118,9 @@ def _summarize(groups: DataFrame, edges: Sequence[int], cells: int) -> dict[int,
         .where(passed % 2 == 1)
         .groupBy(passed, F.floor((F.col("start") - low) / (high - low) * cells))
         .agg(F.min("start").alias("first"), F.max("start").alias("last"), F.count("*").alias("n"))
+        .collect()
     )
-    return {start: atomic for cell in found.collect() for start, atomic in ((cell.first, cell.n <= 2), (cell.last, True))}
+    return {cell.first: cell.n <= 2 for cell in found} | {cell.last: True for cell in found}
 
 
 def _numbers(values: Sequence[int]) -> Column:

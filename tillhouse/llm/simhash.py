@@ -47,10 +47,12 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     """Each row's `key` and `fingerprint`, and the key of its group's `leader`. Copies are searched for once."""
     rows = materialize(_fingerprints(docs, shingle_words))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("uses")))
+    first, uses = F.min(precedence).alias("first"), F.count("*").alias("uses")
+    distinct = materialize(rows.groupBy("fingerprint").agg(first, uses))
     roots = connected_components(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = materialize(rooted.groupBy("root").agg(F.min("first")["key"].alias("leader"), F.count("*").alias("uses")))
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
+    leaders = materialize(rooted.groupBy("root").agg(F.min("first")["key"].alias("leader"), uses))
     led = materialize(lookup(rooted.drop("first"), leaders, "root").drop("root"))
     return lookup(rows, led, "fingerprint")
 

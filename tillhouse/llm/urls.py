@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import lower_ascii, text_or_empty
-from tillhouse.llm.joins import lookup
+from tillhouse.llm.expressions import lower_ascii, text_or_empty, whole_row
+from tillhouse.llm.joins import lookup, unwrapped
 from tillhouse.sources.scratch import materialize
 
 # The groups are the host, the path and the query.
@@ -61,40 +61,38 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), F.nullif(F.array_join(meant, "&"), F.lit(""))))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), size: BloomSize = BloomSize()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), size: BloomSize = BloomSize()
+) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` and the `verdict` to rows with a `url`. `listed` has a `url` too.
 
     The longest fitting rule wins, and of equally long ones the first. A URL that is null or has no `://` has an empty
     host and path and is allowed; on the list it is ignored, as are repeats.
     """
-    entries = materialize(listed.select(canonical_url(text_or_empty("url")).alias("canonical")).dropna().distinct())
-    n_blocks = min(size.max_blocks, max(1, math.ceil(entries.count() * size.bits_per_url / (64 * BLOCK_WORDS))))
-    block = F.pmod(F.xxhash64("canonical"), F.lit(n_blocks)).alias("block")
-    bits = {f"word_{word}": _bit(word) for word in range(BLOCK_WORDS)}
-    bloom = materialize(entries.groupBy(block).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items())))
-
     url = text_or_empty("url")
-    parsed = pages.select(F.struct("*").alias("row"), url.alias("url"), _host(url).alias("host"), _path(url).alias("path"))
+    entries = materialize(listed.select(canonical_url(url).alias("canonical")).dropna().distinct())
+    parsed = pages.select(whole_row(), url.alias("url"), _host(url).alias("host"), _path(url).alias("path"))
     ruled = parsed.withColumn("ruling", _ruling(rules))
-    probes = ruled.withColumn("canonical", F.when(F.col("ruling").isNull(), canonical_url(F.col("url"))))
-    all_set = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
-    possible = F.coalesce(F.col("canonical").isNotNull() & all_set, F.lit(False))
-    probed = probes.withColumn("block", block).join(F.broadcast(bloom), "block", "left")
+    canonical = F.when(F.col("ruling").isNull(), canonical_url(F.col("url")))
+    probed = _probe(ruled.withColumn("canonical", canonical), entries, size)
 
-    suspects = probed.where(possible).select(*probes.columns)
+    suspects, cleared = probed.where("possible"), probed.where("NOT possible")
     asked = suspects.groupBy("canonical").agg(F.count("*").alias("uses"))
     answers = asked.join(entries.withColumn("is_listed", F.lit(True)).hint("shuffle_hash"), "canonical", "left")
-    cleared = probed.where(~possible).select(*probes.columns)
     judged = lookup(suspects, materialize(answers), "canonical").unionByName(cleared, allowMissingColumns=True)
+    verdict = F.coalesce("ruling.verdict", F.when(F.col("is_listed"), "block").otherwise("allow"))
+    return unwrapped(judged, host=F.col("host"), path=F.col("path"), rule=F.col("ruling.rule"), verdict=verdict)
 
-    results = {
-        "host": F.col("host"),
-        "path": F.col("path"),
-        "rule": F.col("ruling.rule"),
-        "verdict": F.coalesce("ruling.verdict", F.when(F.col("is_listed"), "block").otherwise("allow")),
-    }
-    row = reduce(lambda fields, name: fields.withField(name, results[name]), results, F.col("row"))
-    return judged.select(row.alias("row")).select("row.*")
+
+def _probe(rows: DataFrame, entries: DataFrame, size: BloomSize) -> DataFrame:
+    """Build the filter from the entries, and add `possible`: false where a row's `canonical` is surely not listed."""
+    n_blocks = min(size.max_blocks, max(1, math.ceil(entries.count() * size.bits_per_url / (64 * BLOCK_WORDS))))
+    block = F.pmod(F.xxhash64("canonical"), F.lit(n_blocks)).alias("block")
+    bits = {f"word_{word}": _bit(word) for word in range(BLOCK_WORDS)}
+    bloom = materialize(entries.groupBy(block).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items())))
+    all_set = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
+    possible = F.coalesce(F.col("canonical").isNotNull() & all_set, F.lit(False)).alias("possible")
+    return rows.withColumn("block", block).join(F.broadcast(bloom), "block", "left").select(*rows.columns, possible)
 
 
 def _host(url: Column) -> Column:

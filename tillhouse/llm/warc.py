@@ -21,11 +21,13 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.llm.arrays import chunks
 from tillhouse.llm.expressions import text_or_empty
 from tillhouse.llm.joins import lookup
 from tillhouse.sizes import shuffle_tasks
@@ -36,14 +38,14 @@ from tillhouse.sources.scratch import materialize
 MIN_REVISIT_BYTES = 100
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+FILE_INFO = b"software: tillhouse\r\nformat: WARC File Format 1.1\r\n"
 NO_URL = "about:blank"
 GZIP_LEVEL = 3
 
-# Records that lie closer together than this are fetched in one read, up to that size.
+# Records that lie closer together than this are fetched in one read, up to that size and number.
 MAX_GAP_BYTES = 2**16
 MAX_READ_BYTES = 4 * 2**20
-
-ROWS_AT_ONCE = 512
+MAX_READ_RECORDS = 512
 
 INDEX = pa.schema({
     "page_id": pa.int64(),
@@ -80,9 +82,9 @@ class Archive:
         revisit it. Rows that tie for that are all responses, and a null id comes last. Null HTML is an empty payload.
         Each attempt of a task writes files under new names, and Spark commits the index rows of just one attempt.
         """
-        payloads = pages.select(
-            F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").cast("binary").alias("payload")
-        ).withColumn("payload_digest", F.sha2("payload", 256))
+        payload = text_or_empty("html").cast("binary").alias("payload")
+        payloads = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
+        payloads = payloads.withColumn("payload_digest", F.sha2("payload", 256))
         first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url"))
         original = F.when(F.max(F.length("payload")) >= MIN_REVISIT_BYTES, first)
         repeated = payloads.groupBy("payload_digest").agg(original.alias("original"), F.count("*").alias("uses"))
@@ -123,7 +125,11 @@ class Archive:
 
 def _write_files(uri: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a task's rows as one file, which gets its final name when it is complete."""
-    blocks = (batch[at : at + ROWS_AT_ONCE].to_pylist() for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
+    blocks = (
+        batch[rows].to_pylist()
+        for batch in batches
+        for rows in chunks(pc.binary_length(batch["payload"]).to_numpy(), MAX_READ_BYTES)
+    )
     if not (pages := next(blocks, None)):
         return
     system, folder = pyarrow.fs.FileSystem.from_uri(uri)
@@ -131,7 +137,7 @@ def _write_files(uri: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iter
     name = f"pages-{uuid.uuid4().hex}.warc.gz"
     with system.open_output_stream(f"{folder}/{name}.open", compression=None) as file:
         about = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
-        offset = file.write(_record("warcinfo", date, about, b"software: tillhouse\r\nformat: WARC File Format 1.1\r\n"))
+        offset = file.write(_record("warcinfo", date, about, FILE_INFO))
         while pages:
             for page in pages:
                 is_revisit = page["original"] is not None and page["original"]["page_id"] != page["page_id"]
@@ -190,7 +196,7 @@ def coalesce_ranges(entries: Iterator[dict]) -> Iterator[list[dict]]:
         if group and (
             entry["offset"] - _end(group[-1]) > MAX_GAP_BYTES
             or _end(entry) - group[0]["offset"] > MAX_READ_BYTES
-            or len(group) == ROWS_AT_ONCE
+            or len(group) == MAX_READ_RECORDS
         ):
             yield group
             group = []
