@@ -7,6 +7,9 @@ not decide whether a document stays.
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,11 @@ from tillhouse.llm.quality import keep_good_documents
 from tillhouse.llm.queries import SEQUENCE_TOKENS, training_pieces
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tables import DOCUMENT_COLUMNS, read_table
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import scratch_folder, temporary_results
+from tillhouse.sources.table import Storage, Table
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +62,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result as Parquet in the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written as Parquet, and read again by the next stage.
+
+    The results are tables under `work`, by default in a new scratch folder. A stage whose table is there already is
+    skipped, so a run that was stopped goes on where it was.
+    """
+    docs, work = read_table(spark, sf_dir, "documents"), work or scratch_folder(spark)
+    for name, stage in STAGES:
+        result = Table(spark, f"{work}/{name}", Storage(codec="zstd"))
+        if not result.exists():
+            with temporary_results(spark):
+                log.info("%s gave %d rows", name, result.recreate(stage(spark, docs, sf_dir)).notes["rows_written"])
+        docs = result.read()
     return docs
 
 
@@ -71,3 +86,18 @@ def _recount(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` up to date where a stage has changed the length of the text."""
     n_chars = F.when(F.length("text") != F.col("length_before"), F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work", help="folder for the result of each stage")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), args.folder, args.work)
+
+
+if __name__ == "__main__":
+    main()
