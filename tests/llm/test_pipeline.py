@@ -9,6 +9,8 @@ from tests.comparison import assert_same_rows
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
 from tests.llm.test_packing import count_valid_sequences, expected_pieces, tokenizer_file
+from tests.shop import crash_before_publishing
+from tillhouse.sources.table import Table
 
 PASSAGE = prose(100, 15)
 CLEAN = [document(seed, prose(seed, 2_000 if seed == 0 else 80)) for seed in range(40)]
@@ -45,6 +47,9 @@ def test_a_stage_that_changes_a_text_recounts_only_that_one(spark, folder, stage
     assert_same_rows(stage(spark, corpus.table(spark, [before, *others]), folder), [after, *others])
 
 
-def test_no_documents_pass_through_every_stage(spark, folder):
+def test_an_empty_corpus_passes_every_stage_and_a_stopped_run_goes_on(spark, folder):
     corpus.table(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).count() == 0
+    with pytest.raises(OSError), crash_before_publishing(f"{folder}/work/pii"):
+        corpus_pipeline.run(spark, folder, f"{folder}/work")
+    assert corpus_pipeline.run(spark, folder, f"{folder}/work").count() == 0
+    assert [Table(spark, f"{folder}/work/{name}").version().number for name, _ in corpus_pipeline.STAGES] == [1] * 5
