@@ -46,7 +46,7 @@ def test_a_named_table_is_kept_from_exports_with_older_headers(spark, run, tmp_p
     assert run("named-table", "shop.by_name", "truncate") == ""
     for step in ("create", "load", "widen", "widen"):
         run("named-table", "shop.by_name", step, "--source", source, "--path", tmp_path / "sales")
-    assert "|12          |10       |5           |5400.00|" in run("named-table", "shop.by_name", "append", "--source", source)
+    assert "|12|10|5|5400.00|" in run("named-table", "shop.by_name", "append", "--source", source).replace(" ", "")
     run("append-sample", source, tmp_path / "sales", "--fraction", 1)
     assert spark.table("shop.by_name").count() == 15
     assert json.loads(run("load-layout", source, tmp_path, "--layout", "normalized"))["layout"] == "normalized"

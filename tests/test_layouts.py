@@ -47,8 +47,8 @@ def test_a_reload_switches_all_tables_at_once(spark, source, tmp_path):
 
 def test_every_layout_reports_its_own_loads(spark, odd_folder):
     sql = f"""WITH {VERSIONS_CTE}, loads AS (
-                  SELECT 'full' AS load_type, (SELECT count(*) / 5e6 FROM sale_facts) AS scale_gb, count(*) AS rows_loaded,
-                         count(*) AS table_rows, sum(amount) AS table_revenue FROM loaded
+                  SELECT 'full' AS load_type, (SELECT count(*) / 5e6 FROM sale_facts) AS scale_gb,
+                         count(*) AS rows_loaded, count(*) AS table_rows, sum(amount) AS table_revenue FROM loaded
                   UNION ALL SELECT 'incremental', NULL, count(update_id), count(*), sum(amount) FROM versions)
               SELECT unnest({list(layouts.LAYOUTS)}) AS layout, * FROM loads"""
     report = queries.layout_load_report(spark, odd_folder)

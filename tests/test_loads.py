@@ -103,7 +103,8 @@ def test_recovered_sales_enter_the_table_once(spark, table, tmp_path):
     source, stored = shop.source(spark, [*shop.SALE_ROWS, (8, 99, 77, 1827, 1, "1.00")]), str(tmp_path / "dimensions")
     loads.full_load(source, table.path)
     recovery.store_dimensions(spark, source.dimensions, stored)
-    earlier, body = set(table.read().inputFiles()), "customer_id,full_name,city\n99,First,\n99,Late,Eastport\n1,Renamed,"
+    earlier = set(table.read().inputFiles())
+    body = "customer_id,full_name,city\n99,First,\n99,Late,Eastport\n1,Renamed,"
     exports = parse_bodies(inline_table(spark, [(1, "customers", body)], INPUTS["csv_files"]))
 
     def recover():

@@ -81,14 +81,14 @@ def test_scrape_gaps(rows):
 
 def test_cpu_mode_shares(rows):
     counts = {"idle": (100.0, 106.0, 109.0), "user": (50.0, 52.0, 1.0)}
-    samples = [(CPU, "rig", "0", mode, at(10 * n + 10), value) for mode in counts for n, value in enumerate(counts[mode])]
+    samples = [(CPU, "rig", "0", mode, at(10 * n), value) for mode in counts for n, value in enumerate(counts[mode], 1)]
     shares = cpu.mode_shares(rows("metric_samples", *samples))
     assert_same_rows(shares.select(shares.columns[-3:]), [("idle", 9.0, 0.75), ("user", 3.0, 0.25)])
 
 
 def test_load_regressions_and_concurrent_loads(rows):
     spans = [(0, 10.0), (5, 20.0), (10, 22.5), (40, 31.0)]
-    runs = rows("load_runs", *((n, "rig", at(start), "full", "star", 1, sec, 1) for n, (start, sec) in enumerate(spans)))
+    runs = rows("load_runs", *((n, "rig", at(t), "full", "star", 1, sec, 1) for n, (t, sec) in enumerate(spans)))
     expected = [(0, 0, None, None, False), (1, 1, 10.0, 2.0, True), (2, 2, 15.0, 1.5, False), (3, 3, 20.0, 1.55, True)]
     assert_same_rows(load_times.load_regressions(runs), expected)
     assert_same_rows(load_times.concurrent_loads(runs).drop("instance"), [(0, 0), (1, 1), (2, 1), (3, 0)])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests import odd_inputs
+from tests import odd_inputs, shop
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.shop import at, crash_before_publishing, priced
 from tillhouse.plans import maintenance
@@ -126,7 +126,7 @@ def test_a_merging_stream_opens_only_the_months_of_its_sales(spark, source, feed
     deliver(1, 1, at(10), 1, 1, 1, 1858, 1, "1.00")
     assert deliver(2, 1, at(20), 1, 1, 1, 2922, 1, "2.00") == [(2020, 2), (2023, 2)]
     # Another job adds a sale that the index does not know.
-    append_sales(source._replace(sales=source.sales.limit(1).withColumn("sale_id", F.lit(50).cast("long"))), table.path, 1)
+    append_sales(shop.source(spark, [(50, 1, 1, 790, 1, "9.00")]), table.path, update_ts=1)
     deliver(3, 1, at(30), 50, 1, 1, 1827, 1, "3.00")
     assert_same_rows(table.read().where("sale_id IN (1, 50)").select("sale_id", "amount"), [(1, 2), (50, 3)])
 

@@ -29,13 +29,12 @@ def layout_significance(runs: DataFrame) -> DataFrame:
     counts = materialize(values.where(F.col("value").isNotNull()).groupBy(*_SAMPLE, "layout", "value").count())
     rivals = materialize(counts.select(*_SAMPLE, F.col("layout").alias("rival")).distinct())
 
-    is_first = F.col("layout") < F.col("rival")
     pair = F.least("layout", "rival").alias("layout_a"), F.greatest("layout", "rival").alias("layout_b")
     tied = materialize(
         counts.join(broadcast_if_small(rivals), _SAMPLE)
         .where(F.col("layout") != F.col("rival"))
         .groupBy(*_SAMPLE, *pair, "value")
-        .agg(*(F.sum(F.col("count") * own.cast("int")).alias(name) for name, own in (("a", is_first), ("b", ~is_first))))
+        .agg(F.expr("sum(if(layout < rival, count, 0)) AS a"), F.expr("sum(if(layout > rival, count, 0)) AS b"))
     )
     ranked = Sequences(_PAIR, ["value"]).calculate(
         tied, lambda rows, by_value: by_value.with_running(rows, "b_below", F.sum, F.col("b"))
@@ -51,6 +50,7 @@ def layout_significance(runs: DataFrame) -> DataFrame:
     )
     a, b = F.col("runs_a").cast("double"), F.col("runs_b").cast("double")
     n, share = a + b, F.col("wins") / (a * b)
-    z = F.when(F.col("distinct_values") > 1, (share - 0.5) * F.sqrt(12 * a * b / (n + 1 - F.col("ties") / (n * (n - 1)))))
-    differs = F.coalesce(F.abs(z) > CRITICAL_Z, F.lit(False))
-    return totals.select(*_PAIR, "runs_a", "runs_b", share.alias("share_greater"), z.alias("z"), differs.alias("differs"))
+    spread = n + 1 - F.col("ties") / (n * (n - 1))
+    z = F.when(F.col("distinct_values") > 1, (share - 0.5) * F.sqrt(12 * a * b / spread))
+    results = {"share_greater": share, "z": z, "differs": F.coalesce(F.abs(z) > CRITICAL_Z, F.lit(False))}
+    return totals.withColumns(results).select(*_PAIR, "runs_a", "runs_b", *results)

@@ -83,10 +83,12 @@ def merge_screened(
 
     touched = partitions_of(changes.select(F.inline("held_partitions")), partition_by)
     before, rejected = table.read_partitions(touched), arrivals.where(~is_accepted)
+    # Ids rise along the feed, so this skips the files of updates that were rejected long ago.
+    recent = table.rejected().where(F.col("update_id") >= rejected.agg(F.min("update_id")).scalar())
     rows = [
         IdSet(ids_of(changes)).drop(before),
         changes.where("wins").select(*accepted.columns, "is_new"),
-        rejected.join(table.rejected().select("update_id"), "update_id", "left_anti"),
+        rejected.join(recent.select("update_id"), "update_id", "left_anti"),
     ]
     if not is_unique:
         rows.append(newest_versions(IdSet(ids_of(changes.where("NOT wins"))).keep(before), order=_recency()))

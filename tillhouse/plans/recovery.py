@@ -36,7 +36,8 @@ def recover_sales(wide: Table, dimension_folder: str, parsed: DataFrame) -> Data
     spark = wide.spark
     with temporary_results(spark):
         lines = materialize(parsed, "dataset")
-        jobs = [partial(_add_new_ids, Table(spark, f"{dimension_folder}/{name}"), lines, name) for name in DIMENSION_IDS]
+        tables = {name: Table(spark, f"{dimension_folder}/{name}") for name in DIMENSION_IDS}
+        jobs = [partial(_add_new_ids, table, lines, name) for name, table in tables.items()]
         dimensions = Dimensions(*concurrently(spark, jobs))
 
     screened = materialize(screen_sales(wide.rejected().drop(*ATTRIBUTE_COLUMNS, REJECTION), dimensions))

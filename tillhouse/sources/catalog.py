@@ -38,8 +38,9 @@ def require_free(spark: SparkSession, name: str) -> None:
     """Refuse a name that is malformed, or that belongs to a table or view which this library did not make."""
     if not re.fullmatch(r"\w+\.\w+", name):
         raise TableError(f"Expected a name of the form database.table, got {name!r}.")
-    if spark.catalog.tableExists(name) and path_of(spark, name) is None:
-        raise TableError(f"{name} belongs to another table, which is left as it is.")
+    for each in (name, _stored_name(name, 0), _stored_name(name, 1)):
+        if spark.catalog.tableExists(each) and path_of(spark, each) is None:
+            raise TableError(f"{each} belongs to another table, which is left as it is.")
 
 
 def is_free_for(spark: SparkSession, name: str, path: str) -> bool:
@@ -56,20 +57,24 @@ def path_of(spark: SparkSession, name: str) -> str | None:
 
 def point_name_at(spark: SparkSession, name: str, entry: Entry) -> None:
     """Make `database.table` show a version. The database is created if it is absent."""
-    location, stored = files.qualified(spark, entry.path), f"{name}__files_{entry.number % 2}"
+    location, stored = files.qualified(spark, entry.path), _stored_name(name, entry.number)
     columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in entry.schema)
     partition_by = ", ".join(f"`{column}`" for column in entry.partition_by)
     shown = ", ".join(_shown_column(column, entry.defaults.get(column)) for column in entry.declared)
+    mark = f"TBLPROPERTIES ({_PATH_PROPERTY!r} = {location!r})"
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
     spark.sql(f"DROP TABLE IF EXISTS {stored}")
-    spark.sql(f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({partition_by}) LOCATION {location!r}")
-    if entry.folders:
-        spark.sql(f"ALTER TABLE {stored} ADD {' '.join(map(_partition_clause, entry.folders))}")
     spark.sql(
-        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({_PATH_PROPERTY!r} = {location!r}) "
-        f"AS SELECT {shown} FROM {stored}"
+        f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({partition_by}) LOCATION {location!r} {mark}"
     )
+    if entry.folders:
+        spark.sql(f"ALTER TABLE {stored} ADD {' '.join(map(_partition_clause, entry.folders))}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {mark} AS SELECT {shown} FROM {stored}")
+
+
+def _stored_name(name: str, number: int) -> str:
+    return f"{name}__files_{number % 2}"
 
 
 def _shown_column(name: str, default: Any) -> str:

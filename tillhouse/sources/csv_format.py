@@ -80,7 +80,8 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
         if any(names.count(name) != 1 for name in schema.names):
             raise SourceError(f"The header of {paths[0]} does not name each of {', '.join(schema.names)} once.")
         types = (schema[name].dataType if name in schema.names else StringType() for name in names)
-        return read_csv(spark, paths, StructType(list(map(StructField, header, types)))).toDF(*names).select(schema.names)
+        as_written = StructType(list(map(StructField, header, types)))
+        return read_csv(spark, paths, as_written).toDF(*names).select(schema.names)
 
     parts = [read(header, paths) for header, paths in paths_by_header.items()]
     return reduce(DataFrame.union, parts) if parts else read_csv(spark, [path], schema)
