@@ -6,11 +6,12 @@ import argparse
 import dataclasses
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.cli import asking, loading, measuring, streams
+from tillhouse.cli.commands import Argument, Command
 from tillhouse.errors import SourceError, TableError
 from tillhouse.session import build_session
 
@@ -22,14 +23,16 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+def build_parser(
+    program: str, description: str, members: Mapping[Command, Sequence[Argument]]
+) -> argparse.ArgumentParser:
+    """The parser of some commands, with the options that they all share."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
     parser.add_argument("--show", type=int, default=50, help="rows of a result to print (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function, arguments in COMMANDS.items():
+    for function, arguments in members.items():
         name = function.__name__.replace("_", "-")
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(command=function)
@@ -39,8 +42,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print its result."""
-    args = build_parser().parse_args(argv)
+    """Run one of the warehouse's commands."""
+    run(build_parser("tillhouse", __doc__, COMMANDS), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the command that the arguments name, and print its result."""
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:

@@ -25,11 +25,11 @@ from tillhouse.operators.frames import join_groups
 from tillhouse.operators.revenue import sale_totals
 from tillhouse.plans.appends import IncrementalReport, append_and_report
 from tillhouse.plans.loads import UNMATCHED, YEARLY, LoadReport, store_and_report
-from tillhouse.schemas import DIMENSION_IDS, SALE_COLUMNS, WIDE_COLUMNS
+from tillhouse.schemas import DIMENSION_IDS, WIDE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sizes import broadcast_if_small
 from tillhouse.sources.inputs import Dimensions, Source
-from tillhouse.sources.table import REJECTION, Record, Storage, Table
+from tillhouse.sources.table import REJECTION, Storage, Table
 
 LAYOUTS = ("star", "snowflake", "normalized")
 LOAD_TYPES = ("full", "incremental")

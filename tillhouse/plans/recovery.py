@@ -31,7 +31,8 @@ def recover_sales(wide: Table, dimension_folder: str, parsed: DataFrame) -> Data
 
     Returns every sale that waited, with the attributes known by now and whether it was `recovered`. Known ids keep
     their attributes, and the table's earlier files stay in place. A sale enters the table and leaves its rejected
-    rows in the same step, so a job that is stopped or repeated neither loses nor doubles one.
+    rows in the same step, so a job that is stopped or repeated neither loses nor doubles one. An update that a
+    merge had rejected is appended too, and competes with its sale's other versions in the next merge.
     """
     spark = wide.spark
     with temporary_results(spark):
