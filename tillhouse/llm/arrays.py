@@ -10,15 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def equal_runs(values: np.ndarray) -> list[slice]:
-    """The runs of equal neighbours."""
-    cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
-    return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]
+def run_edges(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours starts, and where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=values[:1] - 1)), len(values))
 
 
 def chunks(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into runs whose sizes add up to about `limit`. A larger item stays whole."""
-    return equal_runs((np.cumsum(sizes) - sizes) // limit)
+    return [slice(start, stop) for start, stop in pairwise(run_edges((np.cumsum(sizes) - sizes) // limit).tolist())]
 
 
 def text_chunks(texts: pa.Array, limit: int) -> Iterator[pa.Array]:

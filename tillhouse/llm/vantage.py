@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chunks, equal_runs, ranges
+from tillhouse.llm.arrays import chunks, ranges, run_edges
 from tillhouse.llm.sharing import share
 from tillhouse.sizes import shuffle_tasks
 
@@ -157,14 +157,14 @@ def _parcels(
     part = ((values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).view(np.int64) % parts[shard]
     address = (shard * parts.max() + part) * 128 + spent
     order = np.argsort(address)
-    starts = [run.start for run in equal_runs(address[order])]
-    first = order[starts]
+    edges = run_edges(address[order])
+    first = order[edges[:-1]]
     return pa.record_batch({
         "shard": shard[first],
         "part": part[first],
         "spent": spent[first].astype(np.int64),
         "copies": copies[shard[first]],
-        "fingerprints": pa.ListArray.from_arrays([*starts, len(order)], values[order].view(np.int64)),
+        "fingerprints": pa.ListArray.from_arrays(edges.astype(np.int32), values[order].view(np.int64)),
     })
 
 

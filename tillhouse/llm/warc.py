@@ -39,6 +39,7 @@ MIN_REVISIT_BYTES = 100
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_INFO = b"software: tillhouse\r\nformat: WARC File Format 1.1\r\n"
+PAYLOAD_TYPE = "text/html; charset=utf-8"
 NO_URL = "about:blank"
 GZIP_LEVEL = 3
 
@@ -103,9 +104,11 @@ class Archive:
         A revisit has a null `payload`, and the size and digest of the full one. A record whose payload does not have
         the digest in the index is an error.
         """
-        ordered = selection.select(*INDEX.names).repartitionByRange(shuffle_tasks(self.spark), "file", "offset")
+        # Many pages may resolve to one record. Their ids let a range end among them.
+        order = "file", "offset", "page_id"
+        ranges = selection.select(*INDEX.names).repartitionByRange(shuffle_tasks(self.spark), *order)
         read = partial(_read_files, self.uri)
-        return ordered.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(RECORDS))
+        return ranges.sortWithinPartitions(*order).mapInArrow(read, from_arrow_schema(RECORDS))
 
     def read_pages(self, selection: DataFrame) -> DataFrame:
         """The `page_id`, `url` and `html` of each given row of the index. Revisits are resolved in the index."""
@@ -156,7 +159,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
         "Content-Type": "application/http; msgtype=response",
     }
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])})
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": PAYLOAD_TYPE, "Content-Length": len(page["payload"])})
     if page["record_type"] == "response":
         return _record("response", date, headers, http + page["payload"])
     reference = {
