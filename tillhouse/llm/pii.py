@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.arrays import chunks
 from tillhouse.llm.expressions import row_key, text_or_empty
@@ -43,9 +44,9 @@ CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|[:=#]")
 CONTEXT_CHARACTERS = 60
 
 CHUNK_BYTES = 2**20
-MENTION = pa.struct({
-    "start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "value": pa.string(), "patterns": pa.list_(pa.string())
-})
+SPAN_FIELDS = {"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}
+SPANS = pa.list_(pa.struct(SPAN_FIELDS))
+MENTION = pa.struct(SPAN_FIELDS | {"value": pa.string(), "patterns": pa.list_(pa.string())})
 
 
 class Bootstrap(NamedTuple):
@@ -61,20 +62,20 @@ class Bootstrap(NamedTuple):
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """Add `spans`: structs of `kind`, `start` and `end` in code points, ordered by start and then as in `KINDS`.
+    """Add `spans`: structs of `start` and `end` in code points and `kind`, ordered by start and then as in `KINDS`.
 
     Spans of the rules may overlap each other. Those of the kind `identifier` are learned and overlap nothing; a value
     that is discovered in one place is marked wherever it occurs. Null and empty texts have no spans. However often a
     value or a document is repeated, it counts once for a pattern.
     """
-    return unwrapped(_with_spans(docs, bootstrap), spans=F.coalesce("spans", F.array()))
+    spans = F.arrow_udf(_list_spans, from_arrow_type(SPANS))(_suspect_text("row.text"), "learned")
+    return unwrapped(_with_learned_spans(docs, bootstrap), spans=spans)
 
 
 def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace every span by its kind, as in `[EMAIL]`. Overlapping spans become one. Other texts stay as they are."""
-    marked = F.when(F.col("spans").isNotNull(), text_or_empty("row.text"))
-    text = F.coalesce(F.arrow_udf(_mask_texts, "string")(marked, "spans"), "row.text")
-    return unwrapped(_with_spans(docs, bootstrap), text=text)
+    masked = F.arrow_udf(_mask_texts, "string")(_suspect_text("row.text"), "learned")
+    return unwrapped(_with_learned_spans(docs, bootstrap), text=F.coalesce(masked, "row.text"))
 
 
 def rule_spans(text: str) -> Iterator[tuple[int, int, str]]:
@@ -137,21 +138,22 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_struct_array(found.flatten()).append_column("key", keys)
 
 
-def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    texts = docs.select(row_key().alias("key"), text_or_empty().alias("text")).where(F.col("text").rlike("[0-9@]"))
+def _suspect_text(name: str) -> Column:
+    """A text, or null if it has neither a digit nor an @, so that Python need not see it."""
+    return F.when(F.col(name).rlike("[0-9@]"), text_or_empty(name))
+
+
+def _with_learned_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each `row` with its `learned` spans. The far more numerous spans of the rules are cheaper to find again."""
+    texts = docs.select(row_key().alias("key"), _suspect_text("text").alias("text")).where("text IS NOT NULL")
     schema = f"start long, end long, kind string, value string, patterns array<string>, key {dict(texts.dtypes)['key']}"
     # Only digests of the values are written to the scratch folder.
     mentions = materialize(texts.mapInArrow(_extract, schema).withColumn("instance", F.md5("value")).drop("value"))
 
-    kind = F.when(F.col("confidence") > 0, LEARNED_KIND).alias("kind")
     candidates = mentions.where(F.col("kind").isNull()).select("key", "start", "end", "instance")
-    learned = lookup(candidates, _score_instances(mentions, bootstrap).select("instance", "uses", kind), "instance")
-    found = mentions.unionByName(learned, allowMissingColumns=True).where(F.col("kind").isNotNull())
-
-    precedence = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence")
-    ordered = F.sort_array(F.collect_set(F.struct("start", precedence, "end", "kind")))
-    spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    return keyed(docs, row_key()).join(materialize(found.groupBy("key").agg(spans.alias("spans"))), "key", "left")
+    trusted = lookup(candidates, _score_instances(mentions, bootstrap), "instance").where(F.col("confidence") > 0)
+    learned = trusted.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("learned"))
+    return keyed(docs, row_key()).join(materialize(learned), "key", "left")
 
 
 def _score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -188,14 +190,24 @@ def _score_patterns(scored_edges: DataFrame, prior: float) -> DataFrame:
     return scored.select("pattern", "uses", "best.*")
 
 
-def _mask_texts(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    def mask(text: str, spans: list[dict]) -> str:
+def _all_spans(texts: pa.Array, learned: pa.Array) -> Iterator[tuple[str, list[tuple[int, int, str]]]]:
+    for text, places in zip(texts, learned):
+        text = text.as_py() or ""
+        spans = [*rule_spans(text), *((start, end, LEARNED_KIND) for start, end in places.as_py() or ())]
+        yield text, sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
+
+
+def _list_spans(texts: pa.Array, learned: pa.Array) -> pa.Array:
+    return pa.array([spans for _, spans in _all_spans(texts, learned)], SPANS)
+
+
+def _mask_texts(texts: pa.Array, learned: pa.Array) -> pa.Array:
+    def mask(text: str, spans: list[tuple[int, int, str]]) -> str:
         parts, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
+        for start, end, kind in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
         return "".join([*parts, text[done:]])
 
-    masked = [mask(text.as_py(), spans.as_py()) if text.is_valid else None for text, spans in zip(texts, span_lists)]
-    return pa.array(masked, pa.string())
+    return pa.array([mask(text, spans) if spans else None for text, spans in _all_spans(texts, learned)], pa.string())

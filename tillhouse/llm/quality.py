@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import WORD, let, row_key, shingles, text_or_empty, words_of
-from tillhouse.llm.joins import keyed, lookup
+from tillhouse.functions.text import evaluated_once
+from tillhouse.llm.expressions import WORD, let, shingles, text_or_empty, whole_row, words_of
+from tillhouse.llm.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -41,6 +42,7 @@ SIGNALS = {
     "capitals": Signal("n_capitals", "word_chars", 0.05),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.15),
 }
+_SKETCHED_COUNTS = sorted({name for signal in SIGNALS.values() for name in (signal.count, signal.per)})
 
 
 class Fences(NamedTuple):
@@ -60,33 +62,39 @@ def assess_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """Give each row `doc_id`, the `COUNTS`, `base_failed`, `kept`, and the `outliers` among its signals.
 
     `base_failed` marks texts that are useless anywhere: under ten words, null and empty ones among them, or over a
-    fifth of the words in repeated five-word windows. They do not shape the fences, and copies of a text shape them
-    once. A null language or source is a group like any other. A signal exactly on its fence passes.
+    fifth of the words in repeated five-word windows. Texts under ten words do not shape the fences, and copies shape
+    them once. A null language or source is a group like any other. A signal exactly on its fence passes.
     """
-    return _verdicts(docs, fences).select("key.doc_id", *COUNTS, "base_failed", "kept", "outliers")
+    measured = materialize(_measure(docs, fences.groups).withColumn("row", F.struct("row.doc_id")))
+    return _judge(measured, measured, fences).select("row.doc_id", *COUNTS, "base_failed", "kept", "outliers")
 
 
 def keep_good_documents(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
-    rejected = materialize(_verdicts(docs, fences).where(~F.col("kept")).select("key").distinct())
-    return keyed(docs, row_key(_group(fences.groups))).join(rejected, "key", "left_anti").select("row.*")
+    """The rows that `assess_quality` keeps, with all their columns.
+
+    A first scan takes only the counts behind the signals. A second judges each text where it is read, so the texts
+    are joined with one row per group and not with one per document.
+    """
+    signals = materialize(_measure(docs, fences.groups, _SKETCHED_COUNTS).drop("row"))
+    return _judge(_measure(docs, fences.groups), signals, fences).where("kept").select("row.*")
 
 
-def _verdicts(docs: DataFrame, fences: Fences) -> DataFrame:
-    measured = materialize(_measure(docs, fences.groups))
-    judged = lookup(measured.withColumn("group", F.col("groups")[0]), _quartiles(measured, fences.min_texts), "group")
+def _judge(measured: DataFrame, signals: DataFrame, fences: Fences) -> DataFrame:
+    judged = lookup(measured.withColumn("group", F.col("groups")[0]), _quartiles(signals, fences.min_texts), "group")
     outliers = F.array_compact(F.array(*(F.when(_is_outlier(name, fences.width), name) for name in SIGNALS)))
-    return judged.withColumn("outliers", outliers).withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    judged = judged.withColumns({"outliers": outliers, "base_failed": (F.col("n_words") < MIN_WORDS) | repetitive})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
 def _group(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.to_json(F.struct(F.lit(len(columns)), *columns)))
 
 
-def _measure(docs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The counts of each text, and the `groups` that it belongs to, from its own to the whole corpus."""
+def _measure(docs: DataFrame, groups: Sequence[str], names: Sequence[str] = COUNTS) -> DataFrame:
+    """Each `row` with some counts, a hash of its text, and its `groups`, from its own to the whole corpus."""
     nested = F.array(*(_group(groups[:depth]) for depth in range(len(groups), -1, -1)))
-    texts = docs.select(row_key(_group(groups)).alias("key"), nested.alias("groups"), text_or_empty().alias("text"))
+    texts = docs.select(whole_row(), nested.alias("groups"), text_or_empty().alias("text"))
     parsed = texts.withColumns({
         "words": words_of(F.col("text")),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
@@ -100,9 +108,9 @@ def _measure(docs: DataFrame, groups: Sequence[str]) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
-    measured = parsed.select("key", "groups", *(counts[name].cast("long").alias(name) for name in COUNTS))
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    wanted = evaluated_once(F.array(*(counts[name].cast("long") for name in names))).alias("counts")
+    counted = parsed.select("row", "groups", F.xxhash64("text").alias("content"), wanted)
+    return counted.withColumns({name: F.col("counts")[place] for place, name in enumerate(names)}).drop("counts")
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -118,9 +126,9 @@ def _repeated_words(windows: Column) -> Column:
         fresh = F.transform(places, lambda place, at: F.least(place - F.get(places, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    ordered = F.sort_array(F.transform(windows, lambda each, at: F.struct(each.alias("window"), at.alias("place"))))
+    placed = F.transform(windows, lambda each, at: F.named_struct(F.lit("window"), each, F.lit("place"), at))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_places), covered))
+    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_places), covered))
 
 
 def _ratio(name: str) -> Column:
@@ -129,7 +137,7 @@ def _ratio(name: str) -> Column:
 
 def _quartiles(measured: DataFrame, min_texts: int) -> DataFrame:
     """For each `group`, the `quartiles` of the narrowest group around it that has enough texts."""
-    texts = measured.where(~F.col("base_failed")).select("key.content", "groups", *COUNTS).distinct()
+    texts = measured.where(F.col("n_words") >= MIN_WORDS).select("content", "groups", *_SKETCHED_COUNTS).distinct()
     values = {"n_words": F.col("n_words")} | {name: _ratio(name) for name in SIGNALS}
     sketches = (F.percentile_approx(value, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name, value in values.items())
     learned = materialize(
