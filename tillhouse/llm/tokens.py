@@ -18,8 +18,8 @@ from tillhouse.llm.sharing import share
 TOKEN_ID = np.dtype("<u4")
 
 CHUNK_BYTES = 8 * 2**20
-NEW_WORD_BYTES = 2**14
-REMEMBERED_BYTES = 32 * 2**20
+NEW_WORD_BYTES = 2**11
+REMEMBERED_BYTES = 56 * 2**20
 
 
 class TextEncoder:
@@ -48,19 +48,31 @@ class WordEncoder:
         """The ids of each text."""
         if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self.words)
-        coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        new_ids = map(self._encode_words, text_chunks(coded.dictionary[known:], NEW_WORD_BYTES))
-        self.words, self.ids = coded.dictionary, pa.concat_arrays([self.ids, *new_ids])
-        by_text = pa.ListArray.from_arrays(split.offsets, self.ids.take(coded.indices[known:]))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        by_text = pa.ListArray.from_arrays(split.offsets, self._ids_of(coded.dictionary).take(coded.indices))
         return pc.binary_join(by_text, b"").to_pylist()
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The remembered words are looked up among these, which are far fewer and so quicker to hash."""
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new))
+        self.ids = pa.concat_arrays([self.ids, *map(self._encode_words, text_chunks(new, NEW_WORD_BYTES))])
+        self.words = pa.concat_arrays([self.words, new])
+        return self.ids.take(entries)
+
     def _forget(self) -> None:
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
+        """Words are encoded faster as one text than one by one. Each token's offset tells whose it is."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self.tokenizer.encode(" ".join(listed), add_special_tokens=False)
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in listed)])
+        offsets = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * TOKEN_ID.itemsize
         buffers = offsets.astype(np.int32), np.array(encoding.ids, TOKEN_ID)
         return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
