@@ -35,15 +35,18 @@ def shingles(words: Column, length: int, each: Callable[[Column], Column] = lamb
     """`each` of every run of `length` words, joined by spaces. Fewer words, but not none, make one run."""
 
     def runs(bound: Column) -> Column:
-        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - length + 1, F.lit(1)))
-        return F.transform(firsts, lambda _, place: each(F.concat_ws(" ", F.slice(bound, place + 1, length))))
+        def run(first: Column, place: Column) -> Column:
+            # Inside a lambda, `slice` would copy all words of the text for every run.
+            return each(F.concat_ws(" ", first, *(F.get(bound, place + ahead) for ahead in range(1, length))))
+
+        return F.transform(F.slice(bound, 1, F.greatest(F.size(bound) - length + 1, F.lit(1))), run)
 
     return let(words, runs)
 
 
-def row_key(*content: Column) -> Column:
+def row_key() -> Column:
     """A key that takes a result back to its document, even where `doc_id` is null or used twice."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty(), *content).alias("content"))
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty()).alias("content"))
 
 
 def whole_row() -> Column:
