@@ -59,8 +59,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         .select(F.sha2("unit", 256).alias("digest"), "license_id")
         .distinct()
     )
-    units = docs.select(row_key().alias("key"), let(_canonical_lines(text_or_empty()), _units).alias("units"))
-    hashed = units.select("key", F.posexplode("units").alias("place", "unit")).withColumn("digest", F.sha2("unit", 256))
+    # Exploding a named column would have the optimizer test it for emptiness first, and so normalize every text again.
+    units = F.posexplode(let(_canonical_lines(text_or_empty()), _units)).alias("place", "unit")
+    hashed = docs.select(row_key().alias("key"), "text").select("key", units).withColumn("digest", F.sha2("unit", 256))
     matches = materialize(
         hashed.join(broadcast_if_small(digests), "digest")
         .groupBy("key")
