@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
+import shutil
 from pathlib import Path
 
 import pytest
@@ -89,5 +91,46 @@ def test_an_archive_is_never_overwritten_and_may_be_empty(spark, archive, tmp_pa
     assert empty.read_pages(empty.index()).count() == 0
 
 
+def test_indexing_the_files_again_gives_the_index_that_was_written(spark, archive, folder, tmp_path):
+    copy = warc.Archive(spark, str(shutil.copytree(folder, tmp_path / folder.name, ignore=lambda *_: ["index"])))
+    copy.index_files()
+    assert_same_rows(copy.index().drop("url"), archive.index().drop("url"))
+
+
+def crawled(kind, page, block, digest_of=None):
+    """A record in the older spelling that crawlers use."""
+    lines = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Target-URI: <http://c.example/{page}>"]
+    if digest_of:
+        lines.append(f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(digest_of).digest()).decode()}")
+    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_the_files_of_a_crawler_are_indexed_and_read(spark, tmp_path):
+    html = corpus.prose(1, 30_000)
+    first = [
+        crawled("request", 1, b"GET /1 HTTP/1.1\r\n\r\n"),
+        crawled("response", 1, b"HTTP/1.0 200 OK\nServer: \xff\n\n" + html.encode(), html.encode()),
+        crawled("response", 2, b"HTTP/1.1 200 OK\r\n\r\ncaf\xe9"),
+    ]
+    second = [crawled("revisit", page, b"", payload) for page, payload in ((3, html.encode()), (4, b"gone"), (5, None))]
+    for name, records in {"a b": first, "c": second, "empty": []}.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    crawl = warc.Archive(spark, str(tmp_path))
+    crawl.index_files()
+    expected = enumerate([html, "caf\ufffd", html, None, None], 1)
+    assert_same_rows(crawl.read_pages(crawl.index()), [(None, f"http://c.example/{n}", text) for n, text in expected])
+
+
+@pytest.mark.parametrize(
+    "content",
+    [gzip.compress(crawled("response", 1, b"x") * 2), gzip.compress(crawled("response", 1, b"x"))[:-9], b"plain text"],
+    ids=["compressed as a whole", "cut off", "not compressed"],
+)
+def test_a_damaged_file_is_named(spark, tmp_path, content):
+    (tmp_path / "damaged.warc.gz").write_bytes(content)
+    with pytest.raises(Exception, match="Cannot index damaged.warc.gz"):
+        warc.Archive(spark, str(tmp_path)).index_files()
+
+
 def test_the_query_matches_its_sql(spark, small_folder):
     corpus.assert_matches_sql(queries.archived_pages(spark, small_folder), queries.ARCHIVED_PAGES_SQL, small_folder)

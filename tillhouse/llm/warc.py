@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own, and the index holds its file, offset, length, URL and digest. A reader
 filters the index like any table. The chosen byte ranges are then sorted, and neighbours are fetched in one read, so
-a few records cost a few reads and all of them cost one pass, split over any number of tasks.
+a few records cost a few reads and all of them cost one pass, split over any number of tasks. Files that a crawler
+wrote are read the same way, after one pass that indexes them.
 
 Executors open the archives with PyArrow, so their folder must be on a file system that it knows.
 """
@@ -10,15 +11,13 @@ Executors open the archives with PyArrow, so their folder must be on a file syst
 from __future__ import annotations
 
 import gzip
-import hashlib
-import string
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.llm.arrays import chunks
 from tillhouse.llm.expressions import text_or_empty
 from tillhouse.llm.joins import lookup
+from tillhouse.llm.warc_records import file_record, members, page_record, parse_page
 from tillhouse.sizes import shuffle_tasks
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
@@ -37,12 +37,6 @@ from tillhouse.sources.scratch import materialize
 # Smaller payloads take less room than a reference to another record.
 MIN_REVISIT_BYTES = 100
 
-REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-FILE_INFO = b"software: tillhouse\r\nformat: WARC File Format 1.1\r\n"
-PAYLOAD_TYPE = "text/html; charset=utf-8"
-NO_URL = "about:blank"
-GZIP_LEVEL = 3
-
 # Records that lie closer together than this are fetched in one read, up to that size and number.
 MAX_GAP_BYTES = 2**16
 MAX_READ_BYTES = 4 * 2**20
@@ -73,7 +67,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         system, location = files.locate(spark, path)
-        self.spark, self.index_path = spark, f"{path}/index"
+        self.spark, self.path, self.index_path = spark, path, f"{path}/index"
         self.uri = system.makeQualified(location).toUri().toASCIIString()
 
     def write(self, pages: DataFrame, captured_at: datetime | None = None) -> None:
@@ -94,6 +88,16 @@ class Archive:
         index = records.mapInArrow(partial(_write_files, self.uri, date), from_arrow_schema(INDEX))
         index.write.parquet(self.index_path)
 
+    def index_files(self) -> None:
+        """Index the responses and revisits in the folder's `*.warc.gz` files. A folder that has an index is refused.
+
+        A task streams through each file. Records of other tools have no `page_id`, and their digests follow the
+        algorithm that they name. A file that is damaged, or not compressed record by record, is an error.
+        """
+        listing = self.spark.read.load(files.literal(self.path), format="binaryFile", pathGlobFilter="*.warc.gz")
+        names = listing.select(F.substring_index("path", "/", -1).alias("file"))
+        names.mapInArrow(partial(_index_files, self.uri), from_arrow_schema(INDEX)).write.parquet(self.index_path)
+
     def index(self) -> DataFrame:
         """One row per record, with the columns of `INDEX`."""
         return self.spark.read.schema(from_arrow_schema(INDEX)).parquet(files.literal(self.index_path))
@@ -104,14 +108,18 @@ class Archive:
         A revisit has a null `payload`, and the size and digest of the full one. A record whose payload does not have
         the digest in the index is an error.
         """
-        # Many pages may resolve to one record. Their ids let a range end among them.
-        order = "file", "offset", "page_id"
+        # Many pages may resolve to one record. Their ids and URLs let a range end among them.
+        order = "file", "offset", "page_id", "url"
         ranges = selection.select(*INDEX.names).repartitionByRange(shuffle_tasks(self.spark), *order)
         read = partial(_read_files, self.uri)
         return ranges.sortWithinPartitions(*order).mapInArrow(read, from_arrow_schema(RECORDS))
 
     def read_pages(self, selection: DataFrame) -> DataFrame:
-        """The `page_id`, `url` and `html` of each given row of the index. Revisits are resolved in the index."""
+        """The `page_id`, `url` and `html` of each given row of the index.
+
+        Revisits are resolved in the index, and one whose payload is not in this archive has null HTML. A payload is
+        read as UTF-8 just as it is stored; `read_records` gives the bytes of those in other encodings.
+        """
         place, is_revisit = ("file", "offset", "length"), F.col("record_type") == "revisit"
         originals = materialize(
             self.index()
@@ -122,8 +130,9 @@ class Archive:
         )
         chosen = selection.select(*INDEX.names)
         resolved = lookup(chosen.where(is_revisit).drop(*place), originals, "payload_digest")
-        records = self.read_records(chosen.where(~is_revisit).unionByName(resolved))
-        return records.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+        records = self.read_records(chosen.where(~is_revisit).unionByName(resolved.where("file IS NOT NULL")))
+        pages = records.select("page_id", "url", text_or_empty("payload").alias("html"))
+        return pages.unionByName(resolved.where("file IS NULL").select("page_id", "url"), allowMissingColumns=True)
 
 
 def _write_files(uri: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,57 +148,33 @@ def _write_files(uri: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iter
     system.create_dir(folder)
     name = f"pages-{uuid.uuid4().hex}.warc.gz"
     with system.open_output_stream(f"{folder}/{name}.open", compression=None) as file:
-        about = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
-        offset = file.write(_record("warcinfo", date, about, FILE_INFO))
+        offset = file.write(file_record(name, date))
         while pages:
             for page in pages:
                 is_revisit = page["original"] is not None and page["original"]["page_id"] != page["page_id"]
                 page["record_type"] = "revisit" if is_revisit else "response"
-                page.update(file=name, offset=offset, length=file.write(_page_record(page, date)))
+                page.update(file=name, offset=offset, length=file.write(page_record(page, date)))
                 offset += page["length"]
             yield pa.RecordBatch.from_pylist(pages, INDEX)
             pages = next(blocks, None)
     system.move(f"{folder}/{name}.open", f"{folder}/{name}")
 
 
-def _page_record(page: dict, date: str) -> bytes:
-    headers = {
-        "WARC-Target-URI": _uri(page["url"]),
-        "WARC-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
-        "Content-Type": "application/http; msgtype=response",
-    }
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": PAYLOAD_TYPE, "Content-Length": len(page["payload"])})
-    if page["record_type"] == "response":
-        return _record("response", date, headers, http + page["payload"])
-    reference = {
-        "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To-Target-URI": _uri(page["original"]["url"]),
-        "WARC-Refers-To-Date": date,
-        "WARC-Refers-To-Page-ID": page["original"]["page_id"],
-    }
-    return _record("revisit", date, headers | reference, http)
-
+def _index_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for name in batch["file"].to_pylist() for entry in _entries_of(uri, name))
+    while some := list(islice(entries, MAX_READ_RECORDS)):
+        yield pa.RecordBatch.from_pylist(some, INDEX)
 
-def _uri(url: str | None) -> str:
-    """A URL as a header can hold it: without spaces, line breaks or other bytes beyond printable ASCII."""
-    return quote(url or NO_URL, safe=string.punctuation)
 
-
-def _record(kind: str, date: str, headers: dict, block: bytes) -> bytes:
-    required = {"WARC-Type": kind, "WARC-Record-ID": f"<{uuid.uuid4().urn}>", "WARC-Date": date}
-    head = _head("WARC/1.1", required | headers | {"Content-Length": len(block)})
-    return gzip.compress(head + block + b"\r\n\r\n", GZIP_LEVEL, mtime=0)
-
-
-def _head(first_line: str, headers: dict) -> bytes:
-    fields = (f"{name}: {value}" for name, value in headers.items() if value is not None)
-    return "\r\n".join([first_line, *fields, "", ""]).encode()
-
-
-def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(b"\r\n\r\n")
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+def _entries_of(uri: str, name: str) -> Iterator[dict]:
+    system, folder = pyarrow.fs.FileSystem.from_uri(uri)
+    with system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=MAX_READ_BYTES) as file:
+        try:
+            for offset, length, record in members(file):
+                if page := parse_page(record):
+                    yield page | {"payload": None, "file": name, "offset": offset, "length": length}
+        except (KeyError, ValueError, zlib.error) as error:
+            raise ValueError(f"Cannot index {name}: {error}") from error
 
 
 def coalesce_ranges(entries: Iterator[dict]) -> Iterator[list[dict]]:
@@ -224,13 +209,7 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _parse(member: bytes, entry: dict) -> dict:
-    headers, rest = _split_head(gzip.decompress(member))
-    http, payload = _split_head(rest[: int(headers["Content-Length"])])
-    if headers["WARC-Type"] == "revisit":
-        size, digest = int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha256:")
-        content = {"refers_to": int(headers["WARC-Refers-To-Page-ID"])}
-    else:
-        size, digest, content = len(payload), hashlib.sha256(payload).hexdigest(), {"payload": payload}
-    if digest != entry["payload_digest"]:
+    page = parse_page(gzip.decompress(member))
+    if page is None or page["payload_digest"] != entry["payload_digest"]:
         raise ValueError(f"The record at {entry['offset']} of {entry['file']} does not have its indexed digest.")
-    return entry | content | {"record_type": headers["WARC-Type"], "payload_bytes": size, "payload_digest": digest}
+    return page | {"page_id": entry["page_id"], "url": entry["url"]}
