@@ -15,6 +15,7 @@ from tests.llm import corpus
 from tests.llm.corpus import document
 from tillhouse.llm import pii, queries
 from tillhouse.llm.tables import read_table
+from tillhouse.schemas import TEXT, schema_of
 
 
 def passes_luhn(digits):
@@ -81,6 +82,20 @@ def test_masking_replaces_the_spans_and_nothing_else(spark, docs):
     }
 
 
+def test_known_identifiers_teach_a_kind_that_no_rule_has(spark):
+    texts = [f"patient no. PX-700{number:02} was seen" for number in range(20)]
+    texts += ["ask about px-70019", "invoice AB-12345 was paid"]
+    docs = corpus.table(spark, [document(*numbered) for numbered in enumerate(texts)])
+    known = [*(f" px-700{number:02}" for number in range(16)), "PX-70000", "PX-99999", "patient", "", None]
+    seeds = corpus.table(spark, [(value,) for value in known], schema_of(value=TEXT))
+    masked = pii.mask_personal_data(docs, pii.Bootstrap(iterations=1), seeds)
+    assert dict(rows_of(masked.groupBy("text").count())) == {
+        "patient no. [IDENTIFIER] was seen": 20,
+        "ask about [IDENTIFIER]": 1,
+        "invoice AB-12345 was paid": 1,
+    }
+
+
 def test_no_documents_give_no_rows(spark):
     assert pii.find_personal_data(corpus.table(spark, [])).count() == 0
 

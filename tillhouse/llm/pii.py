@@ -1,8 +1,9 @@
 """Find personal data by rules, and more of it by the contexts in which the rules found some.
 
-The rules' matches are the seeds. The words around every identifier-like token are its patterns, which makes a
-graph of patterns and instances over the whole corpus. Confidence flows through it in turns: a pattern is as
-good as the share of its instances that are personal data of one kind, and an instance as good as its best pattern.
+The rules' matches are the seeds, and so are any identifiers that the caller knows, such as some account numbers. The
+words around every identifier-like token are its patterns, which makes a graph of patterns and instances over the whole
+corpus. Confidence flows through it in turns: a pattern is as good as the share of its instances that are personal data
+of one kind, and an instance as good as its best pattern.
 So "call me on _" is learned from international numbers, and then finds the local ones.
 """
 
@@ -61,21 +62,28 @@ class Bootstrap(NamedTuple):
     prior: float = 2.0
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """Add `spans`: structs of `start` and `end` in code points and `kind`, ordered by start and then as in `KINDS`.
 
     Spans of the rules may overlap each other. Those of the kind `identifier` are learned and overlap nothing; a value
     that is discovered in one place is marked wherever it occurs. Null and empty texts have no spans. However often a
     value or a document is repeated, it counts once for a pattern.
+
+    `seeds` lists known identifiers, any number of them, in a column `value`. They match whole tokens that have an @ or
+    five digits, in any case. Other values, nulls and repeats are ignored.
     """
     spans = F.arrow_udf(_list_spans, from_arrow_type(SPANS))(_suspect_text("row.text"), "learned")
-    return unwrapped(_with_learned_spans(docs, bootstrap), spans=spans)
+    return unwrapped(_with_learned_spans(docs, bootstrap, seeds), spans=spans)
 
 
-def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """Replace every span by its kind, as in `[EMAIL]`. Overlapping spans become one. Other texts stay as they are."""
     masked = F.arrow_udf(_mask_texts, "string")(_suspect_text("row.text"), "learned")
-    return unwrapped(_with_learned_spans(docs, bootstrap), text=F.coalesce(masked, "row.text"))
+    return unwrapped(_with_learned_spans(docs, bootstrap, seeds), text=F.coalesce(masked, "row.text"))
 
 
 def rule_spans(text: str) -> Iterator[tuple[int, int, str]]:
@@ -143,7 +151,7 @@ def _suspect_text(name: str) -> Column:
     return F.when(F.col(name).rlike("[0-9@]"), text_or_empty(name))
 
 
-def _with_learned_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _with_learned_spans(docs: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None) -> DataFrame:
     """Each `row` with its `learned` spans. The far more numerous spans of the rules are cheaper to find again."""
     texts = docs.select(row_key().alias("key"), _suspect_text("text").alias("text")).where("text IS NOT NULL")
     schema = f"start long, end long, kind string, value string, patterns array<string>, key {dict(texts.dtypes)['key']}"
@@ -151,16 +159,19 @@ def _with_learned_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = materialize(texts.mapInArrow(_extract, schema).withColumn("instance", F.md5("value")).drop("value"))
 
     candidates = mentions.where(F.col("kind").isNull()).select("key", "start", "end", "instance")
-    trusted = lookup(candidates, _score_instances(mentions, bootstrap), "instance").where(F.col("confidence") > 0)
+    trusted = lookup(candidates, _score_instances(mentions, bootstrap, seeds), "instance").where("confidence > 0")
     learned = trusted.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("learned"))
     return keyed(docs, row_key()).join(materialize(learned), "key", "left")
 
 
-def _score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _score_instances(mentions: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None) -> DataFrame:
     """Each instance with its `confidence`, which is 1 for a seed and 0 if no trusted pattern has it."""
     edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    kinds = mentions.select("instance", "kind")
+    if seeds is not None:
+        kinds = kinds.union(seeds.select(F.md5(F.lower(F.trim(text_or_empty("value")))), F.lit(LEARNED_KIND)))
     instances = materialize(
-        mentions.groupBy("instance")
+        kinds.groupBy("instance")
         .agg(F.count("*").alias("uses"), F.min("kind").alias("kind"))
         .withColumn("confidence", F.col("kind").isNotNull().cast("double"))
     )
@@ -181,7 +192,7 @@ def _score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 def _score_patterns(scored_edges: DataFrame, prior: float) -> DataFrame:
     """Each pattern with the `kind` that supports it most, and the `confidence` that this gives it."""
-    support = {kind: F.sum(F.when(F.col("kind") == kind, F.col("confidence")).otherwise(0.0)) for kind in RULE_KINDS}
+    support = {kind: F.sum(F.when(F.col("kind") == kind, F.col("confidence")).otherwise(0.0)) for kind in KINDS}
     scores = (
         F.struct((total / (F.count("*") + prior)).alias("confidence"), F.lit(kind).alias("kind"))
         for kind, total in support.items()
