@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import evaluated_once
 from tillhouse.llm.expressions import WORD, let, shingles, text_or_empty, whole_row, words_of
 from tillhouse.llm.joins import lookup
+from tillhouse.llm.sketches import quantiles, sketch
 from tillhouse.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-SKETCH_ACCURACY = 10_000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -139,13 +139,9 @@ def _quartiles(measured: DataFrame, min_texts: int) -> DataFrame:
     """For each `group`, the `quartiles` of the narrowest group around it that has enough texts."""
     texts = measured.where(F.col("n_words") >= MIN_WORDS).select("content", "groups", *_SKETCHED_COUNTS).distinct()
     values = {"n_words": F.col("n_words")} | {name: _ratio(name) for name in SIGNALS}
-    sketches = (F.percentile_approx(value, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name, value in values.items())
-    learned = materialize(
-        texts.withColumn("wider", F.explode("groups"))
-        .groupBy("wider")
-        .agg(F.count("*").alias("uses"), F.struct(*sketches).alias("quartiles"))
-        .where(F.col("uses") >= min_texts)
-    )
+    sketches = sketch(texts.withColumn("wider", F.explode("groups")), "wider", values)
+    found = quantiles(sketches, "wider", list(values), (0.25, 0.75)).where(F.col("n") >= min_texts)
+    learned = materialize(found.withColumnsRenamed({"n": "uses", "quantiles": "quartiles"}))
     sizes = measured.groupBy("groups").count()
     choices = sizes.select(F.col("groups")[0].alias("group"), "count", F.posexplode("groups").alias("depth", "wider"))
     narrowest = F.min_by("quartiles", F.when(F.col("quartiles").isNotNull(), F.col("depth")))
