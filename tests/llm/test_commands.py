@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -11,7 +13,7 @@ from tests.llm.test_packing import tokenizer_file
 from tillhouse import cli
 from tillhouse.llm.__main__ import main
 
-NOTICE = "Released under the MIT License.\nnobody@example.com"
+NOTICE = "Released under the MIT License.\nShare freely\nPX-70001 nobody@example.com"
 
 
 @pytest.fixture
@@ -30,13 +32,17 @@ def test_commands_on_documents(spark, run, tmp_path):
     docs, benchmark = str(tmp_path / "docs"), str(tmp_path / "benchmark")
     corpus.table(spark, [document(1, prose(1)), document(2, prose(1)), document(3, NOTICE, "xx")]).write.parquet(docs)
     corpus.table(spark, [(1, "mit license")], corpus.BENCHMARK).write.parquet(benchmark)
+    (tmp_path / "seeds").write_text("PX-70001\n")
+    (texts := tmp_path / "texts").mkdir()
+    (texts / "Free-1.0.txt").write_text("SHARE\nFREELY.\n")
 
     assert_same_rows(run("filter-quality", docs).select("doc_id"), [(1,), (2,)])
     assert_same_rows(run("deduplicate", docs).select("doc_id"), [(1,), (3,)])
     assert_same_rows(run("decontaminate", docs, benchmark).select("doc_id"), [(1,), (2,)])
-    assert run("mask", docs).where("doc_id = 3").first().text.endswith("[EMAIL]")
+    masked = run("mask", f"--seeds={tmp_path}/seeds", docs)
+    assert masked.where("doc_id = 3").first().text.endswith("[IDENTIFIER] [EMAIL]")
     assert run("identify-languages", docs, docs).where("lang = lang_pred").count() == 3
-    assert run("scan-licenses", docs).where("doc_id = 3").first().licenses == ["MIT"]
+    assert run("scan-licenses", f"--texts={texts}", docs).where("doc_id = 3").first().licenses == ["Free-1.0", "MIT"]
     assert run("shard", "--shards=2", docs).select("shard").distinct().count() == 2
     assert run("pack", docs, tokenizer_file(), 1).first().doc_ids in ([1, 2, 3], [2, 1, 3])
 
@@ -49,3 +55,7 @@ def test_commands_on_pages(spark, run, tmp_path):
     run("filter-urls", "--rule=block:b.example", tmp_path / "pages", tmp_path / "listed")
     assert run("archive", tmp_path / "filter-urls").count() == 2
     assert_same_rows(run("extract", "--where=url LIKE '%//d.%'", tmp_path / "archive"), pages[3:])
+
+    crawl = shutil.copytree(tmp_path / "archive", tmp_path / "crawl", ignore=lambda *_: ["index"])
+    main(["index-archive", str(crawl)])
+    assert_same_rows(spark.read.parquet(f"{crawl}/index"), spark.read.parquet(f"{tmp_path}/archive/index"))

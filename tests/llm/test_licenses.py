@@ -39,6 +39,28 @@ def test_variants_match_and_changed_wordings_do_not(spark):
     assert_same_rows(scanned(spark, rows, known_licenses(spark)), expected)
 
 
+def test_headers_are_found_above_code_and_bsd_licences_by_their_clauses(spark):
+    def source_file(header):
+        comment = textwrap.indent(f"Copyright 2020 Nobody\n\n{header}", " * ", lambda line: True)
+        return f"/*\n{comment}\n */\nint x;"
+
+    def bsd(*markers):
+        clauses = map(" ".join, zip(markers, license_texts.BSD_CLAUSES))
+        return "\n\n".join([license_texts.BSD_GRANT, *clauses, license_texts.BSD_DISCLAIMER.replace("HOLDER", "OWNER")])
+
+    lesser = license_texts.GNU_HEADER.format(work="library", name="Lesser General", version="2.1")
+    expected = [
+        (source_file(license_texts.APACHE_HEADER), "Apache-2.0", False),
+        (source_file(license_texts.MPL_HEADER), "MPL-2.0", False),
+        (source_file(lesser), "LGPL-2.1-or-later", False),
+        (source_file(lesser.replace("2.1", "9")), "", False),
+        (bsd("-", "-"), "BSD-2-Clause", True),
+        (f"BSD 3-Clause License\n\nCopyright (c) 2020, Nobody\n\n{bsd('(1)', '(2)', '(3)')}", "BSD-3-Clause", True),
+        (bsd("1."), "", False),
+    ]
+    assert_same_rows(scanned(spark, [document(1, text) for text, *_ in expected], known_licenses(spark)), expected)
+
+
 def test_any_table_of_known_texts_can_be_given(spark):
     texts = [("B", "Do & share"), ("A", "do and share!"), (None, "x"), ("C", None), ("D", "?")]
     known = corpus.table(spark, texts, KNOWN)

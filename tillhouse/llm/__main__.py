@@ -52,10 +52,11 @@ def decontaminate(spark: SparkSession, args: Namespace) -> None:
     decontamination.decontaminate(docs, benchmark).write.parquet(args.target)
 
 
-@command(DOCUMENTS, TARGET)
+@command(DOCUMENTS, TARGET, argument("--seeds", "text files with one known identifier on each line"))
 def mask(spark: SparkSession, args: Namespace) -> None:
     """Replace personal data by its kind."""
-    pii.mask_personal_data(spark.read.parquet(args.documents)).write.parquet(args.target)
+    seeds = spark.read.text(args.seeds) if args.seeds else None
+    pii.mask_personal_data(spark.read.parquet(args.documents), seeds=seeds).write.parquet(args.target)
 
 
 @command(DOCUMENTS, argument("labelled", "Parquet files with text and lang to learn from"), TARGET)
@@ -65,12 +66,19 @@ def identify_languages(spark: SparkSession, args: Namespace) -> None:
     language.identify_languages(spark.read.parquet(args.documents), profiles).write.parquet(args.target)
 
 
-@command(DOCUMENTS, TARGET, argument("--known", "Parquet files with license_id and text, beside the built-in ones"))
+@command(
+    DOCUMENTS,
+    TARGET,
+    argument("--known", "Parquet files with license_id and text, beside the built-in ones"),
+    argument("--texts", "a folder of further licences, each in a file <identifier>.txt"),
+)
 def scan_licenses(spark: SparkSession, args: Namespace) -> None:
     """Add the licences that each document states."""
     known = licenses.known_licenses(spark)
     if args.known:
         known = known.union(spark.read.parquet(args.known).select(known.columns))
+    if args.texts:
+        known = known.union(licenses.read_license_folder(spark, args.texts))
     licenses.scan_licenses(spark.read.parquet(args.documents), known).write.parquet(args.target)
 
 
@@ -113,6 +121,12 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     Archive(spark, args.archive).write(spark.read.parquet(args.pages))
 
 
+@command(ARCHIVE)
+def index_archive(spark: SparkSession, args: Namespace) -> None:
+    """Index the WARC files that a crawler wrote, so that pages can be extracted from them."""
+    Archive(spark, args.archive).index_files()
+
+
 @command(ARCHIVE, TARGET, argument("--where", "a SQL condition on the index", default="true"))
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Read chosen pages back from an archive."""

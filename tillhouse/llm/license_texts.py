@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
-# The standard wordings of short licences, and the standard header of the Apache licence.
+# The standard wordings of short licences, and the standard file headers of long ones.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -40,11 +40,58 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:"""
+BSD_CLAUSES = (
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.""",
+)
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+3. This notice may not be removed or altered from any source distribution."""
+
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version."""
+GNU_LICENSES = {
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+}
+
 WORDINGS = {
     "MIT": MIT,
     "ISC": f"{ISC_GRANT}, {ISC_CONDITION}\n\n{ISC_DISCLAIMER}",
     "0BSD": f"{ISC_GRANT}.\n\n{ISC_DISCLAIMER}",
+    "Zlib": ZLIB,
     "Apache-2.0": APACHE_HEADER,
+    "MPL-2.0": MPL_HEADER,
     "LicenseRef-all-rights-reserved": "All rights reserved.",
 }
 
@@ -53,6 +100,7 @@ NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],
     "ISC": ["ISC License"],
     "0BSD": ["BSD Zero Clause License"],
+    "Zlib": ["zlib License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
@@ -70,10 +118,23 @@ NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "Thi
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of identifier and text: each wording with and without a title, each notice, and each SPDX tag."""
-    yield from WORDINGS.items()
-    for license_id, names in NAMES.items():
+    for license_id, wording in _wordings():
+        yield from ((license_id, f"{title}\n{wording}") for title in ("", *_titles(license_id)))
+    for license_id in (*NAMES, *GNU_LICENSES):
         yield license_id, f"SPDX-License-Identifier: {license_id}"
-        for name in map("".join, product(("", "the "), names)):
-            yield from ((license_id, f"{opening} {name}") for opening in NOTICE_OPENINGS)
-            if license_id in WORDINGS:
-                yield license_id, f"{name}\n{WORDINGS[license_id]}"
+        yield from ((license_id, " ".join(notice)) for notice in product(NOTICE_OPENINGS, _titles(license_id)))
+
+
+def _titles(license_id: str) -> list[str]:
+    return [article + name for name in NAMES.get(license_id, ()) for article in ("", "the ")]
+
+
+def _wordings() -> Iterator[tuple[str, str]]:
+    yield from WORDINGS.items()
+    # Above a file's code, a header is known by its first paragraph.
+    yield "Apache-2.0", APACHE_HEADER.partition("\n\n")[0]
+    for count, marker in product((2, 3), ("{}.", "*")):
+        clauses = (f"{marker.format(number)} {clause}" for number, clause in enumerate(BSD_CLAUSES[:count], 1))
+        yield f"BSD-{count}-Clause", "\n".join([BSD_GRANT, *clauses, BSD_DISCLAIMER])
+    for (license_id, (name, version)), work in product(GNU_LICENSES.items(), ("program", "library")):
+        yield license_id, GNU_HEADER.format(work=work, name=name, version=version)

@@ -17,6 +17,7 @@ from tillhouse.llm.expressions import let, row_key, text_or_empty
 from tillhouse.llm.joins import keyed, unwrapped
 from tillhouse.llm.license_texts import known_texts
 from tillhouse.sizes import broadcast_if_small
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
 # A line that claims copyright has a sign or a year. "Copyright holders be liable" may well start a line of a licence.
@@ -47,6 +48,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(texts), "array<struct<license_id: string, text: string>>")))
 
 
+def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `license_id` and `text` of each file `<identifier>.txt`, which is how the SPDX License List is published."""
+    texts = spark.read.text(files.literal(folder), wholetext=True, pathGlobFilter="*.txt")
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return texts.select(license_id.alias("license_id"), F.col("value").alias("text"))
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Add `licenses`, the sorted ids of all that match, and `is_license`, whether the whole text is one.
 
