@@ -22,6 +22,7 @@ from tillhouse.operators.versions import newest_versions, stamp_facts
 from tillhouse.plans import layouts, loads
 from tillhouse.queries import all_queries
 from tillhouse.queries.common import loaded_sales
+from tillhouse.session import SPLIT_SKEWED_JOINS
 from tillhouse.sources import files
 from tillhouse.sources.inputs import read_input, read_source, stream_input
 from tillhouse.sources.scratch import materialize
@@ -155,6 +156,17 @@ def test_a_hot_customer_is_split_when_customers_are_too_many_to_broadcast(spark,
     assert_same_rows(shuffled, expected)
 
 
+def test_a_session_with_default_settings_splits_hot_keys_unless_its_owner_forbids_it(spark, skewed):
+    def is_split():
+        joined = skewed.sales.join(sizes.broadcast_if_small(skewed.dimensions.customers), "customer_id", "left")
+        return "Join(skew=true)" in executed_plan(spark, joined.groupBy("customer_id").sum("sale_id", "amount"))
+
+    with shop.settings(spark, AS_IF_LARGE | {SPLIT_SKEWED_JOINS: "false"}):
+        assert not is_split()
+        spark.conf.unset(SPLIT_SKEWED_JOINS)
+        assert (is_split(), spark.conf.get(SPLIT_SKEWED_JOINS)) == (True, "true")
+
+
 def test_a_hot_customer_is_split_in_a_stream_too(spark, skewed, tmp_path):
     skewed.sales.write.parquet(f"{tmp_path}/sale_facts.parquet")
     dimensions = skewed.dimensions._replace(customers=spark.range(5_001).toDF("customer_id"))

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results do not depend on any of these; they only make the jobs faster or quieter.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # One customer can hold a large share of all sales: always split their join partition.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
     # Hash a dimension that is too large to broadcast instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of compressed sales is 100,000 rows, which is worth a task while cores are free.
@@ -36,6 +38,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have any session split hot keys even at the price of a further shuffle, unless its owner has decided that."""
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -14,6 +14,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import split_skewed_joins
+
 # Limits for a broadcast side: as compressed files, and as rows in memory.
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_MEMORY_BYTES = 256 * 2**20
@@ -46,6 +48,7 @@ def broadcast_if_small(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) ->
     """
     if can_broadcast(rows, stored_as):
         return F.broadcast(rows)
+    split_skewed_joins(rows.sparkSession)
     # Going by the size of the files alone, Spark might still broadcast them.
     return rows.hint("merge") if _stored_bytes(stored_as or [rows]) <= BROADCAST_BYTES else rows
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import join_groups
+from tillhouse.session import split_skewed_joins
 from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import Record, Storage, Table, partitions_of
 
@@ -53,6 +54,8 @@ def start_stream(
         with temporary_results(batch_rows.sparkSession):
             apply(Batch(batch_rows, f"stream-{stream_id}", number))
 
+    # The batches run in a copy of the session as it is now.
+    split_skewed_joins(rows.sparkSession)
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).foreachBatch(on_batch)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
