@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows
 from tillhouse import sizes
 from tillhouse.functions.times import period_number
 from tillhouse.operators import counters, cpu, revenue
-from tillhouse.operators.denormalize import matched_sales, screen_sales
+from tillhouse.operators.denormalize import denormalize, matched_sales, screen_sales
 from tillhouse.operators.id_sets import IdSet, ids_of
 from tillhouse.operators.ordered import Sequences
 from tillhouse.operators.versions import newest_versions, stamp_facts
@@ -89,6 +89,24 @@ def test_one_year_is_read_from_its_partition_in_every_layout(spark, source, tmp_
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2023", executed_plan(spark, answer))
 
 
+@pytest.mark.parametrize("layout", ["normalized", "snowflake"])
+def test_a_view_that_keeps_unmatched_sales_moves_only_the_dimensions_in_use(spark, source, tmp_path, layout):
+    layouts.store_layout(source, str(tmp_path), layout, loads.MONTHLY, keep_unmatched=True)
+    view = layouts.wide_view(spark, str(tmp_path))
+    assert not re.search("Broadcast|Join", executed_plan(spark, revenue.sales_count(view)))
+    by_category = executed_plan(spark, revenue.revenue_by_category(view))
+    assert "/products/" in by_category and "/customers/" not in by_category
+    assert_same_rows(revenue.sales_count(view), [(6,)])
+    assert_same_rows(view, denormalize(source.sales.where("quantity >= 0"), source.dimensions, "left"))
+
+
+def test_a_hot_customer_is_split_in_a_view_that_keeps_unmatched_sales(spark, skewed, tmp_path):
+    layouts.store_layout(skewed, str(tmp_path), "normalized", keep_unmatched=True)
+    with shop.settings(spark, AS_IF_LARGE):
+        cities = layouts.wide_view(spark, str(tmp_path)).groupBy("customer_city").sum("sale_id", "amount")
+        assert re.search(r"Join\(skew=true\) \[customer_id", executed_plan(spark, cities))
+
+
 def test_reports_push_down_their_filters_and_read_no_unused_column(plan):
     text = plan("revenue_by_category")
     assert "GreaterThanOrEqual(sale_id,0)" in text and "customer_name" not in text and "partial_sum" in text

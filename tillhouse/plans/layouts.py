@@ -27,7 +27,7 @@ from tillhouse.plans.appends import IncrementalReport, append_and_report
 from tillhouse.plans.loads import UNMATCHED, YEARLY, LoadReport, store_and_report
 from tillhouse.schemas import DIMENSION_IDS, WIDE_COLUMNS
 from tillhouse.session import concurrently
-from tillhouse.sizes import broadcast_if_small
+from tillhouse.sizes import broadcast_if_small, shuffle_tasks
 from tillhouse.sources.inputs import Dimensions, Source
 from tillhouse.sources.table import REJECTION, Storage, Table
 
@@ -118,15 +118,16 @@ def append_to_layout(source: Source, folder: str, update_ts: float | None = None
 def wide_view(spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The eleven wide columns over the tables of a folder, whichever layout they have.
 
-    A lookup is joined to its dimension first, so the facts go through three joins and not six.
+    A lookup is joined to its dimension first, so the facts go through three joins and not six. If the view keeps
+    unmatched sales, a query pays only for the dimensions whose columns it uses.
     """
     facts = Table(spark, f"{folder}/{FACTS}")
     version = facts.version()
-    view, numbers = facts.read(version.number), version.properties["tables"]
+    view, numbers, how = facts.read(version.number), version.properties["tables"], version.properties["join"]
     tables = {name: Table(spark, f"{folder}/{name}").read(number) for name, number in numbers.items()}
     for key, dimension in _whole_dimensions(tables):
-        added = [column for column in dimension.columns if column not in view.columns]
-        view = view.join(dimension.select(key, *added), key, version.properties["join"])
+        added = dimension.select(key, *(column for column in dimension.columns if column not in view.columns))
+        view = view.join(_known_unique(added, key) if how == "left" else added, key, how)
     return view.select(*WIDE_COLUMNS, *extra_columns)
 
 
@@ -194,6 +195,17 @@ def _whole_dimensions(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, Da
             yield key, broadcast_if_small(dimension)
 
 
+def _known_unique(dimension: DataFrame, key: str) -> DataFrame:
+    """The same rows, in a form that tells Spark what every load has checked: no id comes twice.
+
+    A left join to them neither adds nor drops a sale, so Spark leaves it out where none of their columns is used.
+    Coalescing gives the join a shuffle of its own, without which a hot id's partition could not be split.
+    """
+    attributes = (F.first(column).alias(column) for column in dimension.columns if column != key)
+    once = dimension.groupBy(key).agg(*attributes) if len(dimension.columns) > 1 else dimension.distinct()
+    return once.coalesce(shuffle_tasks(dimension.sparkSession))
+
+
 def _fact_rows(source: Source, layout: str, storage: Storage, keep_unmatched: bool) -> DataFrame:
     """The rows for a layout's fact table. A narrow one stores every valid sale, and leaves the matching to the view."""
     if layout == "star":
