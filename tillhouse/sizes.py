@@ -23,6 +23,8 @@ BROADCAST_MEMORY_BYTES = 256 * 2**20
 # Spark reads no file in smaller splits than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def can_broadcast(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> bool:
     """Whether the rows are within the limits, in a session that has not turned broadcasts off.
@@ -60,6 +62,14 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return size < rows.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows. Other sources, whose size Spark can only guess, do not count."""
+    leaves = _plan(rows).collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (source.stats().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle should divide its rows: at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

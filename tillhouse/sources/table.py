@@ -16,6 +16,7 @@ import dataclasses
 import json
 import time
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -27,6 +28,7 @@ from tillhouse.errors import TableError
 from tillhouse.schemas import LONG, TEXT
 from tillhouse.sizes import shuffle_tasks
 from tillhouse.sources import catalog, files
+from tillhouse.task_size import small_tasks
 
 LZ4 = "lz4_raw"
 
@@ -319,7 +321,8 @@ class Table:
         observation, kept = Observation(), _is_kept(rows)
         measures = {"rows_written": F.count_if(kept), "rows_rejected": F.count_if(~kept), **record.measures}
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        self._save(rows, draft, write_id)
+        with small_tasks(rows) if _is_sorted_in_place(rows, draft.storage, arranged) else nullcontext():
+            self._save(rows, draft, write_id)
 
         notes = {**record.notes, **observation.get, "duration_sec": time.perf_counter() - started}
         written = [f"{WRITE}={write_id}"] if notes["rows_written"] else []
@@ -389,6 +392,13 @@ def _is_kept(rows: DataFrame) -> Column:
     return F.col(REJECTION).isNull() if REJECTION in rows.columns else F.lit(True)
 
 
+def _is_sorted_in_place(rows: DataFrame, storage: Storage, arranged: bool) -> bool:
+    """Whether each task sorts all the rows that it computes, with nothing in between that limits their number."""
+    if storage.partition_by:
+        return storage.few_partitions and not arranged
+    return bool(storage.sort_by) or REJECTION in rows.columns
+
+
 def _distribute(rows: DataFrame, storage: Storage, arranged: bool) -> DataFrame:
     """Send each row to the task that writes it. Rejected rows share one partition, so that they need few files."""
     rows = rows.withColumns({name: F.when(_is_kept(rows), F.col(name)) for name in storage.partition_by})
