@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -75,6 +77,7 @@ def work(tmp_path, monkeypatch):
     "name",
     [
         "full_load",
+        "layout_storage_footprint",
     ],
 )
 def test_no_task_sorts_more_than_a_few_files(session, inputs, work, name):
@@ -107,3 +110,12 @@ def test_a_session_that_asks_for_smaller_tasks_gets_them(spark, source):
         with task_size.small_tasks(source.sales):
             assert spark.conf.get(SPLIT_BYTES) == "1024"
         assert spark.conf.get(SPLIT_BYTES) == "1k"
+
+
+def test_the_limits_hold_until_the_last_of_several_writes_ends(spark, source):
+    before = spark.conf.getAll
+    with ExitStack() as later:
+        with task_size.small_tasks(source.sales):
+            later.enter_context(task_size.small_tasks(source.sales))
+        assert spark.conf.get(SPLIT_BYTES) == str(task_size.TASK_BYTES)
+    assert spark.conf.getAll == before
