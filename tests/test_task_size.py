@@ -11,7 +11,7 @@ from tests import odd_inputs, shop
 from tests.comparison import assert_same_rows
 from tillhouse import task_size
 from tillhouse.operators.denormalize import loadable_sales
-from tillhouse.plans import loads
+from tillhouse.plans import loads, merges
 from tillhouse.queries import all_queries
 from tillhouse.sources import scratch
 from tillhouse.sources.inputs import DATASET_INPUTS
@@ -98,6 +98,15 @@ def test_a_load_whose_customers_are_shuffled_gets_more_tasks_for_more_sales(spar
     assert_same_rows(Table(spark, f"{work}/sales").read(), loadable_sales(*large))
 
 
+def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
+    table = Table(session, str(tmp_path), loads.YEARLY)
+    loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)
+    correction = shop.updates(session, (1, 1, shop.at(60), 5, 1, 1, 1826, 7, "1.00"))
+    merges.merge_updates(correction, source.dimensions, table.path)
+    assert max(rows_per_file(tmp_path)) == TASK_ROWS
+    assert_same_rows(table.read().groupBy("quantity").count(), [(1, 12 * FILE_ROWS - 1), (7, 1)])
+
+
 def test_a_failed_write_leaves_the_settings_as_they_were(spark, source, tmp_path):
     before = spark.conf.getAll
     with pytest.raises(Exception, match="planted failure"):
