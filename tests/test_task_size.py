@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from tests import odd_inputs, shop
 from tests.comparison import assert_same_rows
 from tillhouse import task_size
 from tillhouse.operators.denormalize import loadable_sales
-from tillhouse.plans import loads, merges
+from tillhouse.plans import appends, loads, merges
 from tillhouse.queries import all_queries
 from tillhouse.sources import scratch
 from tillhouse.sources.inputs import DATASET_INPUTS
@@ -107,6 +107,13 @@ def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     assert_same_rows(table.read().groupBy("quantity").count(), [(1, 12 * FILE_ROWS - 1), (7, 1)])
 
 
+def test_batches_are_set_apart_in_bounded_parts(session, inputs, work, monkeypatch):
+    monkeypatch.setattr(appends, "temporary_results", nullcontext)
+    report = all_queries()["append_update_batches"](session, inputs)
+    assert max(rows_per_file(work, "batch_no=*")) == TASK_ROWS
+    assert_same_rows(report.select("rows_loaded", "table_rows"), [(12 * FILE_ROWS, 24 * FILE_ROWS)])
+
+
 def test_a_failed_write_leaves_the_settings_as_they_were(spark, source, tmp_path):
     before = spark.conf.getAll
     with pytest.raises(Exception, match="planted failure"):

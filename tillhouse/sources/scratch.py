@@ -9,12 +9,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
+from tillhouse.task_size import small_tasks
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -43,7 +44,9 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once. They last until `temporary_results` ends, or outside it until the application does."""
     spark = rows.sparkSession
     folder = f"{_temporary_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    # To write partitions, each task sorts its rows.
+    with small_tasks(rows) if partition_by else nullcontext():
+        rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
