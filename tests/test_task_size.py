@@ -78,6 +78,7 @@ def work(tmp_path, monkeypatch):
     [
         "full_load",
         "layout_storage_footprint",
+        "evaluate_warehouse",
     ],
 )
 def test_no_task_sorts_more_than_a_few_files(session, inputs, work, name):
