@@ -80,6 +80,7 @@ def work(tmp_path, monkeypatch):
         "layout_storage_footprint",
         "evaluate_warehouse",
         "incremental_append",
+        "layout_load_report",
     ],
 )
 def test_no_task_sorts_more_than_a_few_files(session, inputs, work, name):
