@@ -82,6 +82,7 @@ def work(tmp_path, monkeypatch):
         "incremental_append",
         "layout_load_report",
         "layout_query_agreement",
+        "query_benchmark",
     ],
 )
 def test_no_task_sorts_more_than_a_few_files(session, inputs, work, name):
