@@ -84,6 +84,7 @@ def work(tmp_path, monkeypatch):
         "layout_query_agreement",
         "query_benchmark",
         "recover_unmatched_sales",
+        "reload_one_year",
     ],
 )
 def test_no_task_sorts_more_than_a_few_files(session, inputs, work, name):
