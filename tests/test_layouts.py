@@ -143,3 +143,18 @@ def test_footprints_count_every_table_of_a_layout(spark, small_folder):
     for layout, tables in {"star": 1, "normalized": 4, "snowflake": 7}.items():
         compressed, plain = (sizes[layout, codec] for codec in experiments.COMPARED_CODECS)
         assert compressed.tables == tables <= compressed.files and 0 < compressed.bytes < plain.bytes
+
+
+def test_ids_and_amounts_are_stored_packed_even_without_compression(spark, source, tmp_path):
+    sales = spark.range(0, 50_000, 1, 1).selectExpr(
+        "id AS sale_id",
+        "1 + id % 3 AS customer_id",
+        "1L AS product_id",
+        "1826L AS date_id",
+        "1 AS quantity",
+        "cast(pmod(xxhash64(id), 1000000) / 100 AS decimal(12, 2)) AS amount",
+    )
+    sizes = experiments.storage_footprint(source._replace(sales=sales), str(tmp_path), ["uncompressed"]).collect()
+    assert [row.sales for row in sizes] == [50_000] * 3
+    assert max(row.bytes_per_sale for row in sizes) < 8
+    assert_same_rows(layouts.wide_view(spark, f"{tmp_path}/star-uncompressed").select(sales.columns), sales)

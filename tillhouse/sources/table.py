@@ -32,6 +32,9 @@ from tillhouse.task_size import small_tasks
 
 LZ4 = "lz4_raw"
 
+# Where a dictionary does not pay, version 1 spends eight bytes on every id and amount. Version 2 packs differences.
+_PARQUET_OPTIONS = {"parquet.writer.version": "v2"}
+
 # Rows with a reason in this optional column are set aside by the write that stores the others.
 REJECTION = "rejection"
 
@@ -350,7 +353,7 @@ class Table:
             rows, path, levels = rows.select(*draft.schema.names), f"{self.path}/{WRITE}={write_id}", []
         if order := [*levels, *storage.partition_by, *storage.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.parquet(path, "append", [*levels, *storage.partition_by], storage.codec)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, "append", [*levels, *storage.partition_by], storage.codec)
 
 
 def gathered(rows: DataFrame, storage: Storage) -> DataFrame:
