@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.comparison import assert_same_rows, rows_of
+from tillhouse import sizes
 from tillhouse.operators.id_sets import IdSet, by_word, distinct_ids, ids_of, repeats_in
 from tillhouse.operators.versions import distinct_sales
 from tillhouse.schemas import LONG, schema_of
@@ -53,3 +54,14 @@ def test_distinct_ids_are_counted_per_group(table):
     rows = table([*EXTREMES, *range(100), *range(50, 300)]).withColumn("is_negative", F.col("sale_id") < 0)
     words = by_word(rows, ["is_negative"]).agg(distinct_ids().alias("ids"))
     assert_same_rows(words.groupBy("is_negative").sum("ids"), [(True, 4), (False, 301)])
+
+
+@pytest.mark.parametrize(("words", "fits"), [(1_000, True), (1_001, False)])
+def test_a_set_that_fits_in_memory_spares_the_rows_a_shuffle_whatever_its_files_take(spark, monkeypatch, words, fits):
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(sizes, "BROADCAST_MEMORY_BYTES", 24_000)
+    rows = spark.range(64 * words).toDF("sale_id")
+    with shop.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        others = IdSet(ids_of(rows.where("sale_id % 64 = 7"))).drop(rows)
+        assert ("hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()) == fits
+        assert others.count() == 63 * words

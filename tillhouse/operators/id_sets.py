@@ -18,6 +18,9 @@ from tillhouse.sources.scratch import materialize
 
 _WORD_IDS = 64
 
+# In memory, a word takes eight bytes each for its number, its bits and its null flags.
+_WORD_BYTES = 24
+
 
 def _word(key: str) -> Column:
     return F.expr(f"shiftright({key}, 6)")
@@ -59,15 +62,16 @@ class IdSet:
 
     def __init__(self, *parts: DataFrame) -> None:
         words = reduce(DataFrame.union, parts).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        extent = Observation()
-        self.words = materialize(words.observe(extent, F.min("word").alias("low"), F.max("word").alias("high")))
+        extent, ends = Observation(), (F.min("word").alias("low"), F.max("word").alias("high"))
+        self.words = materialize(words.observe(extent, *ends, F.count("*").alias("words")))
+        self._bytes = extent.get["words"] * _WORD_BYTES
         self._first = (extent.get["low"] or 0) * _WORD_IDS
         self._last = ((extent.get["high"] or 0) + 1) * _WORD_IDS - 1
 
     @property
     def is_broadcast(self) -> bool:
         """Whether the set is small enough to filter rows where they are, without a shuffle."""
-        return can_broadcast(self.words)
+        return can_broadcast(self.words, memory_bytes=self._bytes)
 
     def keep(self, rows: DataFrame, key: str = "sale_id") -> DataFrame:
         """The rows whose id is in the set. Row groups outside the set's range of ids are not read."""
@@ -79,4 +83,4 @@ class IdSet:
 
     def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
         is_member = (F.col("word") == _word(key)) & (F.col("bits").bitwiseAND(_bit(key)) != 0)
-        return rows.join(broadcast_if_small(self.words), is_member, how)
+        return rows.join(broadcast_if_small(self.words, memory_bytes=self._bytes), is_member, how)

@@ -26,29 +26,35 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 _UNKNOWN_BYTES = 2**63 - 1
 
 
-def can_broadcast(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> bool:
+def can_broadcast(rows: DataFrame, stored_as: Sequence[DataFrame] = (), memory_bytes: int | None = None) -> bool:
     """Whether the rows are within the limits, in a session that has not turned broadcasts off.
 
     Repeated values take almost no room in a file, so files within their limit are also measured, however
-    small they are. For the result of a lookup join, give the tables that it is `stored_as`.
+    small they are. For the result of a lookup join, give the tables that it is `stored_as`. Where the
+    caller knows the `memory_bytes` of the rows, those alone decide.
     """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    if memory_bytes is not None:
+        return memory_bytes <= BROADCAST_MEMORY_BYTES
     stored_bytes = _stored_bytes(stored_as or [rows])
-    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if turned_off or stored_bytes > BROADCAST_BYTES:
+    if stored_bytes > BROADCAST_BYTES:
         return False
     application = rows.sparkSession.sparkContext.applicationId
     side = _Side((application, rows.semanticHash(), tuple(rows.dtypes), stored_bytes), rows)
     return _bytes_in_memory(side) <= BROADCAST_MEMORY_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, stored_as: Sequence[DataFrame] = ()) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, stored_as: Sequence[DataFrame] = (), memory_bytes: int | None = None
+) -> DataFrame:
     """Prepare stored rows to be the smaller side of a join.
 
     Beyond the limits the join shuffles, and adaptive execution splits the other side's partitions
     where a key is very frequent. It cannot do so against a side that is still being aggregated, which is
     the second reason to store that side first.
     """
-    if can_broadcast(rows, stored_as):
+    if can_broadcast(rows, stored_as, memory_bytes):
         return F.broadcast(rows)
     split_skewed_joins(rows.sparkSession)
     # Going by the size of the files alone, Spark might still broadcast them.
