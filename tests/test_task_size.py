@@ -6,6 +6,7 @@ from contextlib import ExitStack, nullcontext
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_inputs, shop
 from tests.comparison import assert_same_rows
@@ -13,6 +14,7 @@ from tillhouse import task_size
 from tillhouse.operators.denormalize import loadable_sales
 from tillhouse.plans import appends, loads, merges
 from tillhouse.queries import all_queries
+from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources import scratch
 from tillhouse.sources.inputs import DATASET_INPUTS
 from tillhouse.sources.table import Table
@@ -73,6 +75,18 @@ def work(tmp_path, monkeypatch):
     return tmp_path / "work"
 
 
+@pytest.fixture
+def many_customers(spark, source, work, monkeypatch):
+    """A source with one sale for each of 60,000 customers, who are too many to broadcast."""
+    monkeypatch.setattr(task_size, "TASK_BYTES", 2**15)
+    monkeypatch.setattr("tillhouse.sizes.BROADCAST_BYTES", 50_000)
+    sales = made_up_sales(spark, 60_000, 4)
+    sales = scratch.materialize(sales.withColumn("customer_id", sales.sale_id))
+    customers = spark.range(60_000).selectExpr("id", "hex(hash(id))", "'Oslo'").toDF(*CUSTOMERS.names)
+    with shop.settings(spark, TINY_SHUFFLES):
+        yield source._replace(sales=sales, dimensions=source.dimensions._replace(customers=customers))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -105,6 +119,14 @@ def test_a_load_whose_customers_are_shuffled_gets_more_tasks_for_more_sales(spar
     assert_same_rows(Table(spark, f"{work}/sales").read(), loadable_sales(*large))
 
 
+def test_a_customer_with_the_sales_of_a_few_tasks_is_split_too(spark, many_customers, work):
+    sales = many_customers.sales.withColumn("customer_id", F.expr("if(sale_id % 6 = 0, 1, customer_id)"))
+    uneven = many_customers._replace(sales=sales)
+    loads.full_load(uneven, f"{work}/sales")
+    assert max(rows_per_file(work)) < 10_000
+    assert_same_rows(Table(spark, f"{work}/sales").read(), loadable_sales(*uneven))
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)

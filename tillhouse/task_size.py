@@ -32,6 +32,11 @@ _SIZE_LIMITS = {
 }
 _SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# By default a part of a join stays whole up to five times the median size, whatever the limit in bytes.
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+
+_SETTINGS = (*_SIZE_LIMITS, _SHUFFLE_PARTS, _SKEW_FACTOR)
+
 _lock = threading.Lock()
 _open_blocks: Counter[JavaObject] = Counter()
 _own_settings: dict[JavaObject, dict[str, str | None]] = {}
@@ -52,6 +57,7 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
                 spark.conf.set(name, min(as_bytes(spark.conf.get(name)), multiple * task_bytes))
             parts = spark.conf.get(_SHUFFLE_PARTS, None) or spark.conf.get("spark.sql.shuffle.partitions")
             spark.conf.set(_SHUFFLE_PARTS, max(int(parts), math.ceil(input_bytes / task_bytes)))
+            spark.conf.set(_SKEW_FACTOR, str(min(float(spark.conf.get(_SKEW_FACTOR)), 1.0)))
         yield
 
 
@@ -61,7 +67,7 @@ def _restoring_settings(spark: SparkSession) -> Iterator[None]:
     session = spark._jsparkSession
     with _lock:
         if not _open_blocks[session]:
-            _own_settings[session] = {name: spark.conf.get(name, None) for name in (*_SIZE_LIMITS, _SHUFFLE_PARTS)}
+            _own_settings[session] = {name: spark.conf.get(name, None) for name in _SETTINGS}
         _open_blocks[session] += 1
     try:
         yield
