@@ -12,7 +12,7 @@ from tests import odd_inputs, shop
 from tests.comparison import assert_same_rows
 from tillhouse import task_size
 from tillhouse.operators.denormalize import loadable_sales
-from tillhouse.plans import appends, loads, merges
+from tillhouse.plans import appends, layouts, loads, merges
 from tillhouse.queries import all_queries
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources import scratch
@@ -47,6 +47,19 @@ def rows_per_file(folder, partition="year=*"):
     return [pq.read_metadata(path).num_rows for path in folder.glob(f"**/{partition}/*.parquet")]
 
 
+def limit_task_rows(monkeypatch, module, name, limit):
+    """Fail any task that computes more than `limit` rows of the result of a module's function."""
+    function, place_in_task = getattr(module, name), F.monotonically_increasing_id() % 2**33
+    is_within = F.assert_true(place_in_task < limit, "too many rows in one task").isNull()
+    monkeypatch.setattr(module, name, lambda *arguments: function(*arguments).where(is_within))
+
+
+def write_inputs(source, folder):
+    for name, rows in {"sales": source.sales, **source.dimensions._asdict()}.items():
+        rows.coalesce(4).write.parquet(f"{folder}/{DATASET_INPUTS[name]}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def session(spark):
     """One core's share is the whole input, and every file weighs 4 MB, so that four of them fill a task."""
@@ -127,6 +140,15 @@ def test_a_customer_with_the_sales_of_a_few_tasks_is_split_too(spark, many_custo
     assert_same_rows(Table(spark, f"{work}/sales").read(), loadable_sales(*uneven))
 
 
+def test_a_layout_is_totalled_in_bounded_parts(spark, many_customers, tmp_path, monkeypatch):
+    folder = write_inputs(many_customers, tmp_path / "inputs")
+    odd_inputs.add_file(tmp_path / "inputs", "sale_updates", [])
+    monkeypatch.setattr(layouts, "LAYOUTS", ("normalized",))
+    limit_task_rows(monkeypatch, layouts, "wide_view", 20_000)
+    report = all_queries()["layout_load_report"](spark, folder)
+    assert_same_rows(report.select("load_type", "table_rows"), [("full", 60_000), ("incremental", 60_000)])
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)

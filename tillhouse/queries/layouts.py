@@ -16,6 +16,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.generator import SALES_PER_GB
 from tillhouse.sources.inputs import inline_table, open_increment, open_source
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.task_size import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +77,9 @@ def layout_load_report(spark: SparkSession, folder: str) -> DataFrame:
     source, updates = open_source(spark, folder), open_increment(spark, folder)
 
     def contents(layout: str) -> Row:
-        return layouts.wide_view(spark, f"{work}/{layout}").agg(*sale_totals()).first()
+        view = layouts.wide_view(spark, f"{work}/{layout}")
+        with small_tasks(view):
+            return view.agg(*sale_totals()).first()
 
     for layout in layouts.LAYOUTS:
         full = layouts.load_layout(source, work, layout=layout)

@@ -1,8 +1,8 @@
-"""Keep the tasks of a sorting write small, however large its input is.
+"""Keep the tasks of a sorting write or join small, however large its input is.
 
 Spark gives each core an equal share of the input files, up to 128 MB. That much holds twelve million sales, which
 take over 2 GB as wide rows in a sort. Spark has settings for the size of a task only per session, so they are
-tightened while such a write runs. No result depends on them.
+tightened while such a job runs. No result depends on them.
 """
 
 from __future__ import annotations
