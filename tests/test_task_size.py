@@ -149,6 +149,12 @@ def test_a_layout_is_totalled_in_bounded_parts(spark, many_customers, tmp_path,
     assert_same_rows(report.select("load_type", "table_rows"), [("full", 60_000), ("incremental", 60_000)])
 
 
+def test_the_layouts_are_compared_in_bounded_parts(spark, many_customers, tmp_path, monkeypatch):
+    limit_task_rows(monkeypatch, layouts, "wide_view", 20_000)
+    answers = all_queries()["layout_query_agreement"](spark, write_inputs(many_customers, tmp_path / "inputs"))
+    assert_same_rows(answers.groupBy("layout").sum("sales"), [(name, 60_000) for name in layouts.LAYOUTS])
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)

@@ -54,7 +54,9 @@ def layout_query_agreement(spark: SparkSession, folder: str) -> DataFrame:
     work, source = scratch_folder(spark), open_source(spark, folder)
     concurrently(spark, [partial(layouts.store_layout, source, f"{work}/{name}", name) for name in layouts.LAYOUTS])
     views = {name: layouts.wide_view(spark, f"{work}/{name}") for name in layouts.LAYOUTS}
-    answers = materialize(layouts.layout_answers(views))
+    answers = layouts.layout_answers(views)
+    with small_tasks(answers):
+        answers = materialize(answers)
     for year, category in layouts.disagreements(answers).toLocalIterator():
         log.warning("The layouts disagree on year %s, category %r", year, category)
     return answers
