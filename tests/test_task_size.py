@@ -12,7 +12,7 @@ from tests import odd_inputs, shop
 from tests.comparison import assert_same_rows
 from tillhouse import task_size
 from tillhouse.operators.denormalize import loadable_sales
-from tillhouse.plans import appends, layouts, loads, merges
+from tillhouse.plans import appends, layouts, loads, merges, recovery
 from tillhouse.queries import all_queries
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources import scratch
@@ -155,6 +155,15 @@ def test_the_layouts_are_compared_in_bounded_parts(spark, many_customers, tmp_pa
     assert_same_rows(answers.groupBy("layout").sum("sales"), [(name, 60_000) for name in layouts.LAYOUTS])
 
 
+def test_waiting_sales_are_matched_again_in_bounded_parts(spark, many_customers, tmp_path, monkeypatch):
+    sales = many_customers.sales.withColumn("product_id", F.col("product_id") + 100)
+    folder = write_inputs(many_customers._replace(sales=sales), tmp_path / "inputs")
+    odd_inputs.add_file(tmp_path / "inputs", "csv_files", [])
+    limit_task_rows(monkeypatch, recovery, "screen_sales", 20_000)
+    waited = all_queries()["recover_unmatched_sales"](spark, folder)
+    assert_same_rows(waited.groupBy("customer_city", "recovered").count(), [("Oslo", False, 60_000)])
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)

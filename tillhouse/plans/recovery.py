@@ -15,6 +15,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Dimensions
 from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import REJECTION, Table
+from tillhouse.task_size import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,9 @@ def recover_sales(wide: Table, dimension_folder: str, parsed: DataFrame) -> Data
         jobs = [partial(_add_new_ids, table, lines, name) for name, table in tables.items()]
         dimensions = Dimensions(*concurrently(spark, jobs))
 
-    screened = materialize(screen_sales(wide.rejected().drop(*ATTRIBUTE_COLUMNS, REJECTION), dimensions))
+    screened = screen_sales(wide.rejected().drop(*ATTRIBUTE_COLUMNS, REJECTION), dimensions)
+    with small_tasks(screened):
+        screened = materialize(screened)
     recovered = F.col(REJECTION).isNull()
     if not screened.where(recovered).isEmpty():
         log.info("Recovered %d sales into %s", wide.readmit(screened).notes["rows_written"], wide.path)
