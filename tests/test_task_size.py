@@ -14,7 +14,7 @@ from tillhouse import task_size
 from tillhouse.operators.denormalize import loadable_sales
 from tillhouse.plans import appends, layouts, loads, merges, recovery
 from tillhouse.queries import all_queries
-from tillhouse.schemas import CUSTOMERS
+from tillhouse.schemas import CUSTOMERS, WIDE
 from tillhouse.sources import scratch
 from tillhouse.sources.inputs import DATASET_INPUTS
 from tillhouse.sources.table import Table
@@ -164,6 +164,13 @@ def test_waiting_sales_are_matched_again_in_bounded_parts(spark, many_customers,
     assert_same_rows(waited.groupBy("customer_city", "recovered").count(), [("Oslo", False, 60_000)])
 
 
+def test_a_busy_customer_is_split_in_an_appended_sample(spark, many_customers, work):
+    sales = many_customers.sales.withColumn("customer_id", F.expr("if(sale_id % 6 = 0, 1, customer_id)"))
+    Table(spark, f"{work}/sales", loads.YEARLY).create(WIDE)
+    report = appends.append_sample(many_customers._replace(sales=sales), f"{work}/sales", fraction=1)
+    assert report.rows_inserted == 60_000 and max(rows_per_file(work)) < 10_000
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)
