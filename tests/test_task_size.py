@@ -171,6 +171,13 @@ def test_a_busy_customer_is_split_in_an_appended_sample(spark, many_customers, w
     assert report.rows_inserted == 60_000 and max(rows_per_file(work)) < 10_000
 
 
+def test_a_busy_customer_is_split_in_a_reloaded_year(spark, many_customers, work):
+    sales = many_customers.sales.withColumn("customer_id", F.expr("if(sale_id % 6 = 0, 1, customer_id)"))
+    Table(spark, f"{work}/sales", loads.YEARLY).create(WIDE)
+    assert loads.reload_year(many_customers._replace(sales=sales), f"{work}/sales", 2022) == 60_000
+    assert max(rows_per_file(work)) < 10_000
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)
