@@ -16,7 +16,7 @@ from tillhouse.plans import appends, layouts, loads, merges, recovery
 from tillhouse.queries import all_queries
 from tillhouse.schemas import CUSTOMERS, WIDE
 from tillhouse.sources import scratch
-from tillhouse.sources.inputs import DATASET_INPUTS
+from tillhouse.sources.inputs import DATASET_INPUTS, open_source
 from tillhouse.sources.table import Table
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -100,6 +100,15 @@ def many_customers(spark, source, work, monkeypatch):
         yield source._replace(sales=sales, dimensions=source.dimensions._replace(customers=customers))
 
 
+@pytest.fixture
+def one_row_group(spark, source, tmp_path, monkeypatch):
+    """Inputs whose 30,000 sales lie in one row group. Every third row is a copy of the first sale."""
+    monkeypatch.setattr(task_size, "TASK_BYTES", 2**15)
+    sales = made_up_sales(spark, 30_000, 1).withColumn("sale_id", F.expr("if(sale_id % 3 = 0, 0, sale_id)"))
+    sales = sales.withColumns({"product_id": 1 + sales.sale_id % 2, "amount": sales.sale_id.cast("decimal(12, 2)")})
+    return write_inputs(source._replace(sales=sales), tmp_path / "inputs")
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -178,6 +187,34 @@ def test_a_busy_customer_is_split_in_a_reloaded_year(spark, many_customers, work
     assert max(rows_per_file(work)) < 10_000
 
 
+@pytest.mark.parametrize("name", ["query_benchmark", "evaluate_warehouse"])
+def test_a_large_row_group_is_loaded_by_many_tasks(spark, one_row_group, work, name):
+    all_queries()[name](spark, one_row_group)
+    assert sum(rows_per_file(work)) == 30_000 and max(rows_per_file(work)) < 4_000
+
+
+@pytest.mark.parametrize(("layout", "keep_unmatched"), [("star", False), ("normalized", False), ("normalized", True)])
+def test_a_large_row_group_is_split_in_every_layout(spark, one_row_group, work, layout, keep_unmatched):
+    source = open_source(spark, one_row_group)
+    layouts.store_layout(source, str(work), layout, keep_unmatched=keep_unmatched)
+    assert max(rows_per_file(work)) < 4_000
+    assert_same_rows(layouts.wide_view(spark, str(work)), loadable_sales(*source))
+
+
+def test_only_a_scan_with_overfull_tasks_is_dealt_out(spark, one_row_group, tmp_path):
+    sales = open_source(spark, one_row_group).sales
+    sales.write.option("maxRecordsPerFile", 2_000).parquet(f"{tmp_path}/small_groups")
+    for rows in (spark.read.parquet(f"{tmp_path}/small_groups"), sales.where("sale_id < 0"), sales.distinct()):
+        assert task_size.split_row_groups(rows) is rows
+
+
+def test_sales_that_are_shuffled_anyway_are_not_dealt_out_first(spark, one_row_group):
+    sales, dimensions = open_source(spark, one_row_group)
+    assert loads.in_sortable_parts(sales, dimensions, loads.MONTHLY) is sales
+    with shop.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert loads.in_sortable_parts(sales, dimensions, loads.YEARLY) is sales
+
+
 def test_a_merge_rewrites_a_year_in_bounded_parts(session, source, tmp_path):
     table = Table(session, str(tmp_path), loads.YEARLY)
     loads.full_load(source._replace(sales=made_up_sales(session, 12 * FILE_ROWS, 12)), table.path)

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conforms
-from tillhouse.operators.denormalize import INVALID, UNKNOWN_FLAGS, look_up, require_unique_ids, screen_sales
+from tillhouse.operators.denormalize import INVALID, UNKNOWN_FLAGS, look_up, require_unique_ids
 from tillhouse.operators.frames import join_groups
 from tillhouse.operators.revenue import sale_totals
 from tillhouse.plans.appends import IncrementalReport, append_and_report
-from tillhouse.plans.loads import UNMATCHED, YEARLY, LoadReport, store_and_report
+from tillhouse.plans.loads import UNMATCHED, YEARLY, LoadReport, in_sortable_parts, screen_for_storage, store_and_report
 from tillhouse.schemas import DIMENSION_IDS, WIDE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sizes import broadcast_if_small, shuffle_tasks
@@ -209,12 +209,14 @@ def _known_unique(dimension: DataFrame, key: str) -> DataFrame:
 def _fact_rows(source: Source, layout: str, storage: Storage, keep_unmatched: bool) -> DataFrame:
     """The rows for a layout's fact table. A narrow one stores every valid sale, and leaves the matching to the view."""
     if layout == "star":
-        return screen_sales(*source, keep_unmatched)
+        return screen_for_storage(source, storage, keep_unmatched)
     narrow = [*source.sales.columns, *storage.partition_by, F.when(~conforms(), INVALID).alias(REJECTION)]
-    if keep_unmatched:
-        return source.sales.join(broadcast_if_small(source.dimensions.dates), "date_id", "left").select(*narrow)
     customers, products, dates = source.dimensions
-    screened = look_up(source.sales, Dimensions(customers.select("customer_id"), products.select("product_id"), dates))
+    if keep_unmatched:
+        sales = in_sortable_parts(source.sales, [dates], storage)
+        return sales.join(broadcast_if_small(dates), "date_id", "left").select(*narrow)
+    known = Dimensions(customers.select("customer_id"), products.select("product_id"), dates)
+    screened = look_up(in_sortable_parts(source.sales, known, storage), known)
     return screened.select(*narrow, (conforms() & F.greatest(*UNKNOWN_FLAGS.values())).alias(UNMATCHED))
 
 

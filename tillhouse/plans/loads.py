@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,12 +22,14 @@ from tillhouse.operators.denormalize import INVALID, loadable_sales, narrow_to_y
 from tillhouse.operators.dimension_exports import latest_dimensions, repeated_ids
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.session import concurrently
+from tillhouse.sizes import can_broadcast
 from tillhouse.sources.csv_exports import accepted_lines, parse_folder, rejected_lines
 from tillhouse.sources.csv_format import read_csv, write_csv
 from tillhouse.sources.generator import SALES_PER_GB
 from tillhouse.sources.inputs import Source
 from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.table import REJECTION, Record, Storage, Table, Version
+from tillhouse.task_size import split_row_groups
 
 log = logging.getLogger(__name__)
 
@@ -64,14 +66,16 @@ def full_load(
     started = time.perf_counter()
     require_unique_ids(source.dimensions)
     table = Table(source.sales.sparkSession, target, storage, name)
-    return store_and_report(table.replace, screen_sales(*source), scale_gb, started)
+    screened = screen_for_storage(source, table.version().storage if table.exists() else storage)
+    return store_and_report(table.replace, screened, scale_gb, started)
 
 
 def recreate_and_load(source: Source, table: Table, scale_gb: float | None, keep_unmatched: bool = False) -> LoadReport:
     """Give the table its declared schema anew and load it, in one step. A refused source leaves it as it was."""
     started = time.perf_counter()
     require_unique_ids(source.dimensions)
-    return store_and_report(table.recreate, screen_sales(*source, keep_unmatched), scale_gb, started)
+    screened = screen_for_storage(source, table.storage, keep_unmatched)
+    return store_and_report(table.recreate, screened, scale_gb, started)
 
 
 def rebuild_wide_table(
@@ -155,6 +159,17 @@ def export_csv(rows: DataFrame, target: str) -> DataFrame:
     return read_csv(rows.sparkSession, [target], rows.schema, lineSep="\n")
 
 
+def screen_for_storage(source: Source, storage: Storage, keep_unmatched: bool = False) -> DataFrame:
+    """`screen_sales`, in parts that the tasks of a write can sort in memory."""
+    return screen_sales(in_sortable_parts(*source, storage), source.dimensions, keep_unmatched)
+
+
+def in_sortable_parts(sales: DataFrame, joined: Iterable[DataFrame], storage: Storage) -> DataFrame:
+    """Split large row groups while the sales are still narrow, unless a join or the write will shuffle them anyway."""
+    is_gathered = storage.partition_by and not storage.few_partitions
+    return sales if is_gathered or not all(map(can_broadcast, joined)) else split_row_groups(sales)
+
+
 def store_and_report(
     write: Callable[[DataFrame, Record], Version],
     screened: DataFrame,

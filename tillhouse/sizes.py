@@ -76,6 +76,15 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, so that each knows its place in its file."""
+    step = plan = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.child()
+    is_parquet = step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+    return is_parquet and plan.metadataOutput().nonEmpty()
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle should divide its rows: at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -15,11 +15,16 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.sizes import scanned_bytes
+from tillhouse.sizes import is_parquet_scan, scanned_bytes
 
 # The files that one task reads: about 1.5 million sales.
 TASK_BYTES = 16 * 2**20
+_SALE_BYTES = 11
+
+# Rows are dealt out in runs of neighbours. This many runs to a task even out the sizes of the tasks.
+_RUNS_PER_TASK = 256
 
 # An input that would need more tasks than these gets larger ones, up to the session's own limits.
 MOST_TASKS = 20_000
@@ -61,6 +66,25 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+def split_row_groups(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a Parquet scan if, even in `small_tasks`, a task would get over twice its share.
+
+    One task reads a whole row group however small the splits are, and Spark itself writes groups of up to 128 MB.
+    Counting an unfiltered scan reads only the footers. Rows go by their place in the file, so no frequent value
+    can crowd a task, and a retry deals them the same way.
+    """
+    if not is_parquet_scan(rows) or scanned_bytes(rows) <= TASK_BYTES:
+        return rows
+    with small_tasks(rows):
+        total, fullest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    share = max(TASK_BYTES / _SALE_BYTES, (total or 0) / MOST_TASKS)
+    if not total or fullest <= 2 * share:
+        return rows
+    place, run_length = rows.metadataColumn("_metadata"), math.ceil(share / _RUNS_PER_TASK)
+    run = F.xxhash64(place["file_path"], F.floor(place["row_index"] / run_length))
+    return rows.withColumn("_run", run).repartition(math.ceil(total / share), "_run").drop("_run")
+
+
 @contextmanager
 def _restoring_settings(spark: SparkSession) -> Iterator[None]:
     """Writes may run side by side, so the first one notes the session's settings and the last one puts them back."""
