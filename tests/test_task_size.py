@@ -201,6 +201,20 @@ def test_a_large_row_group_is_split_in_every_layout(spark, one_row_group, work,
     assert_same_rows(layouts.wide_view(spark, str(work)), loadable_sales(*source))
 
 
+def test_a_large_row_group_is_appended_by_many_tasks(spark, one_row_group, work):
+    source, table = open_source(spark, one_row_group), Table(spark, str(work), loads.YEARLY)
+    table.create(WIDE)
+    appends.append_sales(source, table.path, update_ts=60)
+    assert max(rows_per_file(work)) < 4_000
+    assert_same_rows(table.read(), appends.stamp_batch(loadable_sales(*source), 60))
+
+
+def test_a_large_row_group_is_loaded_and_sampled_in_bounded_parts(spark, one_row_group, work):
+    stored = all_queries()["incremental_append"](spark, one_row_group)
+    assert max(rows_per_file(work)) < 4_000
+    assert_same_rows(stored.groupBy(stored.update_ts > 0).count(), [(False, 30_000), (True, 3_000)])
+
+
 def test_only_a_scan_with_overfull_tasks_is_dealt_out(spark, one_row_group, tmp_path):
     sales = open_source(spark, one_row_group).sales
     sales.write.option("maxRecordsPerFile", 2_000).parquet(f"{tmp_path}/small_groups")

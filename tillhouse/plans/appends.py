@@ -18,7 +18,7 @@ from tillhouse.functions.times import epoch_seconds
 from tillhouse.operators.denormalize import require_unique_ids, screen_sales
 from tillhouse.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, exact_sample
 from tillhouse.operators.versions import UNSTAMPED
-from tillhouse.plans.loads import outcome_counts
+from tillhouse.plans.loads import outcome_counts, screen_for_storage
 from tillhouse.schemas import DOUBLE, INT, LONG, TOTAL, schema_of
 from tillhouse.sources.inputs import Dimensions, Source, inline_table
 from tillhouse.sources.scratch import materialize, temporary_results
@@ -77,7 +77,8 @@ def append_sales(source: Source, target: str, update_ts: float | None = None) ->
     """
     started = time.perf_counter()
     require_unique_ids(source.dimensions)
-    return append_and_report(Table(source.sales.sparkSession, target), screen_sales(*source), update_ts, started)
+    table = Table(source.sales.sparkSession, target)
+    return append_and_report(table, screen_for_storage(source, table.version().storage), update_ts, started)
 
 
 def append_and_report(
