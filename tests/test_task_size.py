@@ -215,6 +215,21 @@ def test_a_large_row_group_is_loaded_and_sampled_in_bounded_parts(spark, one_row
     assert_same_rows(stored.groupBy(stored.update_ts > 0).count(), [(False, 30_000), (True, 3_000)])
 
 
+def test_a_large_row_group_is_rid_of_repeats_by_many_tasks(spark, one_row_group, work, monkeypatch):
+    source, table = open_source(spark, one_row_group), Table(spark, str(work), loads.YEARLY)
+    table.create(WIDE)
+    drop_repeats, task_rows = type(source.sales).dropDuplicates, []
+
+    def counting(rows, keys):
+        task_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return drop_repeats(rows, keys)
+
+    monkeypatch.setattr(type(source.sales), "dropDuplicates", counting)
+    assert loads.reload_year(source, table.path, 2022) == 20_001
+    assert sum(task_rows) == 30_000 and max(task_rows) < 4_000
+    assert_same_rows(table.read(), loadable_sales(*source).distinct())
+
+
 def test_only_a_scan_with_overfull_tasks_is_dealt_out(spark, one_row_group, tmp_path):
     sales = open_source(spark, one_row_group).sales
     sales.write.option("maxRecordsPerFile", 2_000).parquet(f"{tmp_path}/small_groups")

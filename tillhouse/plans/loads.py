@@ -140,7 +140,7 @@ def reload_year(source: Source, target: str, year: int) -> int:
     if tuple(table.version().storage.partition_by[:1]) != ("year",):
         raise TableError(f"{target} is not partitioned by year.")
     candidates, dimensions = narrow_to_year(source, year)
-    rows = loadable_sales(candidates.dropDuplicates(["sale_id"]), dimensions)
+    rows = loadable_sales(split_row_groups(candidates).dropDuplicates(["sale_id"]), dimensions)
     return table.replace_partitions([(year,)], rows).notes["rows_written"]
 
 
